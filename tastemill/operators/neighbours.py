@@ -44,7 +44,8 @@ def _search_by_cells(index: VectorIndex, k: int, wanted: DataFrame | None, reach
 
     def search(queries: DataFrame, *keep: str) -> DataFrame:
         tiles = Tiles(queries, candidates, index.rank, index.block_rows)
-        return tiles.score(*matching(queries, k, keep, DECIMALS))
+        lists = tiles.score(*matching(queries, k, keep, DECIMALS))
+        return merge_matches(lists, k) if tiles.splits_candidates else lists
 
     rounding = 2 * 10.0**-DECIMALS if reach >= 1 else 0.0
     radius = reach * F.sqrt(2 - 2 * kth_score(k) + rounding)

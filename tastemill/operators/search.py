@@ -177,7 +177,7 @@ def merge_matches(partial_lists: DataFrame, k: int) -> DataFrame:
         F.slice(F.sort_array(ascending), 1, k),
         lambda match: F.struct(match.id.alias("id"), (-match.loss).alias("score")),
     )
-    return partial_lists.groupBy("id").agg(best.alias("matches"))
+    return partial_lists.groupBy(partial_lists.drop("matches").columns).agg(best.alias("matches"))
 
 
 def one_row_per_match(lists: DataFrame, query: str, match: str, score: str = "score") -> DataFrame:

@@ -37,7 +37,7 @@ class Tiles:
                 grids.append((cell, n_tiles, n_rows, n_columns))
                 n_tiles += n_rows * n_columns
         self.splits_candidates = any(n_columns > 1 for *_, n_columns in grids)
-        self._grids = small_table(queries.sparkSession, grids, "cell int, first_tile int, n_rows int, n_columns int")
+        self._grids = small_table(queries.sparkSession, grids, "cell int, _first int, _rows int, _columns int")
 
     def score(self, scorer: Scorer, schema: StructType, query_key: Sequence[str] = ("id",)) -> DataFrame:
         """Run ``scorer`` on every tile. A query is seen once per cell and column that it meets."""
@@ -46,16 +46,16 @@ class Tiles:
         def score_tile(queries: pa.Table, candidates: pa.Table) -> pa.Table:
             return pa.concat_tables(scorer(queries, Block.of(candidates, rank))) if len(queries) else nothing
 
-        queries = self._deal(self._queries, query_key, "row", "column")
-        candidates = self._deal(self._candidates.select("id", "features", "cell"), ["id"], "column", "row")
+        queries = self._deal(self._queries, query_key, "_row", "_column")
+        candidates = self._deal(self._candidates.select("id", "features", "cell"), ["id"], "_column", "_row")
         return apply_to_cogroups(queries, candidates, "tile", score_tile, schema)
 
     def _deal(self, rows: DataFrame, key: Sequence[str], own_axis: str, other_axis: str) -> DataFrame:
-        tile = F.col("first_tile") + F.col("row") * F.col("n_columns") + F.col("column")
+        tile = F.col("_first") + F.col("_row") * F.col("_columns") + F.col("_column")
         return (
             rows.join(F.broadcast(self._grids), "cell")
-            .withColumn(own_axis, F.pmod(F.hash(*key), f"n_{own_axis}s"))
-            .withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.col(f"n_{other_axis}s") - 1)))
+            .withColumn(own_axis, F.pmod(F.hash(*key), f"{own_axis}s"))
+            .withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.col(f"{other_axis}s") - 1)))
             .select(tile.alias("tile"), *rows.columns)
             .repartitionById(task_count(rows.sparkSession), "tile")
         )

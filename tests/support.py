@@ -6,16 +6,49 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.runtime import small_table
+from tastemill.sources.tables import PLAY_COUNTS
 from tastemill.sql_texts import sql_texts
 from tests.datasets import SCHEMAS
 
 
+class Stopped(Exception):
+    """A stop that a test has staged."""
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns), strict=True))
 
 
+def plays_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    return small_table(spark, rows, PLAY_COUNTS)
+
+
+def vectors_frame(spark: SparkSession, vectors: dict[str, np.ndarray]) -> DataFrame:
+    return small_table(spark, vectors.items(), "id string, features array<double>")
+
+
+def vectors_of(result: DataFrame) -> dict[str, np.ndarray]:
+    return {name: np.array(features) for name, features in rows_of(result.select("id", "features"))}
+
+
+def stop_at_call(monkeypatch, owner, name: str, fatal_call: int) -> list:
+    """Make one call of a function raise ``Stopped``, as if the job were killed. Returns the calls made."""
+    original, calls = getattr(owner, name), []
+
+    def counted(*arguments, **keywords):
+        calls.append(arguments)
+        if len(calls) == fatal_call:
+            raise Stopped
+        return original(*arguments, **keywords)
+
+    monkeypatch.setattr(owner, name, counted)
+    return calls
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], tolerance: float = 2e-9) -> None:
     """Compare two bags of rows; only floating-point numbers may differ, by ``tolerance``."""
     actual, expected = (sorted(map(_plain, rows), key=_sort_key) for rows in (actual, expected))
