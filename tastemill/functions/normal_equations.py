@@ -5,11 +5,15 @@ An id's vector x solves ``(G + Σ weight·yyᵀ + reg·n·I) x = Σ target·y``
 Gram matrix of all such vectors and n is the id's number of positive rows.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tastemill.functions.batches import STEP_CELLS, from_matrix, steps, to_lists, to_matrix
+from tastemill.functions.batches import STEP_CELLS, from_matrix, steps, to_matrix
+
+OWN_COLUMNS = ["id", "n_positive", "n_rows"]
 
 
 class NormalEquations:
@@ -24,58 +28,38 @@ class NormalEquations:
         self.reg = reg
         self.eigenvalues, self.basis = np.linalg.eigh(gram)
 
-    def solve_histories(self, pairs: pa.Table, vectors: pa.Table) -> pa.Table:
-        """Return ``id``, ``n_positive``, ``features`` and ``gain`` for each id among ``pairs``.
+    def solve_histories(self, histories: pa.Table, vectors: pa.Table) -> Iterator[pa.Table]:
+        """Turn each history's lists of ``other``, ``weight`` and ``target`` into ``features`` and ``gain``.
 
-        ``gain`` is how far the vector lowers the loss. An id that ``is_split`` has only a slice of
-        its history here; its ``features`` hold the sums of that slice, for :meth:`solve_sums`.
+        ``gain`` is how far the vector lowers the loss. If a row ``is_slice`` of a longer history,
+        its ``features`` hold the sums of that slice instead, for :meth:`solve_sums`.
         """
-        coded = pairs["id"].combine_chunks().dictionary_encode()
-        owners = np.asarray(coded.indices)
-        order = np.argsort(owners, kind="stable")
-        sizes = np.bincount(owners)
-        starts = np.cumsum(sizes) - sizes
-        n_positive = np.bincount(owners, np.asarray(pairs["n_positive"]))
-        is_split = np.asarray(pairs["is_split"])[order[starts]]
-        weights, targets = np.asarray(pairs["weight"]), np.asarray(pairs["target"])
-        slots = np.asarray(pc.index_in(pairs["other"], vectors["other"]))
         others = to_matrix(vectors["features"], self.rank) @ self.basis
+        slots = np.asarray(pc.index_in(pc.list_flatten(histories["other"]), vectors["other"]))
+        weights, targets = (np.asarray(pc.list_flatten(histories[name])) for name in ("weight", "target"))
+        sizes = np.asarray(pc.list_value_length(histories["other"]))
+        starts = np.cumsum(sizes) - sizes
+        labels = histories.select([*OWN_COLUMNS, "is_slice"])
 
-        results = []
-        for split in (False, True):
-            chosen = np.flatnonzero(is_split == split)
+        for is_slice in (False, True):
+            chosen = np.flatnonzero(np.asarray(histories["is_slice"]) == is_slice)
             for group, width in steps(sizes[chosen], STEP_CELLS // self.rank):
                 rows = chosen[group]
                 is_real = np.arange(width) < sizes[rows, None]
-                cells = order[starts[rows, None] + np.arange(width) * is_real]
-                history = others[slots[cells]], weights[cells] * is_real, targets[cells] * is_real
-                values, gains = self._sum(*history) if split else self._solve(*history, n_positive[rows])
-                results.append((rows, values, gains))
-
-        rows, values, gains = (np.concatenate([part.ravel() for part in parts]) for parts in zip(*results))
-        return pa.table(
-            {
-                "id": coded.dictionary.take(rows),
-                "n_positive": n_positive[rows],
-                "features": to_lists(values, np.where(is_split[rows], self.rank + 1, 1) * self.rank),
-                "gain": gains,
-                "is_split": is_split[rows],
-            }
-        )
+                cells = starts[rows, None] + np.arange(width) * is_real
+                padded = others[slots[cells]], weights[cells] * is_real, targets[cells] * is_real
+                own = labels.take(rows)
+                yield _with_result(own, *(self._sum(*padded) if is_slice else self._solve(*padded, self._scale(own))))
 
     def solve_sums(self, sums: pa.RecordBatch) -> pa.RecordBatch:
         """Finish the ids whose slices have been added up."""
         totals = to_matrix(sums["features"], self.rank * (self.rank + 1)).reshape(-1, self.rank + 1, self.rank)
-        scale = self._scale(np.asarray(sums["n_positive"]))
+        scale = self._scale(sums)
         right = totals[:, -1] * scale
         solution = _solve_plus_identity(totals[:, :-1] * scale[:, :, None] * scale[:, None, :], right)
-        features, gains = self._restore(solution, right, scale)
-        return pa.record_batch(
-            {"id": sums["id"], "n_positive": sums["n_positive"], "features": from_matrix(features), "gain": gains}
-        )
+        return _with_result(sums.select(OWN_COLUMNS), *self._restore(solution, right, scale))
 
-    def _solve(self, others: np.ndarray, weights: np.ndarray, targets: np.ndarray, n_positive: np.ndarray):
-        scale = self._scale(n_positive)
+    def _solve(self, others: np.ndarray, weights: np.ndarray, targets: np.ndarray, scale: np.ndarray):
         others *= scale[:, None, :]
         right = _combine(targets, others)
         if others.shape[1] < self.rank:
@@ -90,9 +74,9 @@ class NormalEquations:
         left = (others * weights[:, :, None]).mT @ others
         return np.concatenate([left, _combine(targets, others)[:, None, :]], axis=1), np.zeros(len(left))
 
-    def _scale(self, n_positive: np.ndarray) -> np.ndarray:
+    def _scale(self, ids: pa.Table | pa.RecordBatch) -> np.ndarray:
         # Without a ridge, a direction that no vector spans is left at zero rather than divided by it.
-        diagonal = self.eigenvalues + self.reg * n_positive[:, None]
+        diagonal = self.eigenvalues + self.reg * np.asarray(ids["n_positive"])[:, None]
         is_spanned = diagonal > self.eigenvalues[-1] * np.finfo(float).eps * self.rank
         return is_spanned / np.sqrt(np.where(is_spanned, diagonal, 1))
 
@@ -100,6 +84,11 @@ class NormalEquations:
         return (solution * scale) @ self.basis.T, (solution * right).sum(axis=1)
 
 
+def _with_result[Rows: (pa.Table, pa.RecordBatch)](ids: Rows, values: np.ndarray, gains: np.ndarray) -> Rows:
+    features = from_matrix(values.reshape(len(gains), -1))
+    return ids.append_column("features", features).append_column("gain", pa.array(gains))
+
+
 def _combine(amounts: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return (amounts[:, None, :] @ vectors)[:, 0]
 

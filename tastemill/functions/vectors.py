@@ -25,6 +25,11 @@ def is_usable(vector: str, rank: int) -> Column:
     return (F.size(vector) == rank) & (squared_length(vector, rank) < float("inf"))
 
 
+def divided(vector: str, divisor: str, rank: int) -> Column:
+    """The vector with every component divided by a number column."""
+    return F.array(*(F.expr(f"get(`{vector}`, {dim}) / `{divisor}`") for dim in range(rank)))
+
+
 def zero_vector(rank: int) -> Column:
     """The vector of an id about which nothing is known."""
     return F.array_repeat(F.lit(0.0), rank)

@@ -1,4 +1,9 @@
-"""Fits factor models to play counts by implicit-feedback alternating least squares."""
+"""Fits factor models to play counts by implicit-feedback alternating least squares.
+
+Spark ML's ALS does the fitting where it can. It keeps all rows of an id in one task, though, and
+solves a full-size system even for a short history. So if an id is hot or the rank is high, the same
+equations are solved step by step in :mod:`tastemill.operators.least_squares`.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,18 +20,16 @@ from tastemill import defaults
 from tastemill.functions.vectors import random_vector, squared_length, zero_vector
 from tastemill.operators.dictionaries import MAX_INT_CODE, fit_dictionaries
 from tastemill.operators.factor_model import FactorModel
-from tastemill.operators.joins import broadcast_if_small, lookup
+from tastemill.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, lookup
 from tastemill.operators.least_squares import Histories, gather_evidence, gram_matrix
-from tastemill.runtime import materialize
+from tastemill.runtime import materialize, run_concurrently
 from tastemill.sides import SIDES, TRACK, USER, Side
 
-# Spark ML holds all rows of an id in one task, repeats included, and solves a full-size system even
-# for a short history. Beyond these limits the same equations are solved by ``Histories``.
-SPARK_ML_MAX_ID_ROWS = 100_000
-SPARK_ML_MAX_RANK = 64
 SPARK_ML_BLOCK_ROWS = 4_000_000
+SPARK_ML_MAX_RANK = 32
 
-VECTOR_OVERHEAD_BYTES = 48
+# An id with no more rows than this is never hot, however small the data is.
+HARMLESS_ID_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -71,8 +74,10 @@ class AlsTrainer:
 
     def __init__(self, plays: DataFrame):
         self.dictionaries = fit_dictionaries(plays)
-        self.coded = materialize(self.dictionaries.encode(plays))
+        self.coded = self.dictionaries.encode(plays).persist()
         self.n_rows = self.dictionaries.size(USER).n_rows
+        cores = plays.sparkSession.sparkContext.defaultParallelism
+        self._n_blocks = max(cores, ceil(self.n_rows / SPARK_ML_BLOCK_ROWS))
         self._layouts: dict[tuple, dict[Side, Histories]] = {}
         self._lock = Lock()
 
@@ -83,13 +88,14 @@ class AlsTrainer:
         for layout in self._layouts.values():
             for histories in layout.values():
                 histories.close()
+        self.coded.unpersist()
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
         """Fit from a random start. An id without a positive row gets the zero vector."""
         if self._suits_spark_ml(settings):
             fitted = self._fit_with_spark_ml(settings)
         else:
-            fitted = self._fit_in_slices(settings, self._random_start(settings))
+            fitted = self._fit_in_slices(settings, self._random_start(settings), "float")
         return self._decode(fitted, settings.rank, "float")
 
     def fit_from(self, user_vectors: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
@@ -97,7 +103,7 @@ class AlsTrainer:
         known = self.dictionaries.of(USER).join(user_vectors.withColumnRenamed("id", "user_id"), "user_id", "left")
         features = F.coalesce(F.col("features").cast("array<double>"), zero_vector(settings.rank))
         start = materialize(known.select(F.col(USER.code).alias("id"), features.alias("features")))
-        return self._decode(self._fit_in_slices(settings, start), settings.rank, "double")
+        return self._decode(self._fit_in_slices(settings, start, "double"), settings.rank, "double")
 
     def losses(self, settings: AlsSettings = AlsSettings()) -> Iterator[float]:
         """Fit from a random start for as long as asked, yielding the loss after each iteration.
@@ -108,13 +114,14 @@ class AlsTrainer:
         rating = settings.rating()
         untrained = _total(self.coded.where(rating > 0), 1 + settings.alpha * rating)
         penalty = settings.reg * F.col("n_positive") * squared_length("features", settings.rank)
-        for users, tracks in self._iterate(settings, self._random_start(settings)):
+        for users, tracks in self._iterate(settings, self._random_start(settings), "double"):
             changes = tracks.select(penalty.alias("change")).union(users.select(-F.col("gain")))
             yield untrained + _total(changes, F.col("change"))
 
     def _suits_spark_ml(self, settings: AlsSettings) -> bool:
         sizes = [self.dictionaries.size(side) for side in SIDES]
-        is_balanced = all(size.heaviest <= SPARK_ML_MAX_ID_ROWS and size.n_ids <= MAX_INT_CODE for size in sizes)
+        fair_share = max(self.n_rows / self._n_blocks, HARMLESS_ID_ROWS)
+        is_balanced = all(size.heaviest <= fair_share and size.n_ids <= MAX_INT_CODE for size in sizes)
         is_well_posed = settings.reg > 0 and all(size.n_inactive < size.n_ids for size in sizes)
         return is_balanced and is_well_posed and settings.rank <= SPARK_ML_MAX_RANK
 
@@ -126,8 +133,6 @@ class AlsTrainer:
             if self.dictionaries.size(side).n_inactive:
                 inactive = self.dictionaries.of(side, "n_positive").where("n_positive = 0").select(side.code)
                 rows = lookup(rows, inactive, side.code, "left_anti")
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_blocks = max(cores, ceil(self.n_rows / SPARK_ML_BLOCK_ROWS))
         fitted = ALS(
             implicitPrefs=True,
             rank=settings.rank,
@@ -137,23 +142,25 @@ class AlsTrainer:
             seed=settings.seed,
             userCol=USER.code,
             itemCol=TRACK.code,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
+            numUserBlocks=self._n_blocks,
+            numItemBlocks=self._n_blocks,
         ).fit(rows.withColumn("rating", settings.rating()))
         return Iteration(fitted.userFactors, fitted.itemFactors)
 
-    def _fit_in_slices(self, settings: AlsSettings, start: DataFrame) -> Iteration:
-        return next(islice(self._iterate(settings, start), settings.iterations - 1, None))
+    def _fit_in_slices(self, settings: AlsSettings, start: DataFrame, precision: str) -> Iteration:
+        return next(islice(self._iterate(settings, start, precision), settings.iterations - 1, None))
 
     def _random_start(self, settings: AlsSettings) -> DataFrame:
         features = random_vector("user_id", settings.rank, settings.seed)
         return self.dictionaries.of(USER).select(F.col(USER.code).alias("id"), features.alias("features"))
 
-    def _iterate(self, settings: AlsSettings, users: DataFrame) -> Iterator[Iteration]:
+    def _iterate(self, settings: AlsSettings, users: DataFrame, precision: str) -> Iterator[Iteration]:
         layout = self._layout(settings)
+        vector_bytes = settings.rank * (4 if precision == "float" else 8) + ROW_OVERHEAD_BYTES
 
-        def solve(side: Side, others: DataFrame) -> DataFrame:
-            n_bytes = self.dictionaries.size(side.opposite).n_ids * (8 * settings.rank + VECTOR_OVERHEAD_BYTES)
+        def solve(side: Side, opposite: DataFrame) -> DataFrame:
+            others = opposite.selectExpr("id", f"cast(features as array<{precision}>)")
+            n_bytes = self.dictionaries.size(side.opposite).n_ids * vector_bytes
             gram = gram_matrix(others, settings.rank)
             return layout[side].solve(broadcast_if_small(others, n_bytes), gram, settings.reg)
 
@@ -163,18 +170,21 @@ class AlsTrainer:
             yield Iteration(users, tracks)
 
     def _layout(self, settings: AlsSettings) -> dict[Side, Histories]:
-        key = settings.rank, settings.alpha, settings.scaling
+        """Lay out both sides, unless that has been done for the same confidence and at least this rank."""
+        confidence = settings.alpha, settings.scaling
+
+        def lay_out(side: Side) -> Histories:
+            return Histories(evidence.withColumnsRenamed({side.code: "id", side.opposite.code: "other"}), settings.rank)
+
         with self._lock:
-            if key not in self._layouts:
-                pair = [USER.code, TRACK.code]
-                evidence = materialize(gather_evidence(self.coded, pair, settings.rating(), settings.alpha))
-                self._layouts[key] = {
-                    side: Histories(
-                        evidence.withColumnsRenamed({side.code: "id", side.opposite.code: "other"}), settings.rank
-                    )
-                    for side in SIDES
-                }
-            return self._layouts[key]
+            for (laid_out_for, rank), layout in self._layouts.items():
+                if laid_out_for == confidence and rank >= settings.rank:
+                    return layout
+            pair = [USER.code, TRACK.code]
+            evidence = materialize(gather_evidence(self.coded, pair, settings.rating(), settings.alpha))
+            layout = dict(zip(SIDES, run_concurrently(evidence.sparkSession, lay_out, SIDES), strict=True))
+            self._layouts[confidence, settings.rank] = layout
+            return layout
 
     def _decode(self, fitted: Iteration, rank: int, precision: str) -> FactorModel:
         users, tracks = (

@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.dictionaries import fit_dictionaries
 from tastemill.operators.evaluation import error_summary
-from tastemill.operators.joins import broadcast_if_small, lookup
-from tastemill.runtime import materialize, small_table
-from tastemill.sides import SIDES, TRACK, USER, Side
-
-OFFSET_BYTES = 32
+from tastemill.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, lookup
+from tastemill.runtime import materialize, small_table, spread
+from tastemill.sides import PAIR, SIDES, TRACK, USER, Side
 
 
 class BiasSettings(NamedTuple):
@@ -105,35 +103,42 @@ def follow_alternating_fit(train: DataFrame, validation: DataFrame, iterations:
     dictionaries = fit_dictionaries(train)
     mean = train.agg(F.avg("count")).first()[0]
     centred = F.col("count") - F.lit(mean).cast("double")
-    both = train.withColumn("train", centred).unionByName(
-        validation.withColumn("validation", centred), allowMissingColumns=True
+    both = train.select(*PAIR, centred.alias("train")).unionByName(
+        validation.select(*PAIR, centred.alias("validation")), allowMissingColumns=True
     )
-    rows = materialize(dictionaries.encode(both.drop("count")))
-
-    def less(offsets: DataFrame, side: Side) -> DataFrame:
-        n_bytes = dictionaries.size(side).n_ids * OFFSET_BYTES
-        joined = lookup(rows, broadcast_if_small(offsets.select(side.code, "bias"), n_bytes), side.code, "left")
-        return joined.withColumns({name: F.col(name) - _or_zero("bias") for name in ("train", "validation")})
+    rows = spread(both).transform(dictionaries.encode).persist()
 
-    def squared_error(name: str) -> Column:
-        shift = F.avg(name) - _or_zero(F.avg("train"))
-        total = F.count(name) * (F.var_pop(name) + shift * shift)
-        return F.struct(total.alias("total"), F.count(name).alias("n_rows")).alias(name)
+    splits = ("train", "validation")
+    less_bias = {split: F.col(split) - _or_zero("bias") for split in splits}
+    bias = F.avg("train")
+    errors = [_squared_error(split, _or_zero(bias)).alias(split) for split in splits]
 
-    def rmse(name: str) -> Column:
-        return F.sqrt(F.try_divide(F.sum(f"{name}.total"), F.sum(f"{name}.n_rows"))).alias(f"{name}_rmse")
+    def residuals(offsets: DataFrame, side: Side) -> DataFrame:
+        n_bytes = dictionaries.size(side).n_ids * ROW_OVERHEAD_BYTES
+        biases = broadcast_if_small(offsets.select(side.code, "bias"), n_bytes)
+        return lookup(rows, biases, side.code, "left").withColumns(less_bias)
 
-    residuals, reports = rows, []
+    fits = []
     for iteration in range(1, iterations + 1):
-        tracks = residuals.groupBy(TRACK.code).agg(F.avg("train").alias("bias"))
-        users = materialize(
-            less(tracks, TRACK)
-            .groupBy(USER.code)
-            .agg(F.avg("train").alias("bias"), squared_error("train"), squared_error("validation"))
-        )
-        reports.append(users.agg(F.lit(iteration).alias("iteration"), rmse("train"), rmse("validation")))
-        residuals = less(users, USER)
-    return reduce(DataFrame.unionByName, reports)
+        tracks = (residuals(fits[-1], USER) if fits else rows).groupBy(TRACK.code).agg(bias.alias("bias"))
+        users = residuals(tracks, TRACK).groupBy(USER.code).agg(bias.alias("bias"), *errors)
+        fits.append(materialize(users.withColumn("iteration", F.lit(iteration))))
+    rows.unpersist()
+
+    rmses = [
+        F.sqrt(F.try_divide(F.sum(f"{split}.total"), F.sum(f"{split}.n_rows"))).alias(f"{split}_rmse")
+        for split in splits
+    ]
+    report = reduce(DataFrame.union, fits).groupBy("iteration").agg(*rmses)
+    numbers = small_table(train.sparkSession, [(number + 1,) for number in range(iterations)], "iteration int")
+    return numbers.join(report, "iteration", "left")
+
+
+def _squared_error(residual: str, bias: Column) -> Column:
+    """Aggregate a group's residuals to their number and their ``total`` squared distance from ``bias``."""
+    shift = F.avg(residual) - bias
+    total = F.count(residual) * (F.var_pop(residual) + shift * shift)
+    return F.struct(total.alias("total"), F.count(residual).alias("n_rows"))
 
 
 def _fit_together(plays: DataFrame, grid: Sequence[BiasSettings]) -> tuple[float | None, int, dict]:
@@ -143,7 +148,8 @@ def _fit_together(plays: DataFrame, grid: Sequence[BiasSettings]) -> tuple[float
             F.sum(F.col("count").cast("double")).alias("total"), F.count("*").alias("n_rows")
         )
     )
-    mean, n_rows = totals.agg(F.sum("total") / F.sum("n_rows"), F.sum("n_rows")).first()
+    row_bytes = F.octet_length("track_id") + ROW_OVERHEAD_BYTES + 8 * len(grid)
+    mean, n_rows, n_bytes = totals.agg(F.sum("total") / F.sum("n_rows"), F.sum("n_rows"), F.sum(row_bytes)).first()
     centre = F.lit(mean).cast("double")
 
     surplus = F.col("total") - F.col("n_rows") * centre
@@ -157,7 +163,7 @@ def _fit_together(plays: DataFrame, grid: Sequence[BiasSettings]) -> tuple[float
         for slot, each in enumerate(grid)
     ]
     users = (
-        lookup(plays, tracks.drop("n_rows"), "track_id")
+        lookup(plays, broadcast_if_small(tracks.drop("n_rows"), n_bytes), "track_id")
         .groupBy("user_id")
         .agg(F.array(*user_biases).alias("user_biases"), F.count("*").alias("n_rows"))
     )

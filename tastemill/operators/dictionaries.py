@@ -11,12 +11,11 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import broadcast_if_small, lookup
+from tastemill.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, lookup
 from tastemill.operators.ordering import number_rows
 from tastemill.sides import SIDES, Side
 
 MAX_INT_CODE = 2**31 - 1
-ENTRY_OVERHEAD_BYTES = 48
 
 
 class SideSize(NamedTuple):
@@ -69,7 +68,7 @@ class Dictionaries:
             F.count_if(F.col("n_positive") == 0),
             F.sum("n_rows"),
             F.max("n_rows"),
-            F.sum(F.octet_length("id") + ENTRY_OVERHEAD_BYTES),
+            F.sum(F.octet_length("id") + ROW_OVERHEAD_BYTES),
         )
         return {side: SideSize(*size) for side, *size in sizes.collect()}
 

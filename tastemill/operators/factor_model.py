@@ -56,7 +56,8 @@ class FactorModel:
         """Replace or add the vectors given as ``side``, ``id`` and ``features``; new ids have no code."""
         named = changes.select("side", "id", F.col("features").alias("changed"))
         merged = self.to_table().join(named, ["side", "id"], "full")
-        return self.from_table(merged.withColumn("features", F.coalesce("changed", "features")), self.rank)
+        features = F.coalesce("changed", "features").alias("features")
+        return self.from_table(materialize(merged.select("side", "id", "code", features)), self.rank)
 
     @cached_property
     def catalogue(self) -> VectorIndex:
@@ -82,11 +83,13 @@ class FactorModel:
         ``users`` names who is served, by default everyone; a user without a vector gets no row.
         ``exclude`` holds pairs that must not be offered. Ties go to the lower track id.
         """
-        return one_row_per_match(self._search(k, users, exclude), "user_id", "track_id")
+        return one_row_per_entry(self.recommend_lists(k, users, exclude))
 
     def recommend_lists(self, k: int, users: DataFrame | None = None, exclude: DataFrame | None = None) -> DataFrame:
         """Like :meth:`recommend`, with one row of ``track_ids`` and ``scores`` per user."""
-        lists = self._search(k, users, exclude)
+        served = self.users if users is None else keep_present(self.users, users, "user_id")
+        queries = served.select(F.col("user_id").alias("id"), "features")
+        lists = self.catalogue.top_k(queries, k, _seen_from(USER, exclude))
         return lists.select("id", "matches.id", "matches.score").toDF("user_id", "track_ids", "scores")
 
     def audiences(self, k: int, exclude: DataFrame | None = None) -> DataFrame:
@@ -129,12 +132,11 @@ class FactorModel:
         Only rows whose other id has a vector count; ``n_rows`` is their number.
         """
         others = self.vectors(side.opposite)
-        usable = lookup(plays, self.factors(side.opposite), side.opposite.id, "left_semi")
-        evidence = materialize(_seen_from(side, gather_evidence(usable, PAIR, F.col("count"))))
-        with closing(Histories(evidence, self.rank)) as histories:
+        evidence = gather_evidence(plays, PAIR, F.col("count"))
+        usable = materialize(lookup(evidence, self.factors(side.opposite), side.opposite.id, "left_semi"))
+        with closing(Histories(_seen_from(side, usable), self.rank)) as histories:
             solved = histories.solve(others, gram_matrix(others, self.rank), reg)
-        sizes = evidence.groupBy("id").agg(F.sum("n_rows").alias("n_rows"))
-        return solved.join(sizes, "id").select(F.col("id").alias(side.id), "features", "n_rows")
+        return solved.select(F.col("id").alias(side.id), "features", "n_rows")
 
     def unknown(self, rows: DataFrame, side: Side) -> DataFrame:
         """Keep the rows whose id on this side has no vector."""
@@ -146,10 +148,12 @@ class FactorModel:
             pairs = lookup(pairs, vectors, side.id, how)
         return pairs.withColumn("prediction", dot("user_features", "track_features", self.rank))
 
-    def _search(self, k: int, users: DataFrame | None, exclude: DataFrame | None) -> DataFrame:
-        served = self.users if users is None else keep_present(self.users, users, "user_id")
-        queries = served.select(F.col("user_id").alias("id"), "features")
-        return self.catalogue.top_k(queries, k, _seen_from(USER, exclude))
+
+def one_row_per_entry(lists: DataFrame) -> DataFrame:
+    """Unroll ``track_ids`` and ``scores`` into rows of ``user_id``, ``pos`` from 1, ``track_id`` and ``score``."""
+    entries = lists.select("user_id", "scores", F.posexplode("track_ids").alias("offset", "track_id"))
+    offset = F.col("offset")
+    return entries.select("user_id", (offset + 1).alias("pos"), "track_id", F.col("scores")[offset].alias("score"))
 
 
 def one_row_per_component(vectors: DataFrame, decimals: int) -> DataFrame:

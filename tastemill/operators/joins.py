@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BROADCAST_BYTES = 128 << 20
+ROW_OVERHEAD_BYTES = 48
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -38,11 +39,17 @@ def mark_present(rows: DataFrame, source: DataFrame, on: str | list[str], flag:
     return lookup(rows, present, on, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
-def broadcast_if_small(table: DataFrame, n_bytes: int) -> DataFrame:
-    """Ask for a broadcast only if the table's measured size allows it.
+def broadcast_if_small(table: DataFrame, n_bytes: int | None = None) -> DataFrame:
+    """Ask for a broadcast only if the table's size, measured here unless it is given, allows it.
 
-    Spark cannot estimate the size of an iteration's output, while the loop knows it exactly.
+    Spark takes an aggregate to be about as large as its input. It would learn better only after it
+    had begun to shuffle the other side of the join, which is the cost that a broadcast should save.
+    Measuring reads the table once and covers columns of numbers and text.
     """
+    if n_bytes is None:
+        texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
+        row_bytes = sum(texts, F.lit(ROW_OVERHEAD_BYTES + 8 * len(table.columns)))
+        n_bytes = table.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(table) if n_bytes <= BROADCAST_BYTES else table
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from tastemill.functions.batches import from_matrix, to_matrix
-from tastemill.functions.normal_equations import NormalEquations
-from tastemill.operators.joins import apply_to_cogroups, lookup
+from tastemill.functions.normal_equations import OWN_COLUMNS, NormalEquations
+from tastemill.operators.joins import apply_to_cogroups, broadcast_if_small, lookup
 from tastemill.runtime import materialize
 
 # A history with more pairs than this is summed in slices, in different tasks.
@@ -62,65 +62,77 @@ class Histories:
 
     Ids are dealt to blocks of bounded size, and a long history is sliced over several blocks. The
     pairs then stay where they are: a solve moves each vector once to every block that refers to it.
+    The blocks are sized for vectors of up to ``rank`` numbers.
     """
 
     def __init__(self, evidence: DataFrame, rank: int):
         lengths = evidence.groupBy("id").count()
         n_pairs, longest = lengths.agg(F.sum("count"), F.max("count")).first()
         self._has_slices = (longest or 0) > SLICE_PAIRS
+        n_slices = F.lit(1)
         if self._has_slices:
-            long_ones = lengths.where(F.col("count") > SLICE_PAIRS)
+            long_ones = broadcast_if_small(materialize(lengths.where(F.col("count") > SLICE_PAIRS)))
             evidence = lookup(evidence, long_ones, "id", "left")
-            n_slices = F.coalesce(F.ceil(F.col("count") / SLICE_PAIRS), F.lit(1))
-        else:
-            n_slices = F.lit(1)
+            n_slices = F.coalesce(F.ceil(F.col("count") / SLICE_PAIRS), n_slices)
 
         cores = evidence.sparkSession.sparkContext.defaultParallelism
         n_blocks = cores * max(1, ceil((n_pairs or 0) * (8 * rank + PAIR_BYTES) / BLOCK_BYTES / cores))
         block = F.pmod(F.pmod(F.xxhash64("id"), n_blocks) + F.pmod(F.xxhash64("other"), n_slices), n_blocks)
-        self._pairs = (
-            evidence.withColumns({"block": block.cast("int"), "is_split": n_slices > 1})
-            .select("block", "id", "other", "weight", "target", "n_positive", "is_split")
-            .repartitionById(n_blocks, "block")
-            .sortWithinPartitions("block")
-            .persist()
-        )
-        self._needs = self._pairs.select("block", "other").distinct().persist()
+        dealt = evidence.withColumns({"block": block.cast("int"), "is_slice": n_slices > 1})
+        packed = _one_row_per_history(dealt.repartitionById(n_blocks, "block"))
+        self._histories = packed.repartitionById(n_blocks, "block").sortWithinPartitions("block").persist()
+        self._needs = self._histories.select("block", F.explode("other").alias("other")).distinct().persist()
         # Filling both caches now lets every solve be planned on their partitioning.
         self._needs.count()
 
     def solve(self, others: DataFrame, gram: np.ndarray, reg: float) -> DataFrame:
-        """Return every id's ``features``, ``n_positive`` and ``gain``, saved to shared storage.
+        """Return every id's ``n_positive``, ``n_rows``, ``features`` and ``gain``, saved to shared storage.
 
         ``others`` holds ``id`` and ``features`` and must cover every ``other`` of the evidence.
         """
         equations = NormalEquations(gram, reg)
-        schema = self._pairs.select("id").schema.add("n_positive", "double")
-        schema = schema.add("features", ArrayType(DoubleType())).add("gain", "double").add("is_split", "boolean")
-        supplies = self._needs.join(others.select(F.col("id").alias("other"), "features"), "other")
 
-        def solve_block(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
-            return equations.solve_histories(pairs, vectors)
+        def solve_block(histories: pa.Table, vectors: pa.Table) -> pa.Table:
+            return pa.concat_tables(equations.solve_histories(histories, vectors))
 
-        solved = materialize(apply_to_cogroups(self._pairs, supplies, "block", solve_block, schema))
-        whole = solved.where("not is_split").drop("is_split")
+        schema = self._histories.select(*OWN_COLUMNS, "is_slice").schema
+        schema = schema.add("features", ArrayType(DoubleType())).add("gain", "double")
+        supplies = self._needs.join(others.select(F.col("id").alias("other"), "features"), "other")
+        solved = materialize(apply_to_cogroups(self._histories, supplies, "block", solve_block, schema))
+        whole = solved.where("not is_slice").drop("is_slice")
         if not self._has_slices:
             return whole
-        sums = _add_up_slices(solved.where("is_split"))
+        sums = _add_up_slices(solved.where("is_slice"))
         finished = sums.mapInArrow(lambda batches: map(equations.solve_sums, batches), whole.schema)
         return whole.unionByName(materialize(finished))
 
     def close(self) -> None:
         """Release the cached layout."""
         self._needs.unpersist()
-        self._pairs.unpersist()
+        self._histories.unpersist()
+
+
+def _one_row_per_history(blocks: DataFrame) -> DataFrame:
+    """Turn the pairs of each block into lists per id, which cross into Python several times faster."""
+    keys, totals, lists = ["block", "id", "is_slice"], ["n_positive", "n_rows"], ["other", "weight", "target"]
+    aggregates = [(name, "sum") for name in totals] + [(name, "list") for name in lists]
+
+    def pack_block(pairs: pa.Table) -> pa.Table:
+        packed = pairs.group_by(keys, use_threads=False).aggregate(aggregates)
+        return packed.rename_columns({f"{name}_{how}": name for name, how in aggregates})
+
+    schema = blocks.select(*keys, *totals).schema
+    for name in lists:
+        schema.add(name, ArrayType(blocks.schema[name].dataType))
+    return blocks.groupBy("block").applyInArrow(pack_block, schema)
 
 
 def _add_up_slices(slices: DataFrame) -> DataFrame:
+    counts = ["n_positive", "n_rows"]
     cells = (
-        slices.select("id", "n_positive", F.posexplode("features").alias("cell", "value"))
+        slices.select("id", *counts, F.posexplode("features").alias("cell", "value"))
         .groupBy("id", "cell")
-        .agg(F.sum("value").alias("value"), F.sum("n_positive").alias("n_positive"))
+        .agg(*(F.sum(name).alias(name) for name in [*counts, "value"]))
     )
     in_order = F.sort_array(F.collect_list(F.struct("cell", "value")))
-    return cells.groupBy("id").agg(F.max("n_positive").alias("n_positive"), in_order["value"].alias("features"))
+    return cells.groupBy("id", *counts).agg(in_order["value"].alias("features"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.defaults import DECIMALS
-from tastemill.functions.vectors import squared_length
+from tastemill.functions.vectors import divided, squared_length
 from tastemill.operators.cells import DirectionCells
 from tastemill.operators.joins import keep_present
 from tastemill.operators.ordering import first_per_group
@@ -37,8 +37,8 @@ def nearest_neighbours(
 
 def _search_by_cells(index: VectorIndex, k: int, wanted: DataFrame | None, reach: float) -> DataFrame:
     cells = DirectionCells(index.vectors, index.rank, index.n_rows)
-    spread = index.vectors.repartition(task_count(index.vectors.sparkSession), "id")
-    placed = materialize(spread.withColumn("cell", cells.home("features")))
+    dealt = index.vectors.repartition(task_count(index.vectors.sparkSession), "id")
+    placed = materialize(dealt.withColumn("cell", cells.home("features")))
     # Ties go to the lower id, so of any number of equal vectors only the first k can ever be listed.
     candidates = materialize(first_per_group(placed, "features", ["id"], k))
 
@@ -60,7 +60,7 @@ def _search_by_cells(index: VectorIndex, k: int, wanted: DataFrame | None, reach
 
 def _unit_vectors(vectors: DataFrame, rank: int) -> DataFrame:
     measured = vectors.withColumn("length", F.sqrt(squared_length("features", rank))).where("length > 0")
-    return measured.select("id", F.transform("features", lambda value: value / F.col("length")).alias("features"))
+    return measured.select("id", divided("features", "length", rank).alias("features"))
 
 
 def _only(vectors: DataFrame, wanted: DataFrame | None) -> DataFrame:

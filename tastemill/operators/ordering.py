@@ -1,12 +1,12 @@
 """Positions in a sorted order, found without bringing the order into one task."""
 
-from collections import Counter
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.runtime import materialize, small_table
+from tastemill.runtime import materialize
 
 
 def number_rows(
@@ -24,15 +24,16 @@ def number_rows(
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
     # A run is one group's stretch of one range, so there are at most ranges + groups of them.
-    run = ["_range", *within]
-    runs = ranged.groupBy(run).agg(F.min("_serial"), F.count("*")).collect()
-    counted, shifts = Counter(), []
-    for number, *group, first_serial, size in sorted(runs, key=lambda row: row["_range"]):
-        shifts.append((number, *group, counted[tuple(group)] - first_serial))
-        counted[tuple(group)] += size
-    schema = ranged.select(run).schema.add("_shift", "long")
-    shifted = ranged.join(F.broadcast(small_table(rows.sparkSession, shifts, schema)), run)
-    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+    runs = ranged.groupBy("_range", *within).agg(F.min("_serial").alias("first"), F.count("*")).collect()
+    range_shifts = np.zeros(1 + max((run["_range"] for run in runs), default=0), dtype=np.int64)
+    group_starts, n_before = {}, 0
+    for number, *group, first_serial, size in sorted(runs, key=lambda run: run.first):
+        range_shifts[number] = n_before - first_serial
+        group_starts.setdefault(tuple(group), n_before)
+        n_before += size
+    overall = F.col("_serial") + F.lit(range_shifts)[F.col("_range")]
+    own_start = F.coalesce(*(F.when(overall >= start, start) for start in reversed(group_starts.values())), F.lit(0))
+    return ranged.select(*rows.columns, (overall - own_start).alias(name))
 
 
 def first_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], n: int) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import keep_present, lookup
+from tastemill.operators.joins import broadcast_if_small, lookup
 from tastemill.operators.ordering import number_rows
 from tastemill.runtime import materialize
 from tastemill.sides import PAIR
@@ -40,7 +40,7 @@ class Charts:
         end = F.least(k - 1 + skipped + F.size("played"), F.col("next_start") - 1)
         free = F.slice(F.array_except(F.sequence(start, end), "played"), 1, k)
         offers = (
-            self._pages(openings, users, exclude)
+            self._pages(openings, users, k, exclude)
             .where(start - skipped < k)
             .select("baseline", "user_id", "start", "skipped", F.posexplode(free).alias("offset", "place"))
             .withColumn("pos", (start - skipped + F.col("offset") + 1).cast("int"))
@@ -63,7 +63,7 @@ class Charts:
         positions = F.transform(F.array_except("wanted", "played"), position)
         within_list = F.when(F.col("start") - F.col("skipped") < k, F.filter(positions, lambda pos: pos <= k))
         hits = (
-            self._pages(wanted, held_out, exclude)
+            self._pages(wanted, held_out, k, exclude)
             .groupBy("baseline", "user_id")
             .agg(F.sort_array(F.flatten(F.collect_list(within_list))).alias("hits"))
         )
@@ -75,12 +75,19 @@ class Charts:
             .withColumn("hits", F.coalesce("hits", F.array()))
         )
 
-    def _pages(self, wanted: DataFrame, users: DataFrame, exclude: DataFrame | None) -> DataFrame:
+    def _pages(self, wanted: DataFrame, users: DataFrame, k: int, exclude: DataFrame | None) -> DataFrame:
         """Gather ``wanted`` and ``played`` places by page; ``skipped`` were played on earlier pages."""
         marks = wanted.withColumn("is_played", F.lit(False))
-        if exclude is not None:
-            played = lookup(keep_present(exclude.select(PAIR), users, "user_id"), self.places, "track_id")
+        if exclude is None:
+            marks = marks.where(F.col("place") < k)
+        else:
+            # A list cannot reach further down the chart than k plus the user's number of excluded rows.
+            n_excluded = exclude.groupBy("user_id").count()
+            reaches = users.select("user_id").distinct().join(n_excluded, "user_id", "left").fillna(0)
+            played = lookup(exclude.select(PAIR), self.places, "track_id")
             marks = marks.unionByName(played.select(*wanted.columns, F.lit(True).alias("is_played")))
+            marks = lookup(marks, broadcast_if_small(materialize(reaches)), "user_id")
+            marks = marks.where(F.col("place") < k + F.col("count"))
         place, is_played = F.col("place").cast("long"), F.col("is_played")
         in_order = Window.partitionBy("baseline", "user_id").orderBy("start")
         return (
@@ -102,7 +109,8 @@ def fit_charts(plays: DataFrame, baselines: tuple[str, ...] = ("popularity",)) -
     """Rank the tracks of ``plays`` for each baseline by descending score, ties by ascending id."""
     scores = [F.expr(CHART_SCORES[name]).cast("double").alias(name) for name in baselines]
     scored = plays.groupBy("track_id").agg(*scores).unpivot("track_id", list(baselines), "baseline", "score")
-    return Charts(baselines, number_rows(scored, [F.desc("score"), "track_id"], "place", ["baseline"]))
+    places = number_rows(scored, [F.desc("score"), "track_id"], "place", ["baseline"])
+    return Charts(baselines, broadcast_if_small(places))
 
 
 def describe_popularity(plays: DataFrame) -> DataFrame:

@@ -28,8 +28,8 @@ def approximate_top_k(
     met, whatever the shape of the data.
     """
     cells = DirectionCells(queries, index.rank, queries.count(), seed)
-    spread = queries.repartition(task_count(queries.sparkSession), "id")
-    placed = materialize(spread.withColumn("cell", cells.home("features")))
+    dealt = queries.repartition(task_count(queries.sparkSession), "id")
+    placed = materialize(dealt.withColumn("cell", cells.home("features")))
     pilots = materialize(_choose_pilots(placed, seed))
 
     depth = 2 * k

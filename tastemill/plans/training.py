@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.defaults import DECIMALS, LONG_LIST, RANK, REG
 from tastemill.operators.als import AlsSettings, AlsTrainer, fit_als
-from tastemill.operators.factor_model import one_row_per_component
+from tastemill.operators.factor_model import one_row_per_component, one_row_per_entry
 from tastemill.operators.joins import keep_present
 from tastemill.operators.plays import count_logged_plays, pair_totals
 from tastemill.operators.sampling import fingerprint
@@ -44,13 +44,13 @@ def als_recommend_all_users(
 ) -> DataFrame:
     """Fit a factor model on all training plays and store every user's top tracks, played or not.
 
-    A rerun replaces the stored lists as a whole.
+    The stored table has one row per user, and a rerun replaces it as a whole.
     """
     settings = AlsSettings(rank, reg)
     model = fit_als(Tables(spark, data_dir).plays("train"), settings)
     lists = VersionedTable(spark, output_folder(spark, output, "recommendations"))
-    lists.replace(model.recommend(k), asdict(settings))
-    return lists.read()
+    lists.replace(model.recommend_lists(k), asdict(settings))
+    return one_row_per_entry(lists.read())
 
 
 def als_warm_start(spark: SparkSession, data_dir: str, *, rank: int = RANK, reg: float = REG) -> DataFrame:

@@ -61,6 +61,12 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(configured or 1))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out an input that comes in too few pieces to keep the cores busy; leave a large one alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if 2 * rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *rows.columns)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a few Python rows into a local relation, which Spark reads without Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -27,6 +27,9 @@ SCHEMAS = {
     "track_factors": "track_id string, track_id_index bigint, features array<float>",
 }
 
+# Spelled out because Parquet can apply this filter, which it cannot do for ``dropna``.
+IS_USABLE = "user_id is not null and track_id is not null and count is not null"
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column or holds it in another type."""
@@ -72,11 +75,14 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
-        """Return every row of a table after checking its columns."""
-        path = f"{self.folder}/{name}.parquet"
-        return conform(self.spark.read.parquet(path), SCHEMAS[name], path)
+        """Return every row of a table after checking its columns. Its files are listed only once."""
+        if name not in self._opened:
+            path = f"{self.folder}/{name}.parquet"
+            self._opened[name] = conform(self.spark.read.parquet(path), SCHEMAS[name], path)
+        return self._opened[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Return a table as a stream of arriving files, read with its declared schema."""
@@ -88,7 +94,7 @@ class Tables:
 
     def plays(self, split: str) -> DataFrame:
         """Return the rows of a split that models can use: those without a null."""
-        return self.read(f"plays_{split}").dropna()
+        return self.read(f"plays_{split}").where(IS_USABLE)
 
     def delivered_splits(self, splits: tuple[str, ...] = SPLITS) -> DataFrame:
         """Return every row of several splits, labelled by a leading ``split`` column."""
@@ -97,7 +103,7 @@ class Tables:
 
     def splits(self, splits: tuple[str, ...] = SPLITS) -> DataFrame:
         """Return the usable rows of several splits, labelled by a leading ``split`` column."""
-        return self.delivered_splits(splits).dropna()
+        return self.delivered_splits(splits).where(IS_USABLE)
 
     def factors(self, side: Side) -> DataFrame:
         """Return one side of the stored model, damaged vectors included."""

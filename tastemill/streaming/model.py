@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.defaults import RANK, REG, SHORT_LIST
-from tastemill.operators.factor_model import FactorModel
+from tastemill.operators.factor_model import FactorModel, one_row_per_entry
 from tastemill.operators.joins import keep_present
 from tastemill.operators.plays import distinct_plays, pair_totals
 from tastemill.runtime import output_folder
@@ -68,8 +68,7 @@ def stream_refresh_recommendations(
         lists.apply(batch_id, fresh.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     process_batches(tables.stream("play_log", files_per_batch).select(PAIR).dropna(), folder, handle, every)
-    entries = lists.read().select("user_id", F.posexplode(F.arrays_zip("track_ids", "scores")))
-    return entries.select("user_id", F.col("pos") + 1, "col.*").toDF("user_id", "pos", "track_id", "score")
+    return one_row_per_entry(lists.read())
 
 
 def stream_online_factor_updates(

@@ -20,7 +20,7 @@ from tests.support import assert_same_rows, plays_frame, rows_of, vectors_of
 def solver(request, monkeypatch):
     """Run a test as it is, and again with limits so low that the data counts as large and skewed."""
     if request.param == "hot ids":
-        monkeypatch.setattr(als, "SPARK_ML_MAX_ID_ROWS", 0)
+        monkeypatch.setattr(als, "SPARK_ML_MAX_RANK", 0)
         monkeypatch.setattr(least_squares, "SLICE_PAIRS", 12)
         monkeypatch.setattr(least_squares, "BLOCK_BYTES", 8000)
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
@@ -147,7 +147,7 @@ def test_new_tracks_are_folded_in_from_their_listeners(spark, odd_dir, solver):
 
 
 def test_loss_during_a_fit_equals_the_loss_of_the_fitted_model(spark, odd_dir, solver, monkeypatch):
-    monkeypatch.setattr(als, "SPARK_ML_MAX_ID_ROWS", 0)
+    monkeypatch.setattr(als, "SPARK_ML_MAX_RANK", 0)
     plays = plays_frame(spark, brute_force.plays(odd_dir, "train"))
     with AlsTrainer(plays) as trainer:
         _, second_loss = islice(trainer.losses(), 2)
