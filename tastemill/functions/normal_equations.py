@@ -55,8 +55,8 @@ class NormalEquations:
         """Finish the ids whose slices have been added up."""
         totals = to_matrix(sums["features"], self.rank * (self.rank + 1)).reshape(-1, self.rank + 1, self.rank)
         scale = self._scale(sums)
-        right = totals[:, -1] * scale
-        solution = _solve_plus_identity(totals[:, :-1] * scale[:, :, None] * scale[:, None, :], right)
+        left, right = self.basis.T @ totals[:, :-1] @ self.basis, totals[:, -1] @ self.basis * scale
+        solution = _solve_plus_identity(left * scale[:, :, None] * scale[:, None, :], right)
         return _with_result(sums.select(OWN_COLUMNS), *self._restore(solution, right, scale))
 
     def _solve(self, others: np.ndarray, weights: np.ndarray, targets: np.ndarray, scale: np.ndarray):
@@ -71,6 +71,8 @@ class NormalEquations:
         return self._restore(solution, right, scale)
 
     def _sum(self, others: np.ndarray, weights: np.ndarray, targets: np.ndarray):
+        # Sums meet those of other tasks, whose eigenvectors may differ in sign, so they are rotated back.
+        others = others @ self.basis.T
         left = (others * weights[:, :, None]).mT @ others
         return np.concatenate([left, _combine(targets, others)[:, None, :]], axis=1), np.zeros(len(left))
 

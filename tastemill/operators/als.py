@@ -20,13 +20,13 @@ from tastemill import defaults
 from tastemill.functions.vectors import random_vector, squared_length, zero_vector
 from tastemill.operators.dictionaries import MAX_INT_CODE, fit_dictionaries
 from tastemill.operators.factor_model import FactorModel
-from tastemill.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, lookup
-from tastemill.operators.least_squares import Histories, gather_evidence, gram_matrix
+from tastemill.operators.joins import ROW_OVERHEAD_BYTES, lookup
+from tastemill.operators.least_squares import Histories, gather_evidence
 from tastemill.runtime import materialize, run_concurrently
 from tastemill.sides import SIDES, TRACK, USER, Side
 
 SPARK_ML_BLOCK_ROWS = 4_000_000
-SPARK_ML_MAX_RANK = 32
+SPARK_ML_MAX_RANK = 64
 
 # An id with no more rows than this is never hot, however small the data is.
 HARMLESS_ID_ROWS = 100_000
@@ -161,8 +161,7 @@ class AlsTrainer:
         def solve(side: Side, opposite: DataFrame) -> DataFrame:
             others = opposite.selectExpr("id", f"cast(features as array<{precision}>)")
             n_bytes = self.dictionaries.size(side.opposite).n_ids * vector_bytes
-            gram = gram_matrix(others, settings.rank)
-            return layout[side].solve(broadcast_if_small(others, n_bytes), gram, settings.reg)
+            return layout[side].solve(others, settings.rank, settings.reg, n_bytes)
 
         while True:
             tracks = solve(TRACK, users)

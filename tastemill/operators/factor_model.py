@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.defaults import REG
-from tastemill.functions.vectors import dot, is_usable, squared_length
-from tastemill.operators.joins import keep_present, lookup
+from tastemill.functions.vectors import dot, squared_length
+from tastemill.operators.joins import keep_present, lookup, measure_bytes
 from tastemill.operators.least_squares import Histories, gather_evidence, gram_matrix
 from tastemill.operators.search import VectorIndex, one_row_per_match
 from tastemill.runtime import materialize
@@ -24,12 +24,6 @@ class FactorModel:
     tracks: DataFrame
     rank: int
 
-    @classmethod
-    def of_usable(cls, users: DataFrame, tracks: DataFrame, rank: int) -> "FactorModel":
-        """Build a model from outside tables, treating ids with a damaged vector as unknown."""
-        usable = is_usable("features", rank)
-        return cls(users.where(usable), tracks.where(usable), rank)
-
     def factors(self, side: Side) -> DataFrame:
         """Return one side's table."""
         return self.users if side == USER else self.tracks
@@ -135,7 +129,7 @@ class FactorModel:
         evidence = gather_evidence(plays, PAIR, F.col("count"))
         usable = materialize(lookup(evidence, self.factors(side.opposite), side.opposite.id, "left_semi"))
         with closing(Histories(_seen_from(side, usable), self.rank)) as histories:
-            solved = histories.solve(others, gram_matrix(others, self.rank), reg)
+            solved = histories.solve(others, self.rank, reg, measure_bytes(others))
         return solved.select(F.col("id").alias(side.id), "features", "n_rows")
 
     def unknown(self, rows: DataFrame, side: Side) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 BROADCAST_BYTES = 128 << 20
 ROW_OVERHEAD_BYTES = 48
@@ -39,18 +39,29 @@ def mark_present(rows: DataFrame, source: DataFrame, on: str | list[str], flag:
     return lookup(rows, present, on, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def measure_bytes(table: DataFrame) -> int:
+    """Read a table of numbers, texts and vectors once, and return the memory it needs as a join table."""
+    row_bytes = F.lit(ROW_OVERHEAD_BYTES + 8 * len(table.columns))
+    for field in table.schema:
+        if isinstance(field.dataType, StringType):
+            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, ArrayType):
+            row_bytes += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def fits_broadcast(n_bytes: int) -> bool:
+    """Whether a table of this size may be copied to every executor."""
+    return n_bytes <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame, n_bytes: int | None = None) -> DataFrame:
     """Ask for a broadcast only if the table's size, measured here unless it is given, allows it.
 
     Spark takes an aggregate to be about as large as its input. It would learn better only after it
     had begun to shuffle the other side of the join, which is the cost that a broadcast should save.
-    Measuring reads the table once and covers columns of numbers and text.
     """
-    if n_bytes is None:
-        texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
-        row_bytes = sum(texts, F.lit(ROW_OVERHEAD_BYTES + 8 * len(table.columns)))
-        n_bytes = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if n_bytes <= BROADCAST_BYTES else table
+    return F.broadcast(table) if fits_broadcast(measure_bytes(table) if n_bytes is None else n_bytes) else table
 
 
 def fill_groups(report: DataFrame, groups: DataFrame, counters: list[str]) -> DataFrame:

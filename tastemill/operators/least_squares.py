@@ -4,6 +4,7 @@ Spark ML runs only whole fits from a random start. Warm starts, fold-in and onli
 single step, and so does data in which one id has too many rows for one task.
 """
 
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from tastemill.functions.batches import from_matrix, to_matrix
 from tastemill.functions.normal_equations import OWN_COLUMNS, NormalEquations
-from tastemill.operators.joins import apply_to_cogroups, broadcast_if_small, lookup
+from tastemill.operators.joins import apply_to_cogroups, broadcast_if_small, fits_broadcast, lookup
 from tastemill.runtime import materialize
 
 # A history with more pairs than this is summed in slices, in different tasks.
@@ -24,6 +25,9 @@ SLICE_PAIRS = 50_000
 BLOCK_BYTES = 256 << 20
 PAIR_BYTES = 128
 
+# Summing fewer bytes of vectors than this takes less time than starting another task for them.
+GRAM_TASK_BYTES = 8 << 20
+
 
 def gather_evidence(plays: DataFrame, pair: list[str], rating: Column, alpha: float = 1.0) -> DataFrame:
     """Reduce the rows of each pair to the sums that the equations need, losing nothing.
@@ -76,34 +80,36 @@ class Histories:
             n_slices = F.coalesce(F.ceil(F.col("count") / SLICE_PAIRS), n_slices)
 
         cores = evidence.sparkSession.sparkContext.defaultParallelism
-        n_blocks = cores * max(1, ceil((n_pairs or 0) * (8 * rank + PAIR_BYTES) / BLOCK_BYTES / cores))
-        block = F.pmod(F.pmod(F.xxhash64("id"), n_blocks) + F.pmod(F.xxhash64("other"), n_slices), n_blocks)
+        self._n_blocks = cores * max(1, ceil((n_pairs or 0) * (8 * rank + PAIR_BYTES) / BLOCK_BYTES / cores))
+        block = F.pmod(F.hash("id") + F.pmod(F.xxhash64("other"), n_slices), self._n_blocks)
         dealt = evidence.withColumns({"block": block.cast("int"), "is_slice": n_slices > 1})
-        packed = _one_row_per_history(dealt.repartitionById(n_blocks, "block"))
-        self._histories = packed.repartitionById(n_blocks, "block").sortWithinPartitions("block").persist()
+        packed = _one_row_per_history(self._by_block(dealt))
+        self._histories = self._by_block(packed).sortWithinPartitions("block").persist()
         self._needs = self._histories.select("block", F.explode("other").alias("other")).distinct().persist()
         # Filling both caches now lets every solve be planned on their partitioning.
         self._needs.count()
 
-    def solve(self, others: DataFrame, gram: np.ndarray, reg: float) -> DataFrame:
+    def solve(self, others: DataFrame, rank: int, reg: float, n_bytes: int) -> DataFrame:
         """Return every id's ``n_positive``, ``n_rows``, ``features`` and ``gain``, saved to shared storage.
 
-        ``others`` holds ``id`` and ``features`` and must cover every ``other`` of the evidence.
+        ``others`` is ``n_bytes`` of ``id`` and ``features``, and must cover every ``other`` of the evidence.
         """
-        equations = NormalEquations(gram, reg)
+        gram = gram_matrix(others.coalesce(1 + n_bytes // GRAM_TASK_BYTES), rank)
 
         def solve_block(histories: pa.Table, vectors: pa.Table) -> pa.Table:
-            return pa.concat_tables(equations.solve_histories(histories, vectors))
+            return pa.concat_tables(NormalEquations(gram, reg).solve_histories(histories, vectors))
+
+        def solve_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(NormalEquations(gram, reg).solve_sums, batches)
 
         schema = self._histories.select(*OWN_COLUMNS, "is_slice").schema
         schema = schema.add("features", ArrayType(DoubleType())).add("gain", "double")
-        supplies = self._needs.join(others.select(F.col("id").alias("other"), "features"), "other")
+        supplies = self._supplies(others.select(F.col("id").alias("other"), "features"), n_bytes)
         solved = materialize(apply_to_cogroups(self._histories, supplies, "block", solve_block, schema))
         whole = solved.where("not is_slice").drop("is_slice")
         if not self._has_slices:
             return whole
-        sums = _add_up_slices(solved.where("is_slice"))
-        finished = sums.mapInArrow(lambda batches: map(equations.solve_sums, batches), whole.schema)
+        finished = _add_up_slices(solved.where("is_slice")).mapInArrow(solve_sums, whole.schema)
         return whole.unionByName(materialize(finished))
 
     def close(self) -> None:
@@ -111,6 +117,15 @@ class Histories:
         self._needs.unpersist()
         self._histories.unpersist()
 
+    def _supplies(self, vectors: DataFrame, n_bytes: int) -> DataFrame:
+        """Put the vectors that a block needs into that block's partition."""
+        if fits_broadcast(n_bytes):
+            return self._needs.join(F.broadcast(vectors), "other")
+        return self._by_block(lookup(self._needs, vectors, "other"))
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._n_blocks, "block")
+
 
 def _one_row_per_history(blocks: DataFrame) -> DataFrame:
     """Turn the pairs of each block into lists per id, which cross into Python several times faster."""

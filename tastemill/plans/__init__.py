@@ -1,5 +1,8 @@
 """Batch jobs. Each takes a session and a data folder and returns its result as a DataFrame.
 
 Jobs that store something take an ``output`` folder; without one they use a new folder under
-``spark.checkpoint.dir``. The ``sql`` folder restates results in plain DuckDB SQL for the tests.
+``spark.checkpoint.dir``. "The stored model" is the one delivered with the data, unless ``model_dir``
+names the output of a job that saved one.
+
+The ``sql`` folder restates results in plain DuckDB SQL for the tests.
 """

@@ -72,7 +72,9 @@ def extend_dictionaries(spark: SparkSession, data_dir: str, *, output: str | Non
     if dictionaries.version().number == 0:
         users, tracks = (tables.factors(side).select(F.lit(side.name), side.id, side.code) for side in SIDES)
         dictionaries.replace(users.union(tracks).toDF("side", "id", "code").withColumn("is_new", F.lit(False)))
-    dictionaries.upsert(code_new_ids(dictionaries.read(), tables.plays("train")).withColumn("is_new", F.lit(True)))
+    new_ids = code_new_ids(dictionaries.read(), tables.plays("train"))
+    if not new_ids.isEmpty():
+        dictionaries.upsert(new_ids.withColumn("is_new", F.lit(True)))
     return dictionaries.read()
 
 

@@ -1,9 +1,9 @@
-"""Jobs that measure the stored model, whose rank is the ``rank`` argument, without refitting it."""
+"""Jobs that measure the stored model without refitting it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.defaults import LONG_LIST, RANK, REG
+from tastemill.defaults import LONG_LIST, REG
 from tastemill.operators.evaluation import error_summary
 from tastemill.operators.joins import fill_groups, keep_present
 from tastemill.operators.sampling import sample_exactly
@@ -14,21 +14,21 @@ from tastemill.sources.models import stored_model
 from tastemill.sources.tables import HELD_OUT_SPLITS, Tables
 
 
-def stored_model_rmse(spark: SparkSession, data_dir: str, *, rank: int = RANK) -> DataFrame:
+def stored_model_rmse(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Measure the stored model's scores against held-out counts, next to the error of predicting zero."""
     tables = Tables(spark, data_dir)
-    errors = error_summary(stored_model(tables, rank).predict_or_mark(tables.splits(HELD_OUT_SPLITS)), "split")
+    errors = error_summary(stored_model(tables, model_dir).predict_or_mark(tables.splits(HELD_OUT_SPLITS)), "split")
     report = fill_groups(errors, labels(spark, "split", HELD_OUT_SPLITS), ["n_rows", "n_scored"])
     n_dropped = (F.col("n_rows") - F.col("n_scored")).alias("n_dropped")
     return report.select("split", "n_scored", n_dropped, "rmse", "mean_user_rmse", "zero_rmse")
 
 
 def stored_model_ranking_metrics(
-    spark: SparkSession, data_dir: str, *, rank: int = RANK, k: int = LONG_LIST
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LONG_LIST
 ) -> DataFrame:
     """Measure the stored model's lists on validation and on test, and count the users it cannot serve."""
     tables = Tables(spark, data_dir)
-    model, held_out = stored_model(tables, rank), tables.splits(HELD_OUT_SPLITS)
+    model, held_out = stored_model(tables, model_dir), tables.splits(HELD_OUT_SPLITS)
     validation, test = (
         measure_ranking(model, held_out.where(F.col("split") == split), k).withColumn("split", F.lit(split))
         for split in HELD_OUT_SPLITS
@@ -40,11 +40,11 @@ def stored_model_ranking_metrics(
 
 
 def approx_ranking_metrics(
-    spark: SparkSession, data_dir: str, *, rank: int = RANK, k: int = LONG_LIST, sample_size: int = 2000
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LONG_LIST, sample_size: int = 2000
 ) -> DataFrame:
     """Estimate the stored model's test metrics from a fixed number of randomly drawn users."""
     tables = Tables(spark, data_dir)
-    model, test = stored_model(tables, rank), tables.plays("test")
+    model, test = stored_model(tables, model_dir), tables.plays("test")
     users = materialize(keep_present(model.users.select("user_id"), test, "user_id"))
     n_users = users.count()
     drawn = materialize(keep_present(test, sample_exactly(users, "user_id", sample_size, n_users), "user_id"))
@@ -52,13 +52,13 @@ def approx_ranking_metrics(
     return estimates.select(F.lit(n_users).cast("long").alias("n_users"), "*")
 
 
-def stored_model_percentile_rank(spark: SparkSession, data_dir: str, *, rank: int = RANK) -> DataFrame:
+def stored_model_percentile_rank(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Show how high in the whole catalogue each user's validation tracks stand; 0.5 is chance, 0 is best."""
     tables = Tables(spark, data_dir)
-    return stored_model(tables, rank).percentile_ranks(tables.plays("validation"))
+    return stored_model(tables, model_dir).percentile_ranks(tables.plays("validation"))
 
 
-def stored_model_training_loss(spark: SparkSession, data_dir: str, *, rank: int = RANK, reg: float = REG) -> DataFrame:
+def stored_model_training_loss(spark: SparkSession, data_dir: str, *, model_dir: str | None = None, reg: float = REG) -> DataFrame:
     """Measure how well the stored model fits today's training plays, by the objective that ALS lowers."""
     tables = Tables(spark, data_dir)
-    return stored_model(tables, rank).loss(tables.plays("train"), reg)
+    return stored_model(tables, model_dir).loss(tables.plays("train"), reg)

@@ -1,9 +1,9 @@
-"""Jobs that score and recommend with the stored model, whose rank is the ``rank`` argument."""
+"""Jobs that score and recommend with the stored model."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.defaults import LONG_LIST, RANK, SHORT_LIST
+from tastemill.defaults import LONG_LIST, SHORT_LIST
 from tastemill.operators.neighbours import nearest_neighbours
 from tastemill.operators.popularity import fit_charts
 from tastemill.operators.search import one_row_per_match
@@ -15,28 +15,28 @@ from tastemill.sources.serving_table import ServingTable
 from tastemill.sources.tables import Tables
 
 
-def score_pairs(spark: SparkSession, data_dir: str, *, rank: int = RANK) -> DataFrame:
+def score_pairs(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Score the validation rows with the stored model, dropping those it has no vectors for."""
     tables = Tables(spark, data_dir)
-    return stored_model(tables, rank).predict(tables.plays("validation"))
+    return stored_model(tables, model_dir).predict(tables.plays("validation"))
 
 
-def recommend_user_subset(spark: SparkSession, data_dir: str, *, rank: int = RANK, k: int = LONG_LIST) -> DataFrame:
+def recommend_user_subset(spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LONG_LIST) -> DataFrame:
     """Give each validation user with a vector their top tracks, played ones included."""
     tables = Tables(spark, data_dir)
-    return stored_model(tables, rank).recommend(k, users=tables.plays("validation"))
+    return stored_model(tables, model_dir).recommend(k, users=tables.plays("validation"))
 
 
-def recommend_unplayed(spark: SparkSession, data_dir: str, *, rank: int = RANK, k: int = LONG_LIST) -> DataFrame:
+def recommend_unplayed(spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LONG_LIST) -> DataFrame:
     """Give each test user with a vector the top tracks outside their training history, however long."""
     tables = Tables(spark, data_dir)
-    return stored_model(tables, rank).recommend(k, users=tables.plays("test"), exclude=tables.plays("train"))
+    return stored_model(tables, model_dir).recommend(k, users=tables.plays("test"), exclude=tables.plays("train"))
 
 
-def recommend_with_fallback(spark: SparkSession, data_dir: str, *, rank: int = RANK, k: int = SHORT_LIST) -> DataFrame:
+def recommend_with_fallback(spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = SHORT_LIST) -> DataFrame:
     """Serve unplayed tracks to every known user: from the model if it knows them, else by popularity."""
     tables = Tables(spark, data_dir)
-    model, train = stored_model(tables, rank), tables.plays("train")
+    model, train = stored_model(tables, model_dir), tables.plays("train")
     users = materialize(tables.splits().select("user_id").distinct())
     personal = model.recommend(k, users, exclude=train)
     popular = fit_charts(train).recommend(model.unknown(users, USER), k, exclude=train)
@@ -44,43 +44,45 @@ def recommend_with_fallback(spark: SparkSession, data_dir: str, *, rank: int = R
 
 
 def publish_recommendations(
-    spark: SparkSession, data_dir: str, *, rank: int = RANK, k: int = LONG_LIST, output: str | None = None
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LONG_LIST, output: str | None = None
 ) -> DataFrame:
     """Publish every user's top tracks as a serving table, going on from where a stopped run ended."""
     serving = ServingTable(spark, output_folder(spark, output, "serving"))
-    serving.publish(stored_model(Tables(spark, data_dir), rank), k)
+    serving.publish(stored_model(Tables(spark, data_dir), model_dir), k)
     return serving.read()
 
 
-def track_audiences(spark: SparkSession, data_dir: str, *, rank: int = RANK, k: int = SHORT_LIST) -> DataFrame:
+def track_audiences(spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = SHORT_LIST) -> DataFrame:
     """Find for every track the users most likely to enjoy it among those who have not played it."""
     tables = Tables(spark, data_dir)
-    return stored_model(tables, rank).audiences(k, exclude=tables.plays("train"))
+    return stored_model(tables, model_dir).audiences(k, exclude=tables.plays("train"))
 
 
-def similar_tracks(spark: SparkSession, data_dir: str, *, rank: int = RANK, k: int = SHORT_LIST) -> DataFrame:
+def similar_tracks(spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = SHORT_LIST) -> DataFrame:
     """List for every played track the tracks whose vectors have the greatest cosine with its own."""
     tables = Tables(spark, data_dir)
     played = tables.plays("train").select(F.col("track_id").alias("id"))
-    lists = nearest_neighbours(stored_vectors(tables, TRACK, rank), rank, k, wanted=played)
+    vectors, rank = stored_vectors(tables, TRACK, model_dir)
+    lists = nearest_neighbours(vectors, rank, k, wanted=played)
     return one_row_per_match(lists, "track_id", "similar_track_id", "similarity")
 
 
 def approx_recommend_all(
-    spark: SparkSession, data_dir: str, *, rank: int = RANK, k: int = LONG_LIST, recall: float = 0.96
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LONG_LIST, recall: float = 0.96
 ) -> DataFrame:
     """Give every user nearly their best tracks by scoring only a shortlist shared by similar users."""
-    model = stored_model(Tables(spark, data_dir), rank)
+    model = stored_model(Tables(spark, data_dir), model_dir)
     lists = approximate_top_k(model.vectors(USER), model.catalogue, k, recall)
     return one_row_per_match(lists, "user_id", "track_id")
 
 
 def approx_similar_users(
-    spark: SparkSession, data_dir: str, *, rank: int = RANK, k: int = SHORT_LIST, reach: float = 0.5
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = SHORT_LIST, reach: float = 0.5
 ) -> DataFrame:
     """Find listeners of similar taste for every user without comparing all users with each other.
 
     A greater ``reach`` finds more of the true neighbours and costs more; 1 finds them all.
     """
-    lists = nearest_neighbours(stored_vectors(Tables(spark, data_dir), USER, rank), rank, k, reach=reach)
+    vectors, rank = stored_vectors(Tables(spark, data_dir), USER, model_dir)
+    lists = nearest_neighbours(vectors, rank, k, reach=reach)
     return one_row_per_match(lists, "user_id", "similar_user_id", "similarity")

@@ -24,7 +24,7 @@ def als_fit_factors(
 ) -> DataFrame:
     """Fit a factor model on all training plays and store it with its id codes and its settings.
 
-    The result is read back from the store, where ``ModelStore.load`` finds it later.
+    The result is read back from the store, which other jobs can then be given as ``model_dir``.
     """
     settings = AlsSettings(rank, reg)
     model = fit_als(Tables(spark, data_dir).plays("train"), settings)
@@ -53,10 +53,10 @@ def als_recommend_all_users(
     return one_row_per_entry(lists.read())
 
 
-def als_warm_start(spark: SparkSession, data_dir: str, *, rank: int = RANK, reg: float = REG) -> DataFrame:
+def als_warm_start(spark: SparkSession, data_dir: str, *, model_dir: str | None = None, reg: float = REG) -> DataFrame:
     """Refit on the training plays, starting from the stored user vectors instead of from chance."""
     tables = Tables(spark, data_dir)
-    start = stored_vectors(tables, USER, rank)
+    start, rank = stored_vectors(tables, USER, model_dir)
     with AlsTrainer(tables.plays("train")) as trainer:
         model = trainer.fit_from(start, AlsSettings(rank, reg))
     return one_row_per_component(model.to_table().drop("code"), DECIMALS)
@@ -83,19 +83,19 @@ def als_convergence(
     return small_table(spark, rows, "iteration int, loss double, converged boolean")
 
 
-def fold_in_new_users(spark: SparkSession, data_dir: str, *, rank: int = RANK, reg: float = REG) -> DataFrame:
+def fold_in_new_users(spark: SparkSession, data_dir: str, *, model_dir: str | None = None, reg: float = REG) -> DataFrame:
     """Solve vectors for listeners whom the stored model lacks, from their logged plays alone."""
     tables = Tables(spark, data_dir)
-    model = stored_model(tables, rank)
+    model = stored_model(tables, model_dir)
     plays = count_logged_plays(model.unknown(tables.read("play_log"), USER))
     vectors = model.fold_in(plays, USER, reg).withColumnRenamed("n_rows", "n_tracks")
     return one_row_per_component(vectors, DECIMALS)
 
 
-def fold_in_new_tracks(spark: SparkSession, data_dir: str, *, rank: int = RANK, reg: float = REG) -> DataFrame:
+def fold_in_new_tracks(spark: SparkSession, data_dir: str, *, model_dir: str | None = None, reg: float = REG) -> DataFrame:
     """Solve vectors for training tracks that the stored model lacks, from the users who played them."""
     tables = Tables(spark, data_dir)
-    model = stored_model(tables, rank)
+    model = stored_model(tables, model_dir)
     return one_row_per_component(model.fold_in(model.unknown(tables.plays("train"), TRACK), TRACK, reg), DECIMALS)
 
 
@@ -119,7 +119,7 @@ def refresh_and_promote_model(
     all_plays = tables.plays("train").unionByName(count_logged_plays(tables.read("play_log")))
     store = ModelStore(spark, output_folder(spark, output, "models"))
     if store.current_version() is None:
-        store.promote(store.save(stored_model(tables, rank)))
+        store.promote(store.save(stored_model(tables)))
 
     pairs = materialize(pair_totals(all_plays).join(validation.select(PAIR).distinct(), PAIR, "left_anti"))
     attempt = asdict(settings) | {"pairs": fingerprint(pairs), "validation": fingerprint(validation), "k": k}

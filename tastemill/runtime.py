@@ -80,7 +80,7 @@ def labels(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame
 
 
 def run_concurrently[Item, Result](
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], parallelism: int = 4
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], parallelism: int = 6
 ) -> list[Result]:
     """Apply ``work`` to the items from several threads and return the results in order.
 

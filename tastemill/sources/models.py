@@ -1,10 +1,11 @@
-"""Where factor models come from and where they are kept."""
+"""Where models come from and where they are kept."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.defaults import RANK
 from tastemill.functions.vectors import is_usable
+from tastemill.operators.bias import BiasModel
 from tastemill.operators.factor_model import FactorModel
 from tastemill.sides import TRACK, USER, Side
 from tastemill.sources.journal import Journal
@@ -12,18 +13,8 @@ from tastemill.sources.tables import Tables
 from tastemill.sources.versioned import VersionedTable
 
 
-def stored_model(tables: Tables, rank: int = RANK) -> FactorModel:
-    """Return the model that is delivered with the data, as ``user_factors`` and ``track_factors``."""
-    return FactorModel.of_usable(tables.factors(USER), tables.factors(TRACK), rank)
-
-
-def stored_vectors(tables: Tables, side: Side, rank: int = RANK) -> DataFrame:
-    """Return the usable vectors of just one side of the delivered model, as ``id`` and ``features``."""
-    return tables.factors(side).where(is_usable("features", rank)).select(F.col(side.id).alias("id"), "features")
-
-
 class ModelStore:
-    """A folder of numbered models, one of which may be marked as current.
+    """A folder of numbered factor models, one of which may be marked as current.
 
     A model is saved whole, with its ids, codes, vectors and notes, or not at all.
     """
@@ -66,3 +57,36 @@ class ModelStore:
             if all(notes.get(name) == value for name, value in wanted.items()):
                 return version
         return None
+
+
+def stored_model(tables: Tables, model_dir: str | None = None) -> FactorModel:
+    """Return the current model of the store in ``model_dir``, or else the one delivered with the data.
+
+    In the delivered ``user_factors`` and ``track_factors``, an id with a damaged vector counts as unknown.
+    """
+    if model_dir:
+        return ModelStore(tables.spark, model_dir).load()
+    return FactorModel(_usable_factors(tables, USER), _usable_factors(tables, TRACK), RANK)
+
+
+def stored_vectors(tables: Tables, side: Side, model_dir: str | None = None) -> tuple[DataFrame, int]:
+    """Return one side of the stored model as ``id`` and ``features``, and its rank; the other is not read."""
+    if model_dir:
+        model = stored_model(tables, model_dir)
+        return model.vectors(side), model.rank
+    return _usable_factors(tables, side).select(F.col(side.id).alias("id"), "features"), RANK
+
+
+def save_bias_model(model: BiasModel, folder: str) -> None:
+    """Store a bias model in place of the one that the folder may hold."""
+    table = model.to_table()
+    VersionedTable(table.sparkSession, folder).replace(table)
+
+
+def load_bias_model(spark: SparkSession, folder: str) -> BiasModel:
+    """Return the bias model that was stored last."""
+    return BiasModel.from_table(VersionedTable(spark, folder).read())
+
+
+def _usable_factors(tables: Tables, side: Side) -> DataFrame:
+    return tables.factors(side).where(is_usable("features", RANK))

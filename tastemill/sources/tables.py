@@ -55,6 +55,12 @@ def conform(rows: DataFrame, schema: str, source: str) -> DataFrame:
     return rows.select([F.col(name).cast("long") if name in integers else name for name in declared.names])
 
 
+def read_plays(spark: SparkSession, path: str, user: str, item: str, rating: str) -> DataFrame:
+    """Read the usable rows of any Parquet table of interactions, given the names of its three columns."""
+    renamed = spark.read.parquet(path).select(user, item, rating).toDF("user_id", "track_id", "count")
+    return conform(renamed, PLAY_COUNTS, path).where(IS_USABLE)
+
+
 def _fits(actual: T.DataType, wanted: T.DataType) -> bool:
     if isinstance(wanted, T.ArrayType):
         return isinstance(actual, T.ArrayType) and _fits(actual.elementType, wanted.elementType)

@@ -1,9 +1,9 @@
-"""Streams that apply the stored model, whose rank is the ``rank`` argument, to arriving plays."""
+"""Streams that apply the stored model to arriving plays."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.defaults import RANK, REG, SHORT_LIST
+from tastemill.defaults import REG, SHORT_LIST
 from tastemill.operators.factor_model import FactorModel, one_row_per_entry
 from tastemill.operators.joins import keep_present
 from tastemill.operators.plays import distinct_plays, pair_totals
@@ -18,14 +18,14 @@ def stream_score_plays(
     spark: SparkSession,
     data_dir: str,
     *,
-    rank: int = RANK,
+    model_dir: str | None = None,
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Score each arriving play with the stored model, and mark those that it cannot score."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "live-scores")
-    model = stored_model(tables, rank)
+    model = stored_model(tables, model_dir)
     scores = BatchTable(
         spark, f"{folder}/scores", "play_id bigint, user_id string, track_id string, status string, score double"
     )
@@ -42,7 +42,7 @@ def stream_refresh_recommendations(
     spark: SparkSession,
     data_dir: str,
     *,
-    rank: int = RANK,
+    model_dir: str | None = None,
     k: int = SHORT_LIST,
     output: str | None = None,
     files_per_batch: int | None = None,
@@ -53,7 +53,7 @@ def stream_refresh_recommendations(
     Only the set of played pairs matters, which a redelivery cannot change, so the stream needs no state.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "live-recommendations")
-    model, train = stored_model(tables, rank), tables.plays("train").select(PAIR)
+    model, train = stored_model(tables, model_dir), tables.plays("train").select(PAIR)
     played = BatchTable(spark, f"{folder}/played", merge=DataFrame.distinct)
     lists = BatchTable(
         spark,
@@ -75,7 +75,7 @@ def stream_online_factor_updates(
     spark: SparkSession,
     data_dir: str,
     *,
-    rank: int = RANK,
+    model_dir: str | None = None,
     reg: float = REG,
     output: str | None = None,
     files_per_batch: int | None = None,
@@ -89,7 +89,7 @@ def stream_online_factor_updates(
     the ``batch_id`` of each vector's last update, or null if it is still the stored one.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "live-factors")
-    stored, train = stored_model(tables, rank), tables.plays("train")
+    stored, train = stored_model(tables, model_dir), tables.plays("train")
     logged = BatchTable(spark, f"{folder}/counts", merge=summed_by(*PAIR))
     updates = BatchTable(
         spark,

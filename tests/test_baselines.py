@@ -6,11 +6,11 @@ import pandas as pd
 import pytest
 
 from tastemill.operators import joins, popularity
-from tastemill.operators.bias import BiasModel, BiasSettings, fit_bias
+from tastemill.operators.bias import BiasSettings, fit_bias
 from tastemill.operators.evaluation import error_summary, ranking_summary
 from tastemill.operators.popularity import fit_charts
 from tastemill.plans import baselines
-from tastemill.sources.versioned import VersionedTable
+from tastemill.sources.models import load_bias_model
 from tests import brute_force
 from tests.support import assert_same_rows, plays_frame, rows_of
 
@@ -78,7 +78,7 @@ def test_lists_and_hits_are_exact_across_pages(spark, odd_dir, monkeypatch, page
 def test_stored_bias_model_predicts_like_the_fitted_one(spark, odd_dir, tmp_path):
     baselines.bias_model(spark, odd_dir, output=str(tmp_path))
 
-    model = BiasModel.from_table(VersionedTable(spark, str(tmp_path)).read())
+    model = load_bias_model(spark, str(tmp_path))
 
     predictions = model.predict(plays_frame(spark, brute_force.plays(odd_dir, "validation"))).drop("in_train")
     assert_same_rows(rows_of(predictions), rows_of(baselines.bias_predictions(spark, odd_dir)))

@@ -8,7 +8,7 @@ from itertools import product
 import pytest
 
 from tastemill.operators.als import AlsTrainer
-from tastemill.plans import training, tuning
+from tastemill.plans import serving, training, tuning
 from tastemill.sides import TRACK, USER
 from tastemill.sources.models import ModelStore
 from tastemill.sources.versioned import VersionedTable
@@ -113,6 +113,16 @@ def test_saved_factors_reload_and_beat_popularity(spark, medium_dir, popularity_
     assert ndcg >= 1.25 * popularity_ndcg
 
 
+def test_a_saved_model_of_any_rank_can_be_published(spark, odd_dir, tmp_path):
+    training.als_fit_factors(spark, odd_dir, rank=3, output=str(tmp_path))
+
+    published = serving.publish_recommendations(spark, odd_dir, model_dir=str(tmp_path), k=7)
+
+    expected = lists_of(ModelStore(spark, str(tmp_path)).load(), 7)
+    assert dict(rows_of(published.select("user_id", "track_ids"))) == expected
+    assert not serving.similar_tracks(spark, odd_dir, model_dir=str(tmp_path)).isEmpty()
+
+
 def test_every_user_gets_a_full_ordered_list(spark, medium_dir, popularity_ndcg):
     entries = training.als_recommend_all_users(spark, medium_dir).toArrow().to_pandas().sort_values("pos")
 
