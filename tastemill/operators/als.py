@@ -20,7 +20,7 @@ from tastemill import defaults
 from tastemill.functions.vectors import random_vector, squared_length, zero_vector
 from tastemill.operators.dictionaries import MAX_INT_CODE, fit_dictionaries
 from tastemill.operators.factor_model import FactorModel
-from tastemill.operators.joins import ROW_OVERHEAD_BYTES, lookup
+from tastemill.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, lookup
 from tastemill.operators.least_squares import Histories, gather_evidence
 from tastemill.runtime import materialize, run_concurrently
 from tastemill.sides import SIDES, TRACK, USER, Side
@@ -130,8 +130,9 @@ class AlsTrainer:
         # is zero and adds nothing to any other, so its rows can stay out.
         rows = self.coded
         for side in SIDES:
-            if self.dictionaries.size(side).n_inactive:
+            if n_inactive := self.dictionaries.size(side).n_inactive:
                 inactive = self.dictionaries.of(side, "n_positive").where("n_positive = 0").select(side.code)
+                inactive = broadcast_if_small(inactive, n_inactive * ROW_OVERHEAD_BYTES)
                 rows = lookup(rows, inactive, side.code, "left_anti")
         fitted = ALS(
             implicitPrefs=True,

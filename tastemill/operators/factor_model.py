@@ -41,7 +41,7 @@ class FactorModel:
     def from_table(cls, table: DataFrame, rank: int) -> "FactorModel":
         """Rebuild a model from the rows of :meth:`to_table`."""
         users, tracks = (
-            table.where(F.col("side") == side.name).select("id", "code", "features").toDF(side.id, side.code, "features")
+            table.where(F.col("side") == side.name).selectExpr(f"id as {side.id}", f"code as {side.code}", "features")
             for side in SIDES
         )
         return cls(users, tracks, rank)

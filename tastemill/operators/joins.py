@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from tastemill.runtime import materialize
+
 BROADCAST_BYTES = 128 << 20
 ROW_OVERHEAD_BYTES = 48
 
@@ -33,10 +35,10 @@ def keep_present(rows: DataFrame, source: DataFrame, on: str | list[str]) -> Dat
     return lookup(rows, source.select(on).distinct(), on, "left_semi").select(rows.columns)
 
 
-def mark_present(rows: DataFrame, source: DataFrame, on: str | list[str], flag: str) -> DataFrame:
-    """Add a boolean column ``flag`` that tells whether the row's key occurs in ``source``."""
-    present = source.select(on).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, present, on, "left").withColumn(flag, F.col(flag).isNotNull())
+def mark_present(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add a boolean column ``flag`` that tells whether the row's key is among the distinct ``keys``."""
+    marked = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")
+    return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
 def measure_bytes(table: DataFrame) -> int:
@@ -64,6 +66,11 @@ def broadcast_if_small(table: DataFrame, n_bytes: int | None = None) -> DataFram
     return F.broadcast(table) if fits_broadcast(measure_bytes(table) if n_bytes is None else n_bytes) else table
 
 
+def key_set(source: DataFrame, on: str | list[str]) -> DataFrame:
+    """Compute the distinct keys of ``source`` now, to look a far larger table up in them."""
+    return broadcast_if_small(materialize(source.select(on).distinct()))
+
+
 def fill_groups(report: DataFrame, groups: DataFrame, counters: list[str]) -> DataFrame:
     """Give a report one row per row of ``groups``; absent groups count 0 and are otherwise null."""
     return groups.join(report, groups.columns, "left").fillna(0, counters)

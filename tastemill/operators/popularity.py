@@ -6,6 +6,7 @@ pages, and a user's played tracks are gathered page by page, so no row holds mor
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,10 +123,13 @@ def describe_popularity(plays: DataFrame) -> DataFrame:
             F.sum("count").alias("n_plays"),
         )
     )
-    # N rows allow fewer than sqrt(2N) different scores, so this histogram is always small.
-    histogram = tracks.groupBy("score").agg(F.sum("score").alias("n_rows"))
-    from_top = Window.orderBy(F.desc("score"))
-    whole = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    head_share = F.sum("n_rows").over(from_top) / F.sum("n_rows").over(whole)
-    shares = histogram.select("score", head_share.alias("head_share"))
+    # The running total is taken over the distinct scores, within bands between powers of two.
+    # Only the totals of those bands, 64 at most, have to come together.
+    histogram = tracks.groupBy("score").agg(F.sum("score").alias("n_rows")).withColumn("band", F.length(F.bin("score")))
+    totals = np.zeros(65, dtype=np.int64)
+    for band, n_rows in histogram.groupBy("band").sum("n_rows").collect():
+        totals[band] = n_rows
+    in_higher_bands = F.lit(totals.sum() - totals.cumsum())[F.col("band")]
+    in_own_band = F.sum("n_rows").over(Window.partitionBy("band").orderBy(F.desc("score")))
+    shares = histogram.select("score", ((in_higher_bands + in_own_band) / int(totals.sum())).alias("head_share"))
     return lookup(tracks, shares, "score").select(*tracks.columns, "head_share")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import fill_groups, keep_present, mark_present
+from tastemill.operators.joins import fill_groups, lookup, mark_present
 from tastemill.operators.plays import fault
+from tastemill.runtime import materialize
 from tastemill.sides import PAIR
 
 
@@ -44,10 +45,11 @@ def profile_splits(delivered: DataFrame, splits: DataFrame) -> DataFrame:
 
 def report_overlap(held_out: DataFrame, train: DataFrame) -> DataFrame:
     """Count each split's rows by ``status``: leaked from train, warm, or cold on either side."""
-    pairs = held_out.groupBy("split", *PAIR).count()
-    marked = mark_present(pairs, keep_present(train.select(PAIR), held_out, PAIR), PAIR, "has_pair")
-    marked = mark_present(marked, train, "user_id", "has_user")
-    marked = mark_present(marked, train, "track_id", "has_track")
+    pairs = materialize(held_out.groupBy("split", *PAIR).count())
+    leaked = lookup(train.select(PAIR), pairs, PAIR, "left_semi").distinct()
+    marked = mark_present(pairs, leaked, "has_pair")
+    marked = mark_present(marked, train.select("user_id").distinct(), "has_user")
+    marked = mark_present(marked, train.select("track_id").distinct(), "has_track")
     status = (
         F.when(F.col("has_pair"), "leaked")
         .when(F.col("has_user") & F.col("has_track"), "warm")

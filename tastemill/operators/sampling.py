@@ -1,6 +1,6 @@
-"""Repeatable samples, and the content hash that tells whether a table has changed."""
+"""Repeatable samples and splits, and the content hash that tells whether a table has changed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.defaults import SAMPLE_FRACTION, SEED
@@ -17,9 +17,16 @@ def sample_pairs(plays: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int
     A pair's fate depends on nothing but itself, so the sample is the same on any cluster and as
     data is added, and a larger fraction keeps a superset.
     """
-    digest = F.md5(F.concat(F.lit(f"sample{seed}|"), "user_id", F.lit("|"), "track_id"))
-    draw = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
-    return plays.where(draw < fraction * 2**32)
+    return plays.where(_pair_draw(f"sample{seed}") < fraction)
+
+
+def split_pairs(plays: DataFrame, validation_share: float, test_share: float, seed: int = SEED) -> DataFrame:
+    """Label each row with a ``split`` by the digest of its pair, so that no pair is in two splits."""
+    if min(validation_share, test_share) < 0 or validation_share + test_share > 1:
+        raise ValueError("The shares must not be negative or add up to more than 1")
+    draw = _pair_draw(f"split{seed}")
+    split = F.when(draw < test_share, "test").when(draw < test_share + validation_share, "validation")
+    return plays.select(split.otherwise("train").alias("split"), "*")
 
 
 def sample_exactly(rows: DataFrame, key: str, size: int, n_rows: int, seed: int = SEED) -> DataFrame:
@@ -37,3 +44,9 @@ def fingerprint(rows: DataFrame) -> str:
     """Return a short text that changes with a table's rows but not with their order or layout."""
     n_rows, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))).first()
     return f"{n_rows:x}-{int(total or 0) % 2**64:016x}"
+
+
+def _pair_draw(salt: str) -> Column:
+    """A number from 0 up to 1 made of the first eight hex digits of the pair's digest."""
+    digest = F.md5(F.concat(F.lit(f"{salt}|"), "user_id", F.lit("|"), "track_id"))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / 2**32

@@ -5,6 +5,7 @@ an array of ``id`` and ``score`` by descending score, ties by ascending id.
 """
 
 from functools import cached_property, partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,12 @@ from pyspark.sql.types import DataType, StructType
 
 from tastemill.functions.scoring import ROUNDING, Block, best_matches, count_ahead
 from tastemill.functions.vectors import dot, squared_length
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, lookup
 from tastemill.operators.ordering import number_rows
 from tastemill.operators.tiles import Scorer, Tiles
 from tastemill.runtime import materialize, task_count
 
 BLOCK_BYTES = 64 << 20
-ROW_OVERHEAD_BYTES = 24
 
 
 class VectorIndex:
@@ -36,7 +36,7 @@ class VectorIndex:
     def __init__(self, vectors: DataFrame, rank: int):
         self.vectors, self.rank = vectors, rank
         self.n_rows, id_bytes = vectors.agg(F.count("*"), F.avg(F.octet_length("id"))).first()
-        self._id_bytes = id_bytes or 0
+        self._id_bytes = ceil(id_bytes or 0)
         self.block_rows = max(1, int(BLOCK_BYTES / (8 * rank + self._id_bytes + ROW_OVERHEAD_BYTES)))
         self.is_one_block = self.n_rows <= self.block_rows
 
@@ -49,7 +49,10 @@ class VectorIndex:
         """
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
-        bans = None if exclude is None else self._bans_by_block(exclude, queries)
+        bans = None
+        if exclude is not None:
+            queries = materialize(queries)
+            bans = self._bans_by_block(exclude, queries)
 
         def with_bans(visits: DataFrame) -> DataFrame:
             return visits if bans is None else visits.join(bans, ["id", "cell"], "left")
@@ -124,8 +127,10 @@ class VectorIndex:
 
     def _bans_by_block(self, exclude: DataFrame, queries: DataFrame) -> DataFrame:
         """Gather excluded candidates per query and block, so that no set outgrows a block."""
-        relevant = lookup(exclude, queries.select("id"), "id", "left_semi")
-        located = lookup(relevant, self._blocks.select(F.col("id").alias("other"), "cell"), "other")
+        relevant = lookup(exclude, broadcast_if_small(queries.select("id")), "id", "left_semi")
+        cells = self._blocks.select(F.col("id").alias("other"), "cell")
+        n_bytes = self.n_rows * (self._id_bytes + ROW_OVERHEAD_BYTES)
+        located = lookup(relevant, broadcast_if_small(cells, n_bytes), "other")
         bans = located.groupBy("id", "cell").agg(F.collect_set("other").alias("exclude"))
         return bans if self.is_one_block else materialize(bans)
 

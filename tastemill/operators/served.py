@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import fill_groups, keep_present, lookup, mark_present
+from tastemill.operators.joins import fill_groups, keep_present, key_set, lookup, mark_present
 from tastemill.runtime import materialize
 from tastemill.sides import PAIR
 
@@ -103,8 +103,8 @@ def audit_lists(served: DataFrame, train: DataFrame) -> DataFrame:
         ratings.eqNullSafe(F.sort_array(ratings, asc=False)).alias("in_order"),
     )
     entries = served.select("list_id", "user_id", F.explode("recommendations.track_id").alias("track_id"))
-    entries = mark_present(entries.dropna(subset="track_id"), train, "track_id", "is_known")
-    entries = mark_present(entries, keep_present(train, served, "user_id"), PAIR, "is_played")
+    entries = mark_present(entries.dropna(subset="track_id"), key_set(train, "track_id"), "is_known")
+    entries = mark_present(entries, keep_present(train.select(PAIR), served, "user_id").distinct(), "is_played")
     against_train = entries.groupBy("list_id").agg(
         F.count_if(~F.col("is_known")).alias("n_unknown"), F.count_if("is_played").alias("n_played")
     )

@@ -1,5 +1,7 @@
 """Approximate top-k: queries of similar direction share a shortlist and score nothing else."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tastemill.operators.search import VectorIndex, matching, merge_matches
 from tastemill.operators.tiles import Tiles
 from tastemill.runtime import materialize, task_count
 
-PILOTS_PER_CELL = 48
+PILOTS_PER_CELL = 32
 
 # Besides the mean recall, at most this share of the queries may miss more than a quarter of their list.
 POORLY_SERVED_SHARE = 0.01
@@ -32,7 +34,7 @@ def approximate_top_k(
     placed = materialize(dealt.withColumn("cell", cells.home("features")))
     pilots = materialize(_choose_pilots(placed, seed))
 
-    depth = 2 * k
+    depth = k + ceil(k / 2)
     votes = _count_votes(pilots, index, depth)
     while depth < index.n_rows and not _is_good_enough(votes, pilots, k, recall):
         depth *= 2

@@ -1,4 +1,4 @@
-"""Jobs that judge the lists which recommenders have served, mostly against the validation plays.
+"""Jobs that measure the lists which recommenders have served, mostly against the validation plays.
 
 Where recommenders are compared, only each user's latest list from each of them counts.
 """

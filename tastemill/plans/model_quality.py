@@ -58,7 +58,9 @@ def stored_model_percentile_rank(spark: SparkSession, data_dir: str, *, model_di
     return stored_model(tables, model_dir).percentile_ranks(tables.plays("validation"))
 
 
-def stored_model_training_loss(spark: SparkSession, data_dir: str, *, model_dir: str | None = None, reg: float = REG) -> DataFrame:
+def stored_model_training_loss(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, reg: float = REG
+) -> DataFrame:
     """Measure how well the stored model fits today's training plays, by the objective that ALS lowers."""
     tables = Tables(spark, data_dir)
     return stored_model(tables, model_dir).loss(tables.plays("train"), reg)

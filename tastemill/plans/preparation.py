@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tastemill.defaults import SAMPLE_FRACTION, SEED
 from tastemill.functions.calendar import utc_date
 from tastemill.operators.evaluation import ground_truth
-from tastemill.operators.plays import drop_cold_rows, to_interactions
-from tastemill.operators.sampling import sample_pairs, sample_rows
+from tastemill.operators.plays import count_logged_plays, drop_cold_rows, to_interactions
+from tastemill.operators.sampling import sample_pairs, sample_rows, split_pairs
 from tastemill.runtime import output_folder
 from tastemill.sources.play_counts import PlayCountTable
 from tastemill.sources.tables import HELD_OUT_SPLITS, Tables
@@ -45,6 +45,17 @@ def sample_train_pairs(
     return sample_pairs(Tables(spark, data_dir).plays("train"), fraction, seed)
 
 
+def split_play_log(
+    spark: SparkSession, data_dir: str, *, validation_share: float = 0.1, test_share: float = 0.1, seed: int = SEED
+) -> DataFrame:
+    """Roll the play log up to play counts and divide them into train, validation and test.
+
+    This is the start for data that does not come split. A pair keeps its split as the log grows.
+    """
+    counts = count_logged_plays(Tables(spark, data_dir).read("play_log"))
+    return split_pairs(counts, validation_share, test_share, seed)
+
+
 def cold_start_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the validation and test rows that a model fitted on train can score."""
     tables = Tables(spark, data_dir)

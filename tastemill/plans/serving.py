@@ -21,19 +21,25 @@ def score_pairs(spark: SparkSession, data_dir: str, *, model_dir: str | None = N
     return stored_model(tables, model_dir).predict(tables.plays("validation"))
 
 
-def recommend_user_subset(spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LONG_LIST) -> DataFrame:
+def recommend_user_subset(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LONG_LIST
+) -> DataFrame:
     """Give each validation user with a vector their top tracks, played ones included."""
     tables = Tables(spark, data_dir)
     return stored_model(tables, model_dir).recommend(k, users=tables.plays("validation"))
 
 
-def recommend_unplayed(spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LONG_LIST) -> DataFrame:
+def recommend_unplayed(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LONG_LIST
+) -> DataFrame:
     """Give each test user with a vector the top tracks outside their training history, however long."""
     tables = Tables(spark, data_dir)
     return stored_model(tables, model_dir).recommend(k, users=tables.plays("test"), exclude=tables.plays("train"))
 
 
-def recommend_with_fallback(spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = SHORT_LIST) -> DataFrame:
+def recommend_with_fallback(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = SHORT_LIST
+) -> DataFrame:
     """Serve unplayed tracks to every known user: from the model if it knows them, else by popularity."""
     tables = Tables(spark, data_dir)
     model, train = stored_model(tables, model_dir), tables.plays("train")
@@ -52,13 +58,17 @@ def publish_recommendations(
     return serving.read()
 
 
-def track_audiences(spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = SHORT_LIST) -> DataFrame:
+def track_audiences(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = SHORT_LIST
+) -> DataFrame:
     """Find for every track the users most likely to enjoy it among those who have not played it."""
     tables = Tables(spark, data_dir)
     return stored_model(tables, model_dir).audiences(k, exclude=tables.plays("train"))
 
 
-def similar_tracks(spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = SHORT_LIST) -> DataFrame:
+def similar_tracks(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = SHORT_LIST
+) -> DataFrame:
     """List for every played track the tracks whose vectors have the greatest cosine with its own."""
     tables = Tables(spark, data_dir)
     played = tables.plays("train").select(F.col("track_id").alias("id"))

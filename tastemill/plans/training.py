@@ -83,7 +83,9 @@ def als_convergence(
     return small_table(spark, rows, "iteration int, loss double, converged boolean")
 
 
-def fold_in_new_users(spark: SparkSession, data_dir: str, *, model_dir: str | None = None, reg: float = REG) -> DataFrame:
+def fold_in_new_users(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, reg: float = REG
+) -> DataFrame:
     """Solve vectors for listeners whom the stored model lacks, from their logged plays alone."""
     tables = Tables(spark, data_dir)
     model = stored_model(tables, model_dir)
@@ -92,7 +94,9 @@ def fold_in_new_users(spark: SparkSession, data_dir: str, *, model_dir: str | No
     return one_row_per_component(vectors, DECIMALS)
 
 
-def fold_in_new_tracks(spark: SparkSession, data_dir: str, *, model_dir: str | None = None, reg: float = REG) -> DataFrame:
+def fold_in_new_tracks(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, reg: float = REG
+) -> DataFrame:
     """Solve vectors for training tracks that the stored model lacks, from the users who played them."""
     tables = Tables(spark, data_dir)
     model = stored_model(tables, model_dir)

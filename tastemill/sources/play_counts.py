@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tastemill.functions.calendar import utc_date
 from tastemill.operators.plays import count_logged_plays
 from tastemill.sides import PAIR
-from tastemill.sources.versioned import VersionedTable
+from tastemill.sources.versioned import MergeRule, VersionedTable
+
+ADD_PLAYS = MergeRule(PAIR, {"count": "sum(count)", "n_new_plays": "sum(n_new_plays)", "is_new": "bool_and(is_new)"})
 
 
 class PlayCountTable:
@@ -20,7 +22,7 @@ class PlayCountTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = VersionedTable(spark, folder, merge=_add_up)
+        self._table = VersionedTable(spark, folder, merge=ADD_PLAYS)
 
     def start(self, plays: DataFrame) -> None:
         """Write the starting counts, unless the table exists already."""
@@ -48,11 +50,3 @@ class PlayCountTable:
     def read(self) -> DataFrame:
         """Return the last complete version."""
         return self._table.read()
-
-
-def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(PAIR).agg(
-        F.sum("count").alias("count"),
-        F.sum("n_new_plays").alias("n_new_plays"),
-        F.bool_and("is_new").alias("is_new"),
-    )

@@ -6,10 +6,11 @@ ever overwritten or removed.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastemill.runtime import small_table
@@ -20,6 +21,31 @@ from tastemill.sources.journal import Journal
 FAN_IN = 8
 
 
+class MergeRule(NamedTuple):
+    """How rows with the same ``key`` become one: an SQL aggregate for each other column.
+
+    An aggregate must accept its own results as input, as ``sum`` and ``max`` do.
+    """
+
+    key: list[str]
+    aggregates: dict[str, str]
+
+    @classmethod
+    def summing(cls, key: list[str], *columns: str) -> "MergeRule":
+        """Add the columns up."""
+        return cls(key, {name: f"sum({name})" for name in columns})
+
+    @classmethod
+    def newest(cls, key: list[str], *columns: str, by: Sequence[str]) -> "MergeRule":
+        """Keep the columns of the row that comes last when ordered ``by`` the given ones."""
+        return cls(key, {name: f"max_by({name}, struct({', '.join(by)}))" for name in columns})
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Reduce rows to one per key."""
+        values = [F.expr(aggregate).alias(name) for name, aggregate in self.aggregates.items()]
+        return rows.groupBy(self.key).agg(*values) if values else rows.select(self.key).distinct()
+
+
 class Part(NamedTuple):
     """A folder of Parquet files, and how many times its rows have been compacted."""
 
@@ -33,15 +59,17 @@ class Version(NamedTuple):
     number: int
     parts: list[Part]
     schema: StructType | None
+    merge: MergeRule | None
     notes: dict
 
 
 class VersionedTable:
     """A table that can be replaced, appended to or upserted into, one whole version at a time.
 
-    ``merge`` makes it a keyed table. It must reduce rows to one per key, and give the same result
-    when applied again to its own outputs. An upsert then writes only the changed keys, and readers
-    merge what has not been compacted yet. ``schema`` lets a table be read before its first write.
+    Readers need only the folder. For writers, ``merge`` makes it a keyed table: an upsert then
+    stores just the changed keys, and reading merges what has not been compacted yet. ``schema``
+    lets a table be read before its first write. ``sort_by`` orders the rows within each file, so
+    that a filter on that column skips most of them.
     """
 
     def __init__(
@@ -49,30 +77,36 @@ class VersionedTable:
         spark: SparkSession,
         folder: str,
         schema: str | StructType | None = None,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
+        merge: MergeRule | None = None,
+        sort_by: str | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._merge = merge or (lambda rows: rows)
+        self._merge = merge
+        self._sort_by = sort_by
         self._journal = Journal(spark, f"{folder}/versions")
 
     def version(self, number: int | None = None) -> Version:
         """Describe the given version, by default the latest."""
         number = len(self._journal) if number is None else number
         if number == 0:
-            return Version(0, [], self._schema, {})
+            return Version(0, [], self._schema, self._merge, {})
         record = self._journal.read(number)
         parts = [Part(**part) for part in record["parts"]]
-        return Version(number, parts, StructType.fromJson(record["schema"]), record["notes"])
+        merge = record["merge"] and MergeRule(**record["merge"])
+        return Version(number, parts, StructType.fromJson(record["schema"]), merge, record["notes"])
+
+    def read(self, number: int | None = None, merged: bool = True) -> DataFrame:
+        """Return the rows of the given version, by default the latest; later writes do not show.
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """Return the rows of the given version, by default the latest; later writes do not show."""
+        A reader who does not mind several rows per key saves a shuffle with ``merged=False``.
+        """
         version = self.version(number)
         if version.schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.folder}")
         rows = self._scan(version.parts, version.schema)
-        return self._merge(rows) if len(version.parts) > 1 else rows
+        return version.merge.apply(rows) if merged and version.merge and len(version.parts) > 1 else rows
 
     def replace(self, rows: DataFrame, notes: dict | None = None, partition_by: Sequence[str] = ()) -> int:
         """Make ``rows`` the whole content of the next version, and return its number."""
@@ -85,26 +119,26 @@ class VersionedTable:
         while sum(part.level == level for part in kept) >= FAN_IN - 1:
             kept = [part for part in kept if part.level != level]
             level += 1
-        if level:
-            compacted = [part for part in base.parts if part not in kept]
+        if compacted := [part for part in base.parts if part not in kept]:
             rows = self._scan(compacted, base.schema).unionByName(rows)
-        merged = self._merge(rows)
-        part = self.write_part(merged)._replace(level=level)
-        return self.commit([*kept, part], merged.schema, notes, after=base.number)
+        if self._merge:
+            rows = self._merge.apply(rows)
+        part = self.write_part(rows)._replace(level=level)
+        return self.commit([*kept, part], rows.schema, notes, after=base.number)
 
     def write_part(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part:
         """Store rows without showing them to readers yet."""
         part = Part(uuid.uuid4().hex)
-        rows.write.partitionBy(*partition_by).parquet(self._path(part))
+        ordered = rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows
+        ordered.write.partitionBy(*partition_by).parquet(self._path(part))
         return part
 
-    def commit(
-        self, parts: list[Part], schema: StructType, notes: dict | None = None, after: int | None = None
-    ) -> int:
+    def commit(self, parts: list[Part], schema: StructType, notes: dict | None = None, after: int | None = None) -> int:
         """Make written parts the whole content of the next version, and return its number."""
         record = {
             "parts": [part._asdict() for part in parts],
             "schema": schema.jsonValue(),
+            "merge": self._merge and self._merge._asdict(),
             "notes": notes or {},
         }
         return self._journal.append(record, after)

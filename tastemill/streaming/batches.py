@@ -3,11 +3,12 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastemill.runtime import materialize, small_table
-from tastemill.sources.versioned import VersionedTable
+from tastemill.sources.versioned import MergeRule, VersionedTable
 
 # A redelivery may come at any time, so play ids are remembered for good. They are kept on disk,
 # and a batch uploads only what it changed. A session that sets these itself is left alone.
@@ -33,6 +34,18 @@ class BatchTable(VersionedTable):
             self.upsert(rows, {"batch_id": batch_id})
 
 
+class LatestTable(BatchTable):
+    """A table in which a batch's rows replace earlier ones with the same key; it adds their ``batch_id``."""
+
+    def __init__(self, spark: SparkSession, folder: str, key: str, values: str):
+        values = f"{values}, batch_id bigint"
+        merge = MergeRule.newest(StructType.fromDDL(key).names, *StructType.fromDDL(values).names, by=["batch_id"])
+        super().__init__(spark, folder, f"{key}, {values}", merge)
+
+    def apply(self, batch_id: int, rows: DataFrame) -> None:
+        super().apply(batch_id, rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
+
+
 def process_batches(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], every: str | None = None
 ) -> None:
@@ -55,29 +68,14 @@ def process_batches(
         query.stop()
 
 
-def newest_by(*key: str) -> Callable[[DataFrame], DataFrame]:
-    """Return the merge rule that keeps each key's row with the greatest ``batch_id``."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*rows.drop(*key).columns), "batch_id")
-        return rows.groupBy(*key).agg(newest.alias("newest")).select(*key, "newest.*")
-
-    return merge
-
-
-def summed_by(*key: str) -> Callable[[DataFrame], DataFrame]:
-    """Return the merge rule that adds up all other columns for each key."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.drop(*key).columns))
-
-    return merge
+def periods_of(batch: DataFrame, period: str) -> list[int]:
+    """Return the numbers of the days or weeks that a batch touches; the calendar bounds how many."""
+    return [number for (number,) in batch.select(period).distinct().collect()]
 
 
-def near(batch: DataFrame, period: str, margin: int = 0) -> Column:
-    """A filter for stored rows within ``margin`` of the batch's periods, which lets Parquet skip files."""
-    first, last = batch.agg(F.min(period), F.max(period)).first()
-    return F.lit(False) if first is None else F.col(period).between(first - margin, last + margin)
+def around(periods: list[int], before: int, after: int) -> list[int]:
+    """Widen a list of periods. As a literal filter it lets Parquet skip the rest of a stored table."""
+    return sorted({number + shift for number in periods for shift in range(-before, after + 1)})
 
 
 @contextmanager

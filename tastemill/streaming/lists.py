@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.calendar import period_number
 from tastemill.operators.plays import distinct_plays
-from tastemill.operators.served import latest_lists, with_track_ids
+from tastemill.operators.served import with_track_ids
 from tastemill.runtime import output_folder
 from tastemill.sides import PAIR
 from tastemill.sources.tables import Tables
-from tastemill.streaming.batches import BatchTable, near, process_batches
+from tastemill.sources.versioned import MergeRule
+from tastemill.streaming.batches import BatchTable, around, periods_of, process_batches
 
 # A play is credited to a list for this long after the list was served.
 CREDIT_SECONDS = 168 * 3600
@@ -27,12 +28,12 @@ def stream_latest_lists(
     folder = output_folder(spark, output, "latest-lists")
     latest = BatchTable(
         spark,
-        f"{folder}/lists",
+        f"{folder}/result",
         "user_id string, recommender string, list_id bigint, served_at timestamp, track_ids array<string>",
-        latest_lists,
+        MergeRule.newest(["user_id", "recommender"], "list_id", "served_at", "track_ids", by=["served_at", "list_id"]),
     )
     served = with_track_ids(Tables(spark, data_dir).stream("served_lists", files_per_batch))
-    feed = served.withColumn("track_ids", F.array_compact("track_ids"))
+    feed = served.dropna(subset="user_id").withColumn("track_ids", F.array_compact("track_ids"))
     process_batches(feed, folder, lambda lists, batch_id: latest.apply(batch_id, lists), every)
     return latest.read()
 
@@ -58,16 +59,16 @@ def stream_recommendation_hits(
     lists = with_track_ids(tables.stream("served_lists", files_per_batch).dropna(subset="user_id")).select(
         period_number("served_at", CREDIT_SECONDS).alias("period"), "*"
     )
-    past_plays = BatchTable(spark, f"{folder}/plays", plays.schema)
-    past_lists = BatchTable(spark, f"{folder}/lists", lists.schema)
+    past_plays = BatchTable(spark, f"{folder}/plays", plays.schema, sort_by="period")
+    past_lists = BatchTable(spark, f"{folder}/lists", lists.schema, sort_by="period")
     hits = BatchTable(
-        spark, f"{folder}/hits", "list_id bigint, play_id bigint, recommender string, track_id string, pos int"
+        spark, f"{folder}/result", "list_id bigint, play_id bigint, recommender string, track_id string, pos int"
     )
 
     def handle(arrivals: DataFrame, batch_id: int) -> None:
         new_plays = arrivals.dropna(subset="play_id").select(plays.columns)
         new_lists = arrivals.dropna(subset="list_id").select(lists.columns)
-        in_reach = near(arrivals, "period", margin=1)
+        in_reach = F.col("period").isin(around(periods_of(arrivals, "period"), before=1, after=1))
         old_plays, old_lists = past_plays.read().where(in_reach), past_lists.read().where(in_reach)
         # The hits go first: they must see both sides as they were before this batch, also in a replay.
         hits.apply(batch_id, _match(new_lists.unionByName(old_lists), new_plays).union(_match(new_lists, old_plays)))

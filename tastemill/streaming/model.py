@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tastemill.defaults import REG, SHORT_LIST
 from tastemill.operators.factor_model import FactorModel, one_row_per_entry
-from tastemill.operators.joins import keep_present
+from tastemill.operators.joins import key_set, lookup
 from tastemill.operators.plays import distinct_plays, pair_totals
 from tastemill.runtime import output_folder
 from tastemill.sides import PAIR, SIDES
 from tastemill.sources.models import stored_model
 from tastemill.sources.tables import Tables
-from tastemill.streaming.batches import BatchTable, newest_by, process_batches, summed_by
+from tastemill.sources.versioned import MergeRule
+from tastemill.streaming.batches import BatchTable, LatestTable, process_batches
 
 
 def stream_score_plays(
@@ -27,7 +28,7 @@ def stream_score_plays(
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "live-scores")
     model = stored_model(tables, model_dir)
     scores = BatchTable(
-        spark, f"{folder}/scores", "play_id bigint, user_id string, track_id string, status string, score double"
+        spark, f"{folder}/result", "play_id bigint, user_id string, track_id string, status string, score double"
     )
 
     def handle(plays: DataFrame, batch_id: int) -> None:
@@ -54,18 +55,15 @@ def stream_refresh_recommendations(
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "live-recommendations")
     model, train = stored_model(tables, model_dir), tables.plays("train").select(PAIR)
-    played = BatchTable(spark, f"{folder}/played", merge=DataFrame.distinct)
-    lists = BatchTable(
-        spark,
-        f"{folder}/lists",
-        "user_id string, track_ids array<string>, scores array<double>, batch_id bigint",
-        newest_by("user_id"),
+    played = BatchTable(spark, f"{folder}/played", merge=MergeRule(PAIR, {}))
+    lists = LatestTable(
+        spark, f"{folder}/result", key="user_id string", values="track_ids array<string>, scores array<double>"
     )
 
     def handle(pairs: DataFrame, batch_id: int) -> None:
         played.apply(batch_id, pairs)
-        fresh = model.recommend_lists(k, users=pairs, exclude=train.unionByName(played.read()))
-        lists.apply(batch_id, fresh.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        history = train.unionByName(played.read(merged=False))
+        lists.apply(batch_id, model.recommend_lists(k, users=pairs, exclude=history))
 
     process_batches(tables.stream("play_log", files_per_batch).select(PAIR).dropna(), folder, handle, every)
     return one_row_per_entry(lists.read())
@@ -90,18 +88,14 @@ def stream_online_factor_updates(
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "live-factors")
     stored, train = stored_model(tables, model_dir), tables.plays("train")
-    logged = BatchTable(spark, f"{folder}/counts", merge=summed_by(*PAIR))
-    updates = BatchTable(
-        spark,
-        f"{folder}/vectors",
-        "side string, id string, features array<float>, batch_id bigint",
-        newest_by("side", "id"),
-    )
+    logged = BatchTable(spark, f"{folder}/counts", merge=MergeRule.summing(PAIR, "count"))
+    updates = LatestTable(spark, f"{folder}/result", key="side string, id string", values="features array<float>")
 
     def handle(plays: DataFrame, batch_id: int) -> None:
         logged.apply(batch_id, plays.select(*PAIR, F.lit(1).alias("count")))
         if not updates.has(batch_id):
-            solved = _solve_active_ids(stored.with_vectors(updates.read()), train.unionByName(logged.read()), plays, reg)
+            history = train.unionByName(logged.read(merged=False))
+            solved = _solve_active_ids(stored, updates.read(), history, plays, reg)
             updates.apply(batch_id, solved.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     process_batches(distinct_plays(tables.stream("play_log", files_per_batch)), folder, handle, every)
@@ -110,11 +104,16 @@ def stream_online_factor_updates(
     return updated.unionByName(untouched, allowMissingColumns=True)
 
 
-def _solve_active_ids(model: FactorModel, history: DataFrame, active: DataFrame, reg: float) -> DataFrame:
+def _solve_active_ids(
+    model: FactorModel, changes: DataFrame, history: DataFrame, active: DataFrame, reg: float
+) -> DataFrame:
+    """Solve the active users against the model with its earlier ``changes``, then the active tracks."""
     solved = []
     for side in SIDES:
-        vectors = model.fold_in(pair_totals(keep_present(history, active, side.id)), side, reg)
-        features = F.col("features").cast("array<float>")
-        solved.append(vectors.select(F.lit(side.name).alias("side"), F.col(side.id).alias("id"), features))
-        model = model.with_vectors(solved[-1])
+        model = model.with_vectors(changes)
+        own_history = lookup(history, key_set(active, side.id), side.id, "left_semi")
+        changes = model.fold_in(pair_totals(own_history), side, reg).select(
+            F.lit(side.name).alias("side"), F.col(side.id).alias("id"), F.col("features").cast("array<float>")
+        )
+        solved.append(changes)
     return DataFrame.unionByName(*solved)

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tastemill.defaults import SHORT_LIST
 from tastemill.functions.calendar import day_number
-from tastemill.operators.joins import keep_present, mark_present
+from tastemill.operators.joins import keep_present, key_set, mark_present
 from tastemill.operators.ordering import first_per_group
 from tastemill.operators.plays import distinct_plays
-from tastemill.runtime import materialize, output_folder
+from tastemill.runtime import output_folder
 from tastemill.sides import PAIR, SIDES
 from tastemill.sources.tables import Tables
-from tastemill.streaming.batches import BatchTable, near, newest_by, process_batches, summed_by
+from tastemill.sources.versioned import MergeRule
+from tastemill.streaming.batches import BatchTable, LatestTable, around, periods_of, process_batches
 
 WEEK_DAYS = 7
 
@@ -26,12 +27,11 @@ def stream_play_counts(
 ) -> DataFrame:
     """Turn the play feed into the table of user, track and count that models train on."""
     folder = output_folder(spark, output, "live-counts")
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(PAIR).agg(F.sum("count").alias("count"), F.max("last_played_at").alias("last_played_at"))
-
     counts = BatchTable(
-        spark, f"{folder}/counts", "user_id string, track_id string, count bigint, last_played_at timestamp", add_up
+        spark,
+        f"{folder}/result",
+        "user_id string, track_id string, count bigint, last_played_at timestamp",
+        MergeRule(PAIR, {"count": "sum(count)", "last_played_at": "max(last_played_at)"}),
     )
 
     def handle(plays: DataFrame, batch_id: int) -> None:
@@ -52,25 +52,24 @@ def stream_cold_start_monitor(
     """Follow day by day how many plays involve a user or track that the training split lacks."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "cold-start")
     train = tables.plays("train")
-    known = {side: materialize(train.select(side.id).distinct()) for side in SIDES}
+    known = {side: key_set(train, side.id) for side in SIDES}
     # Known ids are blanked, so all of a day's warm plays share one row.
-    tallies = BatchTable(spark, f"{folder}/tallies", merge=summed_by("day", "cold_user", "cold_track"))
-    days = BatchTable(
+    add_plays = MergeRule.summing(["day", "cold_user", "cold_track"], "n_plays")
+    tallies = BatchTable(spark, f"{folder}/tallies", merge=add_plays, sort_by="day")
+    days = LatestTable(
         spark,
-        f"{folder}/days",
-        "received_date date, n_plays bigint, n_cold_plays bigint, cold_share double,"
-        " n_cold_users bigint, n_cold_tracks bigint, batch_id bigint",
-        newest_by("received_date"),
+        f"{folder}/result",
+        key="received_date date",
+        values="n_plays bigint, n_cold_plays bigint, cold_share double, n_cold_users bigint, n_cold_tracks bigint",
     )
 
     def handle(plays: DataFrame, batch_id: int) -> None:
         dated = marked = plays.withColumn("day", day_number("received_at"))
         for side, ids in known.items():
-            marked = mark_present(marked, ids, side.id, f"knows_{side.name}")
+            marked = mark_present(marked, ids, f"knows_{side.name}")
         cold_ids = [F.when(~F.col(f"knows_{side.name}"), F.col(side.id)).alias(f"cold_{side.name}") for side in SIDES]
         tallies.apply(batch_id, marked.select("day", *cold_ids, F.lit(1).alias("n_plays")))
-        figures = _daily_figures(tallies.read().where(near(dated, "day")))
-        days.apply(batch_id, figures.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        days.apply(batch_id, _daily_figures(tallies.read().where(F.col("day").isin(periods_of(dated, "day")))))
 
     process_batches(distinct_plays(tables.stream("play_log", files_per_batch)), folder, handle, every)
     return days.read().drop("batch_id")
@@ -91,29 +90,30 @@ def stream_weekly_popularity(
     anew just the weeks it touches, however long ago they are.
     """
     folder = output_folder(spark, output, "weekly-charts")
-    listens = BatchTable(spark, f"{folder}/listens", "day int, user_id string, track_id string", DataFrame.distinct)
-    totals = BatchTable(spark, f"{folder}/totals", merge=summed_by("week", "track_id"))
-    charts = BatchTable(
+    listens = BatchTable(
+        spark, f"{folder}/listens", "day int, user_id string, track_id string", MergeRule(["day", *PAIR], {}), "day"
+    )
+    add_gains = MergeRule.summing(["week", "track_id"], "n_listeners", "n_plays")
+    totals = BatchTable(spark, f"{folder}/totals", merge=add_gains, sort_by="week")
+    charts = LatestTable(
         spark,
-        f"{folder}/charts",
-        "week_start date, pos int, track_id string, n_listeners bigint, n_plays bigint, batch_id bigint",
-        newest_by("week_start", "pos"),
+        f"{folder}/result",
+        key="week_start date, pos int",
+        values="track_id string, n_listeners bigint, n_plays bigint",
     )
 
     def handle(plays: DataFrame, batch_id: int) -> None:
         dated = plays.select(day_number("played_at").alias("day"), *PAIR)
-        weekly = _in_weeks(dated)
-        earlier = keep_present(listens.read().where(near(dated, "day", WEEK_DAYS - 1)), dated, PAIR)
-        listeners = mark_present(weekly.groupBy("week", *PAIR).count(), _in_weeks(earlier), ["week", *PAIR], "is_old")
-        gains = listeners.select("week", "track_id", (~F.col("is_old")).cast("long"), "count")
+        weeks = around(periods_of(dated, "day"), before=WEEK_DAYS - 1, after=0)
+        earlier = listens.read(merged=False).where(F.col("day").isin(around(weeks, before=0, after=WEEK_DAYS - 1)))
         # The totals go first: they must see the listens as they were before this batch, also in a replay.
-        totals.apply(batch_id, gains.toDF("week", "track_id", "n_listeners", "n_plays"))
+        totals.apply(batch_id, _weekly_gains(dated, earlier))
         listens.apply(batch_id, dated)
-        touched = keep_present(totals.read().where(near(weekly, "week")), weekly, "week")
+        touched = totals.read().where(F.col("week").isin(weeks))
         leaders = first_per_group(touched, "week", [F.desc("n_listeners"), "track_id"], k).select(
             F.date_from_unix_date("week").alias("week_start"), "pos", "track_id", "n_listeners", "n_plays"
         )
-        charts.apply(batch_id, leaders.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        charts.apply(batch_id, leaders)
 
     feed = Tables(spark, data_dir).stream("play_log", files_per_batch).dropna(subset="played_at")
     process_batches(distinct_plays(feed), folder, handle, every)
@@ -131,6 +131,14 @@ def _daily_figures(tallies: DataFrame) -> DataFrame:
     )
 
 
+def _weekly_gains(listens: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Return what new listens add to each week's tracks, given the ``earlier`` listens of those weeks."""
+    counted = _in_weeks(keep_present(earlier, listens, PAIR)).select("week", *PAIR).distinct()
+    listeners = mark_present(_in_weeks(listens).groupBy("week", *PAIR).count(), counted, "is_counted")
+    is_new = (~F.col("is_counted")).cast("long")
+    return listeners.select("week", "track_id", is_new.alias("n_listeners"), F.col("count").alias("n_plays"))
+
+
 def _in_weeks(listens: DataFrame) -> DataFrame:
     """Repeat each row for the seven weeks that hold its ``day``; a ``week`` is its first day's number."""
     return listens.withColumn("week", F.explode(F.sequence(F.col("day") - (WEEK_DAYS - 1), "day")))

@@ -91,7 +91,7 @@ def test_fit_does_not_depend_on_the_layout_of_the_plays(spark, odd_dir, solver):
 
 def test_scoring_searching_and_fold_in_agree_with_spark_ml(spark):
     rng = np.random.default_rng(1)
-    rows = [(int(user), int(track), int(count)) for user, track, count in rng.integers([0, 0, -1], [30, 40, 6], (600, 3))]
+    rows = rng.integers([0, 0, -1], [30, 40, 6], (600, 3)).tolist()
     coded = spark.createDataFrame(rows, "user int, item int, rating int")
     theirs = ALS(rank=6, regParam=0.1, maxIter=3, implicitPrefs=True, seed=1).fit(coded)
     model = FactorModel(

@@ -1,4 +1,4 @@
-"""The fitting jobs, judged by held-out accuracy and by how they resume after a stop."""
+"""The fitting jobs, measured by held-out accuracy and by how they resume after a stop."""
 
 import logging
 import math
@@ -138,7 +138,11 @@ def test_every_user_gets_a_full_ordered_list(spark, medium_dir, popularity_ndcg)
 def test_a_rerun_replaces_all_stored_lists(spark, odd_dir, tmp_path):
     for k in (5, 2):
         training.als_recommend_all_users(spark, odd_dir, k=k, output=str(tmp_path))
-    assert set(rows_of(VersionedTable(spark, str(tmp_path)).read().select("pos"))) == {(1,), (2,)}
+
+    stored = VersionedTable(spark, str(tmp_path)).read().selectExpr("user_id", "size(track_ids)")
+
+    users = brute_force.tracks_by_user(brute_force.plays(odd_dir, "train"))
+    assert_same_rows(rows_of(stored), [(user, 2) for user in users])
 
 
 def test_search_resumes_and_tests_only_the_best_model(spark, odd_dir, tmp_path, monkeypatch):

@@ -88,7 +88,8 @@ def test_online_updates_with_stops_equal_brute_force(spark, odd_dir, tmp_path, m
         history = brute_force.pair_totals(history + fresh)
         for own, others, view in ((users, tracks, list), (tracks, users, brute_force.flipped)):
             active = {row[0] for row in view(fresh)}
-            own.update(brute_force.solve([row for row in view(history) if row[0] in active and row[1] in others], others))
+            usable = [row for row in view(history) if row[0] in active and row[1] in others]
+            own.update(brute_force.solve(usable, others))
     for side, expected in (("user", users), ("track", tracks)):
         vectors = vectors_of(result.where(result.side == side))
         assert vectors.keys() == expected.keys()
