@@ -86,7 +86,7 @@ class NormalEquations:
         return (solution * scale) @ self.basis.T, (solution * right).sum(axis=1)
 
 
-def _with_result[Rows: (pa.Table, pa.RecordBatch)](ids: Rows, values: np.ndarray, gains: np.ndarray) -> Rows:
+def _with_result(ids: pa.Table | pa.RecordBatch, values: np.ndarray, gains: np.ndarray):
     features = from_matrix(values.reshape(len(gains), -1))
     return ids.append_column("features", features).append_column("gain", pa.array(gains))
 

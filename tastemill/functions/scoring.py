@@ -7,11 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tastemill.functions.batches import steps, to_lists, to_matrix
+from tastemill.functions.batches import STEP_CELLS, steps, to_lists, to_matrix
 
 # Two ways of summing one dot product differ by less than this, times the rank and both lengths.
 ROUNDING = 2.0**-50
 
+# Queries that share one sweep over a large block, which would otherwise be bound by memory speed.
+MIN_STEP_QUERIES = 8
+
 
 class Block(NamedTuple):
     """Candidates from the longest vector to the shortest, one per column of ``vectors``."""
@@ -49,9 +52,12 @@ def best_matches(
     lengths = np.linalg.norm(vectors, axis=1)
     slack = lengths * block.lengths.max(initial=0) * rank * ROUNDING + (10.0**-decimals if decimals else 0)
     banned = _slots_of(queries["exclude"], block) if "exclude" in queries.column_names else None
+    given_floors = np.asarray(queries["floor"]) if "floor" in queries.column_names else -np.inf
 
     def rough_scores(rows: np.ndarray, depth: int) -> np.ndarray:
         scores = vectors[rows] @ block.vectors[:, :depth]
+        # A zero vector ties with everything, so its shortlist goes by id instead.
+        scores[lengths[rows] == 0] = -block.id_order[:depth]
         if banned is not None:
             lists = banned.take(rows)
             owners, slots = np.asarray(pc.list_parent_indices(lists)), np.asarray(lists.flatten())
@@ -59,24 +65,17 @@ def best_matches(
         return scores
 
     # The longest candidates set a floor, which then rules out most of the short ones unseen.
-    floors = np.full(len(vectors), np.asarray(queries["floor"]) if "floor" in queries.column_names else -np.inf)
+    floors = np.where(lengths > 0, given_floors, -np.inf)
     for rows, depth in steps(np.full(len(vectors), min(n_candidates, 2 * k + 256))):
         floors[rows] = np.maximum(floors[rows], _below_kth_best(rough_scores(rows, depth), k))
 
-    for rows, depth in steps(block.depths(lengths, floors - slack)):
+    step_cells = max(STEP_CELLS, MIN_STEP_QUERIES * n_candidates)
+    for rows, depth in steps(block.depths(lengths, floors - slack), step_cells):
         rough = rough_scores(rows, depth)
         cuts = np.nan_to_num(np.maximum(floors[rows], _below_kth_best(rough, k)) - slack[rows])
         owners, slots = np.divmod(np.flatnonzero(rough >= cuts[:, None]), max(depth, 1))
-        scores = np.zeros(len(slots))
-        for query_values, candidate_values in zip(vectors[rows].T, block.vectors, strict=True):
-            scores += query_values.take(owners) * candidate_values.take(slots)
-        if decimals:
-            scores = scores.round(decimals) + 0.0
-        counts = np.bincount(owners, minlength=len(rows))
-        places = np.arange(len(slots)) - (np.cumsum(counts) - counts)[owners]
-        best = np.lexsort((block.id_order[slots], -scores, owners))[places < k]
-        entries = pa.StructArray.from_arrays([block.ids.take(slots[best]), scores[best]], ["id", "score"])
-        yield queries.select(keep).take(rows).append_column("matches", to_lists(entries, counts.clip(max=k)))
+        matches = _rank_shortlists(vectors[rows], block, owners, slots, k, decimals)
+        yield queries.select(keep).take(rows).append_column("matches", matches)
 
 
 def count_ahead(queries: pa.Table, block: Block) -> Iterator[pa.Table]:
@@ -100,6 +99,22 @@ def count_ahead(queries: pa.Table, block: Block) -> Iterator[pa.Table]:
     yield queries.select(["id"]).append_column("ahead", pa.array(ahead))
 
 
+def _rank_shortlists(
+    vectors: np.ndarray, block: Block, owners: np.ndarray, slots: np.ndarray, k: int, decimals: int | None
+) -> pa.ListArray:
+    """Score the candidates in ``slots`` for their ``owners``, which ascend, and keep each owner's best."""
+    scores = np.zeros(len(slots))
+    for query_values, candidate_values in zip(vectors.T, block.vectors, strict=True):
+        scores += query_values.take(owners) * candidate_values.take(slots)
+    if decimals:
+        scores = scores.round(decimals) + 0.0
+    counts = np.bincount(owners, minlength=len(vectors))
+    places = np.arange(len(slots)) - (np.cumsum(counts) - counts)[owners]
+    best = np.lexsort((block.id_order[slots], -scores, owners))[places < k]
+    entries = pa.StructArray.from_arrays([block.ids.take(slots[best]), scores[best]], ["id", "score"])
+    return to_lists(entries, counts.clip(max=k))
+
+
 def _slots_of(id_lists: pa.ChunkedArray, block: Block) -> pa.ListArray:
     slots = pc.index_in(pc.list_flatten(id_lists), block.ids).fill_null(len(block.ids))
     return to_lists(np.asarray(slots), np.asarray(pc.list_value_length(id_lists).fill_null(0)))

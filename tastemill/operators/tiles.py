@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tastemill.functions.scoring import Block
 from tastemill.operators.joins import apply_to_cogroups
@@ -15,7 +15,10 @@ from tastemill.runtime import small_table, task_count
 
 TILE_QUERIES = 4096
 
-type Scorer = Callable[[pa.Table, Block], Iterator[pa.Table]]
+# A query may bring lists, such as ids to exclude. This many entries weigh as much as one more query.
+ENTRIES_PER_QUERY = 256
+
+Scorer = Callable[[pa.Table, Block], Iterator[pa.Table]]
 
 
 class Tiles:
@@ -28,8 +31,10 @@ class Tiles:
 
     def __init__(self, queries: DataFrame, candidates: DataFrame, rank: int, tile_candidates: int):
         self._queries, self._candidates, self._rank = queries, candidates, rank
-        members = queries.select("cell", F.lit(True).alias("asks")).union(candidates.select("cell", F.lit(False)))
-        sizes = members.groupBy("cell").agg(F.count_if("asks"), F.count_if(~F.col("asks"))).collect()
+        lists = [field.name for field in queries.schema if isinstance(field.dataType, ArrayType)]
+        load = sum((F.coalesce(F.array_size(name), F.lit(0)) / ENTRIES_PER_QUERY for name in lists), F.lit(1.0))
+        members = queries.select("cell", load.alias("load")).union(candidates.select("cell", F.lit(0.0)))
+        sizes = members.groupBy("cell").agg(F.sum("load"), F.count_if(F.col("load") == 0)).collect()
         grids, n_tiles = [], 0
         for cell, n_queries, n_candidates in sorted(sizes, key=lambda size: (-size[1], size[0])):
             if n_queries:

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def build_session(name: str = "tastemill") -> SparkSession:
     """Return the session for a command-line run. Master and sizing come from spark-submit."""
@@ -79,7 +83,7 @@ def labels(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame
     return small_table(spark, [(value,) for value in values], f"{column} string")
 
 
-def run_concurrently[Item, Result](
+def run_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], parallelism: int = 6
 ) -> list[Result]:
     """Apply ``work`` to the items from several threads and return the results in order.

@@ -1,7 +1,9 @@
 """The input tables: their declared schemas, and readers that refuse anything else."""
 
+from contextlib import suppress
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,7 +93,12 @@ class Tables:
         return self._opened[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Return a table as a stream of arriving files, read with its declared schema."""
+        """Return a table as a stream of arriving files, read with its declared schema.
+
+        The columns are checked first, unless no file has arrived yet.
+        """
+        with suppress(AnalysisException):
+            self.read(name)
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # A zone far from UTC, with a clock change in March, exposes dates that are taken in local time.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()

@@ -1,7 +1,7 @@
 """Helpers for comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.runtime import small_table
+from tastemill.runtime import run_concurrently, small_table
 from tastemill.sources.tables import PLAY_COUNTS
 from tastemill.sql_texts import sql_texts
 from tests.datasets import SCHEMAS
@@ -35,7 +35,7 @@ def vectors_of(result: DataFrame) -> dict[str, np.ndarray]:
     return {name: np.array(features) for name, features in rows_of(result.select("id", "features"))}
 
 
-def stop_at_call(monkeypatch, owner, name: str, fatal_call: int) -> list:
+def stop_at_call(monkeypatch, owner, name: str, fatal_call: int | None) -> list:
     """Make one call of a function raise ``Stopped``, as if the job were killed. Returns the calls made."""
     original, calls = getattr(owner, name), []
 
@@ -49,6 +49,10 @@ def stop_at_call(monkeypatch, owner, name: str, fatal_call: int) -> list:
     return calls
 
 
+def record_calls(monkeypatch, owner, name: str) -> list:
+    return stop_at_call(monkeypatch, owner, name, fatal_call=None)
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], tolerance: float = 2e-9) -> None:
     """Compare two bags of rows; only floating-point numbers may differ, by ``tolerance``."""
     actual, expected = (sorted(map(_plain, rows), key=_sort_key) for rows in (actual, expected))
@@ -67,6 +71,19 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
         assert_same_rows(rows_of(result), expected.fetchall())
 
 
+def check_each(spark: SparkSession, check: Callable, cases: Iterable) -> None:
+    """Run a check on all cases side by side, since a job on tiny data leaves most cores idle."""
+
+    def check_and_name(case) -> None:
+        try:
+            check(case)
+        except Exception as error:
+            error.add_note(f"Failed for {case}")
+            raise
+
+    run_concurrently(spark, check_and_name, cases)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}

@@ -4,11 +4,12 @@ import pytest
 
 from tastemill.catalog import all_jobs
 from tastemill.sql_texts import sql_texts
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, check_each
 
 
-@pytest.mark.parametrize("dataset", ["small_dir", "odd_dir", "untrained_dir", "empty_dir"])
 @pytest.mark.parametrize("name", sql_texts())
-def test_job_matches_its_sql(spark, request, name, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    assert_matches_sql(all_jobs()[name](spark, data_dir), name, data_dir)
+def test_job_matches_its_sql(spark, small_dir, odd_dir, untrained_dir, empty_dir, name):
+    def check(data_dir):
+        assert_matches_sql(all_jobs()[name](spark, data_dir), name, data_dir)
+
+    check_each(spark, check, [small_dir, odd_dir, untrained_dir, empty_dir])

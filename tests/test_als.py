@@ -13,7 +13,7 @@ from tastemill.operators.factor_model import FactorModel
 from tastemill.plans import training
 from tastemill.sides import TRACK, USER
 from tests import brute_force
-from tests.support import assert_same_rows, plays_frame, rows_of, vectors_of
+from tests.support import assert_same_rows, check_each, plays_frame, record_calls, rows_of, vectors_of
 
 
 @pytest.fixture(params=["balanced", "hot ids"])
@@ -38,35 +38,50 @@ def components(vectors, *prefix):
     return [(*prefix, name, dim, float(value)) for name, vector in vectors.items() for dim, value in enumerate(vector)]
 
 
-@pytest.mark.parametrize(
-    "settings",
-    [
+def test_fitted_users_solve_their_equations(spark, odd_dir, solver):
+    rows = brute_force.plays(odd_dir, "train")
+    grid = [
         AlsSettings(iterations=2),
         AlsSettings(iterations=2, alpha=10, scaling="log", reg=1.0),
         AlsSettings(iterations=1, rank=60),
         AlsSettings(iterations=1, rank=100, reg=1.5),
         AlsSettings(iterations=1, rank=3, reg=0.0),
-    ],
-    ids=["plain", "log confidence", "rank above users", "high rank", "no ridge"],
-)
-def test_fitted_users_solve_their_equations(spark, odd_dir, solver, settings):
-    rows = brute_force.plays(odd_dir, "train")
-    model = fit_als(plays_frame(spark, rows), settings)
-
-    scale = (lambda count: np.sign(count) * np.log1p(abs(count))) if settings.scaling == "log" else float
-    rated = [(user, track, settings.alpha * scale(count)) for user, track, count in rows]
-    assert_users_solve_their_equations(model, rated, settings.reg)
-    assert not vectors_of(model.vectors(USER))["grump"].any()
-    assert not vectors_of(model.vectors(TRACK))["flop"].any()
-
-
-@pytest.mark.parametrize(
-    "rows",
-    [[], [("u", "t", 3)], [("u", "t", 0), ("v", "t", -1)], [("u", "t", 1), ("v", "s", 0), ("u", "s", -2)]],
-    ids=["no rows", "one row", "nothing positive", "fewer ids than the rank"],
-)
-def test_degenerate_plays_still_give_a_model(spark, solver, rows):
-    assert_users_solve_their_equations(fit_als(plays_frame(spark, rows), AlsSettings(iterations=2)), rows, 0.01)
+    ]
+
+    def check(settings):
+        model = trainer.fit(settings)
+        scale = (lambda count: np.sign(count) * np.log1p(abs(count))) if settings.scaling == "log" else float
+        rated = [(user, track, settings.alpha * scale(count)) for user, track, count in rows]
+        assert_users_solve_their_equations(model, rated, settings.reg)
+        assert not vectors_of(model.vectors(USER))["grump"].any()
+        assert not vectors_of(model.vectors(TRACK))["flop"].any()
+
+    with AlsTrainer(plays_frame(spark, rows)) as trainer:
+        check_each(spark, check, grid)
+
+
+def test_degenerate_plays_still_give_a_model(spark, solver):
+    nothing_positive = [("u", "t", 0), ("v", "t", -1)]
+    fewer_ids_than_the_rank = [("u", "t", 1), ("v", "s", 0), ("u", "s", -2)]
+
+    def check(rows):
+        assert_users_solve_their_equations(fit_als(plays_frame(spark, rows), AlsSettings(iterations=2)), rows, 0.01)
+
+    check_each(spark, check, [[], [("u", "t", 3)], nothing_positive, fewer_ids_than_the_rank])
+
+
+@pytest.mark.parametrize(("share", "n_spark_ml_fits"), [(1000, 1), (3, 0)])
+def test_a_hot_id_is_kept_away_from_spark_ml(spark, monkeypatch, share, n_spark_ml_fits):
+    monkeypatch.setattr(als, "HARMLESS_ID_ROWS", 100)
+    monkeypatch.setattr(als, "SPARK_ML_BLOCK_ROWS", 1000)
+    fits = record_calls(monkeypatch, ALS, "fit")
+    plays = spark.range(9000).selectExpr(
+        f"if(id % {share} = 0, 'guest', string(id % 500)) user_id", "string(id % 301) track_id", "1L count"
+    )
+
+    fit_als(plays, AlsSettings(iterations=1))
+
+    assert len(fits) == n_spark_ml_fits
 
 
 def test_planted_tastes_are_recovered(spark, solver):

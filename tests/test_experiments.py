@@ -13,7 +13,7 @@ from tastemill.sides import TRACK, USER
 from tastemill.sources.models import ModelStore
 from tastemill.sources.versioned import VersionedTable
 from tests import brute_force, datasets
-from tests.support import Stopped, assert_same_rows, rows_of, stop_at_call, vectors_of
+from tests.support import Stopped, assert_same_rows, record_calls, rows_of, stop_at_call, vectors_of
 
 
 @pytest.fixture(scope="module")
@@ -163,7 +163,7 @@ def test_search_resumes_and_tests_only_the_best_model(spark, odd_dir, tmp_path,
 
 
 def test_search_refits_for_new_training_rows_but_not_for_new_test_rows(spark, tmp_path, monkeypatch):
-    fits = stop_at_call(monkeypatch, AlsTrainer, "fit", fatal_call=0)
+    fits = record_calls(monkeypatch, AlsTrainer, "fit")
     tables, n_fits = datasets.odd_tables(), []
     for changed in ("plays_validation", "plays_test", "plays_train"):
         tables[changed] = [*tables[changed], ("u1", "t2", 3)]
@@ -175,7 +175,7 @@ def test_search_refits_for_new_training_rows_but_not_for_new_test_rows(spark, tm
 
 def test_a_better_model_is_promoted_even_after_a_stop(spark, medium_dir, tmp_path, monkeypatch):
     store = ModelStore(spark, str(tmp_path))
-    fits = stop_at_call(monkeypatch, AlsTrainer, "fit", fatal_call=0)
+    fits = record_calls(monkeypatch, AlsTrainer, "fit")
     stop_at_call(monkeypatch, ModelStore, "promote", fatal_call=2)
     with pytest.raises(Stopped):
         training.refresh_and_promote_model(spark, medium_dir, output=str(tmp_path))

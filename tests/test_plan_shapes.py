@@ -10,7 +10,7 @@ from tastemill.operators import joins, least_squares
 from tastemill.operators.joins import broadcast_if_small, lookup
 from tastemill.operators.least_squares import Histories, gather_evidence
 from tastemill.sources.tables import Tables
-from tests.support import configured
+from tests.support import configured, record_calls
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -61,8 +61,7 @@ def test_a_hot_history_is_spread_evenly_and_stays_in_place(spark, plan_of, monke
     monkeypatch.setattr(least_squares, "SLICE_PAIRS", 500)
     plays = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id % 9000) as id", "id as other")
     histories = Histories(gather_evidence(plays, ["id", "other"], F.lit(1)), rank=2)
-    saved, materialize = [], least_squares.materialize
-    monkeypatch.setattr(least_squares, "materialize", lambda rows: saved.append(rows) or materialize(rows))
+    saved = record_calls(monkeypatch, least_squares, "materialize")
 
     with configured(spark, AS_IF_LARGE):
         histories.solve(spark.range(90_000).selectExpr("id", "array(sin(id), 1D) features"), 2, 0.1, n_bytes)
@@ -70,7 +69,7 @@ def test_a_hot_history_is_spread_evenly_and_stays_in_place(spark, plan_of, monke
     loads = [row[1] for row in histories._histories.groupBy("block").agg(F.sum(F.size("other"))).collect()]
     histories.close()
     assert max(loads) < 1.3 * sum(loads) / len(loads)
-    above_the_cache = plan_of(saved[0]).split("InMemoryTableScan")[0]
+    above_the_cache = plan_of(*saved[0]).split("InMemoryTableScan")[0]
     assert "FlatMapCoGroups" in above_the_cache and "Exchange" not in above_the_cache
 
 

@@ -14,7 +14,7 @@ from tastemill.operators import cells, search, tiles
 from tastemill.operators.search import VectorIndex
 from tastemill.plans import model_quality, serving
 from tests import brute_force
-from tests.support import assert_matches_sql, rows_of, vectors_frame
+from tests.support import assert_matches_sql, record_calls, rows_of, vectors_frame
 
 
 @pytest.fixture
@@ -44,14 +44,14 @@ def test_queries_do_not_travel_to_blocks_of_short_vectors(spark, tiny_blocks, mo
     rng = np.random.default_rng(3)
     candidates = {f"c{number}": rng.normal(size=4) / (1 + number) for number in range(400)}
     queries = {f"q{number}": rng.normal(size=4) for number in range(30)}
-    visits, build_tiles = [], VectorIndex._tiles
-    monkeypatch.setattr(VectorIndex, "_tiles", lambda *given: visits.append(given[1].count()) or build_tiles(*given))
+    tilings = record_calls(monkeypatch, VectorIndex, "_tiles")
 
     index = VectorIndex(vectors_frame(spark, candidates), rank=4)
     lists = dict(rows_of(index.top_k(vectors_frame(spark, queries), 5).select("id", "matches.id")))
 
     assert lists == {name: [id for id, _ in brute_force.top_k(query, candidates, 5)] for name, query in queries.items()}
-    assert visits[0] < 0.2 * len(queries) * len(candidates) / index.block_rows
+    [(_, visits)] = tilings
+    assert visits.count() < 0.2 * len(queries) * len(candidates) / index.block_rows
 
 
 @settings(max_examples=60, deadline=None)
