@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions import ranking
-from tastemill.operators.joins import lookup
+from tastemill.functions.signatures import bit_of, may_contain, signature_of
+from tastemill.operators.joins import lookup, mark_present
 from tastemill.operators.plays import pair_totals
-from tastemill.sides import PAIR
 
 
 def ground_truth(held_out: DataFrame, *by: str) -> DataFrame:
@@ -28,26 +28,35 @@ def pair_with_truth(lists: DataFrame, held_out: DataFrame) -> DataFrame:
     return lookup(lists, ground_truth(held_out), "user_id")
 
 
-def find_hits(lists: DataFrame, held_out: DataFrame, *by: str) -> DataFrame:
+def find_hits(lists: DataFrame, held_out: DataFrame) -> DataFrame:
     """Reduce each list of a held-out user to ``hits``, ``hit_tracks`` and ``n_truth``.
 
-    The columns beside ``track_ids`` must identify a list; those named in ``by`` must match in
-    ``held_out`` too. Null entries miss, a repeated track hits each time, a null list is empty.
-    Entries meet the truth on user and track, which spreads a heavy user over all tasks.
+    The columns beside ``track_ids`` must identify a list. Null entries miss, a repeated track hits
+    each time, and a null list is empty.
+
+    Entries meet the truth on user and track, which spreads a heavy user over all tasks. Nearly all
+    entries miss, and a signature of the user's truth discards most of those before that shuffle.
     """
     list_key = [name for name in lists.columns if name != "track_ids"]
-    truth = held_out.select(*by, *PAIR).distinct()
-    entries = lists.select(*list_key, F.posexplode_outer("track_ids").alias("offset", "track_id"))
-    marked = lookup(entries, truth.withColumn("is_hit", F.lit(True)), [*by, *PAIR], "left")
-    hit = F.when(F.col("is_hit"), F.struct((F.col("offset") + 1).alias("pos"), "track_id"))
+    truth = held_out.select("user_id", "track_id").distinct()
+    bits = held_out.select("user_id", bit_of("track_id").alias("bit"))
+    signatures = bits.groupBy("user_id").agg(signature_of("bit").alias("signature"))
     # The first entry stands in for a list without hits, so the lists are computed only once.
+    is_first = F.coalesce("offset", F.lit(0)) == 0
+    entries = (
+        lookup(lists, signatures, "user_id", "left")
+        .select(*list_key, "signature", F.posexplode_outer("track_ids").alias("offset", "track_id"))
+        .where(is_first | may_contain("signature", "track_id"))
+    )
+    hit = F.when(F.col("is_hit"), F.struct((F.col("offset") + 1).alias("pos"), "track_id"))
     found = (
-        marked.where(F.col("is_hit") | (F.coalesce("offset", F.lit(0)) == 0))
+        mark_present(entries, truth, "is_hit")
+        .where(is_first | F.col("is_hit"))
         .groupBy(list_key)
         .agg(F.sort_array(F.collect_list(hit)).alias("found"))
     )
-    sizes = truth.groupBy(*by, "user_id").agg(F.count("*").alias("n_truth"))
-    return lookup(found, sizes, [*by, "user_id"]).select(
+    sizes = truth.groupBy("user_id").agg(F.count("*").alias("n_truth"))
+    return lookup(found, sizes, "user_id").select(
         *list_key, "n_truth", F.col("found.pos").alias("hits"), F.col("found.track_id").alias("hit_tracks")
     )
 

@@ -128,18 +128,19 @@ class Histories:
 
 
 def _one_row_per_history(blocks: DataFrame) -> DataFrame:
-    """Turn the pairs of each block into lists per id, which cross into Python several times faster."""
+    """Turn the pairs of each partition, one block, into lists per id, which cross into Python far faster."""
     keys, totals, lists = ["block", "id", "is_slice"], ["n_positive", "n_rows"], ["other", "weight", "target"]
     aggregates = [(name, "sum") for name in totals] + [(name, "list") for name in lists]
 
-    def pack_block(pairs: pa.Table) -> pa.Table:
-        packed = pairs.group_by(keys, use_threads=False).aggregate(aggregates)
-        return packed.rename_columns({f"{name}_{how}": name for name, how in aggregates})
+    def pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if pairs := list(batches):
+            packed = pa.Table.from_batches(pairs).group_by(keys, use_threads=False).aggregate(aggregates)
+            yield from packed.rename_columns([*keys, *totals, *lists]).to_batches()
 
     schema = blocks.select(*keys, *totals).schema
     for name in lists:
         schema.add(name, ArrayType(blocks.schema[name].dataType))
-    return blocks.groupBy("block").applyInArrow(pack_block, schema)
+    return blocks.select(schema.names).mapInArrow(pack_block, schema)
 
 
 def _add_up_slices(slices: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemill.defaults import DECIMALS, LONG_LIST, RANK, REG
 from tastemill.operators.als import AlsSettings, AlsTrainer, fit_als
 from tastemill.operators.factor_model import one_row_per_component, one_row_per_entry
-from tastemill.operators.joins import keep_present
+from tastemill.operators.joins import keep_present, lookup
 from tastemill.operators.plays import count_logged_plays, pair_totals
 from tastemill.operators.sampling import fingerprint
 from tastemill.operators.trials import RankingMetrics
@@ -125,7 +125,7 @@ def refresh_and_promote_model(
     if store.current_version() is None:
         store.promote(store.save(stored_model(tables)))
 
-    pairs = materialize(pair_totals(all_plays).join(validation.select(PAIR).distinct(), PAIR, "left_anti"))
+    pairs = materialize(lookup(pair_totals(all_plays), validation.select(PAIR).distinct(), PAIR, "left_anti"))
     attempt = asdict(settings) | {"pairs": fingerprint(pairs), "validation": fingerprint(validation), "k": k}
     version = store.find(attempt) or _challenge_current_model(store, pairs, validation, settings, attempt)
     notes = store.notes(version)
