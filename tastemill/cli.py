@@ -9,6 +9,7 @@ from typing import get_args, get_origin
 
 from tastemill.catalog import all_jobs
 from tastemill.runtime import build_session
+from tastemill.sources.tables import SchemaError
 from tastemill.sources.versioned import VersionedTable
 
 # Commands that run several jobs on the same data.
@@ -22,7 +23,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tastemill").setLevel(logging.INFO)
     spark = build_session(f"tastemill {options.command}")
     for job in options.jobs:
-        result = job(spark, options.data_dir, **{name: getattr(options, name) for name in _options_of(job)})
+        try:
+            result = job(spark, options.data_dir, **{name: getattr(options, name) for name in _options_of(job)})
+        except SchemaError as error:
+            raise SystemExit(f"Refused {error}") from error
         if options.save:
             saved = VersionedTable(spark, f"{options.save}/{job.__name__}")
             saved.replace(result)

@@ -66,8 +66,9 @@ def best_matches(
 
     # The longest candidates set a floor, which then rules out most of the short ones unseen.
     floors = np.where(lengths > 0, given_floors, -np.inf)
-    for rows, depth in steps(np.full(len(vectors), min(n_candidates, 2 * k + 256))):
-        floors[rows] = np.maximum(floors[rows], _below_kth_best(rough_scores(rows, depth), k))
+    if n_candidates > 3 * (n_longest := 2 * k + 256):
+        for rows, depth in steps(np.full(len(vectors), n_longest)):
+            floors[rows] = np.maximum(floors[rows], _below_kth_best(rough_scores(rows, depth), k))
 
     step_cells = max(STEP_CELLS, MIN_STEP_QUERIES * n_candidates)
     for rows, depth in steps(block.depths(lengths, floors - slack), step_cells):

@@ -1 +1,4 @@
-"""Building blocks that take and return DataFrames; the jobs are compositions of these."""
+"""Building blocks that take and return DataFrames; the jobs are compositions of these.
+
+"Plays" are rows of ``user_id``, ``track_id`` and ``count`` without nulls. A pair may have many rows.
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tastemill.defaults import SEED
 from tastemill.functions.batches import from_matrix
 from tastemill.operators.joins import lookup
-from tastemill.runtime import materialize
+from tastemill.runtime import deal_out, materialize
 
 BUCKET_ROWS = 50_000
 MIN_BUCKETS = 4
@@ -60,8 +60,7 @@ def bootstrap_means(
     quotas = sizes.groupBy(group).applyInArrow(share_out, schema)
     pools = values.groupBy(group, "bucket").agg(F.sort_array(F.collect_list(value)).alias("pool"))
     totals = (
-        lookup(quotas, pools, [group, "bucket"], "left")
-        .repartition(n_buckets, "bucket")
+        deal_out(lookup(quotas, pools, [group, "bucket"], "left"), "bucket")
         .select(group, F.posexplode(draw_sums("bucket", "pool", "quotas")).alias("resample", "sum"))
         .groupBy(group, "resample")
         .agg(_exact_sum("sum").alias("total"))

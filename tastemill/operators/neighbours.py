@@ -12,9 +12,9 @@ from tastemill.functions.vectors import divided, squared_length
 from tastemill.operators.cells import DirectionCells
 from tastemill.operators.joins import keep_present
 from tastemill.operators.ordering import first_per_group
-from tastemill.operators.search import VectorIndex, kth_score, matching, merge_matches
+from tastemill.operators.search import VectorIndex, improve_matches, kth_score, matching, merge_matches
 from tastemill.operators.tiles import Tiles
-from tastemill.runtime import materialize, task_count
+from tastemill.runtime import deal_out, materialize
 
 
 def nearest_neighbours(
@@ -37,8 +37,7 @@ def nearest_neighbours(
 
 def _search_by_cells(index: VectorIndex, k: int, wanted: DataFrame | None, reach: float) -> DataFrame:
     cells = DirectionCells(index.vectors, index.rank, index.n_rows)
-    dealt = index.vectors.repartition(task_count(index.vectors.sparkSession), "id")
-    placed = materialize(dealt.withColumn("cell", cells.home("features")))
+    placed = materialize(deal_out(index.vectors, "id").withColumn("cell", cells.home("features")))
     # Ties go to the lower id, so of any number of equal vectors only the first k can ever be listed.
     candidates = materialize(first_per_group(placed, "features", ["id"], k))
 
@@ -55,7 +54,7 @@ def _search_by_cells(index: VectorIndex, k: int, wanted: DataFrame | None, reach
         )
     )
     visits = at_home.select("id", "features", kth_score(k).alias("floor"), F.explode("nearby").alias("cell"))
-    return merge_matches(at_home.select("id", "matches").unionByName(search(visits, "id")), k)
+    return improve_matches(at_home, search(visits, "id"), k)
 
 
 def _unit_vectors(vectors: DataFrame, rank: int) -> DataFrame:

@@ -19,7 +19,7 @@ from tastemill.functions.vectors import dot, squared_length
 from tastemill.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, lookup
 from tastemill.operators.ordering import number_rows
 from tastemill.operators.tiles import Scorer, Tiles
-from tastemill.runtime import materialize, task_count
+from tastemill.runtime import deal_out, materialize
 
 BLOCK_BYTES = 64 << 20
 
@@ -66,7 +66,7 @@ class VectorIndex:
         first = materialize(self._score_first_block(opening, *searching("id", "features")))
         visits = self._further_blocks(first.select("id", "features", kth_score(k).alias("floor")))
         further = self._tiles(materialize(with_bans(visits))).score(*searching("id"))
-        return merge_matches(first.drop("features").unionByName(further), k)
+        return improve_matches(first, further, k)
 
     def share_ahead(self, targets: DataFrame) -> DataFrame:
         """Tell per query what ``share`` of all candidates beats its targets; a tie counts half.
@@ -145,7 +145,7 @@ class VectorIndex:
                 for scored in scorer(pa.table(batch), block):
                     yield from scored.to_batches()
 
-        return queries.repartition(task_count(queries.sparkSession), *query_key).mapInArrow(score_batches, schema)
+        return deal_out(queries, *query_key).mapInArrow(score_batches, schema)
 
     def _further_blocks(self, queries: DataFrame) -> DataFrame:
         """Repeat each query for every later block that could hold a score as high as its ``floor``."""
@@ -185,6 +185,11 @@ def merge_matches(partial_lists: DataFrame, k: int) -> DataFrame:
     return partial_lists.groupBy(partial_lists.drop("matches").columns).agg(best.alias("matches"))
 
 
+def improve_matches(lists: DataFrame, further: DataFrame, k: int) -> DataFrame:
+    """Merge into each query's list what further searches have found, which is mostly nothing."""
+    return merge_matches(lists.select("id", "matches").unionByName(further.where(F.size("matches") > 0)), k)
+
+
 def one_row_per_match(lists: DataFrame, query: str, match: str, score: str = "score") -> DataFrame:
     """Unroll ``matches`` into rows of the given column names, with ``pos`` counting from 1."""
     entries = lists.select("id", F.posexplode("matches").alias("offset", "match"))

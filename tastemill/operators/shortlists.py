@@ -11,7 +11,7 @@ from tastemill.operators.joins import lookup
 from tastemill.operators.ordering import first_per_group
 from tastemill.operators.search import VectorIndex, matching, merge_matches
 from tastemill.operators.tiles import Tiles
-from tastemill.runtime import materialize, task_count
+from tastemill.runtime import deal_out, materialize
 
 PILOTS_PER_CELL = 32
 
@@ -30,8 +30,7 @@ def approximate_top_k(
     met, whatever the shape of the data.
     """
     cells = DirectionCells(queries, index.rank, queries.count(), seed)
-    dealt = queries.repartition(task_count(queries.sparkSession), "id")
-    placed = materialize(dealt.withColumn("cell", cells.home("features")))
+    placed = materialize(deal_out(queries, "id").withColumn("cell", cells.home("features")))
     pilots = materialize(_choose_pilots(placed, seed))
 
     depth = k + ceil(k / 2)

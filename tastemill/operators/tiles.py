@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
@@ -31,18 +31,16 @@ class Tiles:
 
     def __init__(self, queries: DataFrame, candidates: DataFrame, rank: int, tile_candidates: int):
         self._queries, self._candidates, self._rank = queries, candidates, rank
-        lists = [field.name for field in queries.schema if isinstance(field.dataType, ArrayType)]
-        load = sum((F.coalesce(F.array_size(name), F.lit(0)) / ENTRIES_PER_QUERY for name in lists), F.lit(1.0))
-        members = queries.select("cell", load.alias("load")).union(candidates.select("cell", F.lit(0.0)))
-        sizes = members.groupBy("cell").agg(F.sum("load"), F.count_if(F.col("load") == 0)).collect()
+        spark, cells = queries.sparkSession, _measure_cells(queries, candidates)
+        share_of_one_task = sum(load for _, load, _ in cells) / task_count(spark)
+        tile_load = min(TILE_QUERIES, max(share_of_one_task, TILE_QUERIES / 16))
         grids, n_tiles = [], 0
-        for cell, n_queries, n_candidates in sorted(sizes, key=lambda size: (-size[1], size[0])):
-            if n_queries:
-                n_rows, n_columns = ceil(n_queries / TILE_QUERIES), max(1, ceil(n_candidates / tile_candidates))
-                grids.append((cell, n_tiles, n_rows, n_columns))
-                n_tiles += n_rows * n_columns
+        for cell, load, n_candidates in cells:
+            n_rows, n_columns = ceil(load / tile_load), max(1, ceil(n_candidates / tile_candidates))
+            grids.append((cell, n_tiles, n_rows, n_columns))
+            n_tiles += n_rows * n_columns
         self.splits_candidates = any(n_columns > 1 for *_, n_columns in grids)
-        self._grids = small_table(queries.sparkSession, grids, "cell int, _first int, _rows int, _columns int")
+        self._grids = small_table(spark, grids, "cell int, _first int, _rows int, _columns int")
 
     def score(self, scorer: Scorer, schema: StructType, query_key: Sequence[str] = ("id",)) -> DataFrame:
         """Run ``scorer`` on every tile. A query is seen once per cell and column that it meets."""
@@ -64,3 +62,12 @@ class Tiles:
             .select(tile.alias("tile"), *rows.columns)
             .repartitionById(task_count(rows.sparkSession), "tile")
         )
+
+
+def _measure_cells(queries: DataFrame, candidates: DataFrame) -> list[Row]:
+    """Return each cell that has queries, with their load and its number of candidates, heaviest first."""
+    lists = [field.name for field in queries.schema if isinstance(field.dataType, ArrayType)]
+    load = sum((F.coalesce(F.array_size(name), F.lit(0)) / ENTRIES_PER_QUERY for name in lists), F.lit(1.0))
+    members = queries.select("cell", load.alias("load")).union(candidates.select("cell", F.lit(0.0)))
+    cells = members.groupBy("cell").agg(F.sum("load").alias("total"), F.count_if(F.col("load") == 0))
+    return sorted(cells.where("total > 0").collect(), key=lambda cell: (-cell.total, cell.cell))

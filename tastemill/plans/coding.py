@@ -5,15 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.defaults import LONG_LIST
 from tastemill.operators.dictionaries import code_new_ids, compare_codings, fit_dictionaries, int_code
 from tastemill.runtime import output_folder, small_table
 from tastemill.sides import SIDES, TRACK, USER, Side
 from tastemill.sources.tables import Tables
 from tastemill.sources.versioned import VersionedTable
 
-# Decoded unless others are asked for: the 500 most played tracks, a repeat, and codes far out or invalid.
-DEFAULT_CODES = (*range(500), 7, 1500, 25000, 2147483647, -1)
-
 
 def user_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every training user a dense code from 0, the user with most rows first."""
@@ -41,11 +39,12 @@ def encode_splits(spark: SparkSession, data_dir: str, *, output: str | None = No
 
 
 def decode_track_codes(
-    spark: SparkSession, data_dir: str, *, codes: Sequence[int] | DataFrame = DEFAULT_CODES
+    spark: SparkSession, data_dir: str, *, codes: Sequence[int] | DataFrame = range(LONG_LIST)
 ) -> DataFrame:
     """Turn track codes back into track ids; a code that no track has gives no row.
 
-    ``codes`` is a list, or a table of any size with a ``track_id_index`` column.
+    ``codes`` is a list, or a table of any size with a ``track_id_index`` column. By default it
+    asks for the 500 most played tracks.
     """
     if not isinstance(codes, DataFrame):
         codes = small_table(spark, [(code,) for code in codes], f"{TRACK.code} bigint")

@@ -87,11 +87,11 @@ def approx_recommend_all(
 
 
 def approx_similar_users(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = SHORT_LIST, reach: float = 0.5
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = SHORT_LIST, reach: float = 0.4
 ) -> DataFrame:
     """Find listeners of similar taste for every user without comparing all users with each other.
 
-    A greater ``reach`` finds more of the true neighbours and costs more; 1 finds them all.
+    The default ``reach`` finds over nine in ten of the true neighbours; 1 finds all, at several times the cost.
     """
     vectors, rank = stored_vectors(Tables(spark, data_dir), USER, model_dir)
     lists = nearest_neighbours(vectors, rank, k, reach=reach)

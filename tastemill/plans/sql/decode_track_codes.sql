@@ -1,4 +1,4 @@
--- The track ids behind the default set of codes.
+-- The track ids behind the first 500 codes.
 WITH train AS (
     SELECT user_id, track_id, count FROM plays_train
     WHERE user_id IS NOT NULL AND track_id IS NOT NULL AND count IS NOT NULL
@@ -8,4 +8,4 @@ WITH train AS (
     FROM train GROUP BY track_id
 )
 SELECT track_id_index, track_id FROM track_codes
-WHERE track_id_index BETWEEN 0 AND 499 OR track_id_index IN (7, 1500, 25000, 2147483647, -1)
+WHERE track_id_index BETWEEN 0 AND 499

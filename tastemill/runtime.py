@@ -9,6 +9,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -65,10 +66,16 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(configured or 1))
 
 
+def deal_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Share rows evenly among :func:`task_count` tasks."""
+    # Spark drops a repartition on the very key of a join before it, and may then merge all its tasks.
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*key))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input that comes in too few pieces to keep the cores busy; leave a large one alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *rows.columns)
+    return rows if 2 * rows.rdd.getNumPartitions() >= cores else deal_out(rows, *rows.columns)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

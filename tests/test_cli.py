@@ -1,10 +1,12 @@
 """The command line offers every job with its options."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tastemill.catalog import all_jobs
 from tastemill.cli import build_parser, main
 from tastemill.sources.versioned import VersionedTable
+from tests import datasets
 from tests.support import assert_matches_sql
 
 
@@ -36,3 +38,9 @@ def test_one_command_runs_and_saves_both_baselines(spark, odd_dir, tmp_path, cap
     assert "validation error" in capsys.readouterr().out
     for name in ("bias_baseline", "popularity_baseline"):
         assert_matches_sql(VersionedTable(spark, f"{tmp_path}/{name}").read(), name, odd_dir)
+
+
+def test_a_missing_column_ends_the_command_with_a_plain_message(spark, tmp_path):
+    pq.write_table(datasets.to_arrow("plays_train", []).drop_columns("count"), tmp_path / "plays_train.parquet")
+    with pytest.raises(SystemExit, match="plays_train.parquet: column count is missing"):
+        main(["user_dictionary", str(tmp_path)])

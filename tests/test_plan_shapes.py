@@ -73,6 +73,12 @@ def test_a_hot_history_is_spread_evenly_and_stays_in_place(spark, plan_of, monke
     assert "FlatMapCoGroups" in above_the_cache and "Exchange" not in above_the_cache
 
 
+def test_scoring_uses_every_core_even_right_after_a_join_on_the_user(spark, odd_dir):
+    cores = spark.sparkContext.defaultParallelism
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": str(cores)}):
+        assert all_jobs()["recommend_unplayed"](spark, odd_dir).rdd.getNumPartitions() == cores
+
+
 def test_null_filters_reach_parquet(spark, odd_dir, plan_of):
     pushed = re.search(r"PushedFilters: \[(.*?)\]", plan_of(Tables(spark, odd_dir).plays("train")))
     assert pushed[1] == "IsNotNull(user_id), IsNotNull(track_id), IsNotNull(count)"
