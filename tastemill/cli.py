@@ -15,6 +15,18 @@ from tastemill.sources.versioned import VersionedTable
 # Commands that run several jobs on the same data.
 BUNDLES = {"baselines": ("bias_baseline", "popularity_baseline")}
 
+# The options that many jobs share; a job's description explains its others.
+OPTION_HELP = {
+    "rank": "numbers per vector",
+    "reg": "regularisation strength",
+    "k": "length of a list",
+    "fraction": "share of the training rows to sample",
+    "output": "folder to write to and resume from; by default a new one under spark.checkpoint.dir",
+    "model_dir": "folder of saved models whose current one replaces the model delivered with the data",
+    "files_per_batch": "most files to take in one batch",
+    "every": "keep running, with a batch at this interval, such as '5 minutes'",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command, and print the first rows of each result under what the job does."""
@@ -69,10 +81,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if isinstance(kind, UnionType):
         kind = get_args(kind)[0]
     is_sequence = get_origin(kind) is not None
+    default = "" if parameter.default is None else " (default: %(default)s)"
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=get_args(kind)[0] if is_sequence else kind,
         nargs="+" if is_sequence else None,
         default=parameter.default,
-        help="default: %(default).60s",
+        help=OPTION_HELP.get(parameter.name, "") + default,
     )

@@ -88,7 +88,7 @@ class Charts:
             played = lookup(exclude.select(PAIR), self.places, "track_id")
             marks = marks.unionByName(played.select(*wanted.columns, F.lit(True).alias("is_played")))
             marks = lookup(marks, broadcast_if_small(materialize(reaches)), "user_id")
-            marks = marks.where(F.col("place") < k + F.col("count"))
+            marks = marks.where(F.col("place") < k + F.col("count")).drop("count").distinct()
         place, is_played = F.col("place").cast("long"), F.col("is_played")
         in_order = Window.partitionBy("baseline", "user_id").orderBy("start")
         return (

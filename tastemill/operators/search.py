@@ -131,7 +131,9 @@ class VectorIndex:
         cells = self._blocks.select(F.col("id").alias("other"), "cell")
         n_bytes = self.n_rows * (self._id_bytes + ROW_OVERHEAD_BYTES)
         located = lookup(relevant, broadcast_if_small(cells, n_bytes), "other")
-        bans = located.groupBy("id", "cell").agg(F.collect_set("other").alias("exclude"))
+        # Repeats are dropped by pair first; otherwise every task would send a hot query's set to one reducer.
+        pairs = located.select("id", "cell", "other").distinct()
+        bans = pairs.groupBy("id", "cell").agg(F.collect_list("other").alias("exclude"))
         return bans if self.is_one_block else materialize(bans)
 
     def _score_first_block(

@@ -1,7 +1,7 @@
 """The stored training table, which takes in logged plays one set of whole days at a time."""
 
 from collections.abc import Iterable
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,10 +39,10 @@ class PlayCountTable:
         pending = sorted(set(days) - done)
         if not pending:
             return
-        first, last = (datetime.combine(day, time(), UTC) for day in (pending[0], pending[-1]))
-        received = F.col("received_at")
         # The plain range is what lets Parquet skip the rest of the log.
-        in_range = (received >= first) & (received < last + timedelta(days=1))
+        in_range = F.col("received_at").between(
+            datetime.combine(pending[0], time.min, UTC), datetime.combine(pending[-1], time.max, UTC)
+        )
         counts = count_logged_plays(log.where(in_range & utc_date("received_at").isin(pending)))
         changes = counts.withColumns({"n_new_plays": F.col("count"), "is_new": F.lit(True)})
         self._table.upsert(changes, {"days": sorted(day.isoformat() for day in done.union(pending))})

@@ -4,6 +4,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.sampling import fingerprint
@@ -15,6 +16,8 @@ from tastemill.sources.versioned import Part, VersionedTable
 SHARD_USERS = 20_000_000
 MIN_SHARDS = 2
 
+SCHEMA = "user_id string, track_ids array<string>, first_score double, last_score double"
+
 
 class ServingTable:
     """One row per user with ``track_ids``, best first, and the ``first_score`` and ``last_score``."""
@@ -41,7 +44,7 @@ class ServingTable:
             members = users.where(F.pmod(F.xxhash64("id"), n_shards) == shard)
             parts[shard] = self._table.write_part(_lists(model, members, k))
             self._finished_shards.append({"release": release, "shard": shard, "part": parts[shard].name})
-        self._table.commit(list(parts.values()), _lists(model, users.limit(0), k).schema, {"release": release})
+        self._table.commit(list(parts.values()), StructType.fromDDL(SCHEMA), {"release": release})
 
     def read(self) -> DataFrame:
         """Return the lists that were published last."""

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.calendar import period_number
-from tastemill.operators.plays import distinct_plays
 from tastemill.operators.served import with_track_ids
 from tastemill.runtime import output_folder
 from tastemill.sides import PAIR
 from tastemill.sources.tables import Tables
 from tastemill.sources.versioned import MergeRule
 from tastemill.streaming.batches import BatchTable, around, periods_of, process_batches
+from tastemill.streaming.feed import distinct_plays
 
 # A play is credited to a list for this long after the list was served.
 CREDIT_SECONDS = 168 * 3600
@@ -53,11 +53,15 @@ def stream_recommendation_hits(
     the weeks of the other side that it can reach.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "live-hits")
-    plays = distinct_plays(tables.stream("play_log", files_per_batch).dropna(subset="played_at")).select(
-        period_number("played_at", CREDIT_SECONDS).alias("period"), "play_id", *PAIR, "played_at"
+    plays = (
+        distinct_plays(tables, files_per_batch)
+        .dropna(subset="played_at")
+        .select("play_id", *PAIR, "played_at", period_number("played_at", CREDIT_SECONDS).alias("period"))
     )
-    lists = with_track_ids(tables.stream("served_lists", files_per_batch).dropna(subset="user_id")).select(
-        period_number("served_at", CREDIT_SECONDS).alias("period"), "*"
+    lists = (
+        with_track_ids(tables.stream("served_lists", files_per_batch))
+        .dropna(subset="user_id")
+        .withColumn("period", period_number("served_at", CREDIT_SECONDS))
     )
     past_plays = BatchTable(spark, f"{folder}/plays", plays.schema, sort_by="period")
     past_lists = BatchTable(spark, f"{folder}/lists", lists.schema, sort_by="period")

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tastemill.defaults import REG, SHORT_LIST
 from tastemill.operators.factor_model import FactorModel, one_row_per_entry
 from tastemill.operators.joins import key_set, lookup
-from tastemill.operators.plays import distinct_plays, pair_totals
+from tastemill.operators.plays import pair_totals
 from tastemill.runtime import output_folder
 from tastemill.sides import PAIR, SIDES
 from tastemill.sources.models import stored_model
 from tastemill.sources.tables import Tables
 from tastemill.sources.versioned import MergeRule
 from tastemill.streaming.batches import BatchTable, LatestTable, process_batches
+from tastemill.streaming.feed import distinct_plays
 
 
 def stream_score_plays(
@@ -35,7 +36,7 @@ def stream_score_plays(
         scored = model.predict_or_mark(plays.select("play_id", *PAIR))
         scores.apply(batch_id, scored.withColumnRenamed("prediction", "score"))
 
-    process_batches(distinct_plays(tables.stream("play_log", files_per_batch)), folder, handle, every)
+    process_batches(distinct_plays(tables, files_per_batch), folder, handle, every)
     return scores.read()
 
 
@@ -98,7 +99,7 @@ def stream_online_factor_updates(
             solved = _solve_active_ids(stored, updates.read(), history, plays, reg)
             updates.apply(batch_id, solved.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
-    process_batches(distinct_plays(tables.stream("play_log", files_per_batch)), folder, handle, every)
+    process_batches(distinct_plays(tables, files_per_batch), folder, handle, every)
     updated = updates.read()
     untouched = stored.to_table().drop("code").join(updated, ["side", "id"], "left_anti")
     return updated.unionByName(untouched, allowMissingColumns=True)

@@ -7,12 +7,12 @@ from tastemill.defaults import SHORT_LIST
 from tastemill.functions.calendar import day_number
 from tastemill.operators.joins import keep_present, key_set, mark_present
 from tastemill.operators.ordering import first_per_group
-from tastemill.operators.plays import distinct_plays
 from tastemill.runtime import output_folder
 from tastemill.sides import PAIR, SIDES
 from tastemill.sources.tables import Tables
 from tastemill.sources.versioned import MergeRule
 from tastemill.streaming.batches import BatchTable, LatestTable, around, periods_of, process_batches
+from tastemill.streaming.feed import distinct_plays
 
 WEEK_DAYS = 7
 
@@ -37,7 +37,7 @@ def stream_play_counts(
     def handle(plays: DataFrame, batch_id: int) -> None:
         counts.apply(batch_id, plays.select(*PAIR, F.lit(1).alias("count"), F.col("played_at").alias("last_played_at")))
 
-    process_batches(distinct_plays(Tables(spark, data_dir).stream("play_log", files_per_batch)), folder, handle, every)
+    process_batches(distinct_plays(Tables(spark, data_dir), files_per_batch), folder, handle, every)
     return counts.read()
 
 
@@ -71,7 +71,7 @@ def stream_cold_start_monitor(
         tallies.apply(batch_id, marked.select("day", *cold_ids, F.lit(1).alias("n_plays")))
         days.apply(batch_id, _daily_figures(tallies.read().where(F.col("day").isin(periods_of(dated, "day")))))
 
-    process_batches(distinct_plays(tables.stream("play_log", files_per_batch)), folder, handle, every)
+    process_batches(distinct_plays(tables, files_per_batch), folder, handle, every)
     return days.read().drop("batch_id")
 
 
@@ -115,8 +115,8 @@ def stream_weekly_popularity(
         )
         charts.apply(batch_id, leaders)
 
-    feed = Tables(spark, data_dir).stream("play_log", files_per_batch).dropna(subset="played_at")
-    process_batches(distinct_plays(feed), folder, handle, every)
+    feed = distinct_plays(Tables(spark, data_dir), files_per_batch)
+    process_batches(feed.dropna(subset="played_at"), folder, handle, every)
     return charts.read().drop("batch_id")
 
 

@@ -9,13 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from tastemill.catalog import all_jobs
 from tastemill.operators.als import fit_als
-from tastemill.operators.plays import distinct_plays
 from tastemill.sides import SIDES
 from tastemill.sources import versioned
 from tastemill.sources.journal import Journal
 from tastemill.sources.tables import Tables
 from tastemill.sql_texts import sql_texts
 from tastemill.streaming.batches import STATE_SETTINGS, process_batches
+from tastemill.streaming.feed import distinct_plays
 from tastemill.streaming.model import stream_online_factor_updates
 from tests import brute_force, datasets
 from tests.support import Stopped, assert_matches_sql, plays_frame, vectors_of
@@ -120,7 +120,7 @@ def test_batches_run_adaptively_and_leave_the_session_as_it_was(spark, odd_dir,
     def handle(batch, batch_id):
         seen.append((batch_id, batch.sparkSession.conf.get("spark.sql.adaptive.enabled")))
 
-    process_batches(distinct_plays(Tables(spark, odd_dir).stream("play_log")), str(tmp_path), handle)
+    process_batches(distinct_plays(Tables(spark, odd_dir)), str(tmp_path), handle)
 
     assert seen == [(0, "true")]
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
