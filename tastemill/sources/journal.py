@@ -15,7 +15,7 @@ class Journal:
     """An append-only sequence of small records, numbered from 1, for one writer at a time."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder
+        self.folder = folder
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._to_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -41,18 +41,18 @@ class Journal:
     def append(self, record: dict, after: int | None = None) -> int:
         """Add a record and return its number. With ``after``, fail unless that one is still last."""
         number = (len(self) if after is None else after) + 1
-        draft = self._to_path(f"{self._folder}/_draft-{uuid.uuid4().hex}")
+        draft = self._to_path(f"{self.folder}/_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft)
         try:
             stream.write(json.dumps(record).encode())
         finally:
             stream.close()
         if self._has(number) or not self._files.rename(draft, self._path(number)):
-            raise ConcurrentWriteError(f"{self._folder} already has a record {number}")
+            raise ConcurrentWriteError(f"{self.folder} already has a record {number}")
         return number
 
     def _has(self, number: int) -> bool:
         return self._files.exists(self._path(number))
 
     def _path(self, number: int):
-        return self._to_path(f"{self._folder}/{number:010d}.json")
+        return self._to_path(f"{self.folder}/{number:010d}.json")

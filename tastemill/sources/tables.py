@@ -99,7 +99,8 @@ class Tables:
         """
         with suppress(AnalysisException):
             self.read(name)
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default Spark would pass over a file that was written a week before the newest one.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a folder or a pattern; this pattern matches a file and a folder alike.

@@ -30,6 +30,11 @@ class MergeRule(NamedTuple):
     key: list[str]
     aggregates: dict[str, str]
 
+    @classmethod
+    def distinct(cls, key: list[str]) -> "MergeRule":
+        """Keep nothing but the keys."""
+        return cls(key, {})
+
     @classmethod
     def summing(cls, key: list[str], *columns: str) -> "MergeRule":
         """Add the columns up."""

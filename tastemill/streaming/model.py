@@ -56,7 +56,7 @@ def stream_refresh_recommendations(
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "live-recommendations")
     model, train = stored_model(tables, model_dir), tables.plays("train").select(PAIR)
-    played = BatchTable(spark, f"{folder}/played", merge=MergeRule(PAIR, {}))
+    played = BatchTable(spark, f"{folder}/played", merge=MergeRule.distinct(PAIR))
     lists = LatestTable(
         spark, f"{folder}/result", key="user_id string", values="track_ids array<string>, scores array<double>"
     )

@@ -91,7 +91,11 @@ def stream_weekly_popularity(
     """
     folder = output_folder(spark, output, "weekly-charts")
     listens = BatchTable(
-        spark, f"{folder}/listens", "day int, user_id string, track_id string", MergeRule(["day", *PAIR], {}), "day"
+        spark,
+        f"{folder}/listens",
+        "day int, user_id string, track_id string",
+        MergeRule.distinct(["day", *PAIR]),
+        sort_by="day",
     )
     add_gains = MergeRule.summing(["week", "track_id"], "n_listeners", "n_plays")
     totals = BatchTable(spark, f"{folder}/totals", merge=add_gains, sort_by="week")

@@ -14,7 +14,7 @@ from tastemill.operators import cells, search, tiles
 from tastemill.operators.search import VectorIndex
 from tastemill.plans import model_quality, serving
 from tests import brute_force
-from tests.support import assert_matches_sql, record_calls, rows_of, vectors_frame
+from tests.support import assert_matches_sql, check_each, record_calls, rows_of, vectors_frame
 
 
 @pytest.fixture
@@ -24,20 +24,16 @@ def tiny_blocks(monkeypatch):
     monkeypatch.setattr(cells, "CELL_MEMBERS", 20)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
+def test_many_blocks_give_the_same_result_as_one(spark, odd_dir, tiny_blocks):
+    jobs = [
         serving.recommend_user_subset,
         serving.recommend_unplayed,
         serving.recommend_with_fallback,
         serving.track_audiences,
         serving.similar_tracks,
         model_quality.stored_model_percentile_rank,
-    ],
-    ids=lambda job: job.__name__,
-)
-def test_many_blocks_give_the_same_result_as_one(spark, odd_dir, tiny_blocks, job):
-    assert_matches_sql(job(spark, odd_dir), job.__name__, odd_dir)
+    ]
+    check_each(spark, lambda job: assert_matches_sql(job(spark, odd_dir), job.__name__, odd_dir), jobs)
 
 
 def test_queries_do_not_travel_to_blocks_of_short_vectors(spark, tiny_blocks, monkeypatch):

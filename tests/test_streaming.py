@@ -1,6 +1,10 @@
 """Streams must reach the batch result whatever the order of arrival, the batch cuts and the stops."""
 
+import os
 import random
+import time
+from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -17,8 +21,9 @@ from tastemill.sql_texts import sql_texts
 from tastemill.streaming.batches import STATE_SETTINGS, process_batches
 from tastemill.streaming.feed import distinct_plays
 from tastemill.streaming.model import stream_online_factor_updates
+from tastemill.streaming.plays import stream_play_counts
 from tests import brute_force, datasets
-from tests.support import Stopped, assert_matches_sql, plays_frame, vectors_of
+from tests.support import Stopped, assert_matches_sql, check_each, plays_frame, vectors_of
 
 FEEDS = ("play_log", "served_lists")
 
@@ -42,43 +47,60 @@ class Arrivals:
             pq.write_table(datasets.to_arrow(name, pieces[piece]), self.folder / f"{name}.parquet/{piece}.parquet")
 
 
-def run_with_stops(spark, job, folder, monkeypatch):
-    """Run a job after each delivery. In the second batch, stop it after every table it has written."""
-    arrivals, append = Arrivals(folder / "data"), Journal.append
-
-    def run():
-        return job(spark, str(arrivals.folder), output=str(folder / "output"), files_per_batch=1)
-
-    def append_and_stop(*arguments):
-        append(*arguments)
-        raise Stopped
-
-    run()
-    arrivals.deliver(0)
-    run()
-    arrivals.deliver(1)
-    stops = []
-    with monkeypatch.context() as patched:
-        patched.setattr(Journal, "append", append_and_stop)
+@pytest.fixture
+def run_with_stops(spark, tmp_path, monkeypatch):
+    """Runs a job after each delivery. In the second batch, it is stopped after every table it has written."""
+    append, doomed_outputs = Journal.append, set()
+
+    def append_and_stop(journal, *arguments):
+        number = append(journal, *arguments)
+        if doomed_outputs.intersection(Path(journal.folder).parents):
+            raise Stopped
+        return number
+
+    def run_job(job):
+        arrivals, output, stops = Arrivals(tmp_path / job.__name__), tmp_path / f"{job.__name__}-output", []
+        run = partial(job, spark, str(arrivals.folder), output=str(output), files_per_batch=1)
+        run()
+        arrivals.deliver(0)
+        run()
+        arrivals.deliver(1)
+        doomed_outputs.add(output)
         for _ in range(4):
             try:
                 run()
             except StreamingQueryException as error:
                 stops.append(str(error))
-    assert 1 <= len(stops) <= 3 and all("Stopped" in message for message in stops)
-    arrivals.deliver(2)
-    return run(), arrivals
+        doomed_outputs.remove(output)
+        assert 1 <= len(stops) <= 3 and all("Stopped" in message for message in stops)
+        arrivals.deliver(2)
+        return run(), arrivals
 
-
-@pytest.mark.parametrize("name", [name for name in sql_texts() if name.startswith("stream_")])
-def test_stream_with_stops_equals_the_batch_result(spark, odd_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(Journal, "append", append_and_stop)
     monkeypatch.setattr(versioned, "FAN_IN", 2)
-    result, _ = run_with_stops(spark, all_jobs()[name], tmp_path, monkeypatch)
-    assert_matches_sql(result, name, odd_dir)
+    return run_job
+
+
+def test_streams_with_stops_equal_their_batch_results(spark, odd_dir, run_with_stops):
+    def check(name):
+        result, _ = run_with_stops(all_jobs()[name])
+        assert_matches_sql(result, name, odd_dir)
+
+    check_each(spark, check, [name for name in sql_texts() if name.startswith("stream_")])
+
+
+def test_a_file_written_long_before_it_arrives_still_counts(spark, odd_dir, tmp_path):
+    arrivals = Arrivals(tmp_path / "data")
+    for piece, age_in_days in enumerate((0, 30, 400)):
+        arrivals.deliver(piece)
+        written_at = time.time() - age_in_days * 86_400
+        os.utime(arrivals.folder / f"play_log.parquet/{piece}.parquet", (written_at, written_at))
+        result = stream_play_counts(spark, str(arrivals.folder), output=str(tmp_path / "output"))
+    assert_matches_sql(result, "stream_play_counts", odd_dir)
 
 
-def test_online_updates_with_stops_equal_brute_force(spark, odd_dir, tmp_path, monkeypatch):
-    result, arrivals = run_with_stops(spark, stream_online_factor_updates, tmp_path, monkeypatch)
+def test_online_updates_with_stops_equal_brute_force(odd_dir, run_with_stops):
+    result, arrivals = run_with_stops(stream_online_factor_updates)
 
     users, tracks = (brute_force.stored_vectors(odd_dir, side) for side in ("user", "track"))
     history, seen = brute_force.plays(odd_dir, "train"), set()
