@@ -33,6 +33,7 @@ class Charts:
 
         Returns ``baseline``, ``user_id``, ``pos`` from 1, ``track_id`` and ``score``.
         """
+        users = users.select("user_id").distinct()
         openings = users.select(
             F.explode(F.lit(list(self.baselines))).alias("baseline"), "user_id", F.lit(0).alias("place")
         )
@@ -83,12 +84,12 @@ class Charts:
             marks = marks.where(F.col("place") < k)
         else:
             # A list cannot reach further down the chart than k plus the user's number of excluded rows.
-            n_excluded = exclude.groupBy("user_id").count()
-            reaches = users.select("user_id").distinct().join(n_excluded, "user_id", "left").fillna(0)
-            played = lookup(exclude.select(PAIR), self.places, "track_id")
-            marks = marks.unionByName(played.select(*wanted.columns, F.lit(True).alias("is_played")))
-            marks = lookup(marks, broadcast_if_small(materialize(reaches)), "user_id")
-            marks = marks.where(F.col("place") < k + F.col("count")).drop("count").distinct()
+            counts = users.select("user_id").distinct().join(exclude.groupBy("user_id").count(), "user_id", "left")
+            reaches = counts.select("user_id", (k + F.coalesce("count", F.lit(0))).alias("reach"))
+            reaches = broadcast_if_small(materialize(reaches))
+            pairs = lookup(exclude.select(PAIR).distinct(), reaches, "user_id", "left_semi")
+            played = lookup(pairs, self.places, "track_id").select(*wanted.columns, F.lit(True).alias("is_played"))
+            marks = lookup(marks.unionByName(played), reaches, "user_id").where(F.col("place") < F.col("reach"))
         place, is_played = F.col("place").cast("long"), F.col("is_played")
         in_order = Window.partitionBy("baseline", "user_id").orderBy("start")
         return (

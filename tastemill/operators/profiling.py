@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import fill_groups, lookup, mark_present
+from tastemill.operators.joins import broadcast_if_small, fill_groups, mark_present
 from tastemill.operators.plays import fault
 from tastemill.runtime import materialize
 from tastemill.sides import PAIR
@@ -46,7 +46,7 @@ def profile_splits(delivered: DataFrame, splits: DataFrame) -> DataFrame:
 def report_overlap(held_out: DataFrame, train: DataFrame) -> DataFrame:
     """Count each split's rows by ``status``: leaked from train, warm, or cold on either side."""
     pairs = materialize(held_out.groupBy("split", *PAIR).count())
-    leaked = lookup(train.select(PAIR), pairs, PAIR, "left_semi").distinct()
+    leaked = train.select(PAIR).distinct().join(broadcast_if_small(pairs.select(PAIR)), PAIR, "left_semi")
     marked = mark_present(pairs, leaked, "has_pair")
     marked = mark_present(marked, train.select("user_id").distinct(), "has_user")
     marked = mark_present(marked, train.select("track_id").distinct(), "has_track")

@@ -127,13 +127,13 @@ class VectorIndex:
 
     def _bans_by_block(self, exclude: DataFrame, queries: DataFrame) -> DataFrame:
         """Gather excluded candidates per query and block, so that no set outgrows a block."""
-        relevant = lookup(exclude, broadcast_if_small(queries.select("id")), "id", "left_semi")
+        # Repeats are dropped by pair first; otherwise every task would send a hot query's set to one reducer.
+        pairs = exclude.select("id", "other").distinct()
+        relevant = lookup(pairs, broadcast_if_small(queries.select("id")), "id", "left_semi")
         cells = self._blocks.select(F.col("id").alias("other"), "cell")
         n_bytes = self.n_rows * (self._id_bytes + ROW_OVERHEAD_BYTES)
         located = lookup(relevant, broadcast_if_small(cells, n_bytes), "other")
-        # Repeats are dropped by pair first; otherwise every task would send a hot query's set to one reducer.
-        pairs = located.select("id", "cell", "other").distinct()
-        bans = pairs.groupBy("id", "cell").agg(F.collect_list("other").alias("exclude"))
+        bans = located.groupBy("id", "cell").agg(F.collect_list("other").alias("exclude"))
         return bans if self.is_one_block else materialize(bans)
 
     def _score_first_block(

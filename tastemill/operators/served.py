@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import fill_groups, keep_present, key_set, lookup, mark_present
+from tastemill.operators.joins import fill_groups, key_set, lookup, mark_present
 from tastemill.runtime import materialize
 from tastemill.sides import PAIR
 
@@ -29,8 +29,8 @@ def latest_lists(lists: DataFrame) -> DataFrame:
 
 def with_history_segment(rows: DataFrame, train: DataFrame) -> DataFrame:
     """Add the ``segment`` that each row's user is in by their number of distinct training tracks."""
-    histories = keep_present(train, rows, "user_id").groupBy("user_id")
-    measured = lookup(rows, histories.agg(F.count_distinct("track_id").alias("n_tracks")), "user_id", "left")
+    histories = _played_by(rows, train).groupBy("user_id").agg(F.count("*").alias("n_tracks"))
+    measured = lookup(rows, histories, "user_id", "left")
     segment = F.lit(None)
     for name, fewest in HISTORY_SEGMENTS:
         segment = F.when(F.coalesce("n_tracks", F.lit(0)) >= fewest, name).otherwise(segment)
@@ -104,7 +104,7 @@ def audit_lists(served: DataFrame, train: DataFrame) -> DataFrame:
     )
     entries = served.select("list_id", "user_id", F.explode("recommendations.track_id").alias("track_id"))
     entries = mark_present(entries.dropna(subset="track_id"), key_set(train, "track_id"), "is_known")
-    entries = mark_present(entries, keep_present(train.select(PAIR), served, "user_id").distinct(), "is_played")
+    entries = mark_present(entries, _played_by(served, train), "is_played")
     against_train = entries.groupBy("list_id").agg(
         F.count_if(~F.col("is_known")).alias("n_unknown"), F.count_if("is_played").alias("n_played")
     )
@@ -115,5 +115,10 @@ def audit_lists(served: DataFrame, train: DataFrame) -> DataFrame:
     )
 
 
+def _played_by(users: DataFrame, train: DataFrame) -> DataFrame:
+    """Return the distinct training pairs of the given users."""
+    return lookup(train.select(PAIR).distinct(), key_set(users, "user_id"), "user_id", "left_semi")
+
+
 def _track_ids() -> Column:
     return F.coalesce("recommendations.track_id", F.array())
