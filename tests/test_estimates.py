@@ -8,7 +8,7 @@ import pytest
 
 from tastemill.operators import bootstrap
 from tastemill.operators.bootstrap import bootstrap_means
-from tastemill.operators.sampling import fingerprint, sample_exactly, sample_pairs
+from tastemill.operators.sampling import fingerprint, sample_exactly, sample_pairs, split_pairs
 from tastemill.operators.sketches import estimate_heavy_ids
 from tastemill.plans import list_quality, model_quality, preparation, profiling
 from tastemill.runtime import small_table
@@ -40,6 +40,18 @@ def test_pair_sample_ignores_layout_and_grows_with_the_fraction(spark, odd_dir):
     assert Counter() < small < Counter(rows_of(sample_pairs(plays, 0.6))) < Counter(rows_of(sample_pairs(plays, 1.0)))
 
 
+def test_splitting_keeps_every_row_and_puts_no_pair_in_two_splits(spark, odd_dir):
+    rows = brute_force.plays(odd_dir, "train")
+
+    labelled = rows_of(split_pairs(plays_frame(spark, rows), 0.2, 0.3))
+
+    assert Counter(row[1:] for row in labelled) == Counter(rows)
+    assert len({row[:3] for row in labelled}) == len({row[:2] for row in rows})
+    assert {row[0] for row in labelled} == {"train", "validation", "test"}
+    with pytest.raises(ValueError):
+        split_pairs(plays_frame(spark, rows), 0.6, 0.6)
+
+
 @pytest.mark.parametrize("size", [0, 1, 400, 30_000])
 def test_fixed_size_sample_is_full_and_unbiased(spark, size):
     drawn = [number for (number,) in rows_of(sample_exactly(spark.range(20_000), "id", size, 20_000))]
