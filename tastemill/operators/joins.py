@@ -23,11 +23,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     partitioning of its own, so the split is always open to it.
     """
     keys = [on] if isinstance(on, str) else on
-    key_hash = F.hash(*keys)
-    joined = rows.withColumn("_key_hash", key_hash).join(
-        table.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how
-    )
-    return joined.drop("_key_hash")
+    # Equal keys of different types hash differently, so both sides hash them in the type of their union.
+    common = rows.select(keys).union(table.select(keys)).schema
+    key_hash = F.hash(*(F.col(key).cast(field.dataType) for key, field in zip(keys, common, strict=True)))
+    name = spare_name("_key_hash", rows, table)
+    return rows.withColumn(name, key_hash).join(table.withColumn(name, key_hash), [*keys, name], how).drop(name)
+
+
+def spare_name(wanted: str, *tables: DataFrame) -> str:
+    """Return a name for a working column that no column of the tables has, in any case."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
 
 
 def keep_present(rows: DataFrame, source: DataFrame, on: str | list[str]) -> DataFrame:
