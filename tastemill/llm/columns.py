@@ -1,13 +1,15 @@
-"""Column expressions and column bookkeeping that the corpus operators share."""
+"""Column expressions that the corpus operators share."""
 
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def text_of(column: str = "text") -> Column:
     """Return a text column in which null is the empty text."""
@@ -19,6 +21,11 @@ def utf8(column: str = "text") -> Column:
     return text_of(column).cast("binary")
 
 
+def words_of(text: Column) -> Column:
+    """Return the stretches of a text between ASCII white space."""
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once per row and hand it to ``body``.
 
@@ -45,14 +52,6 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
-def spare_name(rows: DataFrame, wanted: str) -> str:
-    """Return a name for a working column that no column of ``rows`` has, in any case."""
-    taken = {name.lower() for name in rows.columns}
-    while wanted.lower() in taken:
-        wanted += "_"
-    return wanted
-
-
 def arrow_schema(ddl: str) -> pa.Schema:
     """Return the Arrow schema in which a task hands back rows of the given Spark schema."""
     return to_arrow_schema(StructType.fromDDL(ddl))

@@ -16,7 +16,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.llm.columns import arrow_schema, spare_name, utf8
+from tastemill.llm.columns import arrow_schema, utf8
+from tastemill.operators.joins import spare_name
 from tastemill.runtime import materialize
 
 WINDOW_WORDS = 10
@@ -64,7 +65,7 @@ def mark_contamination(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Keep, with all their columns, the rows in which :func:`mark_contamination` finds no window."""
-    result = spare_name(documents, "contamination")
+    result = spare_name("contamination", documents)
     marked = mark_contamination(documents, benchmark, result=result, **options)
     return marked.where(F.col(result)["n_hit"] == 0).drop(result)
 

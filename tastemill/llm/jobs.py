@@ -1,11 +1,23 @@
 """The corpus jobs. Each applies one operator to a whole table of a data folder and reports on every row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.llm import decontamination, packing, records
+from tastemill.llm import (
+    decontamination,
+    main_text,
+    packing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    records,
+    simhash,
+    substrings,
+    url_filter,
+)
+from tastemill.llm.columns import words_of
 from tastemill.llm.tokens import Encoder
-from tastemill.runtime import output_folder
+from tastemill.runtime import output_folder, small_table
 from tastemill.sources.tables import conform
 
 SCHEMAS = {
@@ -15,6 +27,18 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int",
 }
 
+# The URL rules that hold unless a table of others is given: verdict, host and path.
+URL_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
+
+# One document in so many is held out from fitting the quality model.
+HOLD_OUT_EVERY = 5
+QUALITY_THRESHOLD = 0.3
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Return a corpus table of a data folder after checking its columns."""
@@ -22,6 +46,80 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(path), SCHEMAS[name], path)
 
 
+def filter_urls(spark: SparkSession, data_dir: str, *, rules: str | None = None) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL.
+
+    ``rules`` is a Parquet table of verdict, host and path that takes the place of the standard rules.
+    """
+    table = spark.read.parquet(rules) if rules else small_table(spark, URL_RULES, url_filter.RULES)
+    judged = url_filter.judge_urls(read_table(spark, data_dir, "pages"), table)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str, *, sampled_pages: int = main_text.SAMPLED_PAGES) -> DataFrame:
+    """Extract every page's article without menus, adverts, comments and markup."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = main_text.extract_main_text(pages, main_text.fit_block_labeller(pages, sampled_pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and reject it if it is short, repetitive or mostly its source's boilerplate."""
+    figures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    judged = quality_rules.apply_quality_rules(read_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *figures, "kept", "n_removed_lines", "depleted")
+
+
+def classify_quality(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = QUALITY_THRESHOLD,
+    max_examples: int = quality_classifier.MAX_EXAMPLES,
+) -> DataFrame:
+    """Learn quality from the labels, holding out a fifth of the documents, and score every document."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT_EVERY == 0
+    model = quality_classifier.fit_quality_model(documents, labels.where(~held_out), max_examples)
+    return quality_classifier.score_quality(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )
+
+
+def find_near_duplicates(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    shingle_words: int = simhash.SHINGLE_WORDS,
+    max_distance: int = simhash.MAX_DISTANCE,
+) -> DataFrame:
+    """Give every document its SimHash fingerprint and the lowest id among its near duplicates."""
+    groups = simhash.group_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words, max_distance)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str, *, min_words: int = substrings.MIN_WORDS) -> DataFrame:
+    """Remove from every document the passages that an earlier one has, and report what is left."""
+    cleaned = substrings.remove_repeats(read_table(spark, data_dir, "documents"), min_words)
+    digest = F.sha2(F.concat_ws(" ", words_of(F.col("text"))), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str, *, min_score: int = pii.MIN_SCORE) -> DataFrame:
+    """List the addresses, card, phone and account numbers in every document."""
+    spans = F.col("spans")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return pii.mark_personal_data(read_table(spark, data_dir, "documents"), min_score).select(
+        "doc_id",
+        *map(count, pii.BASE_KINDS),
+        F.sha2(pii.list_spans(spans, pii.BASE_KINDS), 256).alias("base_sha256"),
+        pii.list_spans(spans).alias("spans"),
+    )
+
+
 def find_benchmark_overlap(
     spark: SparkSession, data_dir: str, *, window: int = decontamination.WINDOW_WORDS
 ) -> DataFrame:
@@ -42,8 +140,7 @@ def pack_documents(
     spark: SparkSession, data_dir: str, *, capacity: int = packing.CAPACITY, tokenizer: str | None = None
 ) -> DataFrame:
     """Pack all documents into as few training sequences as possible, and list where each piece lies."""
-    pieces = packing.cut_into_pieces(read_table(spark, data_dir, "documents"), Encoder(spark, tokenizer), capacity)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    return packing.lay_out(read_table(spark, data_dir, "documents"), Encoder(spark, tokenizer), capacity)
 
 
 def write_token_records(

@@ -84,6 +84,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return placed.select(row.alias("row")).select("row.*")
 
 
+def lay_out(documents: DataFrame, encoder: Encoder, capacity: int = CAPACITY) -> DataFrame:
+    """Cut and pack documents, keeping only the CRC-32 of each piece's ids, so that no ids are shuffled."""
+    pieces = cut_into_pieces(documents, encoder, capacity)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
 def assemble(packed: DataFrame) -> DataFrame:
     """Join packed pieces into training rows: ``sequence_id``, its ``ids``, and its ``doc_ids`` and ``offsets``."""
     ordered = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
