@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,9 +25,14 @@ STREAMING_MODULES = (plays, lists, model)
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Return every job by name."""
+    return jobs_in(*BATCH_MODULES, *STREAMING_MODULES)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Return by name the public functions that the modules define."""
     return {
         name: member
-        for module in BATCH_MODULES + STREAMING_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -29,8 +29,13 @@ OPTION_HELP = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one of the recommendation commands."""
+    run(build_parser(), arguments)
+
+
+def run(parser: argparse.ArgumentParser, arguments: Sequence[str] | None = None) -> None:
     """Run the command, and print the first rows of each result under what the job does."""
-    options = build_parser().parse_args(arguments)
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tastemill").setLevel(logging.INFO)
     spark = build_session(f"tastemill {options.command}")
@@ -49,12 +54,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """Return a parser with one command per job and per bundle."""
-    parser = argparse.ArgumentParser(prog="tastemill", description="Recommendations from play counts on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     catalog = all_jobs()
-    for name, members in (BUNDLES | {name: (name,) for name in catalog}).items():
-        jobs = [catalog[member] for member in members]
-        command = commands.add_parser(
+    members = BUNDLES | {name: (name,) for name in catalog}
+    commands = {command: [catalog[name] for name in names] for command, names in members.items()}
+    return parser_for(commands, "tastemill", "Recommendations from play counts on Spark.")
+
+
+def parser_for(commands: dict[str, list[Callable]], program: str, description: str) -> argparse.ArgumentParser:
+    """Return a parser in which each command runs its jobs."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
+    choices = parser.add_subparsers(dest="command", required=True, metavar="JOB")
+    for name, jobs in commands.items():
+        command = choices.add_parser(
             name, help=" ".join(map(_summary_of, jobs)), description=" ".join(map(inspect.getdoc, jobs))
         )
         command.set_defaults(jobs=jobs)

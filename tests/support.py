@@ -53,6 +53,15 @@ def record_calls(monkeypatch, owner, name: str) -> list:
     return stop_at_call(monkeypatch, owner, name, fatal_call=None)
 
 
+def lose_all_executor_data(spark: SparkSession) -> None:
+    """Drop every shuffle output and every cached block, as the loss of all executors would."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(context.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], tolerance: float = 2e-9) -> None:
     """Compare two bags of rows; only floating-point numbers may differ, by ``tolerance``."""
     actual, expected = (sorted(map(_plain, rows), key=_sort_key) for rows in (actual, expected))
