@@ -16,16 +16,9 @@ from tastemill.llm import (
     url_filter,
 )
 from tastemill.llm.columns import words_of
+from tastemill.llm.tables import read_table
 from tastemill.llm.tokens import Encoder
 from tastemill.runtime import output_folder, small_table
-from tastemill.sources.tables import conform
-
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "pages": "page_id bigint, url string, html string",
-    "benchmark": "item_id bigint, text string",
-    "labels": "doc_id bigint, quality int",
-}
 
 # The URL rules that hold unless a table of others is given: verdict, host and path.
 URL_RULES = (
@@ -40,12 +33,6 @@ HOLD_OUT_EVERY = 5
 QUALITY_THRESHOLD = 0.3
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Return a corpus table of a data folder after checking its columns."""
-    path = f"{str(data_dir).rstrip('/')}/{name}.parquet"
-    return conform(spark.read.parquet(path), SCHEMAS[name], path)
-
-
 def filter_urls(spark: SparkSession, data_dir: str, *, rules: str | None = None) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL.
 

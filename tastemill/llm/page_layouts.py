@@ -10,7 +10,7 @@ from random import Random
 from tastemill.llm.html_blocks import Block, split_blocks
 
 # A private-use character that marks the blocks of the article until the page has been split.
-MARK = ""
+MARK = "\ue000"
 
 # For each kind of region: its semantic tag, its usual class names, and phrases that it tends to hold.
 REGIONS = {
@@ -119,7 +119,11 @@ class _Composer:
         return self.region("comments", self.line("comments", 2, ("h2", "h3")) + "".join(comments))
 
     def region(self, kind: str, content: str) -> str:
-        tag, names, _ = REGIONS[kind]
+        tag, names, phrases = REGIONS[kind]
+        # Furniture that is marked as such may hold far more prose than the article.
+        if phrases and self.marking != "none" and self.chance(0.3 if kind == "comments" else 0.04):
+            paragraphs = (f"<p>{self.prose(90)}.</p>" for _ in range(self.random.randint(1, 14)))
+            content += self.region("article", "".join(paragraphs)) if self.chance(0.5) else "".join(paragraphs)
         if self.marking == "tags" and tag:
             return f"<{tag}>{content}</{tag}>"
         opaque = "".join(self.random.choices("bcfgjkqxz", k=3))
