@@ -14,10 +14,10 @@ from tastemill.llm.texts import Words, offsets_of, slice_bounds, slices, sums_be
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
-# What one task holds at a time: text being encoded, text handed to the tokenizer, and remembered words.
+# What one worker holds at a time: text being encoded, text handed to the tokenizer, and remembered words.
 ENCODED_BYTES = 8 << 20
-CALL_BYTES = 64 << 10
-REMEMBERED_WORDS = 1 << 20
+CALL_BYTES = 2 << 10
+REMEMBERED_BYTES = 64 << 20
 
 # Words between every kind of ASCII white space, to see whether a tokenizer looks across it.
 PROBE = b" The cat's  mat, 12 34\tof the\nNew York\r\n\n. - \x0b\x0c end "
@@ -42,15 +42,16 @@ class Encoder:
         self.largest_id = max(end_id, *tokenizer.get_vocab().values())
         whole, by_word = (_encode(tokenizer, pa.array(texts)).flatten() for texts in ([PROBE], PROBE.split()))
         self.drops_white_space = whole.equals(by_word)
-        self._tokenizer = spark.sparkContext.broadcast(tokenizer)
+        self._on_worker = spark.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Encode the binary ``text`` column of a task's batches.
 
         Yields some rows at a time, with all their ids and the offsets at which each row's ids begin.
         """
-        tokenizer = self._tokenizer.value
-        memory = _WordMemory(tokenizer)
+        # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
+        tokenizer = self._on_worker.value["tokenizer"]
+        memory = self._on_worker.value.setdefault("memory", _WordMemory(tokenizer))
         for rows in slices(batches, ENCODED_BYTES):
             if self.drops_white_space:
                 ids, sizes = memory.encode(Words(rows["text"].to_pylist()))
@@ -70,11 +71,16 @@ class _WordMemory:
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all words, and how many of them belong to each text."""
-        n_known = len(self.words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self.words, words.to_arrow()]))
-        ids = pa.concat_arrays([self.ids, _encode(self.tokenizer, coded.dictionary[n_known:])])
-        self.words, self.ids = coded.dictionary[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
-        lists = ids.take(coded.indices[n_known:])
+        coded = pc.dictionary_encode(words.to_arrow())
+        met_again = pc.index_in(self.words, coded.dictionary).fill_null(-1).to_numpy()
+        slots = np.full(len(coded.dictionary), -1)
+        slots[met_again[met_again >= 0]] = np.flatnonzero(met_again >= 0)
+        new_words = coded.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(self.words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([self.ids, _encode(self.tokenizer, new_words)])
+        if self.words.nbytes + self.ids.nbytes < REMEMBERED_BYTES:
+            self.words, self.ids = pa.concat_arrays([self.words, new_words]), ids
+        lists = ids.take(slots[coded.indices.to_numpy()])
         return lists.flatten().to_numpy(), sums_between(lists.value_lengths().to_numpy(), words.first)
 
 
@@ -85,7 +91,7 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     id_lists = pa.list_(pa.uint32())
     parts = [pa.array([], id_lists)]
     for rows in slice_bounds(texts, CALL_BYTES):
-        decoded = [text.decode(errors="replace") for text in texts[rows].to_pylist()]
+        decoded = [text.decode(errors="replace") for text in texts[rows].to_numpy(zero_copy_only=False)]
         encodings = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         parts.append(pa.array([encoding.ids for encoding in encodings], id_lists))
     return pa.concat_arrays(parts)
