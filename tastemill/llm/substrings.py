@@ -66,7 +66,8 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS, anchor_word
     matches = _find_partners(aligned.mapInArrow(matcher.extend, MATCHES)).where("partner < doc_id")
     repeats = matches.groupBy("doc_id").agg(F.collect_list(F.array("at", "n_words")).alias("repeats"))
 
-    marked = texts.join(repeats, "doc_id", "left").unionByName(rows.where("doc_id is null"), allowMissingColumns=True)
+    # As the first side of a union, the texts would be planned differently and so be shuffled a second time.
+    marked = rows.where("doc_id is null").unionByName(texts.join(repeats, "doc_id", "left"), allowMissingColumns=True)
     return marked.mapInArrow(matcher.cut, RESULT).withColumn("text", F.col("text").cast("string"))
 
 
@@ -88,9 +89,9 @@ def _find_partners(sightings: DataFrame) -> DataFrame:
 def _fetch_excerpts(seeds: DataFrame, texts: DataFrame, matcher: "_Matcher") -> DataFrame:
     """Return each document's ``stretches``: some seeds, and the partner's bytes that line up from ``start`` on."""
     before, after = BYTES_PER_WORD * (matcher.min_words - matcher.anchor_words) + 1, BYTES_PER_WORD * matcher.min_words
-    stretches = seeds.groupBy(
-        "doc_id", "partner", F.expr("partner_at - at").alias("shift"), F.floor(F.col("at") / STRETCH_BYTES)
-    ).agg(
+    # A document's seeds lie scattered over all tasks, so grouping them before the shuffle would gain nothing.
+    diagonal = ["doc_id", "partner", F.expr("partner_at - at").alias("shift")]
+    stretches = seeds.repartition("doc_id").groupBy(*diagonal, F.floor(F.col("at") / STRETCH_BYTES)).agg(
         F.collect_list("at").alias("seeds"),
         F.greatest(F.min("partner_at") - before, F.lit(0)).alias("low"),
         (F.max("partner_at") + after).alias("high"),
@@ -129,7 +130,10 @@ def _pair_in_task(parts: Iterable[_Sightings]) -> Iterator[list]:
         leader = np.flatnonzero(leads)[np.cumsum(leads) - 1]
         alone = leads & np.append(leads[1:], True)
         keys = np.where(leads, key, _own_keys(key, doc_id)).view(np.int64)
-        yield [keys, doc_id, at, pa.array(doc_id[leader], mask=alone), pa.array(at[leader], mask=alone)]
+        # In the order of the text, the rows compress better in the shuffle.
+        back = np.argsort(order)
+        partners = (pa.array(column[leader[back]], mask=alone[back]) for column in (doc_id, at))
+        yield [keys[back], doc_id[back], at[back], *partners]
 
 
 def _portions(parts: Iterable[_Sightings]) -> Iterator[_Sightings]:
@@ -246,7 +250,7 @@ def _extend_seeds(words: Words, stretches: pa.ListArray) -> tuple[np.ndarray, np
 
     Returns for each seed its word, its partner, and the first and the end of the whole words that match.
     """
-    partners, seed_lists, starts, excerpts = stretches.flatten().flatten()
+    partners, seed_lists, starts, excerpts = map(stretches.flatten().field, ("partner", "seeds", "start", "excerpt"))
     owners = np.repeat(np.arange(len(stretches)), stretches.value_lengths())
     origins = words.text_starts[owners] + starts.to_numpy()
     sizes = pc.binary_length(excerpts).to_numpy()
