@@ -9,8 +9,8 @@ from typing import get_args, get_origin
 
 from tastemill.catalog import all_jobs
 from tastemill.runtime import build_session
-from tastemill.sources.tables import SchemaError
-from tastemill.sources.versioned import VersionedTable
+from tastemill.sources.outputs import replace_table
+from tastemill.sources.schemas import SchemaError
 
 # Commands that run several jobs on the same data.
 BUNDLES = {"baselines": ("bias_baseline", "popularity_baseline")}
@@ -21,7 +21,10 @@ OPTION_HELP = {
     "reg": "regularisation strength",
     "k": "length of a list",
     "fraction": "share of the training rows to sample",
-    "output": "folder to write to and resume from; by default a new one under spark.checkpoint.dir",
+    "output": "folder to write to and resume from",
+    "user": "column of the user ids",
+    "item": "column of the item ids",
+    "rating": "column of the ratings",
     "model_dir": "folder of saved models whose current one replaces the model delivered with the data",
     "files_per_batch": "most files to take in one batch",
     "every": "keep running, with a batch at this interval, such as '5 minutes'",
@@ -45,9 +48,7 @@ def run(parser: argparse.ArgumentParser, arguments: Sequence[str] | None = None)
         except SchemaError as error:
             raise SystemExit(f"Refused {error}") from error
         if options.save:
-            saved = VersionedTable(spark, f"{options.save}/{job.__name__}")
-            saved.replace(result)
-            result = saved.read()
+            result = replace_table(result, options.save, job.__name__)
         print(_summary_of(job))
         result.show(options.show, truncate=60)
 
@@ -70,7 +71,7 @@ def parser_for(commands: dict[str, list[Callable]], program: str, description: s
         )
         command.set_defaults(jobs=jobs)
         command.add_argument("data_dir", help="folder that holds the input tables")
-        command.add_argument("--save", metavar="FOLDER", help="also store the whole result in FOLDER/JOB")
+        command.add_argument("--save", metavar="FOLDER", help="also store the whole result as Parquet in FOLDER/JOB")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print (default: 20)")
         for parameter in {key: value for job in jobs for key, value in _options_of(job).items()}.values():
             _add_option(command, parameter)
@@ -87,16 +88,21 @@ def _options_of(job: Callable) -> dict[str, inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Read an option as the first type that its annotation allows; a sequence takes several values."""
+    """Read an option as the first type that its annotation allows; a sequence takes several values.
+
+    A job that stores something must be told where, or its work would be lost among the checkpoints.
+    """
+    is_required = parameter.default is parameter.empty or parameter.name == "output"
     kind = parameter.annotation
     if isinstance(kind, UnionType):
         kind = get_args(kind)[0]
     is_sequence = get_origin(kind) is not None
-    default = "" if parameter.default is None else " (default: %(default)s)"
+    default = "" if is_required or parameter.default is None else " (default: %(default)s)"
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=get_args(kind)[0] if is_sequence else kind,
         nargs="+" if is_sequence else None,
+        required=is_required,
         default=parameter.default,
         help=OPTION_HELP.get(parameter.name, "") + default,
     )

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.dictionaries import fit_dictionaries
 from tastemill.operators.evaluation import error_summary
-from tastemill.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, lookup
-from tastemill.runtime import materialize, small_table, spread
+from tastemill.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, fits_broadcast, lookup
+from tastemill.runtime import materialize, small_table
 from tastemill.sides import PAIR, SIDES, TRACK, USER, Side
 
 
@@ -98,7 +98,8 @@ def follow_alternating_fit(train: DataFrame, validation: DataFrame, iterations:
     """Refit track and user offsets in turn, and report both errors after each iteration.
 
     The validation rows ride along without weight, so the pass that fits the users also measures
-    them: a user's squared error follows from the mean and variance of their residuals.
+    them: a user's squared error follows from the sums of their residuals and of their squares.
+    Equal rows are kept once, with their number ``n``.
     """
     dictionaries = fit_dictionaries(train)
     mean = train.agg(F.avg("count")).first()[0]
@@ -106,11 +107,11 @@ def follow_alternating_fit(train: DataFrame, validation: DataFrame, iterations:
     both = train.select(*PAIR, centred.alias("train")).unionByName(
         validation.select(*PAIR, centred.alias("validation")), allowMissingColumns=True
     )
-    rows = spread(both).transform(dictionaries.encode).persist()
+    rows = dictionaries.encode(both.groupBy(both.columns).agg(F.count("*").alias("n"))).persist()
 
     splits = ("train", "validation")
     less_bias = {split: F.col(split) - _or_zero("bias") for split in splits}
-    bias = F.avg("train")
+    bias = _total("train", F.col("train")) / _total("train", F.lit(1))
     errors = [_squared_error(split, _or_zero(bias)).alias(split) for split in splits]
 
     def residuals(offsets: DataFrame, side: Side) -> DataFrame:
@@ -136,9 +137,15 @@ def follow_alternating_fit(train: DataFrame, validation: DataFrame, iterations:
 
 def _squared_error(residual: str, bias: Column) -> Column:
     """Aggregate a group's residuals to their number and their ``total`` squared distance from ``bias``."""
-    shift = F.avg(residual) - bias
-    total = F.count(residual) * (F.var_pop(residual) + shift * shift)
-    return F.struct(total.alias("total"), F.count(residual).alias("n_rows"))
+    value = F.col(residual)
+    n_rows = _total(residual, F.lit(1))
+    total = _total(residual, value * value) - bias * (2 * _total(residual, value) - bias * n_rows)
+    return F.struct(F.abs(total).alias("total"), n_rows.alias("n_rows"))
+
+
+def _total(split: str, value: Column) -> Column:
+    """Sum a value over all rows of a split, each as often as it occurs."""
+    return F.sum(F.when(F.col(split).isNotNull(), F.col("n") * value))
 
 
 def _fit_together(plays: DataFrame, grid: Sequence[BiasSettings]) -> tuple[float | None, int, dict]:
@@ -156,16 +163,20 @@ def _fit_together(plays: DataFrame, grid: Sequence[BiasSettings]) -> tuple[float
     track_biases = [surplus / (F.col("n_rows") + each.damping) if each.use_tracks else F.lit(0.0) for each in grid]
     tracks = totals.select("track_id", F.array(*track_biases).alias("track_biases"), "n_rows")
 
+    rows = plays.select(*PAIR, F.col("count").cast("double").alias("total"), F.lit(1).alias("n"))
+    if not fits_broadcast(n_bytes or 0):
+        # The join below will shuffle, and adaptive execution sees too late that repeats make a key hot.
+        rows = rows.groupBy(PAIR).agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
     user_biases = [
-        F.sum(F.col("count") - centre - F.col("track_biases")[slot]) / (F.count("*") + each.damping)
+        F.sum(F.col("total") - F.col("n") * (centre + F.col("track_biases")[slot])) / (F.sum("n") + each.damping)
         if each.use_users
         else F.lit(0.0)
         for slot, each in enumerate(grid)
     ]
     users = (
-        lookup(plays, broadcast_if_small(tracks.drop("n_rows"), n_bytes), "track_id")
+        lookup(rows, broadcast_if_small(tracks.drop("n_rows"), n_bytes), "track_id")
         .groupBy("user_id")
-        .agg(F.array(*user_biases).alias("user_biases"), F.count("*").alias("n_rows"))
+        .agg(F.array(*user_biases).alias("user_biases"), F.sum("n").alias("n_rows"))
     )
     return mean, n_rows or 0, {TRACK: tracks, USER: users}
 

@@ -29,6 +29,13 @@ def split_pairs(plays: DataFrame, validation_share: float, test_share: float, se
     return plays.select(split.otherwise("train").alias("split"), "*")
 
 
+def pair_fold(n_folds: int, seed: int = SEED) -> Column:
+    """The fold, from 0, that the digest of a row's pair assigns it to."""
+    if n_folds < 2:
+        raise ValueError("Cross-validation needs at least two folds")
+    return _pair_number(f"fold{seed}") % n_folds
+
+
 def sample_exactly(rows: DataFrame, key: str, size: int, n_rows: int, seed: int = SEED) -> DataFrame:
     """Draw ``size`` of ``n_rows`` rows with distinct keys, uniformly and without replacement.
 
@@ -42,11 +49,20 @@ def sample_exactly(rows: DataFrame, key: str, size: int, n_rows: int, seed: int
 
 def fingerprint(rows: DataFrame) -> str:
     """Return a short text that changes with a table's rows but not with their order or layout."""
-    n_rows, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))).first()
-    return f"{n_rows:x}-{int(total or 0) % 2**64:016x}"
+    return rows.agg(content_hash(*rows.columns)).first()[0]
+
+
+def content_hash(*columns: str) -> Column:
+    """Aggregate rows to a text made of their number and the sum of their hashes."""
+    return F.concat_ws("_", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38)")))
 
 
 def _pair_draw(salt: str) -> Column:
-    """A number from 0 up to 1 made of the first eight hex digits of the pair's digest."""
+    """A number from 0 up to 1 that depends only on the pair and the salt."""
+    return _pair_number(salt) / 2**32
+
+
+def _pair_number(salt: str) -> Column:
+    """The first eight hex digits of the pair's digest."""
     digest = F.md5(F.concat(F.lit(f"{salt}|"), "user_id", F.lit("|"), "track_id"))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / 2**32
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")

@@ -7,28 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.defaults import SAMPLE_FRACTION, SEED
-from tastemill.functions.calendar import utc_date
 from tastemill.operators.evaluation import ground_truth
 from tastemill.operators.plays import count_logged_plays, drop_cold_rows, to_interactions
 from tastemill.operators.sampling import sample_pairs, sample_rows, split_pairs
 from tastemill.runtime import output_folder
+from tastemill.sources.outputs import replace_table
 from tastemill.sources.play_counts import PlayCountTable
 from tastemill.sources.tables import HELD_OUT_SPLITS, Tables
-from tastemill.sources.versioned import VersionedTable
 
 
 def load_interactions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load all splits as one user, item and rating table, and set aside rows that no model can use.
 
     Usable rows go to ``accepted``, divided by split; rows with a null go to ``quarantine`` with
-    their ``fault``. A rerun replaces both. The result is the two together.
+    their ``fault``. Both are plain Parquet, and a rerun replaces them. The result is the two together.
     """
     folder = output_folder(spark, output, "interactions")
     interactions = to_interactions(Tables(spark, data_dir).delivered_splits())
-    accepted, quarantine = (VersionedTable(spark, f"{folder}/{name}") for name in ("accepted", "quarantine"))
-    accepted.replace(interactions.where("fault is null").drop("fault"), partition_by=["split"])
-    quarantine.replace(interactions.where("fault is not null"))
-    return accepted.read().unionByName(quarantine.read(), allowMissingColumns=True)
+    accepted = replace_table(interactions.where("fault is null").drop("fault"), folder, "accepted", ["split"])
+    quarantine = replace_table(interactions.where("fault is not null"), folder, "quarantine")
+    return accepted.unionByName(quarantine, allowMissingColumns=True)
 
 
 def sample_train_rows(
@@ -73,15 +71,14 @@ def merge_play_counts(
 ) -> DataFrame:
     """Merge the play log into stored play counts that start out as the training split.
 
-    The days not merged yet are committed in ``n_batches`` steps, so a stop loses at most one step
-    and a rerun goes on from there. The log must hold whole UTC days of ``received_at``.
+    The days with plays not merged yet are committed in ``n_batches`` steps, so a stop loses at most one
+    step and a rerun goes on from there. The log may end within a day; a later run merges the rest.
     """
     tables = Tables(spark, data_dir)
     log = tables.read("play_log")
     counts = PlayCountTable(spark, output_folder(spark, output, "play-counts"))
     counts.start(tables.plays("train"))
-    logged_days = {day for (day,) in log.select(utc_date("received_at")).distinct().collect()}
-    pending = sorted(logged_days - counts.merged_days())
+    pending = counts.pending_days(log)
     for days in batched(pending, max(1, ceil(len(pending) / n_batches))):
         counts.merge_days(log, days)
     return counts.read()

@@ -1,5 +1,7 @@
 """What jobs need from the cluster: a session, shared storage and room to run side by side."""
 
+import atexit
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -7,12 +9,15 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -32,7 +37,8 @@ def build_session(name: str = "tastemill") -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it gets a temporary folder that
+    lasts as long as the process.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -40,15 +46,25 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tastemill-")
+        scratch = tempfile.TemporaryDirectory(prefix="tastemill-", ignore_cleanup_errors=True)
+        atexit.register(scratch.cleanup)
+        folder = scratch.name
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
 
 
 def output_folder(spark: SparkSession, requested: str | None, name: str) -> str:
-    """Return the folder a job writes to: the requested one, or a new one in shared storage."""
-    return requested or f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """Return and log the folder a job writes to: the requested one, or a new one in shared storage."""
+    folder = requested or f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    logger.info("Output folder for %s: %s", name, folder)
+    return folder
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Return the file system through which Spark reaches a location, and the location as its path."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -72,12 +88,6 @@ def deal_out(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*key))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input that comes in too few pieces to keep the cores busy; leave a large one alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() >= cores else deal_out(rows, *rows.columns)
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a few Python rows into a local relation, which Spark reads without Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -6,6 +6,8 @@ from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
+from tastemill.runtime import hadoop_path
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer has already added the record with this number."""
@@ -16,8 +18,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._to_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._root = hadoop_path(spark, folder)
 
     def __len__(self) -> int:
         # Numbers have no gaps, so bisection finds the last one without listing a long folder.
@@ -41,7 +42,7 @@ class Journal:
     def append(self, record: dict, after: int | None = None) -> int:
         """Add a record and return its number. With ``after``, fail unless that one is still last."""
         number = (len(self) if after is None else after) + 1
-        draft = self._to_path(f"{self.folder}/_draft-{uuid.uuid4().hex}")
+        draft = self._root.suffix(f"/_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft)
         try:
             stream.write(json.dumps(record).encode())
@@ -55,4 +56,4 @@ class Journal:
         return self._files.exists(self._path(number))
 
     def _path(self, number: int):
-        return self._to_path(f"{self.folder}/{number:010d}.json")
+        return self._root.suffix(f"/{number:010d}.json")

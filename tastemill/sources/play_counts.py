@@ -1,24 +1,28 @@
-"""The stored training table, which takes in logged plays one set of whole days at a time."""
+"""The stored training table, which takes in logged plays some days at a time."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastemill.functions.calendar import utc_date
 from tastemill.operators.plays import count_logged_plays
+from tastemill.operators.sampling import content_hash
 from tastemill.sides import PAIR
-from tastemill.sources.versioned import MergeRule, VersionedTable
+from tastemill.sources.versioned import MergeRule, Part, VersionedTable
 
 ADD_PLAYS = MergeRule(PAIR, {"count": "sum(count)", "n_new_plays": "sum(n_new_plays)", "is_new": "bool_and(is_new)"})
+MERGED_PLAYS = "play_id bigint, user_id string, track_id string, day date"
 
 
 class PlayCountTable:
     """One row per pair: its ``count``, the ``n_new_plays`` in it, and whether the pair ``is_new``.
 
-    Each version notes the days it includes, so merging a day again changes nothing. A redelivered
-    play keeps its first ``received_at`` and thus always falls into the same day as the original.
+    For every UTC day of ``received_at``, a version notes how that day of the log looked and where the
+    plays merged from it are kept. A day that has changed since is merged again without those plays.
+    A redelivered play keeps its first ``received_at``, so it can only meet itself within its own day.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -27,26 +31,45 @@ class PlayCountTable:
     def start(self, plays: DataFrame) -> None:
         """Write the starting counts, unless the table exists already."""
         if self._table.version().number == 0:
-            self._table.upsert(plays.withColumns({"n_new_plays": F.lit(0), "is_new": F.lit(False)}), {"days": []})
+            self._table.upsert(plays.withColumns({"n_new_plays": F.lit(0), "is_new": F.lit(False)}), {"days": {}})
 
     def merged_days(self) -> set[date]:
-        """Return the UTC days of ``received_at`` that the table includes."""
-        return {date.fromisoformat(day) for day in self._table.version().notes.get("days", [])}
-
-    def merge_days(self, log: DataFrame, days: Iterable[date]) -> None:
-        """Add the plays received on those of the given days that are not included yet."""
-        done = self.merged_days()
-        pending = sorted(set(days) - done)
-        if not pending:
-            return
+        """Return the days from which the table includes plays."""
+        return set(map(date.fromisoformat, self._days()))
+
+    def pending_days(self, log: DataFrame) -> list[date]:
+        """Return the days of the log that are new, or have changed since they were merged."""
+        return sorted(map(date.fromisoformat, self._changed(log)))
+
+    def merge_days(self, log: DataFrame, days: Collection[date]) -> None:
+        """Add the plays received on the given days that are not included yet."""
         # The plain range is what lets Parquet skip the rest of the log.
         in_range = F.col("received_at").between(
-            datetime.combine(pending[0], time.min, UTC), datetime.combine(pending[-1], time.max, UTC)
+            datetime.combine(min(days), time.min, UTC), datetime.combine(max(days), time.max, UTC)
         )
-        counts = count_logged_plays(log.where(in_range & utc_date("received_at").isin(pending)))
-        changes = counts.withColumns({"n_new_plays": F.col("count"), "is_new": F.lit(True)})
-        self._table.upsert(changes, {"days": sorted(day.isoformat() for day in done.union(pending))})
+        chosen = log.where(in_range & utc_date("received_at").isin(list(days)))
+        noted, changed = self._days(), self._changed(chosen)
+        if not changed:
+            return
+        schema, is_changed = StructType.fromDDL(MERGED_PLAYS), F.col("day").isin(*map(date.fromisoformat, changed))
+        earlier = {day: noted[day]["plays"] if day in noted else [] for day in changed}
+        merged = self._table.scan([Part(name) for name in set().union(*earlier.values())], schema).where(is_changed)
+        plays = chosen.withColumn("day", utc_date("received_at")).where(is_changed).select(schema.names).distinct()
+        # The new plays count as merged only once the version that adds them up names their part.
+        part = self._table.write_part(plays.join(merged, "play_id", "left_anti").sortWithinPartitions("day"))
+        noted |= {day: {"log": state, "plays": [*earlier[day], part.name]} for day, state in changed.items()}
+        counts = count_logged_plays(self._table.scan([part], schema))
+        self._table.upsert(counts.withColumns({"n_new_plays": F.col("count"), "is_new": F.lit(True)}), {"days": noted})
 
     def read(self) -> DataFrame:
         """Return the last complete version."""
         return self._table.read()
+
+    def _days(self) -> dict[str, dict]:
+        return self._table.version().notes.get("days", {})
+
+    def _changed(self, log: DataFrame) -> dict[str, str]:
+        """Return the hash of each day's play ids, for the days where it is not the one noted."""
+        noted = {day: entry["log"] for day, entry in self._days().items()}
+        states = log.groupBy(utc_date("received_at").cast("string")).agg(content_hash("play_id")).collect()
+        return {day: state for day, state in states if noted.get(day) != state}

@@ -1,14 +1,14 @@
 """The input tables: their declared schemas, and readers that refuse anything else."""
 
-from contextlib import suppress
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tastemill.runtime import hadoop_path
 from tastemill.sides import Side
+from tastemill.sources.schemas import conform, read_checked, refusing_gaps, with_stand_ins
 
 SPLITS = ("train", "validation", "test")
 HELD_OUT_SPLITS = ("validation", "test")
@@ -33,48 +33,24 @@ SCHEMAS = {
 IS_USABLE = "user_id is not null and track_id is not null and count is not null"
 
 
-class SchemaError(ValueError):
-    """An input lacks a declared column or holds it in another type."""
-
-
-def conform(rows: DataFrame, schema: str, source: str) -> DataFrame:
-    """Keep the declared columns, matched by name, or say everything that is wrong with them.
+def read_plays(spark: SparkSession, path: str, user: str, item: str, rating: str) -> DataFrame:
+    """Read any Parquet table of interactions as play counts, given the names of its three columns.
 
-    Integers and floating-point numbers may have any width; nothing else is converted.
+    Ids may be text or integers and keep their type. Ratings may be any numbers and are not rounded.
+    Rows with a null, or with a rating that is not finite, are left out.
     """
-    found = {field.name: field.dataType for field in rows.schema}
-    declared = T.StructType.fromDDL(schema)
-    problems = []
-    for field in declared:
-        if field.name not in found:
-            problems.append(f"column {field.name} is missing")
-        elif not _fits(found[field.name], field.dataType):
-            actual, wanted = found[field.name].simpleString(), field.dataType.simpleString()
-            problems.append(f"column {field.name} is {actual}, expected {wanted}")
-    if problems:
-        raise SchemaError(f"{source}: {'; '.join(problems)}")
-    integers = [field.name for field in declared if isinstance(field.dataType, T.IntegralType)]
-    return rows.select([F.col(name).cast("long") if name in integers else name for name in declared.names])
-
-
-def read_plays(spark: SparkSession, path: str, user: str, item: str, rating: str) -> DataFrame:
-    """Read the usable rows of any Parquet table of interactions, given the names of its three columns."""
-    renamed = spark.read.parquet(path).select(user, item, rating).toDF("user_id", "track_id", "count")
-    return conform(renamed, PLAY_COUNTS, path).where(IS_USABLE)
+    found = {field.name: field.dataType for field in spark.read.parquet(path).schema}
 
+    def declared(name: str, accepted: type, otherwise: T.DataType) -> T.StructField:
+        return T.StructField(name, found[name] if isinstance(found.get(name), accepted) else otherwise)
 
-def _fits(actual: T.DataType, wanted: T.DataType) -> bool:
-    if isinstance(wanted, T.ArrayType):
-        return isinstance(actual, T.ArrayType) and _fits(actual.elementType, wanted.elementType)
-    if isinstance(wanted, T.StructType):
-        return isinstance(actual, T.StructType) and all(
-            field.name in actual.names and _fits(actual[field.name].dataType, field.dataType)
-            for field in wanted
-        )
-    for family in (T.IntegralType, (T.FloatType, T.DoubleType)):
-        if isinstance(wanted, family):
-            return isinstance(actual, family)
-    return actual == wanted
+    ids = [declared(name, T.IntegralType, T.StringType()) for name in (user, item)]
+    schema = T.StructType([*ids, declared(rating, T.NumericType, T.DoubleType())])
+    plays = read_checked(spark, path, schema).toDF("user_id", "track_id", "count").where(IS_USABLE)
+    if isinstance(found[rating], T.IntegralType):
+        return plays
+    # Spark orders NaN above infinity, so one comparison rules out both.
+    return plays.withColumn("count", F.col("count").cast("double")).where(F.abs("count") < float("inf"))
 
 
 class Tables:
@@ -86,25 +62,28 @@ class Tables:
         self._opened: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
-        """Return every row of a table after checking its columns. Its files are listed only once."""
+        """Return every row of a table after checking the columns of all its files, which is done only once."""
         if name not in self._opened:
-            path = f"{self.folder}/{name}.parquet"
-            self._opened[name] = conform(self.spark.read.parquet(path), SCHEMAS[name], path)
+            self._opened[name] = read_checked(self.spark, f"{self.folder}/{name}.parquet", SCHEMAS[name])
         return self._opened[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Return a table as a stream of arriving files, read with its declared schema.
 
-        The columns are checked first, unless no file has arrived yet.
+        Its folder may be empty but must exist. One file is checked now, and each of them as it is read.
         """
-        with suppress(AnalysisException):
-            self.read(name)
+        path, schema = f"{self.folder}/{name}.parquet", T.StructType.fromDDL(SCHEMAS[name])
+        files, location = hadoop_path(self.spark, path)
+        if not files.exists(location):
+            raise FileNotFoundError(f"There is no feed at {path}")
+        if len(self.spark.read.schema(schema).parquet(path)._jdf.inputFiles()):
+            conform(self.spark.read.parquet(path), schema, path)
         # By default Spark would pass over a file that was written a week before the newest one.
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(with_stand_ins(schema)).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a folder or a pattern; this pattern matches a file and a folder alike.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return refusing_gaps(reader.parquet(f"{self.folder}/{{{name}.parquet}}"))
 
     def plays(self, split: str) -> DataFrame:
         """Return the rows of a split that models can use: those without a null."""

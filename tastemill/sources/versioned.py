@@ -2,7 +2,7 @@
 
 Spark writes rows to a new folder under ``parts/``. They count only once a record in ``versions/``
 lists that part, so readers get the last complete version whatever happens to a writer. Nothing is
-ever overwritten or removed.
+overwritten. A writer removes only parts that it wrote itself, in the same run, and has since compacted.
 """
 
 import uuid
@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastemill.runtime import small_table
+from tastemill.runtime import hadoop_path, small_table
 from tastemill.sources.journal import Journal
 
 # This many parts of one level are rewritten as a single part of the next. Both the number of parts
 # and the number of times a row is rewritten then grow with the logarithm of the number of writes.
 FAN_IN = 8
 
+# A compacted part stays for this many further versions, for the sake of readers who began before.
+RETAINED_VERSIONS = 100
+
 
 class MergeRule(NamedTuple):
     """How rows with the same ``key`` become one: an SQL aggregate for each other column.
@@ -88,15 +91,16 @@ class VersionedTable:
         self.spark = spark
         self.folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._merge = merge
+        self.merge = merge
         self._sort_by = sort_by
         self._journal = Journal(spark, f"{folder}/versions")
+        self._last_listed: dict[Part, int] = {}
 
     def version(self, number: int | None = None) -> Version:
         """Describe the given version, by default the latest."""
         number = len(self._journal) if number is None else number
         if number == 0:
-            return Version(0, [], self._schema, self._merge, {})
+            return Version(0, [], self._schema, self.merge, {})
         record = self._journal.read(number)
         parts = [Part(**part) for part in record["parts"]]
         merge = record["merge"] and MergeRule(**record["merge"])
@@ -110,7 +114,7 @@ class VersionedTable:
         version = self.version(number)
         if version.schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.folder}")
-        rows = self._scan(version.parts, version.schema)
+        rows = self.scan(version.parts, version.schema)
         return version.merge.apply(rows) if merged and version.merge and len(version.parts) > 1 else rows
 
     def replace(self, rows: DataFrame, notes: dict | None = None, partition_by: Sequence[str] = ()) -> int:
@@ -125,11 +129,14 @@ class VersionedTable:
             kept = [part for part in kept if part.level != level]
             level += 1
         if compacted := [part for part in base.parts if part not in kept]:
-            rows = self._scan(compacted, base.schema).unionByName(rows)
-        if self._merge:
-            rows = self._merge.apply(rows)
+            rows = self.scan(compacted, base.schema).unionByName(rows)
+        if self.merge:
+            rows = self.merge.apply(rows)
         part = self.write_part(rows)._replace(level=level)
-        return self.commit([*kept, part], rows.schema, notes, after=base.number)
+        number = self.commit([*kept, part], rows.schema, notes, after=base.number)
+        self._last_listed |= dict.fromkeys([part, *self._last_listed.keys() & kept], number)
+        self._remove_expired(number)
+        return number
 
     def write_part(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part:
         """Store rows without showing them to readers yet."""
@@ -143,15 +150,23 @@ class VersionedTable:
         record = {
             "parts": [part._asdict() for part in parts],
             "schema": schema.jsonValue(),
-            "merge": self._merge and self._merge._asdict(),
+            "merge": self.merge and self.merge._asdict(),
             "notes": notes or {},
         }
         return self._journal.append(record, after)
 
-    def _scan(self, parts: list[Part], schema: StructType) -> DataFrame:
+    def scan(self, parts: list[Part], schema: StructType) -> DataFrame:
+        """Return the rows of written parts, unmerged."""
         if not parts:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*map(self._path, parts)).select(schema.names)
 
+    def _remove_expired(self, number: int) -> None:
+        """Remove this writer's own parts that none of the retained versions lists."""
+        for part in [part for part, last in self._last_listed.items() if last < number - RETAINED_VERSIONS]:
+            files, path = hadoop_path(self.spark, self._path(part))
+            files.delete(path, True)
+            del self._last_listed[part]
+
     def _path(self, part: Part) -> str:
         return f"{self.folder}/parts/{part.name}"

@@ -2,11 +2,13 @@
 
 from importlib.resources import files
 
+JOB_PACKAGES = ("tastemill.plans", "tastemill.streaming")
 
-def sql_texts() -> dict[str, str]:
-    """Return each statement under the name of the job whose result it states."""
+
+def sql_texts(*packages: str) -> dict[str, str]:
+    """Return each statement of some packages, by default the recommender's, under the name of its job."""
     return {
         path.name.removesuffix(".sql"): path.read_text(encoding="utf-8")
-        for package in ("tastemill.plans", "tastemill.streaming")
+        for package in packages or JOB_PACKAGES
         for path in sorted(files(package).joinpath("sql").iterdir(), key=str)
     }

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastemill.runtime import materialize, small_table
+from tastemill.sources.schemas import naming_bad_file
+from tastemill.sources.tables import SCHEMAS
 from tastemill.sources.versioned import MergeRule, VersionedTable
 
 # A redelivery may come at any time, so play ids are remembered for good. They are kept on disk,
@@ -31,22 +33,26 @@ class BatchTable(VersionedTable):
         """Whether this batch is part of the table already."""
         return self.version().notes.get("batch_id", -1) >= batch_id
 
-    def apply(self, batch_id: int, rows: DataFrame) -> None:
+    def apply(self, batch_id: int, rows: DataFrame, **notes) -> None:
         """Upsert a batch's rows, unless that has been done."""
         if not self.has(batch_id):
-            self.upsert(rows, {"batch_id": batch_id})
+            self.upsert(rows, {"batch_id": batch_id, **notes})
+
+    def before(self, batch_id: int) -> DataFrame:
+        """Return the unmerged rows from before the current batch, whether or not it has been taken in."""
+        return self.read(self.version().number - self.has(batch_id), merged=False)
 
 
 class LatestTable(BatchTable):
     """A table in which a batch's rows replace earlier ones with the same key; it adds their ``batch_id``."""
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, values: str):
+    def __init__(self, spark: SparkSession, folder: str, key: str, values: str, sort_by: str | None = None):
         values = f"{values}, batch_id bigint"
         merge = MergeRule.newest(StructType.fromDDL(key).names, *StructType.fromDDL(values).names, by=["batch_id"])
-        super().__init__(spark, folder, f"{key}, {values}", merge)
+        super().__init__(spark, folder, f"{key}, {values}", merge, sort_by)
 
-    def apply(self, batch_id: int, rows: DataFrame) -> None:
-        super().apply(batch_id, rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
+    def apply(self, batch_id: int, rows: DataFrame, **notes) -> None:
+        super().apply(batch_id, rows.withColumn("batch_id", F.lit(batch_id).cast("long")), **notes)
 
 
 def process_batches(
@@ -66,7 +72,8 @@ def process_batches(
     with _defaults(spark, STATE_SETTINGS):
         query = writer.option("checkpointLocation", f"{folder}/progress").start()
     try:
-        query.awaitTermination()
+        with naming_bad_file(spark, {f"/{name}.parquet": schema for name, schema in SCHEMAS.items()}):
+            query.awaitTermination()
     finally:
         query.stop()
 

@@ -62,6 +62,18 @@ def lose_all_executor_data(spark: SparkSession) -> None:
         environment.blockManager().master().removeRdd(rdd_id, True)
 
 
+def bytes_moved(spark: SparkSession, work: Callable[[], object]) -> np.ndarray:
+    """Run some work in a local session, and return the bytes of files and checkpoints that it read and wrote."""
+
+    def totals() -> np.ndarray:
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return np.sum([(counter.getBytesRead(), counter.getBytesWritten()) for counter in counters], axis=0)
+
+    before = totals()
+    work()
+    return totals() - before
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], tolerance: float = 2e-9) -> None:
     """Compare two bags of rows; only floating-point numbers may differ, by ``tolerance``."""
     actual, expected = (sorted(map(_plain, rows), key=_sort_key) for rows in (actual, expected))
@@ -72,10 +84,14 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], toleran
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """Compare a job's result with what DuckDB makes of the job's SQL."""
+    assert_equals_statement(result, sql_texts()[name], data_dir, SCHEMAS)
+
+
+def assert_equals_statement(result: DataFrame, statement: str, data_dir: str, tables: Iterable[str]) -> None:
     with duckdb.connect() as database:
-        for table in SCHEMAS:
+        for table in tables:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        expected = database.sql(sql_texts()[name])
+        expected = database.sql(statement)
         assert result.columns == list(expected.columns)
         assert_same_rows(rows_of(result), expected.fetchall())
 

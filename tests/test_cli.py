@@ -5,7 +5,6 @@ import pytest
 
 from tastemill.catalog import all_jobs
 from tastemill.cli import build_parser, main
-from tastemill.sources.versioned import VersionedTable
 from tests import datasets
 from tests.support import assert_matches_sql
 
@@ -24,6 +23,12 @@ def test_options_take_the_types_of_the_job_arguments():
     assert (options.ranks, options.regs, options.k, options.output) == ([2, 4], [1.0], 500, "out")
 
 
+def test_a_job_that_stores_something_must_be_told_where(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["als_fit_factors", "data"])
+    assert "required: --output" in capsys.readouterr().err
+
+
 def test_rank_and_reg_reach_the_fit_and_the_report(spark, odd_dir, capsys):
     main(["als_validate_ranking", odd_dir, "--rank", "3", "--reg", "0.25"])
 
@@ -37,7 +42,7 @@ def test_one_command_runs_and_saves_both_baselines(spark, odd_dir, tmp_path, cap
 
     assert "validation error" in capsys.readouterr().out
     for name in ("bias_baseline", "popularity_baseline"):
-        assert_matches_sql(VersionedTable(spark, f"{tmp_path}/{name}").read(), name, odd_dir)
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), name, odd_dir)
 
 
 def test_a_missing_column_ends_the_command_with_a_plain_message(spark, tmp_path):

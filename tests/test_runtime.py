@@ -22,6 +22,12 @@ def test_the_folder_that_the_cluster_names_is_used():
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
+def test_every_output_folder_is_reported(caplog):
+    with caplog.at_level("INFO", "tastemill"):
+        folders = [output_folder(cluster_session("hdfs:///shared"), given, "lists") for given in (None, "/mine")]
+    assert all(folder in message for folder, message in zip(folders, caplog.messages, strict=True))
+
+
 def test_a_cluster_without_shared_storage_is_refused():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session(None))
