@@ -34,22 +34,13 @@ class NormalEquations:
         ``gain`` is how far the vector lowers the loss. If a row ``is_slice`` of a longer history,
         its ``features`` hold the sums of that slice instead, for :meth:`solve_sums`.
         """
-        others = to_matrix(vectors["features"], self.rank) @ self.basis
-        slots = np.asarray(pc.index_in(pc.list_flatten(histories["other"]), vectors["other"]))
-        weights, targets = (np.asarray(pc.list_flatten(histories[name])) for name in ("weight", "target"))
-        sizes = np.asarray(pc.list_value_length(histories["other"]))
-        starts = np.cumsum(sizes) - sizes
-        labels = histories.select([*OWN_COLUMNS, "is_slice"])
-
-        for is_slice in (False, True):
-            chosen = np.flatnonzero(np.asarray(histories["is_slice"]) == is_slice)
-            for group, width in steps(sizes[chosen], STEP_CELLS // self.rank):
-                rows = chosen[group]
-                is_real = np.arange(width) < sizes[rows, None]
-                cells = starts[rows, None] + np.arange(width) * is_real
-                padded = others[slots[cells]], weights[cells] * is_real, targets[cells] * is_real
-                own = labels.take(rows)
-                yield _with_result(own, *(self._sum(*padded) if is_slice else self._solve(*padded, self._scale(own))))
+        whole = histories.filter(pc.invert(histories["is_slice"]))
+        rotated = to_matrix(vectors["features"], self.rank) @ self.basis
+        for own, *padded in _padded_histories(whole, vectors["other"], rotated):
+            yield _with_result(own, *self._solve(*padded, self._scale(own)))
+        if len(whole) < len(histories):
+            for sums in sum_histories(histories.filter(histories["is_slice"]), vectors, self.rank):
+                yield sums.append_column("gain", pa.array(np.zeros(len(sums))))
 
     def solve_sums(self, sums: pa.RecordBatch) -> pa.RecordBatch:
         """Finish the ids whose slices have been added up."""
@@ -70,12 +61,6 @@ class NormalEquations:
             solution = _solve_plus_identity(others.mT @ others, right)
         return self._restore(solution, right, scale)
 
-    def _sum(self, others: np.ndarray, weights: np.ndarray, targets: np.ndarray):
-        # Sums meet those of other tasks, whose eigenvectors may differ in sign, so they are rotated back.
-        others = others @ self.basis.T
-        left = (others * weights[:, :, None]).mT @ others
-        return np.concatenate([left, _combine(targets, others)[:, None, :]], axis=1), np.zeros(len(left))
-
     def _scale(self, ids: pa.Table | pa.RecordBatch) -> np.ndarray:
         # Without a ridge, a direction that no vector spans is left at zero rather than divided by it.
         diagonal = self.eigenvalues + self.reg * np.asarray(ids["n_positive"])[:, None]
@@ -86,6 +71,35 @@ class NormalEquations:
         return (solution * scale) @ self.basis.T, (solution * right).sum(axis=1)
 
 
+def gram_of(vectors: pa.Array | pa.ChunkedArray, rank: int) -> np.ndarray:
+    """Return the sum of ``yyᵀ`` over some vectors."""
+    matrix = to_matrix(vectors, rank)
+    return matrix.T @ matrix
+
+
+def sum_histories(histories: pa.Table, vectors: pa.Table, rank: int) -> Iterator[pa.Table]:
+    """Give each history its sums as ``features``: the rows of ``Σ weight·yyᵀ``, then ``Σ target·y``."""
+    matrix = to_matrix(vectors["features"], rank)
+    for own, others, weights, targets in _padded_histories(histories, vectors["other"], matrix, least_width=rank):
+        sums = np.concatenate([(others * weights[:, :, None]).mT, targets[:, None, :]], axis=1) @ others
+        yield own.append_column("features", from_matrix(sums.reshape(len(own), -1)))
+
+
+def _padded_histories(
+    histories: pa.Table, ids: pa.ChunkedArray, matrix: np.ndarray, least_width: int = 0
+) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield histories of similar length: their own columns, and their vectors, weights and targets as arrays."""
+    slots = np.asarray(pc.index_in(pc.list_flatten(histories["other"]), ids))
+    weights, targets = (np.asarray(pc.list_flatten(histories[name])) for name in ("weight", "target"))
+    sizes = np.asarray(pc.list_value_length(histories["other"]))
+    starts = np.cumsum(sizes) - sizes
+    labels = histories.select([*OWN_COLUMNS, "is_slice"])
+    for rows, width in steps(sizes.clip(min=least_width), STEP_CELLS // matrix.shape[1]):
+        is_real = np.arange(width) < sizes[rows, None]
+        cells = starts[rows, None] + np.arange(width) * is_real
+        yield labels.take(rows), matrix[slots[cells]], weights[cells] * is_real, targets[cells] * is_real
+
+
 def _with_result(ids: pa.Table | pa.RecordBatch, values: np.ndarray, gains: np.ndarray):
     features = from_matrix(values.reshape(len(gains), -1))
     return ids.append_column("features", features).append_column("gain", pa.array(gains))

@@ -87,19 +87,28 @@ def count_ahead(queries: pa.Table, block: Block) -> Iterator[pa.Table]:
     """
     vectors = to_matrix(queries["features"], len(block.vectors))
     floors = np.asarray(queries["floor"])
-    targets = queries["targets"].combine_chunks()
-    lows, highs, weights = (np.asarray(targets.flatten().field(name)) for name in ("low", "high", "weight"))
-    bounds = np.append(0, np.cumsum(targets.value_lengths()))
+    all_targets = queries["targets"].combine_chunks()
     ahead = np.zeros(len(vectors))
-    for row, depth in enumerate(block.depths(np.linalg.norm(vectors, axis=1), floors)):
-        scores = vectors[row] @ block.vectors[:, :depth]
-        rivals = np.sort(scores[scores >= floors[row]])
-        own = slice(bounds[row], bounds[row + 1])
-        behind = (np.searchsorted(rivals, lows[own]) + np.searchsorted(rivals, highs[own], "right")) / 2
-        ahead[row] = weights[own] @ (len(rivals) - behind)
+    step_cells = max(STEP_CELLS, MIN_STEP_QUERIES * len(block.lengths))
+    for rows, depth in steps(block.depths(np.linalg.norm(vectors, axis=1), floors), step_cells):
+        scores = np.sort(vectors[rows] @ block.vectors[:, :depth])
+        targets = all_targets.take(rows)
+        owners = np.asarray(pc.list_parent_indices(targets))
+        lows, highs, weights = (np.asarray(targets.flatten().field(name)) for name in ("low", "high", "weight"))
+        behind = (_count_below(scores, owners, lows) + _count_below(scores, owners, np.nextafter(highs, np.inf))) / 2
+        ahead[rows] = np.bincount(owners, weights * (depth - behind), len(rows))
     yield queries.select(["id"]).append_column("ahead", pa.array(ahead))
 
 
+def _count_below(ascending: np.ndarray, rows: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Count the entries below each limit in its row of a sorted matrix, by bisecting for all limits at once."""
+    counts, width = np.zeros(len(rows), dtype=np.int64), ascending.shape[1]
+    for level in reversed(range(width.bit_length())):
+        further = np.minimum(counts + (1 << level), width)
+        counts = np.where(ascending[rows, further - 1] < limits, further, counts)
+    return counts
+
+
 def _rank_shortlists(
     vectors: np.ndarray, block: Block, owners: np.ndarray, slots: np.ndarray, k: int, decimals: int | None
 ) -> pa.ListArray:
@@ -110,12 +119,28 @@ def _rank_shortlists(
     if decimals:
         scores = scores.round(decimals) + 0.0
     counts = np.bincount(owners, minlength=len(vectors))
-    places = np.arange(len(slots)) - (np.cumsum(counts) - counts)[owners]
-    best = np.lexsort((block.id_order[slots], -scores, owners))[places < k]
+    starts = np.cumsum(counts) - counts
+    best = _order_within(starts, counts, scores, block.id_order[slots])[np.arange(len(slots)) - starts[owners] < k]
     entries = pa.StructArray.from_arrays([block.ids.take(slots[best]), scores[best]], ["id", "score"])
     return to_lists(entries, counts.clip(max=k))
 
 
+def _order_within(starts: np.ndarray, counts: np.ndarray, scores: np.ndarray, ties: np.ndarray) -> np.ndarray:
+    """Order each of some consecutive runs by descending score, and equal scores by ``ties``.
+
+    Sorting the runs as rows of a matrix and then only what ties is several times faster than one sort by three keys.
+    """
+    is_real = np.arange(counts.max(initial=0)) < counts[:, None]
+    losses = np.full(is_real.shape, np.inf)
+    losses[is_real] = -scores
+    order = (np.argsort(losses) + starts[:, None])[is_real]
+    is_new = np.diff(scores[order], prepend=np.nan) != 0
+    is_new[starts[counts > 0]] = True
+    tied = np.flatnonzero(~(is_new & np.roll(is_new, -1)))
+    order[tied] = order[tied][np.lexsort((ties[order[tied]], np.cumsum(is_new[tied])))]
+    return order
+
+
 def _slots_of(id_lists: pa.ChunkedArray, block: Block) -> pa.ListArray:
     slots = pc.index_in(pc.list_flatten(id_lists), block.ids).fill_null(len(block.ids))
     return to_lists(np.asarray(slots), np.asarray(pc.list_value_length(id_lists).fill_null(0)))

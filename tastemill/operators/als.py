@@ -1,35 +1,29 @@
 """Fits factor models to play counts by implicit-feedback alternating least squares.
 
-Spark ML's ALS does the fitting where it can. It keeps all rows of an id in one task, though, and
-solves a full-size system even for a short history. So if an id is hot or the rank is high, the same
-equations are solved step by step in :mod:`tastemill.operators.least_squares`.
+One solver serves every size. A user's starting vector depends only on their id and the seed, so the
+same plays give the same model, within rounding, on any cluster and in any layout.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
-from math import ceil
 from threading import Lock
 from typing import NamedTuple, Self
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill import defaults
 from tastemill.functions.vectors import random_vector, squared_length, zero_vector
-from tastemill.operators.dictionaries import MAX_INT_CODE, fit_dictionaries
+from tastemill.operators.dictionaries import fit_dictionaries
 from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, lookup
-from tastemill.operators.least_squares import Histories, gather_evidence
+from tastemill.operators.least_squares import Histories, block_count, gather_evidence
 from tastemill.runtime import materialize, run_concurrently
-from tastemill.sides import SIDES, TRACK, USER, Side
+from tastemill.sides import PAIR, SIDES, TRACK, USER, Side
 
-SPARK_ML_BLOCK_ROWS = 4_000_000
-SPARK_ML_MAX_RANK = 64
-
-# An id with no more rows than this is never hot, however small the data is.
-HARMLESS_ID_ROWS = 100_000
+# Fits that run side by side while one alone would leave cores idle.
+MOST_CONCURRENT_FITS = 6
 
 
 @dataclass(frozen=True)
@@ -73,11 +67,9 @@ class AlsTrainer:
     """
 
     def __init__(self, plays: DataFrame):
+        self.plays = plays
         self.dictionaries = fit_dictionaries(plays)
-        self.coded = self.dictionaries.encode(plays).persist()
         self.n_rows = self.dictionaries.size(USER).n_rows
-        cores = plays.sparkSession.sparkContext.defaultParallelism
-        self._n_blocks = max(cores, ceil(self.n_rows / SPARK_ML_BLOCK_ROWS))
         self._layouts: dict[tuple, dict[Side, Histories]] = {}
         self._lock = Lock()
 
@@ -88,22 +80,20 @@ class AlsTrainer:
         for layout in self._layouts.values():
             for histories in layout.values():
                 histories.close()
-        self.coded.unpersist()
 
-    def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
-        """Fit from a random start. An id without a positive row gets the zero vector."""
-        if self._suits_spark_ml(settings):
-            fitted = self._fit_with_spark_ml(settings)
-        else:
-            fitted = self._fit_in_slices(settings, self._random_start(settings), "float")
-        return self._decode(fitted, settings.rank, "float")
+    def fit(self, settings: AlsSettings = AlsSettings(), users: DataFrame | None = None) -> FactorModel:
+        """Fit from a random start. An id without a positive row gets the zero vector.
+
+        All plays are fitted, but with ``users`` the model keeps the vectors of those users only.
+        """
+        return self._decode(self._run(settings, self._random_start(settings), "float"), settings.rank, "float", users)
 
     def fit_from(self, user_vectors: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
         """Fit in double precision, starting from users' ``id`` and ``features``; the rest start at zero."""
         known = self.dictionaries.of(USER).join(user_vectors.withColumnRenamed("id", "user_id"), "user_id", "left")
         features = F.coalesce(F.col("features").cast("array<double>"), zero_vector(settings.rank))
         start = materialize(known.select(F.col(USER.code).alias("id"), features.alias("features")))
-        return self._decode(self._fit_in_slices(settings, start, "double"), settings.rank, "double")
+        return self._decode(self._run(settings, start, "double"), settings.rank, "double")
 
     def losses(self, settings: AlsSettings = AlsSettings()) -> Iterator[float]:
         """Fit from a random start for as long as asked, yielding the loss after each iteration.
@@ -112,43 +102,18 @@ class AlsTrainer:
         what it gained on that, its own penalty included, so no further pass over the plays is needed.
         """
         rating = settings.rating()
-        untrained = _total(self.coded.where(rating > 0), 1 + settings.alpha * rating)
+        untrained = _total(self.plays.where(rating > 0), 1 + settings.alpha * rating)
         penalty = settings.reg * F.col("n_positive") * squared_length("features", settings.rank)
         for users, tracks in self._iterate(settings, self._random_start(settings), "double"):
             changes = tracks.select(penalty.alias("change")).union(users.select(-F.col("gain")))
             yield untrained + _total(changes, F.col("change"))
 
-    def _suits_spark_ml(self, settings: AlsSettings) -> bool:
-        sizes = [self.dictionaries.size(side) for side in SIDES]
-        fair_share = max(self.n_rows / self._n_blocks, HARMLESS_ID_ROWS)
-        is_balanced = all(size.heaviest <= fair_share and size.n_ids <= MAX_INT_CODE for size in sizes)
-        is_well_posed = settings.reg > 0 and all(size.n_inactive < size.n_ids for size in sizes)
-        return is_balanced and is_well_posed and settings.rank <= SPARK_ML_MAX_RANK
-
-    def _fit_with_spark_ml(self, settings: AlsSettings) -> Iteration:
-        # An id without a positive row has no ridge, which can make its system singular. Its vector
-        # is zero and adds nothing to any other, so its rows can stay out.
-        rows = self.coded
-        for side in SIDES:
-            if n_inactive := self.dictionaries.size(side).n_inactive:
-                inactive = self.dictionaries.of(side, "n_positive").where("n_positive = 0").select(side.code)
-                inactive = broadcast_if_small(inactive, n_inactive * ROW_OVERHEAD_BYTES)
-                rows = lookup(rows, inactive, side.code, "left_anti")
-        fitted = ALS(
-            implicitPrefs=True,
-            rank=settings.rank,
-            regParam=settings.reg,
-            maxIter=settings.iterations,
-            alpha=settings.alpha,
-            seed=settings.seed,
-            userCol=USER.code,
-            itemCol=TRACK.code,
-            numUserBlocks=self._n_blocks,
-            numItemBlocks=self._n_blocks,
-        ).fit(rows.withColumn("rating", settings.rating()))
-        return Iteration(fitted.userFactors, fitted.itemFactors)
-
-    def _fit_in_slices(self, settings: AlsSettings, start: DataFrame, precision: str) -> Iteration:
+    def concurrent_fits(self, rank: int) -> int:
+        """Return how many fits should run at once: fewer the more waves of tasks each one needs."""
+        cores = self.plays.sparkSession.sparkContext.defaultParallelism
+        return max(1, MOST_CONCURRENT_FITS * cores // block_count(cores, self.n_rows, rank))
+
+    def _run(self, settings: AlsSettings, start: DataFrame, precision: str) -> Iteration:
         return next(islice(self._iterate(settings, start, precision), settings.iterations - 1, None))
 
     def _random_start(self, settings: AlsSettings) -> DataFrame:
@@ -180,20 +145,23 @@ class AlsTrainer:
             for (laid_out_for, rank), layout in self._layouts.items():
                 if laid_out_for == confidence and rank >= settings.rank:
                     return layout
-            pair = [USER.code, TRACK.code]
-            evidence = materialize(gather_evidence(self.coded, pair, settings.rating(), settings.alpha))
+            # Summing by pair comes first, so that the joins which code the ids never meet repeated rows.
+            pairs = gather_evidence(self.plays, PAIR, settings.rating(), settings.alpha)
+            evidence = materialize(self.dictionaries.encode(pairs))
             layout = dict(zip(SIDES, run_concurrently(evidence.sparkSession, lay_out, SIDES), strict=True))
             self._layouts[confidence, settings.rank] = layout
             return layout
 
-    def _decode(self, fitted: Iteration, rank: int, precision: str) -> FactorModel:
-        users, tracks = (
-            vectors.select(F.lit(side.name).alias("side"), F.col("id").cast("long").alias("code"), "features")
-            for side, vectors in zip(SIDES, fitted, strict=True)
-        )
-        named = self.dictionaries.entries.join(users.union(tracks), ["side", "code"], "left")
-        features = F.coalesce("features", zero_vector(rank)).cast(f"array<{precision}>")
-        return FactorModel.from_table(materialize(named.select("side", "id", "code", features.alias("features"))), rank)
+    def _decode(self, fitted: Iteration, rank: int, precision: str, users: DataFrame | None = None) -> FactorModel:
+        def name(side: Side, vectors: DataFrame) -> DataFrame:
+            ids = self.dictionaries.of(side)
+            if side == USER and users is not None:
+                ids = lookup(ids, users, side.id, "left_semi")
+            coded = vectors.selectExpr(f"id as {side.code}", f"cast(features as array<{precision}>)")
+            return coded.join(broadcast_if_small(ids, self.dictionaries.size(side).n_bytes), side.code)
+
+        named = FactorModel(name(USER, fitted.users), name(TRACK, fitted.tracks), rank)
+        return FactorModel.from_table(materialize(named.to_table()), rank)
 
 
 def fit_als(plays: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:

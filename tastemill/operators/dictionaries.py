@@ -19,12 +19,10 @@ MAX_INT_CODE = 2**31 - 1
 
 
 class SideSize(NamedTuple):
-    """A side's ids, those without a positive row, all rows, the heaviest id's rows, and its bytes."""
+    """A side's ids, their rows, and the bytes that its dictionary takes as a join table."""
 
     n_ids: int = 0
-    n_inactive: int = 0
     n_rows: int = 0
-    heaviest: int = 0
     n_bytes: int = 0
 
 
@@ -64,11 +62,7 @@ class Dictionaries:
     @cached_property
     def _sizes(self) -> dict[str, SideSize]:
         sizes = self.entries.groupBy("side").agg(
-            F.count("*"),
-            F.count_if(F.col("n_positive") == 0),
-            F.sum("n_rows"),
-            F.max("n_rows"),
-            F.sum(F.octet_length("id") + ROW_OVERHEAD_BYTES),
+            F.count("*"), F.sum("n_rows"), F.sum(F.octet_length("id") + ROW_OVERHEAD_BYTES)
         )
         return {side: SideSize(*size) for side, *size in sizes.collect()}
 

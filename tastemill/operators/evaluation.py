@@ -4,13 +4,17 @@ Lists are rows of ``user_id`` and ``track_ids``, best first, from any recommende
 to the positions of their hits, and every ranking metric follows from those in one aggregation.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions import ranking
 from tastemill.functions.signatures import bit_of, may_contain, signature_of
-from tastemill.operators.joins import lookup, mark_present
+from tastemill.operators.joins import broadcast_if_small, lookup, mark_present
 from tastemill.operators.plays import pair_totals
+from tastemill.runtime import materialize
+from tastemill.sides import PAIR
 
 
 def ground_truth(held_out: DataFrame, *by: str) -> DataFrame:
@@ -28,37 +32,64 @@ def pair_with_truth(lists: DataFrame, held_out: DataFrame) -> DataFrame:
     return lookup(lists, ground_truth(held_out), "user_id")
 
 
-def find_hits(lists: DataFrame, held_out: DataFrame) -> DataFrame:
-    """Reduce each list of a held-out user to ``hits``, ``hit_tracks`` and ``n_truth``.
-
-    The columns beside ``track_ids`` must identify a list. Null entries miss, a repeated track hits
-    each time, and a null list is empty.
+@dataclass(frozen=True)
+class Truth:
+    """Held-out plays as lists are measured against them.
 
-    Entries meet the truth on user and track, which spreads a heavy user over all tasks. Nearly all
-    entries miss, and a signature of the user's truth discards most of those before that shuffle.
+    ``pairs`` are the distinct users and tracks. ``users`` has each user's ``n_truth`` and a ``signature``
+    of their tracks. Both also have the columns ``by``, such as a split, within which they hold.
     """
-    list_key = [name for name in lists.columns if name != "track_ids"]
-    truth = held_out.select("user_id", "track_id").distinct()
-    bits = held_out.select("user_id", bit_of("track_id").alias("bit"))
-    signatures = bits.groupBy("user_id").agg(signature_of("bit").alias("signature"))
-    # The first entry stands in for a list without hits, so the lists are computed only once.
-    is_first = F.coalesce("offset", F.lit(0)) == 0
-    entries = (
-        lookup(lists, signatures, "user_id", "left")
-        .select(*list_key, "signature", F.posexplode_outer("track_ids").alias("offset", "track_id"))
-        .where(is_first | may_contain("signature", "track_id"))
-    )
-    hit = F.when(F.col("is_hit"), F.struct((F.col("offset") + 1).alias("pos"), "track_id"))
-    found = (
-        mark_present(entries, truth, "is_hit")
-        .where(is_first | F.col("is_hit"))
-        .groupBy(list_key)
-        .agg(F.sort_array(F.collect_list(hit)).alias("found"))
-    )
-    sizes = truth.groupBy("user_id").agg(F.count("*").alias("n_truth"))
-    return lookup(found, sizes, "user_id").select(
-        *list_key, "n_truth", F.col("found.pos").alias("hits"), F.col("found.track_id").alias("hit_tracks")
-    )
+
+    pairs: DataFrame
+    users: DataFrame
+    by: tuple[str, ...] = ()
+
+    @classmethod
+    def of(cls, held_out: DataFrame, *by: str) -> "Truth":
+        """Derive the truth within the query that uses it."""
+        return cls._of_pairs(held_out.select(*by, *PAIR).distinct(), by)
+
+    @classmethod
+    def prepare(cls, held_out: DataFrame, *by: str) -> "Truth":
+        """Read the held-out plays now and once, for any number of measurements."""
+        truth = cls._of_pairs(materialize(held_out.select(*by, *PAIR).distinct()), by)
+        return cls(broadcast_if_small(truth.pairs), broadcast_if_small(materialize(truth.users)), by)
+
+    @classmethod
+    def _of_pairs(cls, pairs: DataFrame, by: tuple[str, ...]) -> "Truth":
+        by_user = pairs.withColumn("bit", bit_of("track_id")).groupBy(*by, "user_id")
+        return cls(pairs, by_user.agg(F.count("*").alias("n_truth"), signature_of("bit").alias("signature")), by)
+
+    def find_hits(self, lists: DataFrame) -> DataFrame:
+        """Reduce each list of a held-out user to ``hits``, ``hit_tracks`` and ``n_truth``.
+
+        The columns beside ``track_ids`` must identify a list. Null entries miss, a repeated track hits
+        each time, and a null list is empty.
+
+        Entries meet the truth on user and track, which spreads a heavy user over all tasks. Nearly all
+        entries miss, and the user's signature discards most of those before that join.
+        """
+        list_key = [*(name for name in lists.columns if name != "track_ids"), *self.by, "n_truth"]
+        # The first entry stands in for a list without hits, so the lists are computed only once.
+        is_first = F.coalesce("offset", F.lit(0)) == 0
+        entries = (
+            lookup(lists, self.users, "user_id")
+            .select(*list_key, "signature", F.posexplode_outer("track_ids").alias("offset", "track_id"))
+            .where(is_first | may_contain("signature", "track_id"))
+        )
+        hit = F.when(F.col("is_hit"), F.struct((F.col("offset") + 1).alias("pos"), "track_id"))
+        return (
+            mark_present(entries, self.pairs, "is_hit")
+            .where(is_first | F.col("is_hit"))
+            .groupBy(list_key)
+            .agg(F.sort_array(F.collect_list(hit)).alias("found"))
+            .select(*list_key, F.col("found.pos").alias("hits"), F.col("found.track_id").alias("hit_tracks"))
+        )
+
+
+def find_hits(lists: DataFrame, held_out: DataFrame) -> DataFrame:
+    """Measure lists against held-out plays that are needed just once; see :meth:`Truth.find_hits`."""
+    return Truth.of(held_out).find_hits(lists)
 
 
 def score_hits(hits: DataFrame, k: int) -> DataFrame:

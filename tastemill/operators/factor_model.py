@@ -46,13 +46,6 @@ class FactorModel:
         )
         return cls(users, tracks, rank)
 
-    def with_vectors(self, changes: DataFrame) -> "FactorModel":
-        """Replace or add the vectors given as ``side``, ``id`` and ``features``; new ids have no code."""
-        named = changes.select("side", "id", F.col("features").alias("changed"))
-        merged = self.to_table().join(named, ["side", "id"], "full")
-        features = F.coalesce("changed", "features").alias("features")
-        return self.from_table(materialize(merged.select("side", "id", "code", features)), self.rank)
-
     @cached_property
     def catalogue(self) -> VectorIndex:
         """The track vectors, prepared once for all searches with this model."""
@@ -81,8 +74,11 @@ class FactorModel:
 
     def recommend_lists(self, k: int, users: DataFrame | None = None, exclude: DataFrame | None = None) -> DataFrame:
         """Like :meth:`recommend`, with one row of ``track_ids`` and ``scores`` per user."""
-        served = self.users if users is None else keep_present(self.users, users, "user_id")
-        queries = served.select(F.col("user_id").alias("id"), "features")
+        return self.lists_for(self.users if users is None else keep_present(self.users, users, "user_id"), k, exclude)
+
+    def lists_for(self, users: DataFrame, k: int, exclude: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`recommend_lists`, for ``users`` who bring their own ``features``."""
+        queries = users.select(F.col("user_id").alias("id"), "features")
         lists = self.catalogue.top_k(queries, k, _seen_from(USER, exclude))
         return lists.select("id", "matches.id", "matches.score").toDF("user_id", "track_ids", "scores")
 

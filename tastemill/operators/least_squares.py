@@ -1,20 +1,22 @@
 """Half a step of implicit-feedback ALS: solve one side's vectors while the other side's stay fixed.
 
-Spark ML runs only whole fits from a random start. Warm starts, fold-in and online updates need this
-single step, and so does data in which one id has too many rows for one task.
+Whole fits, warm starts, fold-in and online updates are all made of this step. Spark ML offers only
+whole fits, from a start that depends on its block count, and it keeps all rows of an id in one task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from tastemill.functions.batches import from_matrix, to_matrix
-from tastemill.functions.normal_equations import OWN_COLUMNS, NormalEquations
+from tastemill.functions.normal_equations import OWN_COLUMNS, NormalEquations, gram_of, sum_histories
 from tastemill.operators.joins import apply_to_cogroups, broadcast_if_small, fits_broadcast, lookup
 from tastemill.runtime import materialize
 
@@ -25,8 +27,7 @@ SLICE_PAIRS = 50_000
 BLOCK_BYTES = 256 << 20
 PAIR_BYTES = 128
 
-# Summing fewer bytes of vectors than this takes less time than starting another task for them.
-GRAM_TASK_BYTES = 8 << 20
+BlockWork = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
 
 
 def gather_evidence(plays: DataFrame, pair: list[str], rating: Column, alpha: float = 1.0) -> DataFrame:
@@ -47,10 +48,7 @@ def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
     """Return the sum of ``yyᵀ`` over all ``features``, which stands in for every unplayed pair."""
 
     def sum_partition(batches):
-        total = np.zeros((rank, rank))
-        for batch in batches:
-            matrix = to_matrix(batch["features"], rank)
-            total += matrix.T @ matrix
+        total = sum((gram_of(batch["features"], rank) for batch in batches), np.zeros((rank, rank)))
         yield pa.record_batch({"row": np.arange(rank), "features": from_matrix(total)})
 
     partial_sums = vectors.select("features").mapInArrow(sum_partition, "row long, features array<double>")
@@ -61,11 +59,17 @@ def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
     return gram
 
 
+def block_count(cores: int, n_pairs: int, rank: int) -> int:
+    """Return in how many blocks, a multiple of the cores, so many pairs fit with vectors of this rank."""
+    return cores * max(1, ceil(n_pairs * (8 * rank + PAIR_BYTES) / BLOCK_BYTES / cores))
+
+
 class Histories:
     """One side's evidence, with ``id`` and ``other``, laid out once for any number of solves.
 
     Ids are dealt to blocks of bounded size, and a long history is sliced over several blocks. The
-    pairs then stay where they are: a solve moves each vector once to every block that refers to it.
+    pairs then stay where they are, and a solve brings them the vectors that they refer to: by a
+    broadcast while those are small, else by a shuffle. Neither that nor the blocks change the result.
     The blocks are sized for vectors of up to ``rank`` numbers.
     """
 
@@ -79,54 +83,105 @@ class Histories:
             evidence = lookup(evidence, long_ones, "id", "left")
             n_slices = F.coalesce(F.ceil(F.col("count") / SLICE_PAIRS), n_slices)
 
-        cores = evidence.sparkSession.sparkContext.defaultParallelism
-        self._n_blocks = cores * max(1, ceil((n_pairs or 0) * (8 * rank + PAIR_BYTES) / BLOCK_BYTES / cores))
+        self._n_blocks = block_count(evidence.sparkSession.sparkContext.defaultParallelism, n_pairs or 0, rank)
         block = F.pmod(F.hash("id") + F.pmod(F.xxhash64("other"), n_slices), self._n_blocks)
         dealt = evidence.withColumns({"block": block.cast("int"), "is_slice": n_slices > 1})
         packed = _one_row_per_history(self._by_block(dealt))
         self._histories = self._by_block(packed).sortWithinPartitions("block").persist()
-        self._needs = self._histories.select("block", F.explode("other").alias("other")).distinct().persist()
-        # Filling both caches now lets every solve be planned on their partitioning.
-        self._needs.count()
 
-    def solve(self, others: DataFrame, rank: int, reg: float, n_bytes: int) -> DataFrame:
+    def solve(
+        self, others: DataFrame, rank: int, reg: float, n_bytes: int, gram: np.ndarray | None = None
+    ) -> DataFrame:
         """Return every id's ``n_positive``, ``n_rows``, ``features`` and ``gain``, saved to shared storage.
 
         ``others`` is ``n_bytes`` of ``id`` and ``features``, and must cover every ``other`` of the evidence.
+        If it is only a part of its side, ``gram`` must be given as the Gram matrix of the whole side.
         """
-        gram = gram_matrix(others.coalesce(1 + n_bytes // GRAM_TASK_BYTES), rank)
-
-        def solve_block(histories: pa.Table, vectors: pa.Table) -> pa.Table:
-            return pa.concat_tables(NormalEquations(gram, reg).solve_histories(histories, vectors))
-
-        def solve_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(NormalEquations(gram, reg).solve_sums, batches)
-
-        schema = self._histories.select(*OWN_COLUMNS, "is_slice").schema
-        schema = schema.add("features", ArrayType(DoubleType())).add("gain", "double")
-        supplies = self._supplies(others.select(F.col("id").alias("other"), "features"), n_bytes)
-        solved = materialize(apply_to_cogroups(self._histories, supplies, "block", solve_block, schema))
+        vectors = self._fetch(others, n_bytes)
+        if gram is None:
+            gram = gram_of(vectors["features"], rank) if isinstance(vectors, pa.Table) else gram_matrix(vectors, rank)
+        schema = _solved_schema(self._histories.select(*OWN_COLUMNS, "is_slice"))
+        solved = self._visit(NormalEquations(gram, reg).solve_histories, vectors, schema)
         whole = solved.where("not is_slice").drop("is_slice")
         if not self._has_slices:
             return whole
-        finished = _add_up_slices(solved.where("is_slice")).mapInArrow(solve_sums, whole.schema)
-        return whole.unionByName(materialize(finished))
+        return whole.unionByName(materialize(solve_sums(add_up(solved.where("is_slice")), gram, reg)))
+
+    def sums(self, others: DataFrame, rank: int, n_bytes: int) -> DataFrame:
+        """Like :meth:`solve`, but stop at each id's sums: ``Σ weight·yyᵀ`` row by row, then ``Σ target·y``."""
+        schema = self._histories.select(*OWN_COLUMNS, "is_slice").schema.add("features", ArrayType(DoubleType()))
+        summed = self._visit(lambda *block: sum_histories(*block, rank), self._fetch(others, n_bytes), schema)
+        whole = summed.where("not is_slice").drop("is_slice")
+        return whole.unionByName(materialize(add_up(summed.where("is_slice")))) if self._has_slices else whole
 
     def close(self) -> None:
         """Release the cached layout."""
-        self._needs.unpersist()
+        if "_needs" in vars(self):
+            self._needs.unpersist()
         self._histories.unpersist()
 
-    def _supplies(self, vectors: DataFrame, n_bytes: int) -> DataFrame:
-        """Put the vectors that a block needs into that block's partition."""
-        if fits_broadcast(n_bytes):
-            return self._needs.join(F.broadcast(vectors), "other")
-        return self._by_block(lookup(self._needs, vectors, "other"))
+    @staticmethod
+    def _fetch(others: DataFrame, n_bytes: int) -> DataFrame | pa.Table:
+        """Return the vectors as a local table if they are small enough to be broadcast."""
+        vectors = others.select(F.col("id").alias("other"), "features")
+        return vectors.toArrow() if fits_broadcast(n_bytes) else vectors
+
+    def _visit(self, work: BlockWork, vectors: DataFrame | pa.Table, schema: StructType) -> DataFrame:
+        """Hand ``work`` each block's histories with the vectors that they need, and save what it yields."""
+        if isinstance(vectors, DataFrame):
+            supplies = self._by_block(lookup(self._needs, vectors, "other"))
+            return materialize(
+                apply_to_cogroups(self._histories, supplies, "block", lambda a, b: pa.concat_tables(work(a, b)), schema)
+            )
+
+        everywhere = self._histories.sparkSession.sparkContext.broadcast(vectors)
+
+        def visit_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if parts := list(batches):
+                histories = pa.Table.from_batches(parts)
+                is_needed = pc.is_in(everywhere.value["other"], pc.list_flatten(histories["other"]))
+                for table in work(histories, everywhere.value.filter(is_needed)):
+                    yield from table.to_batches()
+
+        saved = materialize(self._histories.mapInArrow(visit_block, schema))
+        everywhere.destroy()
+        return saved
+
+    @cached_property
+    def _needs(self) -> DataFrame:
+        """The vectors that each block refers to."""
+        needs = self._histories.select("block", F.explode("other").alias("other")).distinct().persist()
+        # Filling both caches now lets every solve be planned on their partitioning.
+        needs.count()
+        return needs
 
     def _by_block(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(self._n_blocks, "block")
 
 
+def add_up(sums: DataFrame) -> DataFrame:
+    """Total the rows of sums that each id has, however many."""
+    counts = ["n_positive", "n_rows"]
+    cells = (
+        sums.select("id", *counts, F.posexplode("features").alias("cell", "value"))
+        .groupBy("id", "cell")
+        .agg(*(F.sum(name).alias(name) for name in [*counts, "value"]))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("cell", "value")))
+    return cells.groupBy("id", *counts).agg(in_order["value"].alias("features"))
+
+
+def solve_sums(sums: DataFrame, gram: np.ndarray, reg: float) -> DataFrame:
+    """Turn each row's sums into its ``features`` and ``gain``."""
+    equations = NormalEquations(gram, reg)
+    schema = _solved_schema(sums.select(OWN_COLUMNS))
+    return sums.select(*OWN_COLUMNS, "features").mapInArrow(lambda batches: map(equations.solve_sums, batches), schema)
+
+
+def _solved_schema(labels: DataFrame) -> StructType:
+    return labels.schema.add("features", ArrayType(DoubleType())).add("gain", "double")
+
+
 def _one_row_per_history(blocks: DataFrame) -> DataFrame:
     """Turn the pairs of each partition, one block, into lists per id, which cross into Python far faster."""
     keys, totals, lists = ["block", "id", "is_slice"], ["n_positive", "n_rows"], ["other", "weight", "target"]
@@ -141,14 +196,3 @@ def _one_row_per_history(blocks: DataFrame) -> DataFrame:
     for name in lists:
         schema.add(name, ArrayType(blocks.schema[name].dataType))
     return blocks.select(schema.names).mapInArrow(pack_block, schema)
-
-
-def _add_up_slices(slices: DataFrame) -> DataFrame:
-    counts = ["n_positive", "n_rows"]
-    cells = (
-        slices.select("id", *counts, F.posexplode("features").alias("cell", "value"))
-        .groupBy("id", "cell")
-        .agg(*(F.sum(name).alias(name) for name in [*counts, "value"]))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("cell", "value")))
-    return cells.groupBy("id", *counts).agg(in_order["value"].alias("features"))

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import broadcast_if_small, lookup
+from tastemill.operators.joins import broadcast_if_small, key_set, lookup
 from tastemill.operators.ordering import number_rows
 from tastemill.runtime import materialize
 from tastemill.sides import PAIR
@@ -83,11 +83,11 @@ class Charts:
         if exclude is None:
             marks = marks.where(F.col("place") < k)
         else:
-            # A list cannot reach further down the chart than k plus the user's number of excluded rows.
-            counts = users.select("user_id").distinct().join(exclude.groupBy("user_id").count(), "user_id", "left")
+            requested = key_set(users, "user_id")
+            pairs = materialize(lookup(exclude.select(PAIR), requested, "user_id", "left_semi").distinct())
+            # A list cannot reach further down the chart than k plus the user's number of excluded tracks.
+            counts = requested.join(pairs.groupBy("user_id").count(), "user_id", "left")
             reaches = counts.select("user_id", (k + F.coalesce("count", F.lit(0))).alias("reach"))
-            reaches = broadcast_if_small(materialize(reaches))
-            pairs = lookup(exclude.select(PAIR).distinct(), reaches, "user_id", "left_semi")
             played = lookup(pairs, self.places, "track_id").select(*wanted.columns, F.lit(True).alias("is_played"))
             marks = lookup(marks.unionByName(played), reaches, "user_id").where(F.col("place") < F.col("reach"))
         place, is_played = F.col("place").cast("long"), F.col("is_played")

@@ -23,6 +23,9 @@ from tastemill.runtime import deal_out, materialize
 
 BLOCK_BYTES = 64 << 20
 
+# The targets that a query takes along on one sweep of the candidates, which bounds the size of a row.
+SWEEP_TARGETS = 1 << 20
+
 
 class VectorIndex:
     """Candidate vectors, prepared once for any number of searches.
@@ -73,16 +76,19 @@ class VectorIndex:
 
         ``targets`` are distinct pairs: a query's ``id`` and ``features``, a candidate ``other``,
         the pair's ``weight`` in the query's mean, and ``n_rows``, which is summed for the caller.
+        A query meets each block at most once for every ``SWEEP_TARGETS`` targets that it has.
         """
-        located = lookup(targets, self._blocks.toDF("other", "other_features", "home"), "other")
+        located = lookup(targets, self.vectors.selectExpr("id as other", "features as other_features"), "other")
+        sweeps = targets.groupBy("id").agg(F.ceil(F.count("*") / SWEEP_TARGETS).alias("n_sweeps")).where("n_sweeps > 1")
+        sweep = F.pmod(F.hash("other"), F.coalesce("n_sweeps", F.lit(1)))
         score = dot("features", "other_features", self.rank)
         lengths = F.sqrt(squared_length("features", self.rank) * squared_length("other_features", self.rank))
         slack = lengths * self.rank * ROUNDING
         target = F.struct((score - slack).alias("low"), (score + slack).alias("high"), "weight")
-        # Gathering a query's targets by their own block bounds the arrays of a heavy listener.
         probes = materialize(
-            located.withColumn("target", target)
-            .groupBy("id", "home")
+            lookup(located, sweeps, "id", "left")
+            .withColumns({"target": target, "sweep": sweep})
+            .groupBy("id", "sweep")
             .agg(
                 F.first("features").alias("features"),
                 F.collect_list("target").alias("targets"),
@@ -91,7 +97,7 @@ class VectorIndex:
                 F.sum("n_rows").alias("n_rows"),
             )
         )
-        counting = count_ahead, probes.select("id").schema.add("ahead", "double"), ("id", "home")
+        counting = count_ahead, probes.select("id").schema.add("ahead", "double"), ("id", "sweep")
         counts = self._score_first_block(probes, *counting)
         if not self.is_one_block:
             counts = counts.unionByName(self._tiles(self._further_blocks(probes)).score(*counting))

@@ -1,7 +1,5 @@
 """Approximate top-k: queries of similar direction share a shortlist and score nothing else."""
 
-from math import ceil
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +9,9 @@ from tastemill.operators.joins import lookup
 from tastemill.operators.ordering import first_per_group
 from tastemill.operators.search import VectorIndex, matching, merge_matches
 from tastemill.operators.tiles import Tiles
-from tastemill.runtime import deal_out, materialize
+from tastemill.runtime import materialize
 
+RECALL = 0.95
 PILOTS_PER_CELL = 32
 
 # Besides the mean recall, at most this share of the queries may miss more than a quarter of their list.
@@ -20,7 +19,7 @@ POORLY_SERVED_SHARE = 0.01
 
 
 def approximate_top_k(
-    queries: DataFrame, index: VectorIndex, k: int, recall: float = 0.96, seed: int = SEED
+    queries: DataFrame, index: VectorIndex, k: int, recall: float = RECALL, seed: int = SEED
 ) -> DataFrame:
     """Give each query ``k`` matches with their true scores, aiming at a mean ``recall``.
 
@@ -30,10 +29,10 @@ def approximate_top_k(
     met, whatever the shape of the data.
     """
     cells = DirectionCells(queries, index.rank, queries.count(), seed)
-    placed = materialize(deal_out(queries, "id").withColumn("cell", cells.home("features")))
+    placed = materialize(queries.withColumn("cell", cells.home("features")))
     pilots = materialize(_choose_pilots(placed, seed))
 
-    depth = k + ceil(k / 2)
+    depth = k
     votes = _count_votes(pilots, index, depth)
     while depth < index.n_rows and not _is_good_enough(votes, pilots, k, recall):
         depth *= 2

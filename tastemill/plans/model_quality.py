@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.defaults import LONG_LIST, REG
-from tastemill.operators.evaluation import error_summary
+from tastemill.operators.evaluation import Truth, error_summary
 from tastemill.operators.joins import fill_groups, keep_present
 from tastemill.operators.sampling import sample_exactly
 from tastemill.operators.trials import measure_ranking
@@ -28,14 +28,10 @@ def stored_model_ranking_metrics(
 ) -> DataFrame:
     """Measure the stored model's lists on validation and on test, and count the users it cannot serve."""
     tables = Tables(spark, data_dir)
-    model, held_out = stored_model(tables, model_dir), tables.splits(HELD_OUT_SPLITS)
-    validation, test = (
-        measure_ranking(model, held_out.where(F.col("split") == split), k).withColumn("split", F.lit(split))
-        for split in HELD_OUT_SPLITS
-    )
-    users = held_out.select("split", "user_id").distinct()
-    cold = model.unknown(users, USER).groupBy("split").agg(F.count("*").alias("n_cold_users"))
-    report = validation.union(test).join(cold, "split", "left").fillna(0, "n_cold_users")
+    model, truth = stored_model(tables, model_dir), Truth.prepare(tables.splits(HELD_OUT_SPLITS), "split")
+    cold = model.unknown(truth.users, USER).groupBy("split").agg(F.count("*").alias("n_cold_users"))
+    measured = measure_ranking(model, truth, k).join(cold, "split", "full")
+    report = fill_groups(measured, labels(spark, "split", HELD_OUT_SPLITS), ["n_users", "n_cold_users"])
     return report.select("split", "n_users", "n_cold_users", "mean_ap", "mean_precision", "mean_ndcg")
 
 
@@ -48,7 +44,7 @@ def approx_ranking_metrics(
     users = materialize(keep_present(model.users.select("user_id"), test, "user_id"))
     n_users = users.count()
     drawn = materialize(keep_present(test, sample_exactly(users, "user_id", sample_size, n_users), "user_id"))
-    estimates = measure_ranking(model, drawn, k).withColumnRenamed("n_users", "n_sampled")
+    estimates = measure_ranking(model, Truth.of(drawn), k).withColumnRenamed("n_users", "n_sampled")
     return estimates.select(F.lit(n_users).cast("long").alias("n_users"), "*")
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.defaults import LONG_LIST, SHORT_LIST
+from tastemill.defaults import LONG_LIST, REG, SHORT_LIST
+from tastemill.operators.explanations import recommend_with_reasons
 from tastemill.operators.neighbours import nearest_neighbours
 from tastemill.operators.popularity import fit_charts
 from tastemill.operators.search import one_row_per_match
-from tastemill.operators.shortlists import approximate_top_k
+from tastemill.operators.shortlists import RECALL, approximate_top_k
 from tastemill.runtime import materialize, output_folder
 from tastemill.sides import TRACK, USER
 from tastemill.sources.models import stored_model, stored_vectors
@@ -49,6 +50,14 @@ def recommend_with_fallback(
     return personal.withColumn("source", F.lit("model")).unionByName(popular.withColumnRenamed("baseline", "source"))
 
 
+def explain_recommendations(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = SHORT_LIST, reg: float = REG
+) -> DataFrame:
+    """Offer every listener unplayed tracks from their current history, each with the played track that led to it."""
+    tables = Tables(spark, data_dir)
+    return recommend_with_reasons(tables.plays("train"), *stored_vectors(tables, TRACK, model_dir), k, reg)
+
+
 def publish_recommendations(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LONG_LIST, output: str | None = None
 ) -> DataFrame:
@@ -78,7 +87,7 @@ def similar_tracks(
 
 
 def approx_recommend_all(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LONG_LIST, recall: float = 0.96
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, k: int = LONG_LIST, recall: float = RECALL
 ) -> DataFrame:
     """Give every user nearly their best tracks by scoring only a shortlist shared by similar users."""
     model = stored_model(Tables(spark, data_dir), model_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.defaults import DECIMALS, LONG_LIST, RANK, REG
 from tastemill.operators.als import AlsSettings, AlsTrainer, fit_als
+from tastemill.operators.evaluation import Truth
 from tastemill.operators.factor_model import one_row_per_component, one_row_per_entry
 from tastemill.operators.joins import keep_present, lookup
 from tastemill.operators.plays import count_logged_plays, pair_totals
@@ -15,8 +16,8 @@ from tastemill.operators.trials import RankingMetrics
 from tastemill.runtime import materialize, output_folder, run_concurrently, small_table
 from tastemill.sides import PAIR, TRACK, USER
 from tastemill.sources.models import ModelStore, stored_model, stored_vectors
+from tastemill.sources.outputs import replace_table
 from tastemill.sources.tables import Tables
-from tastemill.sources.versioned import VersionedTable
 
 
 def als_fit_factors(
@@ -44,13 +45,11 @@ def als_recommend_all_users(
 ) -> DataFrame:
     """Fit a factor model on all training plays and store every user's top tracks, played or not.
 
-    The stored table has one row per user, and a rerun replaces it as a whole.
+    They go to the plain Parquet table ``lists``, one row per user, which a rerun replaces as a whole.
     """
-    settings = AlsSettings(rank, reg)
-    model = fit_als(Tables(spark, data_dir).plays("train"), settings)
-    lists = VersionedTable(spark, output_folder(spark, output, "recommendations"))
-    lists.replace(model.recommend_lists(k), asdict(settings))
-    return one_row_per_entry(lists.read())
+    model = fit_als(Tables(spark, data_dir).plays("train"), AlsSettings(rank, reg))
+    folder = output_folder(spark, output, "recommendations")
+    return one_row_per_entry(replace_table(model.recommend_lists(k), folder, "lists"))
 
 
 def als_warm_start(spark: SparkSession, data_dir: str, *, model_dir: str | None = None, reg: float = REG) -> DataFrame:
@@ -145,7 +144,7 @@ def _challenge_current_model(
     challenged = store.current_version()
     with AlsTrainer(pairs) as trainer:
         current, new = store.load(challenged), trainer.fit(settings)
-    shared = materialize(keep_present(keep_present(validation, current.users, "user_id"), new.users, "user_id"))
+    shared = Truth.prepare(keep_present(keep_present(validation, current.users, "user_id"), new.users, "user_id"))
     before, after = run_concurrently(
         pairs.sparkSession, lambda model: RankingMetrics.of(model, shared, attempt["k"]), (current, new)
     )

@@ -1,10 +1,9 @@
 """The play feed with every play in it once."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tastemill.sides import PAIR
 from tastemill.sources.tables import Tables
@@ -16,11 +15,15 @@ def distinct_plays(tables: Tables, files_per_batch: int | None = None) -> DataFr
     There is no watermark: a redelivery looks exactly like a late play, and both may come at any time.
     """
     feed = tables.stream("play_log", files_per_batch).dropna(subset=PAIR)
-    return feed.mapInArrow(_drop_nearby_copies, feed.schema).dropDuplicates(["play_id"])
+    is_first = F.arrow_udf(_is_first_nearby, "boolean").asNondeterministic()
+    return feed.where(is_first("play_id")).dropDuplicates(["play_id"])
+
 
+def _is_first_nearby(play_ids: pa.Array) -> pa.Array:
+    """Thin out a storm of redeliveries, which Spark would send whole to the one task that holds its id.
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out a storm of redeliveries, which Spark would send whole to the one task that holds its id."""
-    for batch in batches:
-        _, firsts = np.unique(batch["play_id"], return_index=True)
-        yield batch.take(firsts)
+    A stream has no built-in way to drop copies before the shuffle. Only the ids leave the JVM for this.
+    """
+    is_first = np.zeros(len(play_ids), dtype=bool)
+    is_first[np.unique(play_ids, return_index=True)[1]] = True
+    return pa.array(is_first)

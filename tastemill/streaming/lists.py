@@ -84,13 +84,18 @@ def stream_recommendation_hits(
 
 
 def _match(lists: DataFrame, plays: DataFrame) -> DataFrame:
-    """Join on user, track and period; a play can only follow a list of its own period or the one before."""
-    entries = lists.select("*", F.posexplode("track_ids").alias("offset", "track_id")).drop("track_ids")
+    """Join a list's first entry of each track to the plays of its user in its own period or the next."""
+    has_no_repeats = F.size(F.array_distinct("track_ids")) == F.size("track_ids")
+    entries = (
+        lists.withColumn("has_no_repeats", has_no_repeats)
+        .select("*", F.posexplode("track_ids").alias("offset", "track_id"))
+        .withColumn("pos", F.col("offset") + 1)
+        .where("has_no_repeats or array_position(track_ids, track_id) = pos")
+    )
     reaching_back = plays.withColumn("period", F.explode(F.array("period", F.col("period") - 1)))
     delay = F.unix_micros("played_at") - F.unix_micros("served_at")
     return (
         entries.join(reaching_back, [*PAIR, "period"])
         .where((delay >= 0) & (delay < CREDIT_SECONDS * 1_000_000))
-        .groupBy("list_id", "play_id", "recommender", "track_id")
-        .agg((F.min("offset") + 1).alias("pos"))
+        .select("list_id", "play_id", "recommender", "track_id", "pos")
     )

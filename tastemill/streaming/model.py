@@ -1,19 +1,20 @@
 """Streams that apply the stored model to arriving plays."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tastemill.defaults import REG, SHORT_LIST
-from tastemill.operators.factor_model import FactorModel, one_row_per_entry
-from tastemill.operators.joins import key_set, lookup
-from tastemill.operators.plays import pair_totals
+from tastemill.operators.factor_model import one_row_per_entry
+from tastemill.operators.joins import key_set
+from tastemill.operators.sampling import fingerprint
 from tastemill.runtime import output_folder
-from tastemill.sides import PAIR, SIDES
+from tastemill.sides import PAIR
 from tastemill.sources.models import stored_model
 from tastemill.sources.tables import Tables
 from tastemill.sources.versioned import MergeRule
 from tastemill.streaming.batches import BatchTable, LatestTable, process_batches
 from tastemill.streaming.feed import distinct_plays
+from tastemill.streaming.keyed import KeyedRows
+from tastemill.streaming.online_model import OnlineModel
 
 
 def stream_score_plays(
@@ -53,18 +54,28 @@ def stream_refresh_recommendations(
     """Keep each active listener's recommendations free of what they have played, in train or since.
 
     Only the set of played pairs matters, which a redelivery cannot change, so the stream needs no state.
+    The first run lays the histories and the user vectors out by user, and a batch reads only its own buckets.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "live-recommendations")
     model, train = stored_model(tables, model_dir), tables.plays("train").select(PAIR)
-    played = BatchTable(spark, f"{folder}/played", merge=MergeRule.distinct(PAIR))
+    played = BatchTable(
+        spark,
+        f"{folder}/played",
+        "bucket int, user_id string, track_id string",
+        MergeRule.distinct(["bucket", *PAIR]),
+        sort_by="bucket",
+    )
+    histories = KeyedRows(spark, f"{folder}/start/played", "user_id", train.distinct, played)
+    users = KeyedRows(spark, f"{folder}/start/users-{fingerprint(model.users)}", "user_id", lambda: model.users)
     lists = LatestTable(
         spark, f"{folder}/result", key="user_id string", values="track_ids array<string>, scores array<double>"
     )
 
     def handle(pairs: DataFrame, batch_id: int) -> None:
-        played.apply(batch_id, pairs)
-        history = train.unionByName(played.read(merged=False))
-        lists.apply(batch_id, model.recommend_lists(k, users=pairs, exclude=history))
+        listeners = key_set(pairs, "user_id")
+        history = histories.before(batch_id, listeners).unionByName(pairs)
+        histories.apply(batch_id, pairs)
+        lists.apply(batch_id, model.lists_for(users.before(batch_id, listeners), k, exclude=history))
 
     process_batches(tables.stream("play_log", files_per_batch).select(PAIR).dropna(), folder, handle, every)
     return one_row_per_entry(lists.read())
@@ -86,35 +97,10 @@ def stream_online_factor_updates(
     logged plays together, and then the tracks that were played. New ids get a vector as soon as they
     meet an id that has one. The result is the whole model as ``side``, ``id`` and ``features``, with
     the ``batch_id`` of each vector's last update, or null if it is still the stored one.
+    An output folder stays with the model and the training plays that it was started with.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "live-factors")
-    stored, train = stored_model(tables, model_dir), tables.plays("train")
-    logged = BatchTable(spark, f"{folder}/counts", merge=MergeRule.summing(PAIR, "count"))
-    updates = LatestTable(spark, f"{folder}/result", key="side string, id string", values="features array<float>")
-
-    def handle(plays: DataFrame, batch_id: int) -> None:
-        logged.apply(batch_id, plays.select(*PAIR, F.lit(1).alias("count")))
-        if not updates.has(batch_id):
-            history = train.unionByName(logged.read(merged=False))
-            solved = _solve_active_ids(stored, updates.read(), history, plays, reg)
-            updates.apply(batch_id, solved.withColumn("batch_id", F.lit(batch_id).cast("long")))
-
-    process_batches(distinct_plays(tables, files_per_batch), folder, handle, every)
-    updated = updates.read()
-    untouched = stored.to_table().drop("code").join(updated, ["side", "id"], "left_anti")
-    return updated.unionByName(untouched, allowMissingColumns=True)
-
-
-def _solve_active_ids(
-    model: FactorModel, changes: DataFrame, history: DataFrame, active: DataFrame, reg: float
-) -> DataFrame:
-    """Solve the active users against the model with its earlier ``changes``, then the active tracks."""
-    solved = []
-    for side in SIDES:
-        model = model.with_vectors(changes)
-        own_history = lookup(history, key_set(active, side.id), side.id, "left_semi")
-        changes = model.fold_in(pair_totals(own_history), side, reg).select(
-            F.lit(side.name).alias("side"), F.col(side.id).alias("id"), F.col("features").cast("array<float>")
-        )
-        solved.append(changes)
-    return DataFrame.unionByName(*solved)
+    feed = distinct_plays(tables, files_per_batch)
+    model = OnlineModel(stored_model(tables, model_dir), tables.plays("train"), folder, reg)
+    process_batches(feed, folder, model.learn, every)
+    return model.to_table()

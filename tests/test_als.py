@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
 
-from tastemill.operators import als, joins, least_squares
+from tastemill.operators import joins, least_squares
 from tastemill.operators.als import AlsSettings, AlsTrainer, fit_als
 from tastemill.operators.factor_model import FactorModel
-from tastemill.plans import training
+from tastemill.plans import serving, training
 from tastemill.sides import TRACK, USER
 from tests import brute_force
 from tests.support import assert_same_rows, check_each, plays_frame, record_calls, rows_of, vectors_of
@@ -20,7 +20,6 @@ from tests.support import assert_same_rows, check_each, plays_frame, record_call
 def solver(request, monkeypatch):
     """Run a test as it is, and again with limits so low that the data counts as large and skewed."""
     if request.param == "hot ids":
-        monkeypatch.setattr(als, "SPARK_ML_MAX_RANK", 0)
         monkeypatch.setattr(least_squares, "SLICE_PAIRS", 12)
         monkeypatch.setattr(least_squares, "BLOCK_BYTES", 8000)
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
@@ -70,18 +69,20 @@ def test_degenerate_plays_still_give_a_model(spark, solver):
     check_each(spark, check, [[], [("u", "t", 3)], nothing_positive, fewer_ids_than_the_rank])
 
 
-@pytest.mark.parametrize(("share", "n_spark_ml_fits"), [(1000, 1), (3, 0)])
-def test_a_hot_id_is_kept_away_from_spark_ml(spark, monkeypatch, share, n_spark_ml_fits):
-    monkeypatch.setattr(als, "HARMLESS_ID_ROWS", 100)
-    monkeypatch.setattr(als, "SPARK_ML_BLOCK_ROWS", 1000)
-    fits = record_calls(monkeypatch, ALS, "fit")
-    plays = spark.range(9000).selectExpr(
-        f"if(id % {share} = 0, 'guest', string(id % 500)) user_id", "string(id % 301) track_id", "1L count"
-    )
+def test_one_seed_gives_one_model_whatever_the_blocks_slices_and_transport(spark, odd_dir, monkeypatch):
+    plays = plays_frame(spark, brute_force.plays(odd_dir, "train"))
 
-    fit_als(plays, AlsSettings(iterations=1))
+    def fit(n_blocks, slice_pairs, broadcast_bytes):
+        monkeypatch.setattr(least_squares, "block_count", lambda *_: n_blocks)
+        monkeypatch.setattr(least_squares, "SLICE_PAIRS", slice_pairs)
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+        model = fit_als(plays, AlsSettings(iterations=2))
+        return [row for side in (USER, TRACK) for row in components(vectors_of(model.vectors(side)), side.name)]
 
-    assert len(fits) == n_spark_ml_fits
+    expected = fit(1, 10**6, 10**9)
+
+    assert_same_rows(fit(13, 30, 10**9), expected, 1e-5)
+    assert_same_rows(fit(4, 7, 0), expected, 1e-5)
 
 
 def test_planted_tastes_are_recovered(spark, solver):
@@ -161,8 +162,27 @@ def test_new_tracks_are_folded_in_from_their_listeners(spark, odd_dir, solver):
     assert_same_rows(rows_of(training.fold_in_new_tracks(spark, odd_dir)), expected)
 
 
-def test_loss_during_a_fit_equals_the_loss_of_the_fitted_model(spark, odd_dir, solver, monkeypatch):
-    monkeypatch.setattr(als, "SPARK_ML_MAX_RANK", 0)
+def test_each_recommendation_names_the_played_track_that_adds_most(spark, odd_dir, solver):
+    tracks = brute_force.stored_vectors(odd_dir, "track")
+    rows, expected = [row for row in brute_force.plays(odd_dir, "train") if row[1] in tracks], []
+    for user, (left, _) in brute_force.systems(rows, tracks).items():
+        played, targets = [row for row in rows if row[0] == user], Counter()
+        for _, track, count in played:
+            targets += {track: (1 + count) * (count > 0)}
+        pulls = {track: np.linalg.solve(left, tracks[track]) * target for track, target in targets.items()}
+        offers = []
+        for track in tracks.keys() - {row[1] for row in played} if pulls else ():
+            parts = {cause: float(tracks[track] @ pull) for cause, pull in sorted(pulls.items())}
+            cause = max(parts, key=lambda name: round(parts[name], 9))
+            offers.append((track, round(sum(parts.values()), 9), cause, round(parts[cause], 9)))
+        best = sorted(offers, key=lambda offer: (-offer[1], offer[0]))[:10]
+        expected += [(user, pos, *offer) for pos, offer in enumerate(best, 1)]
+
+    assert expected
+    assert_same_rows(rows_of(serving.explain_recommendations(spark, odd_dir)), expected)
+
+
+def test_loss_during_a_fit_equals_the_loss_of_the_fitted_model(spark, odd_dir, solver):
     plays = plays_frame(spark, brute_force.plays(odd_dir, "train"))
     with AlsTrainer(plays) as trainer:
         _, second_loss = islice(trainer.losses(), 2)

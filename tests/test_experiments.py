@@ -1,19 +1,20 @@
 """The fitting jobs, measured by held-out accuracy and by how they resume after a stop."""
 
+import hashlib
 import logging
 import math
 import random
+from datetime import timedelta
 from itertools import product
 
 import pytest
 
-from tastemill.operators.als import AlsTrainer
+from tastemill.operators.als import AlsTrainer, fit_als
 from tastemill.plans import serving, training, tuning
 from tastemill.sides import TRACK, USER
 from tastemill.sources.models import ModelStore
-from tastemill.sources.versioned import VersionedTable
 from tests import brute_force, datasets
-from tests.support import Stopped, assert_same_rows, record_calls, rows_of, stop_at_call, vectors_of
+from tests.support import Stopped, assert_same_rows, plays_frame, record_calls, rows_of, stop_at_call, vectors_of
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +50,50 @@ def test_grid_search_reports_every_setting_and_beats_popularity(spark, medium_di
     assert sum("mean_ndcg" in message for message in caplog.messages) == 16
 
 
+def test_a_search_has_done_with_validation_before_its_first_fit(spark, tmp_path, monkeypatch):
+    data_dir, fit = datasets.write(tmp_path, datasets.odd_tables()), AlsTrainer.fit
+    measured = brute_force.tracks_by_user(brute_force.plays(data_dir, "validation")).keys()
+
+    def spoil_validation_and_fit(*arguments):
+        (tmp_path / "plays_validation.parquet").write_bytes(b"")
+        model = fit(*arguments)
+        assert vectors_of(model.vectors(USER)).keys() <= measured
+        return model
+
+    monkeypatch.setattr(AlsTrainer, "fit", spoil_validation_and_fit)
+
+    assert [row.n_users > 0 for row in tuning.als_grid_search(spark, data_dir, ranks=(2,)).collect()] == [True] * 4
+
+
+def test_each_fold_is_measured_by_a_model_that_never_saw_it(spark, odd_dir):
+    folds = [[] for _ in range(5)]
+    for row in brute_force.plays(odd_dir, "train"):
+        folds[int(hashlib.md5(f"fold125|{row[0]}|{row[1]}".encode()).hexdigest()[:8], 16) % 5].append(row)
+
+    result = tuning.als_cross_validation(spark, odd_dir, k=20).collect()
+
+    assert [row[:2] for row in result] == [(at, sum(map(len, folds)) - len(fold)) for at, fold in enumerate(folds)]
+    expected = brute_force.user_metrics(lists_of(fit_als(plays_frame(spark, sum(folds[:4], []))), 20), folds[4], 20)
+    assert result[4][2:] == pytest.approx((len(expected), *expected.mean(axis=0)))
+
+
+def test_the_backtest_refits_on_earlier_weeks_only(spark, odd_dir):
+    train, weeks = brute_force.plays(odd_dir, "train"), {}
+    for _, user, track, _, received_at in set(datasets.read(odd_dir, "play_log")):
+        if None not in (user, track):
+            weeks.setdefault(received_at.date() - timedelta(received_at.weekday()), []).append((user, track, 1))
+    starts, plays = zip(*sorted(weeks.items()), strict=True)
+
+    result = tuning.retraining_backtest(spark, odd_dir).collect()
+
+    assert [row[:2] for row in result] == [(start, sum(map(len, plays[:at]))) for at, start in enumerate(starts)]
+    added = brute_force.pair_totals(sum(plays[:-1], []))
+    frozen, refit = (lists_of(fit_als(plays_frame(spark, rows))) for rows in (train, train + added))
+    known = [row for row in plays[-1] if row[0] in frozen]
+    expected = [brute_force.mean_ndcg(lists, known) for lists in (frozen, refit)]
+    assert result[-1][2:] == pytest.approx((len(brute_force.tracks_by_user(known)), *expected))
+
+
 @pytest.mark.parametrize(
     ("job", "split", "rank"), [(tuning.als_validate_ranking, "validation", 10), (tuning.als_test_evaluation, "test", 8)]
 )
@@ -139,7 +184,7 @@ def test_a_rerun_replaces_all_stored_lists(spark, odd_dir, tmp_path):
     for k in (5, 2):
         training.als_recommend_all_users(spark, odd_dir, k=k, output=str(tmp_path))
 
-    stored = VersionedTable(spark, str(tmp_path)).read().selectExpr("user_id", "size(track_ids)")
+    stored = spark.read.parquet(f"{tmp_path}/lists").selectExpr("user_id", "size(track_ids)")
 
     users = brute_force.tracks_by_user(brute_force.plays(odd_dir, "train"))
     assert_same_rows(rows_of(stored), [(user, 2) for user in users])

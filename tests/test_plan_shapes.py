@@ -43,6 +43,13 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, pl
         assert not is_split(rows.join(means, "key"))
 
 
+def test_lookup_matches_keys_of_different_types_and_keeps_every_column(spark):
+    rows = spark.range(5).selectExpr("int(id) key", "'mine' _key_hash")
+    table = spark.range(-2, 9).selectExpr("id key", "id * id square")
+
+    assert sorted(lookup(rows, table, "key").collect()) == [(key, "mine", key * key) for key in range(5)]
+
+
 def test_a_table_is_broadcast_by_its_bytes_not_its_rows(spark, plan_of, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 20_000)
 
@@ -70,7 +77,7 @@ def test_a_hot_history_is_spread_evenly_and_stays_in_place(spark, plan_of, monke
     histories.close()
     assert max(loads) < 1.3 * sum(loads) / len(loads)
     above_the_cache = plan_of(*saved[0]).split("InMemoryTableScan")[0]
-    assert "FlatMapCoGroups" in above_the_cache and "Exchange" not in above_the_cache
+    assert ("FlatMapCoGroups" if n_bytes else "MapInArrow") in above_the_cache and "Exchange" not in above_the_cache
 
 
 def test_scoring_uses_every_core_even_right_after_a_join_on_the_user(spark, odd_dir):
@@ -79,6 +86,10 @@ def test_scoring_uses_every_core_even_right_after_a_join_on_the_user(spark, odd_
         assert all_jobs()["recommend_unplayed"](spark, odd_dir).rdd.getNumPartitions() == cores
 
 
+def test_the_users_of_both_splits_are_scored_in_one_pass(spark, odd_dir, plan_of):
+    assert plan_of(all_jobs()["stored_model_ranking_metrics"](spark, odd_dir)).count("MapInArrow") == 1
+
+
 def test_null_filters_reach_parquet(spark, odd_dir, plan_of):
     pushed = re.search(r"PushedFilters: \[(.*?)\]", plan_of(Tables(spark, odd_dir).plays("train")))
     assert pushed[1] == "IsNotNull(user_id), IsNotNull(track_id), IsNotNull(count)"

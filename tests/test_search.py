@@ -13,6 +13,7 @@ from tastemill.functions.scoring import Block, best_matches
 from tastemill.operators import cells, search, tiles
 from tastemill.operators.search import VectorIndex
 from tastemill.plans import model_quality, serving
+from tastemill.runtime import small_table
 from tests import brute_force
 from tests.support import assert_matches_sql, check_each, record_calls, rows_of, vectors_frame
 
@@ -50,6 +51,29 @@ def test_queries_do_not_travel_to_blocks_of_short_vectors(spark, tiny_blocks, mo
     assert visits.count() < 0.2 * len(queries) * len(candidates) / index.block_rows
 
 
+@pytest.mark.parametrize("sweep_targets", [search.SWEEP_TARGETS, 40])
+def test_percentiles_take_a_query_to_each_block_once_per_sweep(spark, tiny_blocks, monkeypatch, sweep_targets):
+    monkeypatch.setattr(search, "SWEEP_TARGETS", sweep_targets)
+    rng = np.random.default_rng(4)
+    matrix = np.vstack([rng.normal(size=(190, 4)), np.zeros((5, 4)), np.ones((5, 4))])
+    queries = {"guest": rng.normal(size=4), "zero": np.zeros(4)} | {f"q{at}": rng.normal(size=4) for at in range(8)}
+    wanted = {name: rng.choice(200, 200 if name == "guest" else 25, replace=False) for name in queries}
+    rows = [(name, queries[name], f"c{at}", 1.0 + at, 1) for name in queries for at in wanted[name]]
+    targets = small_table(spark, rows, "id string, features array<double>, other string, weight double, n_rows long")
+    tilings = record_calls(monkeypatch, VectorIndex, "_tiles")
+
+    index = VectorIndex(vectors_frame(spark, {f"c{at}": vector for at, vector in enumerate(matrix)}), rank=4)
+    shares = dict(rows_of(index.share_ahead(targets).select("id", "share")))
+
+    for name, query in queries.items():
+        scores = (matrix * query).sum(axis=1)
+        ahead = [np.mean(scores > scores[at]) + np.mean(scores == scores[at]) / 2 for at in wanted[name]]
+        assert shares[name] == pytest.approx(np.average(ahead, weights=1.0 + wanted[name]))
+    [(_, visits)] = tilings
+    n_sweeps = sum(math.ceil(len(own) / sweep_targets) for own in wanted.values())
+    assert 0 < visits.count() <= n_sweeps * (math.ceil(200 / index.block_rows) - 1)
+
+
 @settings(max_examples=60, deadline=None)
 @given(
     seed=st.integers(0, 1000),

@@ -18,12 +18,14 @@ from tastemill.sources import versioned
 from tastemill.sources.journal import Journal
 from tastemill.sources.tables import Tables
 from tastemill.sql_texts import sql_texts
+from tastemill.streaming import keyed
+from tastemill.streaming import model as model_streams
 from tastemill.streaming.batches import STATE_SETTINGS, process_batches
 from tastemill.streaming.feed import distinct_plays
-from tastemill.streaming.model import stream_online_factor_updates
+from tastemill.streaming.model import stream_online_factor_updates, stream_refresh_recommendations
 from tastemill.streaming.plays import stream_play_counts
 from tests import brute_force, datasets
-from tests.support import Stopped, assert_matches_sql, check_each, plays_frame, vectors_of
+from tests.support import Stopped, assert_matches_sql, bytes_moved, check_each, plays_frame, vectors_of
 
 FEEDS = ("play_log", "served_lists")
 
@@ -78,6 +80,7 @@ def run_with_stops(spark, tmp_path, monkeypatch):
 
     monkeypatch.setattr(Journal, "append", append_and_stop)
     monkeypatch.setattr(versioned, "FAN_IN", 2)
+    monkeypatch.setattr(keyed, "BUCKET_ROWS", 50)
     return run_job
 
 
@@ -136,6 +139,28 @@ def test_online_updates_gain_most_of_what_retraining_gains(spark, medium_dir):
     assert all(old.keys() < new.keys() for old, new in zip(stored, updated, strict=True))
 
 
+@pytest.mark.parametrize("job", [stream_online_factor_updates, stream_refresh_recommendations])
+def test_a_small_batch_costs_no_more_when_other_listeners_are_added(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(keyed, "BUCKET_ROWS", 500)
+    rng, costs = np.random.default_rng(1), []
+
+    def process_and_measure(*arguments):
+        costs.append(bytes_moved(spark, lambda: process_batches(*arguments)))
+
+    monkeypatch.setattr(model_streams, "process_batches", process_and_measure)
+    for n_users in (1500, 9000):
+        tables = {
+            "plays_train": [(f"u{user}", f"t{user % 3}", 1) for user in range(n_users)],
+            "play_log": [(1, "u0", "t1", None, datasets.START)],
+            "user_factors": [(f"u{user}", user, rng.normal(size=8)) for user in range(n_users)],
+            "track_factors": [(f"t{track}", track, rng.normal(size=8)) for track in range(20)],
+        }
+        job(spark, datasets.write(tmp_path / str(n_users), tables))
+
+    (few_read, few_written), (many_read, many_written) = costs
+    assert 0 < many_read < 1.5 * few_read and 0 < many_written < 1.5 * few_written
+
+
 def test_batches_run_adaptively_and_leave_the_session_as_it_was(spark, odd_dir, tmp_path):
     seen = []
 
