@@ -11,6 +11,7 @@ from tastemill.plans import (
     coding,
     list_quality,
     model_quality,
+    own_tables,
     preparation,
     profiling,
     serving,
@@ -19,7 +20,18 @@ from tastemill.plans import (
 )
 from tastemill.streaming import lists, model, plays
 
-BATCH_MODULES = (preparation, profiling, coding, baselines, tuning, training, serving, model_quality, list_quality)
+BATCH_MODULES = (
+    preparation,
+    profiling,
+    coding,
+    baselines,
+    tuning,
+    training,
+    own_tables,
+    serving,
+    model_quality,
+    list_quality,
+)
 STREAMING_MODULES = (plays, lists, model)
 
 
