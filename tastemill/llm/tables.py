@@ -2,17 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.sources.tables import conform
+from tastemill.sources.schemas import conform
 
+# The columns whose types are fixed. A document's source and a benchmark's item_id may be of any type.
 SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "documents": "doc_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
-    "benchmark": "item_id bigint, text string",
+    "benchmark": "text string",
     "labels": "doc_id bigint, quality int",
 }
+TEXT_TABLES = ("documents", "pages")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Return the declared columns of ``<name>.parquet``, a file or a folder, after checking their types."""
+    """Return all columns of ``<name>.parquet``, a file or a folder, after checking those that it must have."""
     path = f"{str(data_dir).rstrip('/')}/{name}.parquet"
-    return conform(spark.read.parquet(path), SCHEMAS[name], path)
+    table = spark.read.parquet(path)
+    conform(table, SCHEMAS[name], path)
+    return _spread(table) if name in TEXT_TABLES else table
+
+
+def _spread(table: DataFrame) -> DataFrame:
+    """Deal out a single small file, whose texts would else all be worked on by one core."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    is_one_small_file = len(table._jdf.inputFiles()) == 1 and table.rdd.getNumPartitions() <= cores
+    return table.repartition(cores) if is_one_small_file else table

@@ -91,4 +91,4 @@ def test_job_equals_brute_force_in_one_pass_within_the_jvm(spark, medium_dir, ca
 
     assert_same_rows(rows_of(result.drop("spans")), expected)
     result.explain()
-    assert not re.search("Python|Arrow|Pandas|Exchange", capsys.readouterr().out)
+    assert not re.search("Python|Arrow|Pandas|hashpartitioning", capsys.readouterr().out)
