@@ -29,8 +29,8 @@ FURNITURE_NAMES = frozenset(
     " newsletter notice pagination popup promo recommended related replies reply share sharing side sidebar signup"
     " social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-# Words by which a name describes the layout around an element, as in "has-sidebar", and not the element.
-LAYOUT_NAMES = frozenset({"has", "no", "with", "without", "layout"})
+# Words by which a name tells of a layout or a topic, as in "has-sidebar" or "tag-ads", and not of the element.
+LAYOUT_NAMES = frozenset({"category", "has", "layout", "no", "tag", "with", "without"})
 
 
 class Path(NamedTuple):

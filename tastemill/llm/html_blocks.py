@@ -24,6 +24,7 @@ IMPLIED_ENDS |= dict.fromkeys(("td", "th"), {"td", "th"}) | dict.fromkeys(HEADIN
 
 NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -39,7 +40,7 @@ class Element:
         self.names = tuple(map(str.lower, NAME_WORD.findall(naming))) if naming else ()
         self.parent = parent
         self.depth = parent.depth + 1 if parent else 0
-        self.block = parent.block if parent and tag not in BLOCK_TAGS else self
+        self.block = parent.block if parent and tag not in BLOCK_TAGS and tag not in UNSEEN_TAGS else self
         self.unseen = bool(parent and parent.unseen or hidden) or tag in UNSEEN_TAGS
 
 
@@ -54,8 +55,8 @@ class Block(NamedTuple):
 def split_blocks(html: str) -> list[Block]:
     """Return a page's blocks in order, references decoded and white space collapsed. Any text is accepted."""
     splitter = _Splitter()
-    # Older versions of the standard parser give up on marked sections that they do not know.
-    splitter.feed(html.replace("<![", "<! ["))
+    # The standard parser gives up on references of thousands of digits, and in some versions on marked sections.
+    splitter.feed(LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
     splitter.close()
     splitter.end_block()
     return splitter.blocks

@@ -43,7 +43,9 @@ def filter_urls(spark: SparkSession, data_dir: str, *, rules: str | None = None)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
-def extract_page_texts(spark: SparkSession, data_dir: str, *, sampled_pages: int = main_text.SAMPLED_PAGES) -> DataFrame:
+def extract_page_texts(
+    spark: SparkSession, data_dir: str, *, sampled_pages: int = main_text.SAMPLED_PAGES
+) -> DataFrame:
     """Extract every page's article without menus, adverts, comments and markup."""
     pages = read_table(spark, data_dir, "pages")
     extracted = main_text.extract_main_text(pages, main_text.fit_block_labeller(pages, sampled_pages))

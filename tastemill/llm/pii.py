@@ -204,7 +204,8 @@ def _recognize(text: Column, recognizer: Recognizer, order: int) -> Column:
         described = let(F.split(text, recognizer.pattern), lambda gaps: describe(matches, gaps))
         return F.when(F.array_size(matches) > 0, described).otherwise(F.array())
 
-    return let(F.when(text.contains(recognizer.marker), F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)), place)
+    proposed = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
+    return let(F.when(text.contains(recognizer.marker), proposed), place)
 
 
 def _mentions(nearby: Column, words: str) -> Column:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.runtime import hadoop_path
 from tastemill.sources.schemas import conform
 
 # The columns whose types are fixed. A document's source and a benchmark's item_id may be of any type.
@@ -11,7 +12,10 @@ SCHEMAS = {
     "benchmark": "text string",
     "labels": "doc_id bigint, quality int",
 }
+
+# A single file of up to one row group would be worked on by one core, so its texts are dealt out first.
 TEXT_TABLES = ("documents", "pages")
+ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,11 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = f"{str(data_dir).rstrip('/')}/{name}.parquet"
     table = spark.read.parquet(path)
     conform(table, SCHEMAS[name], path)
-    return _spread(table) if name in TEXT_TABLES else table
-
-
-def _spread(table: DataFrame) -> DataFrame:
-    """Deal out a single small file, whose texts would else all be worked on by one core."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    is_one_small_file = len(table._jdf.inputFiles()) == 1 and table.rdd.getNumPartitions() <= cores
-    return table.repartition(cores) if is_one_small_file else table
+    files, location = hadoop_path(spark, path)
+    if name in TEXT_TABLES and files.isFile(location) and files.getFileStatus(location).getLen() <= ROW_GROUP_BYTES:
+        return table.repartition(spark.sparkContext.defaultParallelism)
+    return table

@@ -30,13 +30,14 @@ LINKS = "<ul><li><a href='/'>Start</a><li><a href='/nature'>Nature</a><li><a hre
 REMARK = "<p>I saw one of them last spring near the old weir, and nobody in the family would believe me.</p>"
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Valley Post</h1><nav>{LINKS}</nav></header><main><article>{STORY}</article>
-        <section id="comments"><h2>Readers write</h2><article>{REMARK}</article><article>{REMARK * 9}</article></section>
-        </main><aside><h3>More</h3>{REMARK}</aside><footer><p>Made in the valley since 1921.</p></footer>""",
+        <section id="comments"><h2>Readers write</h2><article>{REMARK}</article><article>{REMARK * 9}</article>
+        </section></main><aside><h3>More</h3>{REMARK}</aside><footer><p>Made in the valley since 1921.</p></footer>""",
     "class names": f"""<div class="page has-sidebar"><div id="cookieBanner"><p>This site stores cookies.</p></div>
         <div class="main-menu">{LINKS}</div><div class="post-body">{STORY}</div><div class="comment">{REMARK}</div>
         <div id="sidebar">{REMARK}</div><div class="site_footer">Made in the valley.</div></div>""",
-    "furniture inside the article": f"""<article><div class="share">{LINKS}</div>{STORY}<div class="ad-slot">{REMARK}</div>
-        <form><p>Get our letter every week.</p><input></form><footer>Filed under nature.</footer></article>""",
+    "furniture inside the article": f"""<article><div class="share">{LINKS}</div>{STORY}
+        <div class="ad-slot">{REMARK}</div><form><p>Get our letter every week.</p><input></form>
+        <footer>Filed under nature.</footer></article>""",
     "title in a header": f"<nav>{LINKS}</nav><article><header>{STORY.replace('</h1>', '</h1></header>')}</article>",
     "no marks": f"""<div class="a1">{LINKS}</div><div class="b2"><div class="c3">{STORY}</div><div>{LINKS}</div></div>
         <div class="d4">© 2019 Valley Post. All rights reserved.</div>""",
@@ -60,9 +61,10 @@ def labeller(spark):
         ("<p hidden>a<p style='Display: none'>b<p title='>'>c<![odd[ d ]]><p> &#32;", ["c"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
         ("<p>AT&T", ["AT&T"]),
+        (f"&#{'9' * 5000};&#{'0' * 5000}65;<p>a<noscript><p>b</p></noscript>", ["\ufffdA", "a"]),
         ("", []),
     ],
-    ids=["text", "unseen", "unclosed", "hidden", "deep", "cut off", "empty"],
+    ids=["text", "unseen", "unclosed", "hidden", "deep", "cut off", "hostile", "empty"],
 )
 def test_blocks_worked_out_by_hand(markup, texts):
     assert [block.text for block in split_blocks(markup)] == texts

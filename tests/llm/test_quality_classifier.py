@@ -92,6 +92,6 @@ def test_job_is_accurate_on_held_out_rows_and_never_reads_their_labels(spark, me
     assert all(row[1:] == (is_held_out(row[0]), row[2], int(row[2] >= 0.3)) for row in result)
     predicted = {doc_id: verdict for doc_id, _, _, verdict in result}
     for label in (0, 1):
-        right = [predicted[doc_id] == label for doc_id, quality, _ in labels if is_held_out(doc_id) and quality == label]
-        assert np.mean(right) >= 0.9
+        unseen = [doc_id for doc_id, quality, _ in labels if is_held_out(doc_id) and quality == label]
+        assert np.mean([predicted[doc_id] == label for doc_id in unseen]) >= 0.9
     assert_same_rows(rows_of(jobs.classify_quality(spark, corpus.write(tmp_path, tables))), result)
