@@ -83,10 +83,10 @@ class Charts:
         if exclude is None:
             marks = marks.where(F.col("place") < k)
         else:
-            requested = key_set(users, "user_id")
-            pairs = materialize(lookup(exclude.select(PAIR), requested, "user_id", "left_semi").distinct())
+            relevant = lookup(exclude.select(PAIR), key_set(users, "user_id"), "user_id", "left_semi")
+            pairs = materialize(relevant.distinct())
             # A list cannot reach further down the chart than k plus the user's number of excluded tracks.
-            counts = requested.join(pairs.groupBy("user_id").count(), "user_id", "left")
+            counts = users.select("user_id").distinct().join(pairs.groupBy("user_id").count(), "user_id", "left")
             reaches = counts.select("user_id", (k + F.coalesce("count", F.lit(0))).alias("reach"))
             played = lookup(pairs, self.places, "track_id").select(*wanted.columns, F.lit(True).alias("is_played"))
             marks = lookup(marks.unionByName(played), reaches, "user_id").where(F.col("place") < F.col("reach"))

@@ -6,7 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, lookup
 from tastemill.sources.versioned import VersionedTable
 from tastemill.streaming.batches import BatchTable
 
@@ -42,11 +42,13 @@ class KeyedRows:
 
     def before(self, batch_id: int, keys: DataFrame) -> DataFrame:
         """Return the merged rows of the distinct ``keys`` as they were before a batch, also in its replay."""
-        wanted = keys.toDF(self.key)
-        buckets = [str(bucket) for (bucket,) in self._bucketed(wanted).select("bucket").distinct().collect()]
+        key_bytes = F.sum(F.octet_length(self.key) + ROW_OVERHEAD_BYTES)
+        buckets = dict(self._bucketed(keys.toDF(self.key)).groupBy("bucket").agg(key_bytes).collect())
+        wanted = broadcast_if_small(keys.toDF(self.key), sum(buckets.values()))
+        is_nearby = f"bucket in ({', '.join(map(str, buckets)) or 'null'})"
 
         def own(rows: DataFrame) -> DataFrame:
-            return lookup(rows.where(f"bucket in ({', '.join(buckets or ['null'])})"), wanted, self.key, "left_semi")
+            return lookup(rows.where(is_nearby), wanted, self.key, "left_semi")
 
         if self.changes is None:
             return own(self.start).drop("bucket")

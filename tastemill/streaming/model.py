@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.defaults import REG, SHORT_LIST
 from tastemill.operators.factor_model import one_row_per_entry
-from tastemill.operators.joins import key_set
 from tastemill.operators.sampling import fingerprint
 from tastemill.runtime import output_folder
 from tastemill.sides import PAIR
@@ -72,7 +71,7 @@ def stream_refresh_recommendations(
     )
 
     def handle(pairs: DataFrame, batch_id: int) -> None:
-        listeners = key_set(pairs, "user_id")
+        listeners = pairs.select("user_id").distinct()
         history = histories.before(batch_id, listeners).unionByName(pairs)
         histories.apply(batch_id, pairs)
         lists.apply(batch_id, model.lists_for(users.before(batch_id, listeners), k, exclude=history))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.factor_model import FactorModel
-from tastemill.operators.joins import key_set, lookup, measure_bytes
+from tastemill.operators.joins import lookup, measure_bytes
 from tastemill.operators.least_squares import Histories, add_up, gather_evidence, gram_matrix, solve_sums
 from tastemill.operators.plays import pair_totals
 from tastemill.runtime import materialize, run_concurrently
@@ -61,11 +61,11 @@ class OnlineModel:
         """Solve the users of a batch of single plays again, and then its tracks. A replay changes nothing."""
         if self._vectors.changes.has(batch_id):
             return
-        listeners, played = (key_set(plays, side.id) for side in SIDES)
+        listeners, played = (plays.select(side.id).distinct() for side in SIDES)
         old_counts = materialize(self._counts.before(batch_id, listeners))
         added = plays.select(*PAIR, F.lit(1).alias("count"))
         new_counts = materialize(pair_totals(old_counts.unionByName(added)))
-        touched = key_set(new_counts, TRACK.id)
+        touched = new_counts.select(TRACK.id).distinct()
         old = materialize(self._vectors.before(batch_id, listeners.union(touched).distinct()))
         old_users, old_tracks = (_of_side(old, side) for side in SIDES)
         user_gram, track_gram = map(np.array, self._grams)
