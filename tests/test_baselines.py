@@ -1,18 +1,19 @@
 """The popularity and bias baselines, against figures worked out by hand and against brute force."""
 
 import math
+import random
 
 import pandas as pd
 import pytest
 
-from tastemill.operators import joins, popularity
+from tastemill.operators import co_listening, joins, popularity
 from tastemill.operators.bias import BiasSettings, fit_bias
 from tastemill.operators.evaluation import error_summary, ranking_summary
 from tastemill.operators.popularity import fit_charts
 from tastemill.plans import baselines
 from tastemill.sources.models import load_bias_model
-from tests import brute_force
-from tests.support import assert_same_rows, plays_frame, rows_of
+from tests import brute_force, datasets
+from tests.support import assert_matches_sql, assert_same_rows, plays_frame, rows_of
 
 # Track t4 is first by summed plays and last by rows; t9 and u9 are unknown to train.
 TRAIN = [
@@ -103,3 +104,13 @@ def test_alternating_fit_equals_brute_force(spark, odd_dir, monkeypatch, broadca
 
     assert_same_rows(rows_of(baselines.bias_alternating_fit(spark, odd_dir)), expected)
     assert expected[0][2] == pytest.approx(baselines.bias_baseline(spark, odd_dir).first().rmse)
+
+
+def test_tracks_that_only_the_longest_histories_share_are_still_neighbours(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(co_listening, "PIECE_TRACKS", 3)
+    rng = random.Random(1)
+    lengths = [300, 250, 200, 150, 60, 50, 40, *[4] * 60]
+    train = [(f"u{user}", f"t{at}", 1) for user, length in enumerate(lengths) for at in rng.sample(range(300), length)]
+    data_dir = datasets.write(tmp_path, {"plays_train": train, "plays_validation": train})
+
+    assert_matches_sql(baselines.co_listening_baseline(spark, data_dir), "co_listening_baseline", data_dir)
