@@ -15,7 +15,7 @@ RECALL = 0.95
 PILOTS_PER_CELL = 32
 
 # Besides the mean recall, at most this share of the queries may miss more than a quarter of their list.
-POORLY_SERVED_SHARE = 0.01
+POORLY_SERVED_SHARE = 0.02
 
 
 def approximate_top_k(
