@@ -131,7 +131,7 @@ def _item_windows(benchmark: DataFrame, fields: Sequence[str], window: int) -> D
 
 
 def _portions(windows: DataFrame, limit: int) -> Iterator[list]:
-    """Bring the windows to the driver in portions of about ``limit`` bytes, measured beforehand."""
+    """Collect the windows in portions of about ``limit`` bytes, measured beforehand."""
     stored = materialize(windows)
     n_portions = 1 + (stored.agg(F.sum(F.length("words"))).first()[0] or 0) // limit
     for portion in range(n_portions):
