@@ -13,9 +13,10 @@ from tastemill.llm.texts import Words, offsets_of, slice_bounds, slices, sums_be
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+ID_LISTS = pa.list_(pa.uint32())
 
 # What one worker holds at a time: text being encoded, text handed to the tokenizer, and remembered words.
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 4 << 20
 CALL_BYTES = 2 << 10
 REMEMBERED_BYTES = 64 << 20
 
@@ -59,6 +60,8 @@ class Encoder:
                 lists = _encode(tokenizer, rows["text"])
                 ids, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
             yield rows, np.insert(ids, offsets_of(sizes)[1:], self.end_id), offsets_of(sizes + 1)
+            # Arrow would otherwise hold on to a hundred megabytes that it has freed.
+            pa.default_memory_pool().release_unused()
 
 
 class _WordMemory:
@@ -66,32 +69,39 @@ class _WordMemory:
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.words = pa.array([], pa.large_binary())
-        self.ids = _encode(tokenizer, self.words)
+        self.words = pa.chunked_array([], pa.large_binary())
+        self.ids = pa.chunked_array([], ID_LISTS)
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all words, and how many of them belong to each text."""
         coded = pc.dictionary_encode(words.to_arrow())
-        met_again = pc.index_in(self.words, coded.dictionary).fill_null(-1).to_numpy()
-        slots = np.full(len(coded.dictionary), -1)
-        slots[met_again[met_again >= 0]] = np.flatnonzero(met_again >= 0)
-        new_words = coded.dictionary.filter(slots < 0)
-        slots[slots < 0] = len(self.words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self.ids, _encode(self.tokenizer, new_words)])
-        if self.words.nbytes + self.ids.nbytes < REMEMBERED_BYTES:
-            self.words, self.ids = pa.concat_arrays([self.words, new_words]), ids
-        lists = ids.take(slots[coded.indices.to_numpy()])
+        met_again = pc.index_in(self.words, coded.dictionary)
+        known = met_again.drop_null().to_numpy()
+        new = np.delete(np.arange(len(coded.dictionary)), known)
+        new_words = coded.dictionary.take(new)
+        new_ids = _encode(self.tokenizer, new_words)
+        ids = pa.concat_arrays([*self.ids.filter(met_again.is_valid()).chunks, new_ids])
+        if len(new) and self.words.nbytes + self.ids.nbytes < REMEMBERED_BYTES:
+            self.words, self.ids = _appended(self.words, new_words), _appended(self.ids, new_ids)
+        lists = ids.take(np.argsort(np.append(known, new))[coded.indices.to_numpy()])
         return lists.flatten().to_numpy(), sums_between(lists.value_lengths().to_numpy(), words.first)
 
 
+def _appended(chunks: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
+    """Add values without copying the earlier ones, except to keep small additions from piling up."""
+    parts = [*chunks.chunks, more]
+    if len(parts) > 1 and len(parts[-2]) < 1 << 16:
+        parts[-2:] = [pa.concat_arrays(parts[-2:])]
+    return pa.chunked_array(parts)
+
+
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     """Return the ids of each binary text."""
     # Spark already runs one task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    id_lists = pa.list_(pa.uint32())
-    parts = [pa.array([], id_lists)]
+    parts = [pa.array([], ID_LISTS)]
     for rows in slice_bounds(texts, CALL_BYTES):
         decoded = [text.decode(errors="replace") for text in texts[rows].to_numpy(zero_copy_only=False)]
         encodings = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        parts.append(pa.array([encoding.ids for encoding in encodings], id_lists))
+        parts.append(pa.array([encoding.ids for encoding in encodings], ID_LISTS))
     return pa.concat_arrays(parts)
