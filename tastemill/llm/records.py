@@ -14,6 +14,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate, chain, pairwise
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from tastemill.llm.columns import arrow_schema, utf8
 from tastemill.llm.texts import offsets_of
 from tastemill.llm.tokens import Encoder
-from tastemill.runtime import small_table, task_count
+from tastemill.runtime import hadoop_path, small_table, task_count
 
 LENGTH_BYTES = 8
 CHECKSUM_BYTES = 4
@@ -104,43 +105,14 @@ def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = No
     shortened file raises :class:`CorruptRecordError`.
     """
     location = _qualified(spark, folder)
-    entries = read_index(spark, location)
-    if shuffle_seed is not None:
-        lot = F.xxhash64("start", F.lit(shuffle_seed))
-        entries = entries.repartition(task_count(spark), lot).sortWithinPartitions(lot)
-    schema = arrow_schema(RECORDS)
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = _file_system(location)
-        for batch in batches:
-            portion = np.cumsum(batch["size"].to_numpy()) // READ_BYTES
-            for first, end in pairwise([*np.flatnonzero(np.diff(portion, prepend=-1)), len(batch)]):
-                wanted = batch[first:end]
-                doc_ids, sequences = zip(*map(deserialize, _payloads(files, path, wanted)), strict=True)
-                ids = [sequence.astype("<u4").tobytes() for sequence in sequences]
-                yield pa.record_batch([doc_ids, wanted["start"], list(map(len, sequences)), ids], schema=schema)
-
-    return entries.mapInArrow(fetch, RECORDS)
-
-
-def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """List every record: its shard's ``name``, its ``offset`` and ``size`` in bytes, and its ``start`` in ids."""
-    location = _qualified(spark, folder)
-    schema = arrow_schema(ENTRIES)
-
-    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = _file_system(location)
-        for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with files.open_input_file(f"{path}/{shard['name']}.index") as index:
-                if index.size() != shard["n_records"] * INDEX_ENTRY.itemsize:
-                    raise CorruptRecordError(f"the index of {shard['name']} does not list {shard['n_records']} records")
-                while block := index.read(INDEX_ENTRY.itemsize << 16):
-                    entries = np.frombuffer(block, INDEX_ENTRY)
-                    columns = [entries["offset"], entries["size"], entries["start"] + np.uint64(shard["start"])]
-                    yield pa.record_batch([pa.repeat(shard["name"], len(entries)), *columns], schema=schema)
-
-    manifest = spark.read.schema(MANIFEST).parquet(f"{location}/manifest")
-    return manifest.repartitionById(task_count(spark), "shard").mapInArrow(list_entries, ENTRIES)
+    list_entries = partial(_list_entries, location, arrow_schema(ENTRIES))
+    fetch = partial(_fetch, location, arrow_schema(RECORDS))
+    shards = spark.read.schema(MANIFEST).parquet(f"{location}/manifest").repartitionById(task_count(spark), "shard")
+    if shuffle_seed is None:
+        return shards.mapInArrow(lambda batches: fetch(list_entries(batches)), RECORDS)
+    lot = F.xxhash64("start", F.lit(shuffle_seed))
+    entries = shards.mapInArrow(list_entries, ENTRIES)
+    return entries.repartition(task_count(spark), lot).sortWithinPartitions(lot).mapInArrow(fetch, RECORDS)
 
 
 def masked_checksum(data: bytes) -> bytes:
@@ -176,6 +148,31 @@ def deserialize(payload: bytes) -> tuple[int | None, np.ndarray]:
     return doc_id if has_id else None, np.frombuffer(payload, f"<u{width}", offset=struct.calcsize(PAYLOAD_HEAD))
 
 
+def _list_entries(location: str, schema: pa.Schema, shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read the indexes of some shards, counting each record's ``start`` from the first shard on."""
+    files, path = _file_system(location)
+    for shard in chain.from_iterable(batch.to_pylist() for batch in shards):
+        with files.open_input_file(f"{path}/{shard['name']}.index") as index:
+            if index.size() != shard["n_records"] * INDEX_ENTRY.itemsize:
+                raise CorruptRecordError(f"the index of {shard['name']} does not list {shard['n_records']} records")
+            while block := index.read(INDEX_ENTRY.itemsize << 16):
+                entries = np.frombuffer(block, INDEX_ENTRY)
+                columns = [entries["offset"], entries["size"], entries["start"] + np.uint64(shard["start"])]
+                yield pa.record_batch([pa.repeat(shard["name"], len(entries)), *columns], schema=schema)
+
+
+def _fetch(location: str, schema: pa.Schema, entries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read the records of index entries, about ``READ_BYTES`` at a time."""
+    files, path = _file_system(location)
+    for batch in entries:
+        portion = np.cumsum(batch["size"].to_numpy()) // READ_BYTES
+        for first, end in pairwise([*np.flatnonzero(np.diff(portion, prepend=-1)), len(batch)]):
+            wanted = batch[first:end]
+            doc_ids, sequences = zip(*map(deserialize, _payloads(files, path, wanted)), strict=True)
+            ids = [sequence.astype("<u4").tobytes() for sequence in sequences]
+            yield pa.record_batch([doc_ids, wanted["start"], list(map(len, sequences)), ids], schema=schema)
+
+
 def _payloads(files: fs.FileSystem, path: str, entries: pa.RecordBatch) -> Iterator[bytes]:
     """Yield the payload of each index entry, with one read for entries that are neighbours in a file."""
     names, offsets, sizes = (entries[name].to_numpy(zero_copy_only=False) for name in ("name", "offset", "size"))
@@ -189,8 +186,8 @@ def _payloads(files: fs.FileSystem, path: str, entries: pa.RecordBatch) -> Itera
 
 def _qualified(spark: SparkSession, folder: str) -> str:
     """Return a folder as a URI, so that tasks look for it on the same file system as Spark does."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    files, path = hadoop_path(spark, folder)
+    return files.makeQualified(path).toString()
 
 
 def _file_system(location: str) -> tuple[fs.FileSystem, str]:
