@@ -1,6 +1,7 @@
 """Turns texts into token ids inside tasks, with a tokenizer of the ``tokenizers`` library."""
 
 import os
+import string
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,6 +24,12 @@ REMEMBERED_BYTES = 64 << 20
 # Words between every kind of ASCII white space, to see whether a tokenizer looks across it.
 PROBE = b" The cat's  mat, 12 34\tof the\nNew York\r\n\n. - \x0b\x0c end "
 
+# Words that a tokenizer most likely leaves in one part, or in one and its punctuation. The patterns read
+# bytes, and take the two-byte characters of the Latin, Greek and Cyrillic scripts for letters.
+LETTERS = r"(?:[\xc3-\xd4].)*[A-Za-z](?:[A-Za-z]|[\xc3-\xd4].)*"
+BARE_WORD, PUNCTUATED_WORD = f"^{LETTERS}$", f"^{LETTERS}[[:punct:]]+$"
+WORDS_PER_CALL = 64
+
 
 def default_tokenizer() -> str:
     """Return the path of the standard tokenizer in the folder that ``TOKENIZER_DIR`` names."""
@@ -51,13 +58,14 @@ class Encoder:
         Yields some rows at a time, with all their ids and the offsets at which each row's ids begin.
         """
         # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
-        tokenizer = self._on_worker.value["tokenizer"]
-        memory = self._on_worker.value.setdefault("memory", _WordMemory(tokenizer))
+        worker = self._on_worker.value
+        if "memory" not in worker:
+            worker["memory"] = _WordMemory(worker["tokenizer"])
         for rows in slices(batches, ENCODED_BYTES):
             if self.drops_white_space:
-                ids, sizes = memory.encode(Words(rows["text"].to_pylist()))
+                ids, sizes = worker["memory"].encode(Words(rows["text"].to_pylist()))
             else:
-                lists = _encode(tokenizer, rows["text"])
+                lists = _encode(worker["tokenizer"], rows["text"])
                 ids, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
             yield rows, np.insert(ids, offsets_of(sizes)[1:], self.end_id), offsets_of(sizes + 1)
             # Arrow would otherwise hold on to a hundred megabytes that it has freed.
@@ -71,6 +79,12 @@ class _WordMemory:
         self.tokenizer = tokenizer
         self.words = pa.chunked_array([], pa.large_binary())
         self.ids = pa.chunked_array([], ID_LISTS)
+        self.closing_ids = {}
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            endings = {BARE_WORD: suffix, PUNCTUATED_WORD: tuple(mark + suffix for mark in string.punctuation)}
+            tokens = [tokenizer.id_to_token(at) or "" for at in range(1 + max(tokenizer.get_vocab().values()))]
+            for shape, ending in endings.items():
+                self.closing_ids[shape] = np.array([token.endswith(ending) for token in tokens])
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all words, and how many of them belong to each text."""
@@ -79,13 +93,34 @@ class _WordMemory:
         known = met_again.drop_null().to_numpy()
         new = np.delete(np.arange(len(coded.dictionary)), known)
         new_words = coded.dictionary.take(new)
-        new_ids = _encode(self.tokenizer, new_words)
+        new_ids = self._encode_new(new_words)
         ids = pa.concat_arrays([*self.ids.filter(met_again.is_valid()).chunks, new_ids])
         if len(new) and self.words.nbytes + self.ids.nbytes < REMEMBERED_BYTES:
             self.words, self.ids = _appended(self.words, new_words), _appended(self.ids, new_ids)
         lists = ids.take(np.argsort(np.append(known, new))[coded.indices.to_numpy()])
         return lists.flatten().to_numpy(), sums_between(lists.value_lengths().to_numpy(), words.first)
 
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        """Encode many words as one text where the ids tell them apart again, which takes half the time.
+
+        A word of either shape has at least one closing id. As many of those as words thus end one word each.
+        """
+        parts, done = [], [np.arange(0)]
+        for shape, closes in self.closing_ids.items():
+            alike = np.flatnonzero(pc.match_substring_regex(words, shape))
+            spelled = words.take(alike).to_numpy(zero_copy_only=False)
+            for first in range(0, len(alike), WORDS_PER_CALL):
+                some = slice(first, first + WORDS_PER_CALL)
+                [ids] = _ids_of(self.tokenizer, [b" ".join(spelled[some])])
+                ends = np.flatnonzero(closes[ids]) + 1
+                if len(ends) == len(alike[some]):
+                    parts.append(pa.ListArray.from_arrays(np.append(0, ends), pa.array(ids, pa.uint32())))
+                    done.append(alike[some])
+        done = np.concatenate(done)
+        others = np.delete(np.arange(len(words)), done)
+        encoded = pa.concat_arrays([*parts, _encode(self.tokenizer, words.take(others))])
+        return encoded.take(np.argsort(np.append(done, others)))
+
 
 def _appended(chunks: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
     """Add values without copying the earlier ones, except to keep small additions from piling up."""
@@ -97,11 +132,13 @@ def _appended(chunks: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     """Return the ids of each binary text."""
+    portions = (texts[rows].to_numpy(zero_copy_only=False) for rows in slice_bounds(texts, CALL_BYTES))
+    parts = [pa.array(_ids_of(tokenizer, portion), ID_LISTS) for portion in portions]
+    return pa.concat_arrays([pa.array([], ID_LISTS), *parts])
+
+
+def _ids_of(tokenizer: Tokenizer, texts: Iterable[bytes]) -> list[list[int]]:
     # Spark already runs one task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    parts = [pa.array([], ID_LISTS)]
-    for rows in slice_bounds(texts, CALL_BYTES):
-        decoded = [text.decode(errors="replace") for text in texts[rows].to_numpy(zero_copy_only=False)]
-        encodings = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        parts.append(pa.array([encoding.ids for encoding in encodings], ID_LISTS))
-    return pa.concat_arrays(parts)
+    decoded = [text.decode(errors="replace") for text in texts]
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]

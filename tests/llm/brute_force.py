@@ -60,12 +60,12 @@ def benchmark_overlap(texts: list[str | None], items: list[tuple], window: int =
 
 
 @cache
-def _tokenizer(path: str) -> Tokenizer:
+def tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
 def token_ids(text: str | None, path: str | None = None) -> list[int]:
-    return [*_tokenizer(path or default_tokenizer()).encode(text or "", add_special_tokens=False).ids, 1]
+    return [*tokenizer(path or default_tokenizer()).encode(text or "", add_special_tokens=False).ids, 1]
 
 
 def as_bytes(ids: list[int]) -> bytes:

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tastemill.llm import jobs, tokens
 from tastemill.llm.packing import assemble, cut_into_pieces, lay_out, pack, plan_packing
+from tastemill.llm.texts import Words
 from tastemill.llm.tokens import Encoder
 from tastemill.runtime import small_table
 from tests.llm import brute_force, corpus
@@ -64,6 +65,21 @@ def test_odd_documents_null_ids_and_repeated_rows(spark, monkeypatch):
     assert_packs(rows_of(lay_out(documents, Encoder(spark), 512)), rows, 512)
 
 
+@settings(max_examples=25, deadline=None)
+@given(st.integers())
+def test_encoding_word_by_word_equals_encoding_whole_texts(seed):
+    rng = random.Random(seed)
+    parts = [*"abeTÉéß×Σİ\u0301\u037e'.,!<|1\xa0\u2003漢   \n", "'s", "the ", "of. ", "<|endoftext|>"]
+    alphabet = [" ", *rng.sample(parts, 9)]
+    texts = ["".join(rng.choices(alphabet, k=rng.randrange(300))) for _ in range(20)]
+    memory = tokens._WordMemory(brute_force.tokenizer(tokens.default_tokenizer()))
+
+    for some in (texts[:12], texts[8:]):
+        ids, sizes = memory.encode(Words([text.encode() for text in some]))
+        expected = [brute_force.token_ids(text)[:-1] for text in some]
+        assert (ids.tolist(), sizes.tolist()) == (sum(expected, []), list(map(len, expected)))
+
+
 def test_only_documents_beyond_the_capacity_are_cut(spark):
     documents = corpus.documents_frame(spark, [(size, "a " * (size - 1)) for size in (7, 8, 9, 16)])
     lengths = rows_of(cut_into_pieces(documents, Encoder(spark), 8).select("doc_id", "piece", "length"))
