@@ -4,10 +4,11 @@ One solver serves every size. A user's starting vector depends only on their id
 same plays give the same model, within rounding, on any cluster and in any layout.
 """
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
-from threading import Lock
+from math import ceil
+from threading import RLock
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,9 @@ from tastemill import defaults
 from tastemill.functions.vectors import random_vector, squared_length, zero_vector
 from tastemill.operators.dictionaries import fit_dictionaries
 from tastemill.operators.factor_model import FactorModel
-from tastemill.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, lookup
+from tastemill.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, fits_broadcast, lookup
 from tastemill.operators.least_squares import Histories, block_count, gather_evidence
-from tastemill.runtime import materialize, run_concurrently
+from tastemill.runtime import Result, materialize, run_concurrently
 from tastemill.sides import PAIR, SIDES, TRACK, USER, Side
 
 # Fits that run side by side while one alone would leave cores idle.
@@ -70,8 +71,10 @@ class AlsTrainer:
         self.plays = plays
         self.dictionaries = fit_dictionaries(plays)
         self.n_rows = self.dictionaries.size(USER).n_rows
+        self._evidence: dict[tuple, DataFrame] = {}
         self._layouts: dict[tuple, dict[Side, Histories]] = {}
-        self._lock = Lock()
+        self._lock = RLock()
+        self._cores_per_fit: int | None = None
 
     def __enter__(self) -> Self:
         return self
@@ -108,46 +111,69 @@ class AlsTrainer:
             changes = tracks.select(penalty.alias("change")).union(users.select(-F.col("gain")))
             yield untrained + _total(changes, F.col("change"))
 
-    def concurrent_fits(self, rank: int) -> int:
-        """Return how many fits should run at once: fewer the more waves of tasks each one needs."""
-        cores = self.plays.sparkSession.sparkContext.defaultParallelism
-        return max(1, MOST_CONCURRENT_FITS * cores // block_count(cores, self.n_rows, rank))
+    def coded_pairs(self, settings: AlsSettings = AlsSettings()) -> DataFrame:
+        """Return one coded row of evidence for each pair, computed once for each kind of confidence."""
+        confidence = settings.alpha, settings.scaling
+        with self._lock:
+            if confidence not in self._evidence:
+                # Summing by pair comes first, so that the joins which code the ids never meet repeated rows.
+                pairs = gather_evidence(self.plays, PAIR, settings.rating(), settings.alpha)
+                self._evidence[confidence] = materialize(self.dictionaries.encode(pairs))
+            return self._evidence[confidence]
+
+    def side_by_side(self, work: Callable[[AlsSettings], Result], grid: Sequence[AlsSettings]) -> list[Result]:
+        """Apply ``work``, which fits, to all settings: fewer at once the more waves of tasks each one needs."""
+        spark = self.plays.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        n_waves = ceil(block_count(cores, self.n_rows, max(settings.rank for settings in grid)) / cores)
+        at_once = min(max(1, MOST_CONCURRENT_FITS // n_waves), len(grid))
+        # A fit keeps its cores busy for about half of the time.
+        self._cores_per_fit = min(cores, ceil(2 * cores / at_once))
+        try:
+            return run_concurrently(spark, work, grid, at_once)
+        finally:
+            self._cores_per_fit = None
 
     def _run(self, settings: AlsSettings, start: DataFrame, precision: str) -> Iteration:
-        return next(islice(self._iterate(settings, start, precision), settings.iterations - 1, None))
+        return next(self._iterate(settings, start, precision, first_wanted=settings.iterations))
 
     def _random_start(self, settings: AlsSettings) -> DataFrame:
         features = random_vector("user_id", settings.rank, settings.seed)
         return self.dictionaries.of(USER).select(F.col(USER.code).alias("id"), features.alias("features"))
 
-    def _iterate(self, settings: AlsSettings, users: DataFrame, precision: str) -> Iterator[Iteration]:
+    def _iterate(
+        self, settings: AlsSettings, users: DataFrame, precision: str, first_wanted: int = 1
+    ) -> Iterator[Iteration]:
+        """Yield every iteration from the ``first_wanted`` on."""
         layout = self._layout(settings)
         vector_bytes = settings.rank * (4 if precision == "float" else 8) + ROW_OVERHEAD_BYTES
+        n_bytes = {side: self.dictionaries.size(side).n_ids * vector_bytes for side in SIDES}
 
-        def solve(side: Side, opposite: DataFrame) -> DataFrame:
+        def solve(side: Side, opposite: DataFrame, is_wanted: bool) -> DataFrame:
             others = opposite.selectExpr("id", f"cast(features as array<{precision}>)")
-            n_bytes = self.dictionaries.size(side.opposite).n_ids * vector_bytes
-            return layout[side].solve(others, settings.rank, settings.reg, n_bytes)
+            is_only_broadcast = not is_wanted and fits_broadcast(n_bytes[side]) and not layout[side.opposite].has_slices
+            options = {"cores": self._cores_per_fit, "is_read_once": is_only_broadcast}
+            return layout[side].solve(others, settings.rank, settings.reg, n_bytes[side.opposite], **options)
 
-        while True:
-            tracks = solve(TRACK, users)
-            users = solve(USER, tracks)
-            yield Iteration(users, tracks)
+        for number in itertools.count(1):
+            tracks = solve(TRACK, users, number >= first_wanted)
+            users = solve(USER, tracks, number >= first_wanted)
+            if number >= first_wanted:
+                yield Iteration(users, tracks)
 
     def _layout(self, settings: AlsSettings) -> dict[Side, Histories]:
         """Lay out both sides, unless that has been done for the same confidence and at least this rank."""
         confidence = settings.alpha, settings.scaling
 
         def lay_out(side: Side) -> Histories:
-            return Histories(evidence.withColumnsRenamed({side.code: "id", side.opposite.code: "other"}), settings.rank)
+            own = evidence.withColumnsRenamed({side.code: "id", side.opposite.code: "other"})
+            return Histories(own, settings.rank).filled()
 
         with self._lock:
             for (laid_out_for, rank), layout in self._layouts.items():
                 if laid_out_for == confidence and rank >= settings.rank:
                     return layout
-            # Summing by pair comes first, so that the joins which code the ids never meet repeated rows.
-            pairs = gather_evidence(self.plays, PAIR, settings.rating(), settings.alpha)
-            evidence = materialize(self.dictionaries.encode(pairs))
+            evidence = self.coded_pairs(settings)
             layout = dict(zip(SIDES, run_concurrently(evidence.sparkSession, lay_out, SIDES), strict=True))
             self._layouts[confidence, settings.rank] = layout
             return layout

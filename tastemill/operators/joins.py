@@ -23,9 +23,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     partitioning of its own, so the split is always open to it.
     """
     keys = [on] if isinstance(on, str) else on
-    # Equal keys of different types hash differently, so both sides hash them in the type of their union.
-    common = rows.select(keys).union(table.select(keys)).schema
-    key_hash = F.hash(*(F.col(key).cast(field.dataType) for key, field in zip(keys, common, strict=True)))
+    if all(rows.schema[key].dataType == table.schema[key].dataType for key in keys):
+        key_hash = F.hash(*keys)
+    else:
+        # Equal keys of different types hash differently, so both sides hash them in the type of their union.
+        common = rows.select(keys).union(table.select(keys)).schema
+        key_hash = F.hash(*(F.col(field.name).cast(field.dataType) for field in common))
     name = spare_name("_key_hash", rows, table)
     return rows.withColumn(name, key_hash).join(table.withColumn(name, key_hash), [*keys, name], how).drop(name)
 

@@ -5,15 +5,15 @@ whole fits, from a start that depends on its block count, and it keeps all rows
 """
 
 from collections.abc import Callable, Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from math import ceil
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tastemill.functions.batches import from_matrix, to_matrix
 from tastemill.functions.normal_equations import OWN_COLUMNS, NormalEquations, gram_of, sum_histories
@@ -27,6 +27,11 @@ SLICE_PAIRS = 50_000
 BLOCK_BYTES = 256 << 20
 PAIR_BYTES = 128
 
+# Solving less than this share of a full block takes less time than starting another task for it.
+LEAST_BLOCK_SHARE = 0.08
+
+FEATURES, GAIN = StructField("features", ArrayType(DoubleType())), StructField("gain", DoubleType())
+
 BlockWork = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
 
 
@@ -60,8 +65,9 @@ def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
 
 
 def block_count(cores: int, n_pairs: int, rank: int) -> int:
-    """Return in how many blocks, a multiple of the cores, so many pairs fit with vectors of this rank."""
-    return cores * max(1, ceil(n_pairs * (8 * rank + PAIR_BYTES) / BLOCK_BYTES / cores))
+    """Return over how many tasks so many pairs are shared: whole waves of them, or as few as are worth starting."""
+    full_blocks = n_pairs * (8 * rank + PAIR_BYTES) / BLOCK_BYTES
+    return max(1, min(cores * ceil(full_blocks / cores), ceil(full_blocks / LEAST_BLOCK_SHARE)))
 
 
 class Histories:
@@ -76,43 +82,63 @@ class Histories:
     def __init__(self, evidence: DataFrame, rank: int):
         lengths = evidence.groupBy("id").count()
         n_pairs, longest = lengths.agg(F.sum("count"), F.max("count")).first()
-        self._has_slices = (longest or 0) > SLICE_PAIRS
+        self.has_slices = (longest or 0) > SLICE_PAIRS
         n_slices = F.lit(1)
-        if self._has_slices:
+        if self.has_slices:
             long_ones = broadcast_if_small(materialize(lengths.where(F.col("count") > SLICE_PAIRS)))
             evidence = lookup(evidence, long_ones, "id", "left")
             n_slices = F.coalesce(F.ceil(F.col("count") / SLICE_PAIRS), n_slices)
 
-        self._n_blocks = block_count(evidence.sparkSession.sparkContext.defaultParallelism, n_pairs or 0, rank)
+        self._n_pairs, self._cores = n_pairs or 0, evidence.sparkSession.sparkContext.defaultParallelism
+        self._n_blocks = block_count(self._cores, self._n_pairs, rank)
         block = F.pmod(F.hash("id") + F.pmod(F.xxhash64("other"), n_slices), self._n_blocks)
         dealt = evidence.withColumns({"block": block.cast("int"), "is_slice": n_slices > 1})
         packed = _one_row_per_history(self._by_block(dealt))
         self._histories = self._by_block(packed).sortWithinPartitions("block").persist()
+        self._labels = [packed.schema[name] for name in (*OWN_COLUMNS, "is_slice")]
+
+    def filled(self) -> Self:
+        """Compute the layout now instead of during the first solve."""
+        self._histories.count()
+        return self
 
     def solve(
-        self, others: DataFrame, rank: int, reg: float, n_bytes: int, gram: np.ndarray | None = None
+        self,
+        others: DataFrame,
+        rank: int,
+        reg: float,
+        n_bytes: int,
+        gram: np.ndarray | None = None,
+        cores: int | None = None,
+        is_read_once: bool = False,
     ) -> DataFrame:
         """Return every id's ``n_positive``, ``n_rows``, ``features`` and ``gain``, saved to shared storage.
 
         ``others`` is ``n_bytes`` of ``id`` and ``features``, and must cover every ``other`` of the evidence.
         If it is only a part of its side, ``gram`` must be given as the Gram matrix of the whole side.
+        ``cores`` is this solve's share of the cluster. A result that ``is_read_once`` need not be saved.
         """
-        vectors = self._fetch(others, n_bytes)
-        if gram is None:
-            gram = gram_of(vectors["features"], rank) if isinstance(vectors, pa.Table) else gram_matrix(vectors, rank)
-        schema = _solved_schema(self._histories.select(*OWN_COLUMNS, "is_slice"))
-        solved = self._visit(NormalEquations(gram, reg).solve_histories, vectors, schema)
-        whole = solved.where("not is_slice").drop("is_slice")
-        if not self._has_slices:
-            return whole
-        return whole.unionByName(materialize(solve_sums(add_up(solved.where("is_slice")), gram, reg)))
+        # A task that is sent all vectors works out their Gram matrix itself, which saves a job.
+        if gram is None and (self.has_slices or not fits_broadcast(n_bytes)):
+            gram = gram_matrix(others, rank)
+
+        def solve_block(histories: pa.Table, vectors: pa.Table) -> Iterator[pa.Table]:
+            equations = NormalEquations(gram_of(vectors["features"], rank) if gram is None else gram, reg)
+            return equations.solve_histories(histories, vectors)
+
+        solved = self._visit(solve_block, others, rank, n_bytes, StructType([*self._labels, FEATURES, GAIN]), cores)
+        if not self.has_slices:
+            return solved.drop("is_slice") if is_read_once else materialize(solved.drop("is_slice"))
+        solved = materialize(solved)
+        finished = materialize(solve_sums(add_up(solved.where("is_slice")), gram, reg))
+        return solved.where("not is_slice").drop("is_slice").unionByName(finished)
 
     def sums(self, others: DataFrame, rank: int, n_bytes: int) -> DataFrame:
         """Like :meth:`solve`, but stop at each id's sums: ``Σ weight·yyᵀ`` row by row, then ``Σ target·y``."""
-        schema = self._histories.select(*OWN_COLUMNS, "is_slice").schema.add("features", ArrayType(DoubleType()))
-        summed = self._visit(lambda *block: sum_histories(*block, rank), self._fetch(others, n_bytes), schema)
+        schema = StructType([*self._labels, FEATURES])
+        summed = materialize(self._visit(partial(sum_histories, rank=rank), others, rank, n_bytes, schema))
         whole = summed.where("not is_slice").drop("is_slice")
-        return whole.unionByName(materialize(add_up(summed.where("is_slice")))) if self._has_slices else whole
+        return whole.unionByName(materialize(add_up(summed.where("is_slice")))) if self.has_slices else whole
 
     def close(self) -> None:
         """Release the cached layout."""
@@ -120,32 +146,26 @@ class Histories:
             self._needs.unpersist()
         self._histories.unpersist()
 
-    @staticmethod
-    def _fetch(others: DataFrame, n_bytes: int) -> DataFrame | pa.Table:
-        """Return the vectors as a local table if they are small enough to be broadcast."""
-        vectors = others.select(F.col("id").alias("other"), "features")
-        return vectors.toArrow() if fits_broadcast(n_bytes) else vectors
-
-    def _visit(self, work: BlockWork, vectors: DataFrame | pa.Table, schema: StructType) -> DataFrame:
-        """Hand ``work`` each block's histories with the vectors that they need, and save what it yields."""
-        if isinstance(vectors, DataFrame):
+    def _visit(
+        self, work: BlockWork, others: DataFrame, rank: int, n_bytes: int, schema: StructType, cores: int | None = None
+    ) -> DataFrame:
+        """Hand ``work`` each block's histories with at least the vectors that they need."""
+        vectors = others.selectExpr("id as other", "features")
+        if not fits_broadcast(n_bytes):
             supplies = self._by_block(lookup(self._needs, vectors, "other"))
-            return materialize(
-                apply_to_cogroups(self._histories, supplies, "block", lambda a, b: pa.concat_tables(work(a, b)), schema)
+            return apply_to_cogroups(
+                self._histories, supplies, "block", lambda own, needed: pa.concat_tables(work(own, needed)), schema
             )
 
-        everywhere = self._histories.sparkSession.sparkContext.broadcast(vectors)
+        everywhere = self._histories.sparkSession.sparkContext.broadcast(vectors.toArrow())
 
         def visit_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if parts := list(batches):
-                histories = pa.Table.from_batches(parts)
-                is_needed = pc.is_in(everywhere.value["other"], pc.list_flatten(histories["other"]))
-                for table in work(histories, everywhere.value.filter(is_needed)):
+                for table in work(pa.Table.from_batches(parts), everywhere.value):
                     yield from table.to_batches()
 
-        saved = materialize(self._histories.mapInArrow(visit_block, schema))
-        everywhere.destroy()
-        return saved
+        n_tasks = block_count(cores or self._cores, self._n_pairs, rank)
+        return self._histories.coalesce(n_tasks).mapInArrow(visit_block, schema)
 
     @cached_property
     def _needs(self) -> DataFrame:
@@ -174,14 +194,10 @@ def add_up(sums: DataFrame) -> DataFrame:
 def solve_sums(sums: DataFrame, gram: np.ndarray, reg: float) -> DataFrame:
     """Turn each row's sums into its ``features`` and ``gain``."""
     equations = NormalEquations(gram, reg)
-    schema = _solved_schema(sums.select(OWN_COLUMNS))
+    schema = StructType([*(sums.schema[name] for name in OWN_COLUMNS), FEATURES, GAIN])
     return sums.select(*OWN_COLUMNS, "features").mapInArrow(lambda batches: map(equations.solve_sums, batches), schema)
 
 
-def _solved_schema(labels: DataFrame) -> StructType:
-    return labels.schema.add("features", ArrayType(DoubleType())).add("gain", "double")
-
-
 def _one_row_per_history(blocks: DataFrame) -> DataFrame:
     """Turn the pairs of each partition, one block, into lists per id, which cross into Python far faster."""
     keys, totals, lists = ["block", "id", "is_slice"], ["n_positive", "n_rows"], ["other", "weight", "target"]

@@ -66,6 +66,7 @@ def test_a_table_is_broadcast_by_its_bytes_not_its_rows(spark, plan_of, monkeypa
 @pytest.mark.parametrize("n_bytes", [0, 1 << 40], ids=["broadcast vectors", "shuffled vectors"])
 def test_a_hot_history_is_spread_evenly_and_stays_in_place(spark, plan_of, monkeypatch, n_bytes):
     monkeypatch.setattr(least_squares, "SLICE_PAIRS", 500)
+    monkeypatch.setattr(least_squares, "BLOCK_BYTES", 2 << 20)
     plays = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id % 9000) as id", "id as other")
     histories = Histories(gather_evidence(plays, ["id", "other"], F.lit(1)), rank=2)
     saved = record_calls(monkeypatch, least_squares, "materialize")
@@ -75,7 +76,7 @@ def test_a_hot_history_is_spread_evenly_and_stays_in_place(spark, plan_of, monke
 
     loads = [row[1] for row in histories._histories.groupBy("block").agg(F.sum(F.size("other"))).collect()]
     histories.close()
-    assert max(loads) < 1.3 * sum(loads) / len(loads)
+    assert len(loads) >= 7 and max(loads) < 1.3 * sum(loads) / len(loads)
     above_the_cache = plan_of(*saved[0]).split("InMemoryTableScan")[0]
     assert ("FlatMapCoGroups" if n_bytes else "MapInArrow") in above_the_cache and "Exchange" not in above_the_cache
 
