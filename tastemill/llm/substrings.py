@@ -80,8 +80,8 @@ def _find_partners(sightings: DataFrame) -> DataFrame:
     alike = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     paired = {
         "is_shared": F.col("partner").isNotNull() | (F.count("*").over(alike) > 1),
-        "partner": F.first(F.coalesce("partner", "doc_id")).over(alike),
-        "partner_at": F.first(F.coalesce("partner_at", "at")).over(alike),
+        "partner": F.coalesce(F.first("partner").over(alike), F.first("doc_id").over(alike)),
+        "partner_at": F.coalesce(F.first("partner_at").over(alike), F.first("at").over(alike)),
     }
     return sightings.withColumns(paired).where("is_shared").drop("key", "is_shared")
 
