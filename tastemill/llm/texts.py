@@ -29,6 +29,9 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
     for batch in batches:
         for rows in slice_bounds(batch["text"], limit):
             yield batch[rows]
+    # The worker outlives its task, and both allocators would keep what the task has freed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
