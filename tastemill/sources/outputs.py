@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from tastemill.runtime import hadoop_path
+from tastemill.sources.schemas import column
 
 
 def replace_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -23,4 +24,4 @@ def replace_table(rows: DataFrame, folder: str, name: str, partition_by: Sequenc
     for source, target in moves:
         if not (files.mkdirs(target.getParent()) and files.rename(source, target)):
             raise OSError(f"Could not move {source} to {target}")
-    return spark.read.schema(rows.schema).parquet(table.toString()).select(rows.columns)
+    return spark.read.schema(rows.schema).parquet(table.toString()).select(*map(column, rows.columns))

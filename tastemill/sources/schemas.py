@@ -71,6 +71,27 @@ def read_checked(spark: SparkSession, path: str, schema: str | T.StructType) ->
     return table.select([column(name).alias(name, metadata={}) for name in table.columns])
 
 
+def read_guarded(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Return all columns of a table of long texts, refusing any file that lacks or mistypes a declared one.
+
+    Long texts have no statistics, so :func:`read_checked` would scan them. Here a text column is checked
+    while a job reads it, and fails that job with the file's name. The other columns are checked at once.
+    """
+    table = spark.read.parquet(path)
+    declared = conform(table, schema, path).schema
+    if len(table._jdf.inputFiles()) == 1:
+        return table
+    texts = with_stand_ins(T.StructType([field for field in declared if isinstance(field.dataType, T.StringType)]))
+    if others := [field for field in declared if field.name not in texts.names]:
+        read_checked(spark, path, T.StructType(others))
+    guarded = {
+        name: F.when(gap, F.raise_error(_complaint(f"Column {name}"))).otherwise(column(name)).alias(name)
+        for name, gap in zip(texts.names, _gaps(texts), strict=True)
+    }
+    marked = T.StructType([texts[field.name] if field.name in guarded else field for field in table.schema])
+    return spark.read.schema(marked).parquet(path).select([guarded.get(name, column(name)) for name in table.columns])
+
+
 def with_stand_ins(schema: T.StructType) -> T.StructType:
     """Return a read schema that fills in a stand-in for every column which a file lacks."""
     marked = T.StructType()
@@ -81,8 +102,8 @@ def with_stand_ins(schema: T.StructType) -> T.StructType:
 
 def refusing_gaps(stream: DataFrame) -> DataFrame:
     """Make a stream that is read :func:`with_stand_ins` fail at a file that lacks a column."""
-    complaint = F.format_string("A column was missing while reading file %s. ", "_metadata.file_path")
-    checked = stream.where(F.assert_true(~F.array_contains(F.array(*_gaps(stream.schema)), True), complaint).isNull())
+    has_gap = F.array_contains(F.array(*_gaps(stream.schema)), True)
+    checked = stream.where(F.assert_true(~has_gap, _complaint("A column")).isNull())
     return checked.select([column(name).alias(name, metadata={}) for name in stream.columns])
 
 
@@ -107,6 +128,10 @@ def column(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 
 
+def _complaint(what: str) -> Column:
+    return F.format_string("%s was missing while reading file %s. ", F.lit(what), "_metadata.file_path")
+
+
 def _gaps(marked: T.StructType) -> list[Column]:
     return [column(field.name).eqNullSafe(F.expr(field.metadata["EXISTS_DEFAULT"])) for field in marked]
 
