@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.runtime import hadoop_path
-from tastemill.sources.schemas import conform
+from tastemill.sources.schemas import read_guarded
 
 # The columns whose types are fixed. A document's source and a benchmark's item_id may be of any type.
 SCHEMAS = {
@@ -19,10 +19,9 @@ ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Return all columns of ``<name>.parquet``, a file or a folder, after checking those that it must have."""
+    """Return all columns of ``<name>.parquet``, a file or a folder in which every file has the declared ones."""
     path = f"{str(data_dir).rstrip('/')}/{name}.parquet"
-    table = spark.read.parquet(path)
-    conform(table, SCHEMAS[name], path)
+    table = read_guarded(spark, path, SCHEMAS[name])
     files, location = hadoop_path(spark, path)
     if name in TEXT_TABLES and files.isFile(location) and files.getFileStatus(location).getLen() <= ROW_GROUP_BYTES:
         return table.repartition(spark.sparkContext.defaultParallelism)
