@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemill.defaults import SEED
 from tastemill.operators.cells import DirectionCells
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import broadcast_if_small, lookup
 from tastemill.operators.ordering import first_per_group
 from tastemill.operators.search import VectorIndex, matching, merge_matches
 from tastemill.operators.tiles import Tiles
@@ -38,7 +38,8 @@ def approximate_top_k(
         depth *= 2
         votes = _count_votes(pilots, index, depth)
 
-    shortlists = lookup(votes.select("cell", F.col("candidate").alias("id")), index.vectors, "id")
+    listed = broadcast_if_small(votes.select("cell", F.col("candidate").alias("id")))
+    shortlists = materialize(lookup(listed, index.vectors, "id"))
     tiles = Tiles(placed, shortlists, index.rank, index.block_rows)
     lists = tiles.score(*matching(placed, k, ("id",)))
     return merge_matches(lists, k) if tiles.splits_candidates else lists
