@@ -40,8 +40,11 @@ class KeyedRows:
         self._n_buckets = table.version().notes["n_buckets"]
         self.start = table.read()
 
-    def before(self, batch_id: int, keys: DataFrame) -> DataFrame:
-        """Return the merged rows of the distinct ``keys`` as they were before a batch, also in its replay."""
+    def before(self, batch_id: int, keys: DataFrame, merged: bool = True) -> DataFrame:
+        """Return the rows of the distinct ``keys`` as they were before a batch, also in its replay.
+
+        A reader who combines them anyway saves a shuffle with ``merged=False``.
+        """
         key_bytes = F.sum(F.octet_length(self.key) + ROW_OVERHEAD_BYTES)
         buckets = dict(self._bucketed(keys.toDF(self.key)).groupBy("bucket").agg(key_bytes).collect())
         wanted = broadcast_if_small(keys.toDF(self.key), sum(buckets.values()))
@@ -53,7 +56,7 @@ class KeyedRows:
         if self.changes is None:
             return own(self.start).drop("bucket")
         both = self.changes.before(batch_id).unionByName(self.start, allowMissingColumns=True)
-        return self.changes.merge.apply(own(both)).drop("bucket")
+        return (self.changes.merge.apply(own(both)) if merged else own(both)).drop("bucket")
 
     def apply(self, batch_id: int, rows: DataFrame, **notes) -> None:
         """Add a batch's changes, unless that has been done."""

@@ -12,17 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.factor_model import FactorModel
-from tastemill.operators.joins import lookup, measure_bytes
-from tastemill.operators.least_squares import Histories, add_up, gather_evidence, gram_matrix, solve_sums
+from tastemill.operators.joins import broadcast_if_small, lookup, measure_bytes
+from tastemill.operators.least_squares import Histories, add_up, gram_matrix, row_evidence, solve_sums
 from tastemill.operators.plays import pair_totals
-from tastemill.runtime import materialize, run_concurrently
+from tastemill.runtime import Scratch, run_concurrently
 from tastemill.sides import PAIR, SIDES, TRACK, USER, Side
 from tastemill.sources.versioned import MergeRule
 from tastemill.streaming.batches import BatchTable, LatestTable
 from tastemill.streaming.keyed import KeyedRows
 
-EVIDENCE = ("weight", "target", "n_positive", "n_rows")
-
 
 class OnlineModel:
     """The state in ``folder``: play counts by user, sums by track, and the vectors of both sides."""
@@ -32,8 +30,7 @@ class OnlineModel:
         self.rank, self.reg = stored.rank, reg
 
         def starting_sums() -> DataFrame:
-            users = stored.vectors(USER)
-            return self._sum(_evidence(pair_totals(train), TRACK, users), users)
+            return self._track_sums(pair_totals(train), stored.vectors(USER), scratch)
 
         def latest(name: str, key: str, values: str) -> LatestTable:
             return LatestTable(spark, f"{folder}/{name}", f"bucket int, {key}", values, sort_by="bucket")
@@ -48,39 +45,53 @@ class OnlineModel:
         sums = latest("sums", "id string", "n_positive bigint, n_rows bigint, features array<double>")
         vectors = latest("result", "side string, id string", "features array<float>")
         layouts = [
-            (f"{folder}/start/counts", "user_id", lambda: pair_totals(train), counts),
+            (f"{folder}/start/counts", "user_id", lambda: train.select(*PAIR, "count"), counts),
             (f"{folder}/start/sums", "id", starting_sums, sums),
             (f"{folder}/start/vectors", "id", lambda: stored.to_table().drop("code"), vectors),
         ]
-        self._counts, self._sums, self._vectors = run_concurrently(spark, lambda each: KeyedRows(spark, *each), layouts)
+        with closing(Scratch()) as scratch:
+            state = run_concurrently(spark, lambda each: KeyedRows(spark, *each), layouts)
+        self._counts, self._sums, self._vectors = state
         self._grams = vectors.version().notes.get("grams") or [
             gram_matrix(_of_side(self._vectors.start, side), self.rank) for side in SIDES
         ]
 
     def learn(self, plays: DataFrame, batch_id: int) -> None:
         """Solve the users of a batch of single plays again, and then its tracks. A replay changes nothing."""
-        if self._vectors.changes.has(batch_id):
-            return
+        if not self._vectors.changes.has(batch_id):
+            with closing(Scratch()) as scratch:
+                self._learn(plays, batch_id, scratch)
+
+    def to_table(self) -> DataFrame:
+        """Return all vectors, with the ``batch_id`` of each one's last update or null if it has had none."""
+        updated = self._vectors.changes.read()
+        untouched = self._vectors.start.join(updated, ["side", "id"], "left_anti")
+        return updated.unionByName(untouched, allowMissingColumns=True).drop("bucket")
+
+    def _learn(self, plays: DataFrame, batch_id: int, scratch: Scratch) -> None:
         listeners, played = (plays.select(side.id).distinct() for side in SIDES)
-        old_counts = materialize(self._counts.before(batch_id, listeners))
         added = plays.select(*PAIR, F.lit(1).alias("count"))
-        new_counts = materialize(pair_totals(old_counts.unionByName(added)))
-        touched = new_counts.select(TRACK.id).distinct()
-        old = materialize(self._vectors.before(batch_id, listeners.union(touched).distinct()))
+        earlier = self._counts.before(batch_id, listeners, merged=False).withColumn("old_count", F.col("count"))
+        by_pair = earlier.unionByName(added, allowMissingColumns=True).groupBy(PAIR)
+        counts = scratch.save(by_pair.agg(*(F.sum(name).alias(name) for name in ("count", "old_count"))))
+        old_counts = counts.select(*PAIR, F.col("old_count").alias("count")).where("count is not null")
+        touched = scratch.save(counts.select(TRACK.id).distinct())
+        old = scratch.save(self._vectors.before(batch_id, listeners.union(touched).distinct()))
         old_users, old_tracks = (_of_side(old, side) for side in SIDES)
         user_gram, track_gram = map(np.array, self._grams)
 
-        with closing(Histories(_evidence(new_counts, USER, old_tracks), self.rank)) as histories:
-            users = _as_stored(histories.solve(old_tracks, self.rank, self.reg, measure_bytes(old_tracks), track_gram))
+        n_bytes = measure_bytes(old_tracks)
+        known_tracks = broadcast_if_small(old_tracks.select(F.col("id").alias("other")), n_bytes)
+        with closing(Histories(lookup(_evidence(counts), known_tracks, "other", "left_semi"), self.rank)) as histories:
+            users = _as_stored(histories.solve(old_tracks, self.rank, self.reg, n_bytes, track_gram))
         user_gram += self._gram_change(old_users, users)
 
-        # The users' old and new selves are summed together, the old ones with negative evidence.
-        selves = _tagged(old_users, "id", -1).union(_tagged(users, "id", 1))
-        evidence = _evidence(new_counts, TRACK, users, 1).union(_evidence(old_counts, TRACK, old_users, -1))
+        put_in = self._track_sums(counts.drop("old_count"), users, scratch)
+        taken_out = self._track_sums(old_counts, old_users, scratch, -1)
         earlier_sums = self._sums.before(batch_id, touched).drop("batch_id")
-        sums = materialize(add_up(self._sum(evidence, selves).unionByName(earlier_sums)))
+        sums = scratch.save(add_up(put_in.unionByName(taken_out).unionByName(earlier_sums)))
         solvable = lookup(sums.where("n_rows > 0"), played.toDF("id"), "id", "left_semi")
-        tracks = materialize(_as_stored(solve_sums(solvable, user_gram, self.reg)))
+        tracks = scratch.save(_as_stored(solve_sums(solvable, user_gram, self.reg)))
         track_gram += self._gram_change(old_tracks, tracks)
 
         self._counts.apply(batch_id, added)
@@ -90,29 +101,21 @@ class OnlineModel:
         self._vectors.apply(batch_id, solved, grams=grams)
         self._grams = grams
 
-    def to_table(self) -> DataFrame:
-        """Return all vectors, with the ``batch_id`` of each one's last update or null if it has had none."""
-        updated = self._vectors.changes.read()
-        untouched = self._vectors.start.join(updated, ["side", "id"], "left_anti")
-        return updated.unionByName(untouched, allowMissingColumns=True).drop("bucket")
-
-    def _sum(self, evidence: DataFrame, users: DataFrame) -> DataFrame:
-        with closing(Histories(materialize(evidence), self.rank)) as histories:
-            return histories.sums(users, self.rank, measure_bytes(users))
+    def _track_sums(self, counts: DataFrame, users: DataFrame, scratch: Scratch, sign: int = 1) -> DataFrame:
+        """Return what the users that have a vector add to the sums of their tracks, times ``sign``."""
+        with closing(Scratch()) as interim:
+            evidence = interim.save(lookup(counts, users.select(F.col("id").alias(USER.id)), USER.id, "left_semi"))
+            with closing(Histories(_evidence(evidence, sign), self.rank)) as histories:
+                return scratch.save(histories.filled().sums_of_others(users, self.rank))
 
     def _gram_change(self, old: DataFrame, new: DataFrame) -> np.ndarray:
         return gram_matrix(new, self.rank) - gram_matrix(old.join(new, "id", "left_semi"), self.rank)
 
 
-def _evidence(counts: DataFrame, side: Side, others: DataFrame, sign: int | None = None) -> DataFrame:
-    """Return a side's evidence about the ``others`` that have a vector, if asked with a sign that also tags them."""
-    pairs = gather_evidence(counts, PAIR, F.col("count")).withColumnsRenamed({side.id: "id", side.opposite.id: "other"})
-    known = lookup(pairs, others.select(F.col("id").alias("other")), "other", "left_semi")
-    return _tagged(known, "other", sign).withColumns({name: sign * F.col(name) for name in EVIDENCE}) if sign else known
-
-
-def _tagged(rows: DataFrame, column: str, sign: int) -> DataFrame:
-    return rows.withColumn(column, F.concat(F.lit("+" if sign > 0 else "-"), column))
+def _evidence(counts: DataFrame, sign: int = 1) -> DataFrame:
+    """Return the users' evidence, times ``sign``, from counts that have one row for each pair."""
+    amounts = ((sign * amount).alias(name) for name, amount in row_evidence(F.col("count")).items())
+    return counts.select(F.col(USER.id).alias("id"), F.col(TRACK.id).alias("other"), *amounts)
 
 
 def _of_side(vectors: DataFrame, side: Side) -> DataFrame:
