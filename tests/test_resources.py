@@ -4,13 +4,15 @@ from contextlib import closing
 
 import numpy as np
 import pytest
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import functions as F
 
 from tastemill.operators import least_squares
+from tastemill.operators.als import AlsSettings, fit_als
 from tastemill.operators.least_squares import Histories, gather_evidence
 from tastemill.runtime import materialize
 from tastemill.sides import PAIR
-from tests.support import plays_frame, rows_of, vectors_frame, vectors_of
+from tests.support import plays_frame, record_calls, rows_of, vectors_frame, vectors_of
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +60,11 @@ def test_track_sums_follow_from_the_layout_by_user(spark, plays, monkeypatch):
     assert found.keys() == expected.keys()
     for track, sums in expected.items():
         np.testing.assert_allclose(found[track], sums, atol=1e-9)
+
+
+def test_a_fit_frees_every_broadcast(spark, plays, monkeypatch):
+    sent, freed = record_calls(monkeypatch, SparkContext, "broadcast"), record_calls(monkeypatch, Broadcast, "destroy")
+
+    fit_als(plays_frame(spark, plays), AlsSettings(iterations=2))
+
+    assert len(sent) == len(freed) == 4
