@@ -7,10 +7,11 @@ import pytest
 from pyspark import Broadcast, SparkContext
 from pyspark.sql import functions as F
 
-from tastemill.operators import least_squares
+from tastemill.operators import least_squares, search
 from tastemill.operators.als import AlsSettings, fit_als
 from tastemill.operators.least_squares import Histories, gather_evidence
-from tastemill.runtime import materialize
+from tastemill.operators.search import VectorIndex
+from tastemill.runtime import materialize, small_table
 from tastemill.sides import PAIR
 from tests.support import plays_frame, record_calls, rows_of, vectors_frame, vectors_of
 
@@ -68,3 +69,20 @@ def test_a_fit_frees_every_broadcast(spark, plays, monkeypatch):
     fit_als(plays_frame(spark, plays), AlsSettings(iterations=2))
 
     assert len(sent) == len(freed) == 4
+
+
+@pytest.mark.parametrize("block_bytes", [search.BLOCK_BYTES, 1500], ids=["one block", "many blocks"])
+def test_hits_are_found_without_handing_out_the_lists(spark, plays, monkeypatch, block_bytes):
+    monkeypatch.setattr(search, "BLOCK_BYTES", block_bytes)
+    users = random_vectors(user for user, _, _ in plays) | {"u1": np.zeros(3), "without plays": np.ones(3)}
+    tracks = {name: vector**3 for name, vector in random_vectors(track for _, track, _ in plays).items()}
+    wanted, banned = {row[:2] for row in plays}, {row[:2] for row in plays[::5]}
+    pairs = (small_table(spark, rows, "id string, other string") for rows in (wanted, banned))
+
+    found = VectorIndex(vectors_frame(spark, tracks), 3).find_in_top_k(vectors_frame(spark, users), 5, *pairs)
+
+    def hits(user):
+        best = sorted((-(users[user] @ tracks[track]), track) for track in tracks if (user, track) not in banned)
+        return [{"pos": pos, "id": track} for pos, (_, track) in enumerate(best[:5], 1) if (user, track) in wanted]
+
+    assert dict(rows_of(found)) == {user: hits(user) for user in users}
