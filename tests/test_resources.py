@@ -7,13 +7,15 @@ import pytest
 from pyspark import Broadcast, SparkContext
 from pyspark.sql import functions as F
 
-from tastemill.operators import least_squares, search
+from tastemill.operators import co_listening, least_squares, search
 from tastemill.operators.als import AlsSettings, fit_als
 from tastemill.operators.least_squares import Histories, gather_evidence
 from tastemill.operators.search import VectorIndex
+from tastemill.plans.baselines import co_listening_baseline
 from tastemill.runtime import materialize, small_table
 from tastemill.sides import PAIR
-from tests.support import plays_frame, record_calls, rows_of, vectors_frame, vectors_of
+from tests import datasets
+from tests.support import assert_matches_sql, plays_frame, record_calls, rows_of, vectors_frame, vectors_of
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +88,12 @@ def test_hits_are_found_without_handing_out_the_lists(spark, plays, monkeypatch,
         return [{"pos": pos, "id": track} for pos, (_, track) in enumerate(best[:5], 1) if (user, track) in wanted]
 
     assert dict(rows_of(found)) == {user: hits(user) for user in users}
+
+
+def test_common_listeners_are_counted_in_waves_that_keep_only_the_closest(spark, plays, tmp_path, monkeypatch):
+    monkeypatch.setattr(co_listening, "WAVE_CODES", 2000 // spark.sparkContext.defaultParallelism)
+    saved = record_calls(monkeypatch, co_listening, "materialize")
+    data_dir = datasets.write(tmp_path, {"plays_train": plays, "plays_validation": plays})
+
+    assert_matches_sql(co_listening_baseline(spark, data_dir), "co_listening_baseline", data_dir)
+    assert sum("shared" in rows.columns for (rows,) in saved) > 1
