@@ -12,7 +12,7 @@ from tastemill.operators.als import AlsSettings, fit_als
 from tastemill.operators.least_squares import Histories, gather_evidence
 from tastemill.operators.search import VectorIndex
 from tastemill.plans.baselines import co_listening_baseline
-from tastemill.runtime import materialize, small_table
+from tastemill.runtime import Scratch, materialize, small_table
 from tastemill.sides import PAIR
 from tests import datasets
 from tests.support import assert_matches_sql, plays_frame, record_calls, rows_of, vectors_frame, vectors_of
@@ -97,3 +97,18 @@ def test_common_listeners_are_counted_in_waves_that_keep_only_the_closest(spark,
 
     assert_matches_sql(co_listening_baseline(spark, data_dir), "co_listening_baseline", data_dir)
     assert sum("shared" in rows.columns for (rows,) in saved) > 1
+
+
+def test_vectors_that_are_shuffled_in_waves_give_the_same_solution(spark, plays, monkeypatch):
+    monkeypatch.setattr(least_squares, "BLOCK_BYTES", 300_000)
+    monkeypatch.setattr(least_squares, "WAVE_BLOCKS", 0.006 / spark.sparkContext.defaultParallelism)
+    tracks = vectors_frame(spark, random_vectors(track for _, track, _ in plays))
+    evidence = gather_evidence(plays_frame(spark, plays), PAIR, F.col("count"))
+
+    with closing(Histories(evidence.withColumnsRenamed({"user_id": "id", "track_id": "other"}), 3)) as histories:
+        waves = record_calls(monkeypatch, Scratch, "save")
+        broadcast, shuffled = (vectors_of(histories.solve(tracks, 3, 0.1, n_bytes)) for n_bytes in (0, 1 << 40))
+
+    assert len(waves) > 1 and shuffled.keys() == broadcast.keys()
+    for user, vector in broadcast.items():
+        np.testing.assert_allclose(shuffled[user], vector, atol=1e-9)
