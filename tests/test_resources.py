@@ -7,13 +7,13 @@ import pytest
 from pyspark import Broadcast, SparkContext
 from pyspark.sql import functions as F
 
-from tastemill.operators import co_listening, least_squares, search
+from tastemill.operators import co_listening, joins, least_squares, search
 from tastemill.operators.als import AlsSettings, fit_als
 from tastemill.operators.least_squares import Histories, gather_evidence
 from tastemill.operators.search import VectorIndex
 from tastemill.plans.baselines import co_listening_baseline
 from tastemill.runtime import Scratch, materialize, small_table
-from tastemill.sides import PAIR
+from tastemill.sides import PAIR, SIDES
 from tests import datasets
 from tests.support import assert_matches_sql, plays_frame, record_calls, rows_of, vectors_frame, vectors_of
 
@@ -112,3 +112,18 @@ def test_vectors_that_are_shuffled_in_waves_give_the_same_solution(spark, plays,
     assert len(waves) > 1 and shuffled.keys() == broadcast.keys()
     for user, vector in broadcast.items():
         np.testing.assert_allclose(shuffled[user], vector, atol=1e-9)
+
+
+def test_the_vectors_of_many_users_are_never_collected(spark, plays, monkeypatch):
+    many = [(f"{user}-{at % 7}", track, count) for at, (user, track, count) in enumerate(plays)]
+    expected = fit_als(plays_frame(spark, many), AlsSettings(iterations=2))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100_000)
+    sent = record_calls(monkeypatch, SparkContext, "broadcast")
+
+    model = fit_als(plays_frame(spark, many), AlsSettings(iterations=2))
+
+    assert [len(table) for _, table in sent] == [90, 90]
+    for side in SIDES:
+        found = vectors_of(model.vectors(side))
+        for name, vector in vectors_of(expected.vectors(side)).items():
+            np.testing.assert_allclose(found[name], vector, atol=1e-5)
