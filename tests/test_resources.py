@@ -3,6 +3,7 @@
 from contextlib import closing
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import Broadcast, SparkContext
 from pyspark.sql import functions as F
@@ -127,3 +128,12 @@ def test_the_vectors_of_many_users_are_never_collected(spark, plays, monkeypatch
         found = vectors_of(model.vectors(side))
         for name, vector in vectors_of(expected.vectors(side)).items():
             np.testing.assert_allclose(found[name], vector, atol=1e-5)
+
+
+def test_a_task_takes_its_histories_in_bounded_portions():
+    batch = pa.record_batch({"id": list(range(40)), "other": [[7] * (1 + at % 5) for at in range(40)]})
+
+    portions = list(least_squares._portions(iter([batch, batch]), 20))
+
+    assert pa.concat_tables(portions).to_pylist() == 2 * batch.to_pylist()
+    assert max(sum(map(len, portion["other"].to_pylist())) for portion in portions) < 25
