@@ -6,18 +6,25 @@ their equations. So the score of a track z falls into one part for each played t
 """
 
 from contextlib import closing
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastemill.defaults import DECIMALS, REG
+from tastemill.functions.normal_equations import NormalEquations
+from tastemill.functions.reasons import explain_histories
 from tastemill.functions.vectors import dot
-from tastemill.operators.joins import broadcast_if_small, lookup, measure_bytes
+from tastemill.operators.joins import broadcast_if_small, fits_broadcast, lookup, measure_bytes
 from tastemill.operators.least_squares import Histories, gather_evidence, gram_matrix, solve_sums
 from tastemill.operators.search import VectorIndex, one_row_per_match
 from tastemill.runtime import materialize
 from tastemill.sides import PAIR
 
+REASON_COLUMNS = "pos int, track_id string, score double, because_track_id string, contribution double"
+
 
 def recommend_with_reasons(plays: DataFrame, tracks: DataFrame, rank: int, k: int, reg: float = REG) -> DataFrame:
     """Solve each user from ``plays`` against the track vectors, and list their ``k`` best unplayed tracks.
@@ -30,6 +37,24 @@ def recommend_with_reasons(plays: DataFrame, tracks: DataFrame, rank: int, k: in
     vectors = broadcast_if_small(tracks.toDF("other", "vector"), n_bytes)
     pairs = gather_evidence(plays, PAIR, F.col("count")).withColumnsRenamed({"user_id": "id", "track_id": "other"})
     evidence = materialize(lookup(pairs, vectors, "other", "left_semi"))
+    if not fits_broadcast(n_bytes, is_repeated=True):
+        return _explain_by_joins(evidence, tracks, n_bytes, gram, k, reg)
+
+    # With a small catalogue at hand, the task that holds a whole history needs nothing else.
+    explain = partial(explain_histories, equations=NormalEquations(gram, reg), k=k)
+    schema = StructType([plays.schema["user_id"], *StructType.fromDDL(REASON_COLUMNS)])
+    with closing(Histories(evidence, rank)) as histories:
+        reasons = histories.map_whole(explain, tracks, rank, schema)
+        if not histories.has_slices:
+            return reasons
+        return reasons.unionByName(_explain_by_joins(histories.sliced_evidence(), tracks, n_bytes, gram, k, reg))
+
+
+def _explain_by_joins(
+    evidence: DataFrame, tracks: DataFrame, n_bytes: int, gram: np.ndarray, k: int, reg: float
+) -> DataFrame:
+    """Do the same for histories and catalogues of any size, by joining the offers with the played tracks."""
+    rank, vectors = len(gram), broadcast_if_small(tracks.toDF("other", "vector"), n_bytes)
     with closing(Histories(evidence, rank)) as histories:
         sums = histories.sums(tracks, rank, n_bytes).where("n_positive > 0")
 

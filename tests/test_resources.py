@@ -8,7 +8,7 @@ import pytest
 from pyspark import Broadcast, SparkContext
 from pyspark.sql import functions as F
 
-from tastemill.operators import co_listening, joins, least_squares, search
+from tastemill.operators import co_listening, explanations, joins, least_squares, search
 from tastemill.operators.als import AlsSettings, fit_als
 from tastemill.operators.least_squares import Histories, gather_evidence
 from tastemill.operators.search import VectorIndex
@@ -16,7 +16,15 @@ from tastemill.plans.baselines import co_listening_baseline
 from tastemill.runtime import Scratch, materialize, small_table
 from tastemill.sides import PAIR, SIDES
 from tests import datasets
-from tests.support import assert_matches_sql, plays_frame, record_calls, rows_of, vectors_frame, vectors_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    plays_frame,
+    record_calls,
+    rows_of,
+    vectors_frame,
+    vectors_of,
+)
 
 
 @pytest.fixture(scope="module")
@@ -137,3 +145,15 @@ def test_a_task_takes_its_histories_in_bounded_portions():
 
     assert pa.concat_tables(portions).to_pylist() == 2 * batch.to_pylist()
     assert max(sum(map(len, portion["other"].to_pylist())) for portion in portions) < 25
+
+
+def test_whole_histories_are_explained_without_joins_to_the_same_effect(spark, plays, monkeypatch):
+    tracks = vectors_frame(spark, random_vectors(f"t{number}" for number in range(3, 93)))
+    joined = record_calls(monkeypatch, explanations, "one_row_per_match")
+
+    in_place = rows_of(explanations.recommend_with_reasons(plays_frame(spark, plays), tracks, 3, 5))
+    assert in_place and not joined
+
+    monkeypatch.setattr(least_squares, "SLICE_PAIRS", 8)
+    assert_same_rows(rows_of(explanations.recommend_with_reasons(plays_frame(spark, plays), tracks, 3, 5)), in_place)
+    assert joined
