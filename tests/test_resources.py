@@ -13,6 +13,7 @@ from tastemill.operators.als import AlsSettings, fit_als
 from tastemill.operators.least_squares import Histories, gather_evidence
 from tastemill.operators.search import VectorIndex
 from tastemill.plans.baselines import co_listening_baseline
+from tastemill.plans.tuning import als_validate_rmse
 from tastemill.runtime import Scratch, materialize, small_table
 from tastemill.sides import PAIR, SIDES
 from tests import datasets
@@ -157,3 +158,13 @@ def test_whole_histories_are_explained_without_joins_to_the_same_effect(spark, p
     monkeypatch.setattr(least_squares, "SLICE_PAIRS", 8)
     assert_same_rows(rows_of(explanations.recommend_with_reasons(plays_frame(spark, plays), tracks, 3, 5)), in_place)
     assert joined
+
+
+def test_previews_do_not_broadcast_a_large_dictionary(spark, plays, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 200_000)
+    long_ids = [(user.ljust(500), track, count) for user, track, count in plays]
+    data_dir = datasets.write(tmp_path, {"plays_train": long_ids, "plays_validation": long_ids})
+    hinted = record_calls(monkeypatch, F, "broadcast")
+
+    assert als_validate_rmse(spark, data_dir, fraction=1).first().n_scored == len(plays)
+    assert not any("user_id" in table.columns for (table,) in hinted)
