@@ -64,7 +64,7 @@ def stream_refresh_recommendations(
         MergeRule.distinct(["bucket", *PAIR]),
         sort_by="bucket",
     )
-    histories = KeyedRows(spark, f"{folder}/start/played", "user_id", train.distinct, played)
+    histories = KeyedRows(spark, f"{folder}/start/played", "user_id", lambda: train, played)
     users = KeyedRows(spark, f"{folder}/start/users-{fingerprint(model.users)}", "user_id", lambda: model.users)
     lists = LatestTable(
         spark, f"{folder}/result", key="user_id string", values="track_ids array<string>, scores array<double>"
@@ -72,7 +72,8 @@ def stream_refresh_recommendations(
 
     def handle(pairs: DataFrame, batch_id: int) -> None:
         listeners = pairs.select("user_id").distinct()
-        history = histories.before(batch_id, listeners).unionByName(pairs)
+        # The search drops repeated pairs itself.
+        history = histories.before(batch_id, listeners, merged=False).unionByName(pairs)
         histories.apply(batch_id, pairs)
         lists.apply(batch_id, model.lists_for(users.before(batch_id, listeners), k, exclude=history))
 

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tastemill.operators import co_listening, explanations, joins, least_squares, search
 from tastemill.operators.als import AlsSettings, fit_als
+from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.least_squares import Histories, gather_evidence
 from tastemill.operators.search import VectorIndex
 from tastemill.plans.baselines import co_listening_baseline
 from tastemill.plans.tuning import als_validate_rmse
 from tastemill.runtime import Scratch, materialize, small_table
 from tastemill.sides import PAIR, SIDES
+from tastemill.streaming.model import stream_refresh_recommendations
 from tests import datasets
 from tests.support import (
     assert_matches_sql,
@@ -168,3 +170,18 @@ def test_previews_do_not_broadcast_a_large_dictionary(spark, plays, tmp_path, mo
 
     assert als_validate_rmse(spark, data_dir, fraction=1).first().n_scored == len(plays)
     assert not any("user_id" in table.columns for (table,) in hinted)
+
+
+def test_refreshed_lists_drop_repeated_plays_only_once(spark, odd_dir, tmp_path, monkeypatch, capsys):
+    lists_for = FactorModel.lists_for
+
+    def explain_and_list(model, users, k, exclude):
+        exclude.explain()
+        return lists_for(model, users, k, exclude)
+
+    monkeypatch.setattr(FactorModel, "lists_for", explain_and_list)
+    lists = stream_refresh_recommendations(spark, odd_dir, output=str(tmp_path))
+
+    steps = capsys.readouterr().out.splitlines()
+    assert steps and not any("Aggregate" in step and "track_id" in step for step in steps)
+    assert_matches_sql(lists, "stream_refresh_recommendations", odd_dir)
