@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tastemill.operators.dictionaries import fit_dictionaries
 from tastemill.operators.evaluation import error_summary
 from tastemill.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, fits_broadcast, lookup
-from tastemill.runtime import materialize, small_table
+from tastemill.runtime import materialize, small_table, task_count
 from tastemill.sides import PAIR, SIDES, TRACK, USER, Side
 
 
@@ -107,7 +107,9 @@ def follow_alternating_fit(train: DataFrame, validation: DataFrame, iterations:
     both = train.select(*PAIR, centred.alias("train")).unionByName(
         validation.select(*PAIR, centred.alias("validation")), allowMissingColumns=True
     )
-    rows = dictionaries.encode(both.groupBy(both.columns).agg(F.count("*").alias("n"))).persist()
+    coded = dictionaries.encode(both.groupBy(both.columns).agg(F.count("*").alias("n")))
+    # With a user's rows side by side, an iteration shuffles one sum per user. The ranges split a hot user.
+    rows = coded.repartitionByRange(task_count(train.sparkSession), USER.code, TRACK.code).persist()
 
     splits = ("train", "validation")
     less_bias = {split: F.col(split) - _or_zero("bias") for split in splits}

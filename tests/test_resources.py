@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tastemill.operators import co_listening, explanations, joins, least_squares, search
 from tastemill.operators.als import AlsSettings, fit_als
+from tastemill.operators.bias import follow_alternating_fit
 from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.least_squares import Histories, gather_evidence
 from tastemill.operators.search import VectorIndex
@@ -185,3 +186,14 @@ def test_refreshed_lists_drop_repeated_plays_only_once(spark, odd_dir, tmp_path,
     steps = capsys.readouterr().out.splitlines()
     assert steps and not any("Aggregate" in step and "track_id" in step for step in steps)
     assert_matches_sql(lists, "stream_refresh_recommendations", odd_dir)
+
+
+def test_alternating_fit_keeps_the_rows_of_a_user_together(spark, plays, monkeypatch):
+    rows = plays_frame(spark, plays)
+    cached = record_calls(monkeypatch, type(rows), "persist")
+
+    follow_alternating_fit(rows, rows, 1)
+
+    places = rows_of(cached[0][0].select("user_id_index", F.spark_partition_id()).distinct())
+    users, tasks = map(set, zip(*places, strict=True))
+    assert len(tasks) > 1 and len(places) < len(users) + len(tasks)
