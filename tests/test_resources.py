@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tastemill.operators import co_listening, explanations, joins, least_squares, search
 from tastemill.operators.als import AlsSettings, fit_als
 from tastemill.operators.bias import follow_alternating_fit
+from tastemill.operators.dictionaries import Dictionaries
 from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.least_squares import Histories, gather_evidence
 from tastemill.operators.search import VectorIndex
 from tastemill.plans.baselines import co_listening_baseline
-from tastemill.plans.tuning import als_validate_rmse
+from tastemill.plans.tuning import als_confidence_search, als_validate_rmse
 from tastemill.runtime import Scratch, materialize, small_table
 from tastemill.sides import PAIR, SIDES
 from tastemill.streaming.model import stream_refresh_recommendations
@@ -50,6 +51,11 @@ def live_shuffles(spark):
     return set(statuses.keys().mkString(" ").split())
 
 
+def vector_bytes(broadcasts):
+    """The size of all vectors of rank 8 that fits have broadcast, counted in single precision."""
+    return sum(len(table) for _, table in broadcasts if isinstance(table, pa.Table)) * (32 + joins.ROW_OVERHEAD_BYTES)
+
+
 def test_saved_rows_keep_no_shuffle_files(spark):
     before = live_shuffles(spark)
     totals = spark.range(100).groupBy((F.col("id") % 2).alias("parity")).count().repartition(3)
@@ -197,3 +203,16 @@ def test_alternating_fit_keeps_the_rows_of_a_user_together(spark, plays, monkeyp
     places = rows_of(cached[0][0].select("user_id_index", F.spark_partition_id()).distinct())
     users, tasks = map(set, zip(*places, strict=True))
     assert len(tasks) > 1 and len(places) < len(users) + len(tasks)
+
+
+def test_the_fits_of_a_search_share_one_coding_and_one_limit_on_broadcasts(spark, plays, tmp_path, monkeypatch):
+    data_dir = datasets.write(tmp_path, {"plays_train": plays, "plays_validation": plays[:900:3]})
+    expected = rows_of(als_confidence_search(spark, data_dir, alphas=(10.0,), k=5))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 60_000)
+    sent = record_calls(monkeypatch, SparkContext, "broadcast")
+    coded = record_calls(monkeypatch, Dictionaries, "encode")
+
+    assert_same_rows(rows_of(als_confidence_search(spark, data_dir, alphas=(10.0,), k=5)), expected, 1e-6)
+
+    assert 0 < vector_bytes(sent) <= joins.BROADCAST_BYTES
+    assert len(coded) == 1
