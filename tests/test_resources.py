@@ -1,5 +1,6 @@
 """Jobs must not pile up scratch files, nor move more than their results need. All plays here are made up."""
 
+import tracemalloc
 from contextlib import closing
 
 import numpy as np
@@ -8,6 +9,8 @@ import pytest
 from pyspark import Broadcast, SparkContext
 from pyspark.sql import functions as F
 
+from tastemill.functions.batches import from_matrix
+from tastemill.functions.scoring import Block, best_matches
 from tastemill.operators import co_listening, explanations, joins, least_squares, search
 from tastemill.operators.als import AlsSettings, fit_als
 from tastemill.operators.bias import follow_alternating_fit
@@ -56,6 +59,19 @@ def vector_bytes(broadcasts):
     return sum(len(table) for _, table in broadcasts if isinstance(table, pa.Table)) * (32 + joins.ROW_OVERHEAD_BYTES)
 
 
+def with_peak_bytes(work):
+    """Return the result of some work, and the most memory that its numpy arrays took at once."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def vector_table(matrix, key="id"):
+    return pa.table({key: np.arange(len(matrix)), "features": from_matrix(matrix)})
+
+
 def test_saved_rows_keep_no_shuffle_files(spark):
     before = live_shuffles(spark)
     totals = spark.range(100).groupBy((F.col("id") % 2).alias("parity")).count().repartition(3)
@@ -216,3 +232,16 @@ def test_the_fits_of_a_search_share_one_coding_and_one_limit_on_broadcasts(spark
 
     assert 0 < vector_bytes(sent) <= joins.BROADCAST_BYTES
     assert len(coded) == 1
+
+
+def test_the_memory_for_scoring_does_not_grow_with_the_tail_of_the_catalogue():
+    random = np.random.default_rng(7)
+    users, head = vector_table(random.random((4000, 8))), random.random((1000, 8))
+
+    def peak(n_tail):
+        block = Block.of(vector_table(np.vstack([head, random.random((n_tail, 8)) / 1000])), 8)
+        n_lists, n_bytes = with_peak_bytes(lambda: sum(map(len, best_matches(users, block, 500, ["id"]))))
+        assert n_lists == len(users)
+        return n_bytes
+
+    assert peak(400_000) < 1.2 * peak(40_000)
