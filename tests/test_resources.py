@@ -19,7 +19,7 @@ from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.least_squares import Histories, gather_evidence
 from tastemill.operators.search import VectorIndex
 from tastemill.plans.baselines import co_listening_baseline
-from tastemill.plans.tuning import als_confidence_search, als_validate_rmse
+from tastemill.plans.tuning import als_confidence_search, als_sample_size_curve, als_validate_rmse
 from tastemill.runtime import Scratch, materialize, small_table
 from tastemill.sides import PAIR, SIDES
 from tastemill.streaming.model import stream_refresh_recommendations
@@ -245,3 +245,14 @@ def test_the_memory_for_scoring_does_not_grow_with_the_tail_of_the_catalogue():
         return n_bytes
 
     assert peak(400_000) < 1.2 * peak(40_000)
+
+
+def test_the_fits_of_all_sample_sizes_share_one_limit_on_broadcasts(spark, plays, tmp_path, monkeypatch):
+    data_dir = datasets.write(tmp_path, {"plays_train": plays, "plays_validation": plays})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 60_000)
+    sent = record_calls(monkeypatch, SparkContext, "broadcast")
+
+    curve = als_sample_size_curve(spark, data_dir, fractions=(0.9, 1.0))
+
+    assert [row.n_served for row in curve.collect()] == [61, 61]
+    assert 0 < vector_bytes(sent) <= joins.BROADCAST_BYTES
