@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.batches import from_matrix
 from tastemill.functions.scoring import Block, best_matches
+from tastemill.functions.shares import share_out
 from tastemill.operators import co_listening, explanations, joins, least_squares, search
 from tastemill.operators.als import AlsSettings, fit_als
 from tastemill.operators.bias import follow_alternating_fit
@@ -72,6 +73,14 @@ def vector_table(matrix, key="id"):
     return pa.table({key: np.arange(len(matrix)), "features": from_matrix(matrix)})
 
 
+def disjoint_histories(n_users, length):
+    """Packed histories in which every track has one listener."""
+    tracks, counts = np.arange(n_users * length).reshape(n_users, length), np.full(n_users, length)
+    own = {"id": np.arange(n_users), "n_positive": counts, "n_rows": counts, "is_slice": np.zeros(n_users, bool)}
+    lists = {"other": tracks, "weight": np.ones(tracks.shape), "target": np.full(tracks.shape, 2.0)}
+    return pa.table(own | {name: from_matrix(values) for name, values in lists.items()})
+
+
 def test_saved_rows_keep_no_shuffle_files(spark):
     before = live_shuffles(spark)
     totals = spark.range(100).groupBy((F.col("id") % 2).alias("parity")).count().repartition(3)
@@ -256,3 +265,14 @@ def test_the_fits_of_all_sample_sizes_share_one_limit_on_broadcasts(spark, plays
 
     assert [row.n_served for row in curve.collect()] == [61, 61]
     assert 0 < vector_bytes(sent) <= joins.BROADCAST_BYTES
+
+
+def test_shares_are_built_without_a_second_copy_of_them():
+    users = np.random.default_rng(7).random((10_000, 16))
+    histories = disjoint_histories(len(users), 60)
+
+    shares, peak = with_peak_bytes(lambda: share_out(histories, vector_table(users), 16))
+
+    pairs = np.asarray(shares.sort_by("id")["pairs"].combine_chunks().flatten()).reshape(-1, 18)
+    np.testing.assert_array_equal(pairs[:, 2:], users.repeat(60, axis=0))
+    assert peak < 1.4 * shares.nbytes
