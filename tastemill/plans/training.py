@@ -73,7 +73,8 @@ def als_convergence(
     """Fit until an iteration lowers the training loss by no more than a small share, and list the losses."""
     rows, previous = [], None
     with AlsTrainer(Tables(spark, data_dir).plays("train")) as trainer:
-        for iteration, loss in enumerate(islice(trainer.losses(AlsSettings(rank, reg)), max_iterations), 1):
+        losses = trainer.losses(AlsSettings(rank, reg), max_iterations)
+        for iteration, loss in enumerate(islice(losses, max_iterations), 1):
             converged = previous is not None and previous - loss <= tolerance * abs(previous)
             rows.append((iteration, loss, converged))
             if converged:

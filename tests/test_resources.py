@@ -20,6 +20,7 @@ from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.least_squares import Histories, gather_evidence
 from tastemill.operators.search import VectorIndex
 from tastemill.plans.baselines import co_listening_baseline
+from tastemill.plans.training import als_convergence
 from tastemill.plans.tuning import als_confidence_search, als_sample_size_curve, als_validate_rmse
 from tastemill.runtime import Scratch, materialize, small_table
 from tastemill.sides import PAIR, SIDES
@@ -276,3 +277,15 @@ def test_shares_are_built_without_a_second_copy_of_them():
     pairs = np.asarray(shares.sort_by("id")["pairs"].combine_chunks().flatten()).reshape(-1, 18)
     np.testing.assert_array_equal(pairs[:, 2:], users.repeat(60, axis=0))
     assert peak < 1.4 * shares.nbytes
+
+
+def test_a_fit_that_may_run_long_does_not_broadcast_in_every_iteration(spark, plays, tmp_path, monkeypatch):
+    data_dir = datasets.write(tmp_path, {"plays_train": plays})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100_000)
+    sent = record_calls(monkeypatch, SparkContext, "broadcast")
+
+    losses = rows_of(als_convergence(spark, data_dir, tolerance=1e9))
+    assert not sent
+
+    assert_same_rows(losses, rows_of(als_convergence(spark, data_dir, tolerance=1e9, max_iterations=2)))
+    assert sent
