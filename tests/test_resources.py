@@ -289,3 +289,28 @@ def test_a_fit_that_may_run_long_does_not_broadcast_in_every_iteration(spark, pl
 
     assert_same_rows(losses, rows_of(als_convergence(spark, data_dir, tolerance=1e9, max_iterations=2)))
     assert sent
+
+
+def test_a_block_of_candidates_is_built_with_one_copy_of_its_vectors():
+    matrix = np.random.default_rng(7).random((300_000, 16))
+    candidates = vector_table(matrix)
+
+    block, peak = with_peak_bytes(lambda: Block.of(candidates, 16))
+
+    np.testing.assert_array_equal(block.vectors.T, matrix[np.asarray(block.ids)])
+    assert peak < 1.6 * matrix.nbytes
+
+
+def test_a_solve_converts_shuffled_vectors_a_portion_at_a_time(spark, plays, monkeypatch):
+    monkeypatch.setattr(least_squares, "PACK_PAIRS", 30_000)
+    tasks = record_calls(monkeypatch, least_squares, "apply_to_cogroups")
+    evidence = gather_evidence(plays_frame(spark, plays), PAIR, F.col("count"))
+    with closing(Histories(evidence.withColumnsRenamed({"user_id": "id", "track_id": "other"}), 8)) as histories:
+        histories.solve(vectors_frame(spark, random_vectors((row[1] for row in plays), 8)), 8, 0.1, 1 << 40)
+    solve_block, tracks = tasks[-1][3], np.random.default_rng(7).random((600_000, 8))
+    block = disjoint_histories(1000, 600), vector_table(tracks, "other")
+
+    solved, peak = with_peak_bytes(lambda: solve_block(*block))
+
+    assert sorted(solved["id"].to_pylist()) == list(range(1000))
+    assert peak < tracks.nbytes / 3
