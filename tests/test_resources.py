@@ -314,3 +314,21 @@ def test_a_solve_converts_shuffled_vectors_a_portion_at_a_time(spark, plays, mon
 
     assert sorted(solved["id"].to_pylist()) == list(range(1000))
     assert peak < tracks.nbytes / 3
+
+
+def test_the_equations_of_many_rare_tracks_are_not_all_held_at_once(spark, plays, monkeypatch):
+    tasks = record_calls(monkeypatch, least_squares, "apply_to_cogroups")
+    users = random_vectors((row[0] for row in plays), 8)
+    evidence = gather_evidence(plays_frame(spark, plays), PAIR, F.col("count"))
+    with closing(Histories(evidence.withColumnsRenamed({"user_id": "id", "track_id": "other"}), 8)) as histories:
+        histories.solve_others(vectors_frame(spark, users), 8, 0.1)
+    solve_block, matrix = tasks[-1][3], np.array(list(users.values()))
+    shares = share_out(disjoint_histories(len(matrix), 2000), vector_table(matrix), 8)
+    tracks = disjoint_histories(len(shares), 1)
+
+    solved, peak = with_peak_bytes(lambda: solve_block(shares, tracks))
+
+    common = matrix.T @ matrix + 0.1 * np.eye(8)
+    expected = [np.linalg.solve(common + np.outer(vector, vector), 2 * vector) for vector in matrix]
+    np.testing.assert_allclose(solved.sort_by("id")["features"].to_pylist(), np.repeat(expected, 2000, 0), atol=1e-9)
+    assert peak < len(tracks) * common.nbytes
