@@ -332,3 +332,14 @@ def test_the_equations_of_many_rare_tracks_are_not_all_held_at_once(spark, plays
     expected = [np.linalg.solve(common + np.outer(vector, vector), 2 * vector) for vector in matrix]
     np.testing.assert_allclose(solved.sort_by("id")["features"].to_pylist(), np.repeat(expected, 2000, 0), atol=1e-9)
     assert peak < len(tracks) * common.nbytes
+
+
+def test_spark_does_not_broadcast_on_its_own_what_a_fit_means_to_shuffle(spark, plays, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    rows = plays_frame(spark, plays)
+    saved = record_calls(monkeypatch, type(rows), "checkpoint")
+
+    fit_als(rows, AlsSettings(iterations=1))
+
+    plans = "".join(step._jdf.queryExecution().executedPlan().toString() for (step,) in saved)
+    assert "Join" in plans and "Broadcast" not in plans
