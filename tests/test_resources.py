@@ -18,10 +18,16 @@ from tastemill.operators.bias import follow_alternating_fit
 from tastemill.operators.dictionaries import Dictionaries
 from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.least_squares import Histories, gather_evidence
+from tastemill.operators.popularity import Charts
 from tastemill.operators.search import VectorIndex
 from tastemill.plans.baselines import co_listening_baseline
 from tastemill.plans.training import als_convergence
-from tastemill.plans.tuning import als_confidence_search, als_sample_size_curve, als_validate_rmse
+from tastemill.plans.tuning import (
+    als_confidence_search,
+    als_sample_size_curve,
+    als_validate_rmse,
+    als_versus_popularity,
+)
 from tastemill.runtime import Scratch, materialize, small_table
 from tastemill.sides import PAIR, SIDES
 from tastemill.streaming.model import stream_refresh_recommendations
@@ -343,3 +349,14 @@ def test_spark_does_not_broadcast_on_its_own_what_a_fit_means_to_shuffle(spark,
 
     plans = "".join(step._jdf.queryExecution().executedPlan().toString() for (step,) in saved)
     assert "Join" in plans and "Broadcast" not in plans
+
+
+def test_a_comparison_gathers_only_the_histories_of_its_test_users_and_only_once(spark, plays, tmp_path, monkeypatch):
+    data_dir = datasets.write(tmp_path, {"plays_train": plays, "plays_test": [("u1", "t5", 1), ("new", "t5", 1)]})
+    searches = record_calls(monkeypatch, FactorModel, "find_in_lists"), record_calls(monkeypatch, Charts, "find_hits")
+
+    als_versus_popularity(spark, data_dir)
+
+    for_model, for_charts = (call[-1] for calls in searches for call in calls if call[-1] is not None)
+    assert for_model is for_charts
+    assert set(rows_of(for_model.select(PAIR))) == {row[:2] for row in plays if row[0] == "u1"}
