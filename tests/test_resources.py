@@ -28,7 +28,7 @@ from tastemill.plans.tuning import (
     als_validate_rmse,
     als_versus_popularity,
 )
-from tastemill.runtime import Scratch, materialize, small_table
+from tastemill.runtime import Scratch, materialize, run_concurrently, small_table
 from tastemill.sides import PAIR, SIDES
 from tastemill.streaming.model import stream_refresh_recommendations
 from tests import datasets
@@ -360,3 +360,12 @@ def test_a_comparison_gathers_only_the_histories_of_its_test_users_and_only_once
     for_model, for_charts = (call[-1] for calls in searches for call in calls if call[-1] is not None)
     assert for_model is for_charts
     assert set(rows_of(for_model.select(PAIR))) == {row[:2] for row in plays if row[0] == "u1"}
+
+
+def test_searches_side_by_side_collect_the_catalogue_once(spark, plays, monkeypatch):
+    model = fit_als(plays_frame(spark, plays), AlsSettings(iterations=1))
+    sent = record_calls(monkeypatch, SparkContext, "broadcast")
+
+    counts = run_concurrently(spark, lambda k: model.recommend(k).count(), (1, 2, 3))
+
+    assert counts == [61, 122, 183] and len(sent) == 1
